@@ -53,16 +53,17 @@ def stage_files(change: Change, files: DataFrame, salvage: bool = False) -> Load
         files = Lookup(change.store.read(LOAD_LEDGER).select("file_id"), ["file_id"]).onto(files, "left_anti")
     with cached(_checked_entries(files)) as entries, cached(_outcomes(entries, salvage)) as outcomes:
         report = _report(outcomes)
-        if report.loaded_rows:
-            valid = entries.where((F.col("kind") == RECORD) & F.col("reason").isNull())
-            if report.refused_files and not salvage:
-                refused = outcomes.where(F.col("status") == "invalid").select("file_id")
-                valid = Lookup(refused, ["file_id"], at_most=report.refused_files).onto(valid, "left_anti")
-            change.append(TRACED_READINGS, valid)
-        if report.quarantined_rows:
-            change.append(QUARANTINE, entries.where(F.col("reason").isNotNull()).select("reason", "raw.*"))
-        if report.files:
-            change.append(LOAD_LEDGER, outcomes)
+        valid = entries.where((F.col("kind") == RECORD) & F.col("reason").isNull())
+        if report.refused_files and not salvage:
+            refused = outcomes.where(F.col("status") == "invalid").select("file_id")
+            valid = Lookup(refused, ["file_id"], at_most=report.refused_files).onto(valid, "left_anti")
+        quarantined = entries.where(F.col("reason").isNotNull()).select("reason", "raw.*")
+        additions = [
+            (report.loaded_rows, TRACED_READINGS, valid),
+            (report.quarantined_rows, QUARANTINE, quarantined),
+            (report.files, LOAD_LEDGER, outcomes),
+        ]
+        change.append_all([(table, rows) for count, table, rows in additions if count])
     log.info("%d new files, %d of them refused; %d rows loaded, %d quarantined", *report)
     return report
 

@@ -81,7 +81,7 @@ def _with_nearest(readings: DataFrame, probes: DataFrame, values: Sequence[str],
     targets = probes.select(*SERIES, F.col("target_time").alias("reading_time")).dropna().distinct()
     known = readings.select(*INSTANT, *values)
     slices = time_slices(known.select(*INSTANT).unionByName(targets))
-    if slices.crowded:
+    if slices.piled:
         known = known.groupBy(*INSTANT).agg(F.max(F.struct(*values)).alias("best")).select(*INSTANT, "best.*")
 
     asked = F.col("asked")

@@ -31,7 +31,7 @@ def with_previous(readings: DataFrame, value: str = "speed") -> DataFrame:
     """Add to every row the time and value of the row before it, and the `gap_seconds` between the two."""
     point = ["reading_time", value]
     slices = time_slices(readings)
-    if slices.crowded:
+    if slices.piled:
         # No slicing separates copies of one reading. They are counted, and each but the first follows its twin.
         distinct = readings.groupBy(*readings.columns).agg(F.count("*").alias("_copies"))
         twins = repeated(distinct, F.col("_copies") - 1, "_copy", spread=True).withColumn("previous", F.struct(*point))

@@ -54,8 +54,11 @@ def availability(readings: DataFrame, detectors: DataFrame) -> DataFrame:
     filled = (
         Lookup(periods)
         .onto(readings.select(*INSTANT))
-        .groupBy(*SERIES, utc_day().alias("day"))
-        .agg(F.count_distinct(slot).alias("filled_slots"))
+        # Marking 64 slots in each number shuffles far less than counting distinct slots would.
+        .groupBy(*SERIES, utc_day().alias("day"), whole_steps(slot, 64))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))).alias("marks"))
+        .groupBy(*SERIES, "day")
+        .agg(F.sum(F.bit_count("marks")).alias("filled_slots"))
     )
     first_day, last_day = (F.lit(time and time.date()).cast("date") for time in time_bounds(readings))
     expected = periods.select(

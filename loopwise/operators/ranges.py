@@ -88,7 +88,7 @@ def answer_requests(readings: DataFrame, requests: DataFrame) -> DataFrame:
 def _segments(readings: DataFrame, cuts: DataFrame) -> DataFrame:
     """Number each detector's cuts from 1, and summarise the readings from each cut up to the next."""
     slices = time_slices(readings)
-    if slices.crowded:
+    if slices.piled:
         summaries = readings.groupBy(*INSTANT).agg(*measure(FLOW_STATS))
     else:
         summaries = readings.select(*INSTANT, *per_reading(FLOW_STATS))

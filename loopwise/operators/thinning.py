@@ -1,10 +1,13 @@
 """Lossy compression of speed series: keep only the points that straight lines cannot replace."""
 
 import sys
+from collections.abc import Iterable, Iterator
+from enum import IntEnum
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +20,24 @@ from loopwise.plans.slices import TimeSlices, time_slices, with_adjacent
 from loopwise.plans.workspace import saved
 
 _DAY_SERIES = (*SERIES, "day")
+_SLICE = ("slice", *_DAY_SERIES)
 _SIDES = ("previous", "following")
 _THINNED = "detector_id string, reading_time timestamp, speed double, day date, slice bigint, role tinyint"
-# What is known about a point once its slice is thinned. It is dropped, but may have to be checked
-# again; or kept until a neighbour goes; or kept, but untested; or kept whatever else happens; or
-# kept and out of reach of all further changes.
-_DROPPED, _NEEDED, _UNTESTED, _ANCHOR, _FINAL = range(5)
 
 # Executors receive this module's code with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class Role(IntEnum):
+    """What is known about a point once its slice is thinned."""
+
+    DROPPED = 0
+    NEEDED = 1  # kept, for as long as its neighbours are
+    UNTESTED = 2  # kept, but perhaps needlessly
+    ANCHOR = 3  # kept, whatever becomes of its neighbours
+    FINAL = 4  # kept, and so are its neighbours
+
+
 def thin_speeds(readings: DataFrame, tolerance: float = 1.0) -> DataFrame:
     """Of each detector's day, points from which all its speeds can be interpolated to within `tolerance`.
 
@@ -36,83 +46,105 @@ def thin_speeds(readings: DataFrame, tolerance: float = 1.0) -> DataFrame:
     """
     speeds = readings.where(has_speed())
     slices = time_slices(speeds)
-
-    def thin_slice(rows: pa.Table) -> pa.Table:
-        return _thin_slice(rows, tolerance)
-
     thinned = (
-        points(speeds)
+        (points(speeds) if slices.piled else speeds.select(*INSTANT, "speed"))
         .withColumns({"day": utc_day(), "slice": slices.of("reading_time"), "whole_day": slices.width == micros(DAY)})
-        .groupBy("slice", *_DAY_SERIES)
-        .applyInArrow(thin_slice, _THINNED)
+        .repartition(*_SLICE)
+        .sortWithinPartitions(*_SLICE, "reading_time", F.desc("speed"))
+        .mapInArrow(lambda batches: (_thin(rows, tolerance) for rows in _whole_slices(batches)), _THINNED)
     )
     if slices.narrowest < DAY:
         thinned = saved(thinned)
-        is_final = F.col("role") == _FINAL
+        is_final = F.col("role") == Role.FINAL
         seams = _settle_seams(saved(thinned.where(~is_final)), slices, tolerance)
         thinned = thinned.where(is_final).unionByName(seams)
     return thinned.select(*INSTANT, "speed")
 
 
-def _thin_slice(rows: pa.Table, tolerance: float) -> pa.Table:
-    rows = rows.sort_by("reading_time")
+def _differs_from_previous(rows: pa.RecordBatch, names: Iterable[str]) -> np.ndarray:
+    changes = [pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy(zero_copy_only=False) for name in names]
+    return np.r_[True, np.any(changes, axis=0)]
+
+
+def _whole_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same sorted rows, in batches that never end in the middle of a slice."""
+    held = []
+    for batch in batches:
+        last_start = np.flatnonzero(_differs_from_previous(batch, _SLICE))[-1]
+        if last_start:
+            yield pa.concat_batches([*held, batch[:last_start]])
+            held = []
+        held.append(batch[last_start:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _thin(rows: pa.RecordBatch, tolerance: float) -> pa.RecordBatch:
+    """Thin many slices at once. Returns the kept points, and the dropped ones that a seam may depend on."""
+    rows = rows.filter(_differs_from_previous(rows, INSTANT))
     times, speeds = rows["reading_time"].cast(pa.int64()).to_numpy(), rows["speed"].to_numpy()
-    times = (times - times[0]).astype(float)
-    roles = np.full(len(times), _DROPPED, np.int8)
-    roles[_needed_points(times, speeds, tolerance)] = _NEEDED
-
-    final = np.full(len(times), rows["whole_day"][0].as_py())
-    if not final[0]:
-        anchors = _anchor_points(times, speeds, tolerance)
-        roles[anchors] = _ANCHOR
-        roles[[0, -1]] = _UNTESTED
-        if anchors.size:
-            final[anchors[0] + 1 : anchors[-1]] = True
-    wanted = (roles != _DROPPED) | ~final
-    roles[final] = _FINAL
+    starts = _differs_from_previous(rows, _SLICE)
+    ends = starts | np.roll(starts, -1)
+    anchors = ~ends & _is_anchor(times, speeds, tolerance)
+
+    roles = np.full(len(rows), Role.DROPPED, np.int8)
+    roles[_needed_points(times, speeds, ends, tolerance)] = Role.NEEDED
+    roles[anchors], roles[ends] = Role.ANCHOR, Role.UNTESTED
+    # Whatever happens at a seam stops at the nearest anchor.
+    posts = ends | anchors
+    between_anchors = (anchors[posts] & np.roll(anchors[posts], -1))[np.cumsum(posts) - 1]
+    final = rows["whole_day"].to_numpy(zero_copy_only=False) | (between_anchors & np.roll(between_anchors, 1))
+    wanted = (roles != Role.DROPPED) | ~final
+    roles[final] = Role.FINAL
     return rows.drop_columns("whole_day").append_column("role", pa.array(roles)).filter(wanted)
 
 
-def _needed_points(times: np.ndarray, values: np.ndarray, tolerance: float) -> np.ndarray:
-    """Try to drop every second point, then the others, until neither attempt drops any."""
+def _line_errors(times: np.ndarray, values: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How far each point is from the line between the points whose indices are its `left` and `right`."""
+    share = (times - times[left]) / np.maximum(times[right] - times[left], 1)
+    return np.abs(values[left] + (values[right] - values[left]) * share - values)
+
+
+def _needed_points(times: np.ndarray, values: np.ndarray, pinned: np.ndarray, tolerance: float) -> np.ndarray:
+    """Try to drop every second point after a pinned one, then the others, until neither attempt drops any."""
     kept = np.arange(len(times))
-    first, idle_attempts = 1, 0
+    parity, idle_attempts = 1, 0
     while idle_attempts < 2:
-        stays = np.ones(len(kept), bool)
-        stays[first:-1:2] = False
+        places = np.arange(len(kept))
+        since_pin = places - np.maximum.accumulate(places * pinned[kept])
+        stays = pinned[kept] | (since_pin % 2 != parity)
         outline = kept[stays]
-        errors = np.abs(np.interp(times, times[outline], values[outline]) - values)
-        too_rough = np.maximum.reduceat(errors, outline) > tolerance
-        stays |= too_rough[np.cumsum(stays) - 1]
+        lengths = np.diff(outline, append=len(times))
+        errors = _line_errors(times, values, outline.repeat(lengths), np.roll(outline, -1).repeat(lengths))
+        stays |= (np.maximum.reduceat(errors, outline) > tolerance)[np.cumsum(stays) - 1]
         idle_attempts = idle_attempts + 1 if stays.all() else 0
-        kept, first = kept[stays], 3 - first
+        kept, parity = kept[stays], 1 - parity
     return kept
 
 
-def _anchor_points(times: np.ndarray, values: np.ndarray, tolerance: float) -> np.ndarray:
-    """Points so far off the line between their two neighbours that no line passes near all three."""
-    share = (times[1:-1] - times[:-2]) / (times[2:] - times[:-2])
-    on_line = values[:-2] + (values[2:] - values[:-2]) * share
-    return np.flatnonzero(np.abs(on_line - values[1:-1]) > 2 * tolerance) + 1
+def _is_anchor(times: np.ndarray, values: np.ndarray, tolerance: float) -> np.ndarray:
+    """Whether a point is so far off the line between its two neighbours that no line passes near all three."""
+    places = np.arange(len(times))
+    return _line_errors(times, values, np.roll(places, 1), np.roll(places, -1)) > 2 * tolerance
 
 
 def _settle_seams(near_seams: DataFrame, slices: TimeSlices, tolerance: float) -> DataFrame:
     """Test the untested points, drop the needless ones and test their neighbours, until none is left to test."""
     role = F.col("role")
-    kept = near_seams.where(role != _DROPPED)
+    kept = near_seams.where(role != Role.DROPPED)
     for attempt in count():
         linked = with_adjacent(kept, _DAY_SERIES, F.col("slice"), ["reading_time", "speed", "role"], _SIDES)
         ends_day = F.col("previous").isNull() | F.col("following").isNull()
-        linked = saved(linked.withColumn("role", F.when(ends_day, _ANCHOR).otherwise(role)))
-        if linked.where(role == _UNTESTED).isEmpty():
+        linked = saved(linked.withColumn("role", F.when(ends_day, Role.ANCHOR).otherwise(role)))
+        if linked.where(role == Role.UNTESTED).isEmpty():
             return linked.drop(*_SIDES)
         has_turn = _has_turn(attempt)
         changes = _drop_needless(linked.where(has_turn), near_seams, slices, tolerance)
-        next_role = F.when(role == _ANCHOR, role).otherwise(F.coalesce("change", F.when(has_turn, _NEEDED), role))
+        next_role = F.when(role == Role.ANCHOR, role).otherwise(F.coalesce("change", F.when(has_turn, Role.NEEDED), role))
         kept = (
             linked.join(changes, list(INSTANT), "left")
             .withColumn("role", next_role)
-            .where(role != _DROPPED)
+            .where(role != Role.DROPPED)
             .select(*near_seams.columns)
         )
 
@@ -124,9 +156,9 @@ def _has_turn(attempt: int) -> Column:
         return F.xxhash64(F.lit(attempt), time)
 
     previous, following = (
-        (F.col(side)["role"] != _UNTESTED) | (lot("reading_time") < lot(f"{side}.reading_time")) for side in _SIDES
+        (F.col(side)["role"] != Role.UNTESTED) | (lot("reading_time") < lot(f"{side}.reading_time")) for side in _SIDES
     )
-    return (F.col("role") == _UNTESTED) & previous & following
+    return (F.col("role") == Role.UNTESTED) & previous & following
 
 
 def _drop_needless(trials: DataFrame, all_points: DataFrame, slices: TimeSlices, tolerance: float) -> DataFrame:
@@ -144,5 +176,5 @@ def _drop_needless(trials: DataFrame, all_points: DataFrame, slices: TimeSlices,
         .where(F.col("error") <= tolerance)
         .withColumn("reading_time", F.explode(affected))
         .groupBy(*INSTANT)
-        .agg(F.min(F.when(F.col("reading_time") == F.col("tried"), _DROPPED).otherwise(_UNTESTED)).alias("change"))
+        .agg(F.min(F.when(F.col("reading_time") == F.col("tried"), Role.DROPPED).otherwise(Role.UNTESTED)).alias("change"))
     )

@@ -22,10 +22,11 @@ def with_component(links: DataFrame) -> DataFrame:
     links = saved(links)
     remaining = links.where(F.col("a") != F.col("b")).select("a", "b")
     renamings: list[Lookup] = []
-    while not remaining.isEmpty():
+    while link_count := remaining.count():
         first = F.least(_ranked("a", len(renamings)), _ranked("b", len(renamings)))
         choices = remaining.select(F.explode(F.array("a", "b")).alias("node"), first.alias("choice"))
-        renaming = Lookup(saved(choices.groupBy("node").agg(F.min("choice")["node"].alias("name"))), ["node"])
+        names = saved(choices.groupBy("node").agg(F.min("choice")["node"].alias("name")))
+        renaming = Lookup(names, ["node"], at_most=2 * link_count)
         renamings.append(renaming)
         remaining = saved(
             _renamed(_renamed(remaining, "a", renaming), "b", renaming)
@@ -52,7 +53,7 @@ def _renamed(rows: DataFrame, column: str, renaming: Lookup) -> DataFrame:
 def _after(later: Lookup, earlier: Lookup) -> Lookup:
     """The renaming that does `earlier`, then `later`."""
     composed = _renamed(earlier.table.toDF("old", "new"), "new", later)
-    return Lookup(saved(composed.select(F.col("old").alias("node"), F.col("new").alias("name"))), ["node"])
+    return Lookup(composed.select("old", "new").toDF("node", "name"), ["node"], at_most=earlier.rows)
 
 
 def nearest_targets(links: DataFrame, targets: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Exact order statistics without gathering a group's values in one task.
 
 Values are counted into narrow bins. The bin counts show which bin holds each wanted rank, and only
-the distinct values of those bins are sorted.
+the distinct values of those bins are shuffled and sorted.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loopwise.functions.clock import whole_steps
+from loopwise.plans.skew import Lookup
+from loopwise.plans.workspace import saved
 
 # Bins grow with the size of the value, by about 3 percent, so that no range has to be known.
 _BINS_PER_DOUBLING = 24
@@ -29,25 +31,24 @@ def values_at_ranks(
     A rank is a function from the group's number of values to a place in their ascending order,
     counted from 1. Values must be finite. Rows with a null key or value are left out.
     """
-    tally = (
-        rows.select(*keys, value.alias("_value"), _bin(value).alias("_bin"))
-        .where(~reduce(or_, [F.col(name).isNull() for name in (*keys, "_bin")]))
-        .groupBy(*keys, "_bin", "_value")
-        .agg(F.count("*").alias("_copies"))
-    )
+    in_bin = [*keys, "_bin"]
+    binned = rows.select(*keys, value.alias("_value"), _bin(value).alias("_bin")).dropna()
     group = Window.partitionBy(*keys)
-    size, below = F.col("_size"), F.col("_below")
+    count, below = F.col("count"), F.col("_below")
     wanted_bins = (
-        tally.groupBy(*keys, "_bin")
-        .agg(F.sum("_copies").alias("_size"))
-        .withColumns({"_below": F.sum(size).over(group.orderBy("_bin")) - size, "_total": F.sum(size).over(group)})
+        binned.groupBy(*in_bin)
+        .count()
+        .withColumns({"_below": F.sum(count).over(group.orderBy("_bin")) - count, "_total": F.sum(count).over(group)})
         .withColumns({name: rank(F.col("_total")) for name, rank in ranks.items()})
-        .where(reduce(or_, [F.col(name).between(below + 1, below + size) for name in ranks]))
+        .where(reduce(or_, [F.col(name).between(below + 1, below + count) for name in ranks]))
+        .select(*in_bin, *[(F.col(name) - below).alias(name) for name in ranks])
     )
-    reached = below + F.sum("_copies").over(Window.partitionBy(*keys, "_bin").orderBy("_value"))
     return (
-        tally.join(wanted_bins, [*keys, "_bin"])
-        .withColumn("_reached", reached)
+        Lookup(saved(wanted_bins), in_bin)
+        .onto(binned)
+        .groupBy(*in_bin, *ranks, "_value")
+        .count()
+        .withColumn("_reached", F.sum(count).over(Window.partitionBy(*in_bin).orderBy("_value")))
         .groupBy(*keys)
         .agg(*[F.min(F.when(F.col("_reached") >= F.col(name), F.col("_value"))).alias(name) for name in ranks])
     )

@@ -9,48 +9,57 @@ Wherever a function takes a `part`, any expression will do that never decreases
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loopwise.functions.clock import DAY, HOUR, floor_to, micros, micros_between, time_bucket
+from loopwise.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_to, micros, time_bucket
 from loopwise.plans.skew import split_heavy_keys
-from loopwise.session import GROUP_ROWS
 
 
 @dataclass(frozen=True)
 class TimeSlices:
-    """A cut of the time axis whose `width` in microseconds depends on the series of a row."""
+    """A cut of the time axis whose `width` in microseconds depends on the series of a row.
+
+    If rows are `piled` on single instants, no cut can separate them. The slices then fit a group
+    only once the rows of each instant have been aggregated.
+    """
 
     width: Column
     narrowest: timedelta
+    piled: bool = False
 
     def of(self, time: Column | str) -> Column:
         """The start of the slice that holds `time`, in microseconds since the epoch."""
         return floor_to(F.unix_micros(time), self.width)
 
-    @property
-    def crowded(self) -> bool:
-        """Whether one hour of some series overfills a group, so that even one instant might."""
-        return self.narrowest < HOUR
-
 
 def time_slices(rows: DataFrame, keys: Sequence[str] = ("detector_id",), time: str = "reading_time") -> TimeSlices:
     """Measure how dense each series gets, and choose slices that fit a group even there.
 
-    Ordinary series get whole days. This runs one aggregation over the key and time columns.
+    Ordinary series get whole days. Finding that out takes one count over the key and time columns.
     """
-    hours = rows.groupBy(*keys, time_bucket(HOUR, time)).agg(
-        F.count("*").alias("rows"), (micros_between(F.min(time), F.max(time)) + 1).alias("extent")
-    )
-    # An overfull hour may be one short burst, so its rate is taken over the time it really spans.
-    span = F.when(F.col("rows") > GROUP_ROWS.of(rows.sparkSession), F.col("extent")).otherwise(micros(HOUR))
-    day_at_peak_rate = hours.groupBy(*keys).agg(F.max(F.col("rows") * (micros(DAY) / span)).alias("rows"))
-    split = split_heavy_keys(day_at_peak_rate, keys)
-    return TimeSlices(F.ceil(micros(DAY) / split.parts), DAY / split.most)
+    instants = rows.select(*keys, time)
+    slices = _fitting_slices(instants, keys, time)
+    if slices.narrowest >= SECOND:
+        return slices
+    return replace(_fitting_slices(instants.distinct(), keys, time), piled=True)
+
+
+def _fitting_slices(rows: DataFrame, keys: Sequence[str], time: str) -> TimeSlices:
+    """An overfull hour may hide a short burst, so such a series is counted again by the minute, and so on."""
+    width, narrowest = F.lit(micros(DAY)), DAY
+    for cell in (HOUR, MINUTE, SECOND):
+        days_at_that_rate = rows.groupBy(*keys, time_bucket(cell, time)).agg((F.count("*") * (DAY // cell)).alias("rows"))
+        split = split_heavy_keys(days_at_that_rate, keys)
+        width, narrowest = F.least(width, F.ceil(micros(DAY) / split.parts)), min(narrowest, DAY / split.most)
+        if narrowest >= cell:
+            break
+        rows = rows.where(width < micros(cell))
+    return TimeSlices(width, narrowest)
 
 
 def with_adjacent(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loopwise.jobs.readings import create_store
 from loopwise.operators.register import placements
 from loopwise.plans.workspace import new_folder
-from loopwise.sources.inputs import read_history, read_input
+from loopwise.sources.inputs import read_files, read_history, read_input
 from loopwise.sources.store import Store
 from loopwise.sources.xml_folder import export_files
 
@@ -25,7 +25,7 @@ def history_store(spark: SparkSession, data_dir: str) -> Store:
 def xml_folder(spark: SparkSession, data_dir: str) -> str:
     """A new folder that holds the texts of `detector_files` as XML files."""
     folder = new_folder(spark, "xml")
-    export_files(read_input(spark, data_dir, "detector_files"), folder)
+    export_files(read_files(spark, data_dir), folder)
     return folder
 
 

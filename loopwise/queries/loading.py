@@ -7,7 +7,7 @@ from loopwise.jobs.ingest import load_files, load_folder, reconcile_ledger
 from loopwise.jobs.readings import day_overview
 from loopwise.operators.records import repeated_files
 from loopwise.queries.common import READINGS_SQL, empty_store, history_store, xml_folder
-from loopwise.sources.inputs import read_input
+from loopwise.sources.inputs import read_files, read_input
 from loopwise.sources.store import Store
 from loopwise.sources.tables import QUARANTINE, READINGS, TRACED_READINGS
 from loopwise.sources.xml_scan import read_intervals
@@ -28,7 +28,7 @@ FROM readings GROUP BY day
 
 def scan_interval_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all well-formed XML files as unchecked text, to see what a detector really sent."""
-    return read_intervals(read_input(spark, data_dir, "detector_files"))
+    return read_intervals(read_files(spark, data_dir))
 
 
 def ingest_detector_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def ingest_detector_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the XML files on top of the history, and count each detector's earlier, loaded and total rows."""
     store = history_store(spark, data_dir)
-    load_files(store, read_input(spark, data_dir, "detector_files"))
+    load_files(store, read_files(spark, data_dir))
     return (
         store.read(TRACED_READINGS)
         .groupBy("detector_id")
@@ -55,7 +55,7 @@ def append_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load after the older files, restart it twice, and list each file's outcome and stored rows."""
-    files = read_input(spark, data_dir, "detector_files")
+    files = read_files(spark, data_dir)
     start = F.unix_seconds("load_start")
     halfway = files.agg(F.avg(start)).first()[0]
     location = empty_store(spark).location
@@ -67,7 +67,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every valid record, also from files with bad ones, and return what was set aside and why."""
     store = empty_store(spark)
-    load_files(store, read_input(spark, data_dir, "detector_files"), salvage=True)
+    load_files(store, read_files(spark, data_dir), salvage=True)
     return store.read(QUARANTINE).select("file_id", "begin_text", "id_text", "reason")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loopwise.functions.clock import EPOCH, HOUR
 from loopwise.jobs.readings import latest_stored_time, read_readings
 from loopwise.operators.ranges import RECENT, answer_requests, range_stats, trailing
-from loopwise.operators.series import completeness
+from loopwise.operators.series import completeness, series_counts, table_extent
 from loopwise.queries.common import FLOW_STATS_COLUMNS_SQL, LATEST_TIME_SQL, READINGS_SQL, history_store, utc_sql
 from loopwise.sources.inputs import read_history, read_input
 
@@ -58,6 +58,25 @@ GROUP BY request_id
 """
 
 
+def history_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row with the size of the history and the times of its oldest and newest reading."""
+    return table_extent(read_history(spark, data_dir))
+
+
+HISTORY_EXTENT_SQL = f"""
+WITH {READINGS_SQL}
+SELECT count(*) AS total_rows, min(reading_time) AS first_time, max(reading_time) AS last_time FROM readings
+"""
+
+
+def rows_per_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each detector has in the history, in the order of their ids."""
+    return series_counts(read_history(spark, data_dir))
+
+
+ROW_COUNTS_SQL = "SELECT detector_id, count(*) AS row_count FROM detector_readings GROUP BY ALL ORDER BY detector_id"
+
+
 def series_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detector's number of rows, first and last time, and rows per second between the two."""
     return completeness(read_history(spark, data_dir))

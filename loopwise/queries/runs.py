@@ -9,7 +9,7 @@ from loopwise.queries.gaps import GAPS_SQL
 from loopwise.queries.interpolation import START_ESTIMATES_SQL
 from loopwise.queries.ranges import COMPLETENESS_SQL, RECENT_FLOW_SQL
 from loopwise.queries.rollups import ROLLUP_SQL
-from loopwise.sources.inputs import read_input
+from loopwise.sources.inputs import read_files
 
 
 def detector_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +40,6 @@ LEFT JOIN buckets USING (detector_id)
 def files_to_rollup_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a store, load the XML files, write all the standard reports, and return the five-minute rollup."""
     store = empty_store(spark)
-    reports = run_all(store, read_input(spark, data_dir, "detector_files"), new_folder(spark, "reports"))
+    reports = run_all(store, read_files(spark, data_dir), new_folder(spark, "reports"))
     store.sweep()
     return reports["rollup"]

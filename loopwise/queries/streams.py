@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loopwise.functions.clock import seconds_between
 from loopwise.functions.measures import flow_stats, measure
+from loopwise.jobs.readings import day_overview
 from loopwise.operators.rollups import rollup_report
 from loopwise.operators.series import extent
 from loopwise.queries.common import (
@@ -67,6 +68,22 @@ FROM feed WHERE received_at > reading_time + INTERVAL 1 HOUR
 """
 
 
+def backfill_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the feed's timely readings, then add the late ones in one go, and describe each stored day."""
+    store = _after_feed(spark, data_dir, intake.timely_intake())
+    intake.backfill(store)
+    store.sweep()
+    return day_overview(store)
+
+
+BACKFILLED_DAYS_SQL = f"""
+WITH {FEED_SQL}
+SELECT day, count(*) AS row_count, count(DISTINCT detector_id) AS detector_count, min(reading_time) AS first_time,
+       max(reading_time) AS last_time, sum(n_veh_entered)::BIGINT AS total_vehicles
+FROM feed GROUP BY day
+"""
+
+
 def stream_deduplicate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's readings, each stored once however often it was sent."""
     return _after_feed(spark, data_dir, intake.distinct_intake()).read(READINGS).drop("day")

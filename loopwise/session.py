@@ -29,6 +29,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job with many steps generates more classes than the default of 100, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

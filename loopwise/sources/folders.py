@@ -1,10 +1,20 @@
 """Small file operations through Hadoop, so that they work wherever Spark can read and write."""
 
 import uuid
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class OwnFolder(NamedTuple):
+    """A subfolder that this run made. The library can `remove` an entry of such a folder, and of no other."""
+
+    name: str
+    location: str
+    remove: Callable[[str], None]
+
+
 class Folder:
     """A folder on any file system that the session knows. Names are relative to it."""
 
@@ -28,6 +38,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(path))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The last file name, in order, of those that match a pattern."""
+        matches = self._files.globStatus(self._at(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._at(name))
@@ -48,19 +63,11 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.location}/{name}")
 
-    def new_subfolder(self, prefix: str) -> "OwnFolder":
+    def new_subfolder(self, prefix: str) -> OwnFolder:
         """Reserve a subfolder under a name that nothing has used before."""
-        return OwnFolder(self, f"{prefix}{uuid.uuid4().hex}")
-
-
-class OwnFolder:
-    """A subfolder that this run made. It is the only kind of folder that the library removes."""
+        name = f"{prefix}{uuid.uuid4().hex}"
 
-    def __init__(self, parent: Folder, name: str):
-        self._parent = parent
-        self.name = name
-        self.location = f"{parent.location}/{name}"
+        def remove(part: str) -> None:
+            self._files.delete(self._at(f"{name}/{part}"), True)
 
-    def remove(self, part: str = "") -> None:
-        """Remove one entry that this run wrote into the folder, or the whole folder."""
-        self._parent._files.delete(self._parent._at(f"{self.name}/{part}"), True)
+        return OwnFolder(name, f"{self.location}/{name}", remove)

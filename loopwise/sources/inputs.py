@@ -2,16 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loopwise.schemas import ARRIVAL, INPUT_TABLES, ddl
+from loopwise.schemas import ARRIVAL, INPUT_TABLES, Schema, ddl
 from loopwise.sources.folders import Folder
 
 # A backlog is worked off in micro-batches of about this size, so that a failure repeats little work.
 BYTES_PER_BATCH = 8 * 2**30
 
 
+def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """A Parquet file or folder with a fixed schema."""
+    return spark.read.schema(ddl(schema)).parquet(path)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its fixed schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    """One of the input tables."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", INPUT_TABLES[name])
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,12 +24,22 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "detector_readings")
 
 
+def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of XML texts, spread over all cores.
+
+    XML compresses so well that Spark, going by the size on disk, would give too much of it to one task.
+    """
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return read_input(spark, data_dir, "detector_files").repartition(tasks, "file_id")
+
+
 def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Arriving readings as a stream, from a folder that receives Parquet files or from one such file."""
     reader = spark.readStream.schema(ddl(ARRIVAL)).options(**batch_size_options(files_per_batch))
     parent, _, name = Folder(spark, path).location.rpartition("/")
     if Folder(spark, f"{parent}/").is_file(name):
-        return reader.option("pathGlobFilter", name).parquet(parent)
+        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+        return reader.parquet(f"{parent}/{{{name}}}")
     return reader.parquet(path)
 
 

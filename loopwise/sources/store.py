@@ -11,16 +11,17 @@ A store takes one writer at a time, and any number of readers.
 import json
 import time
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopwise.functions.clock import utc_day
 from loopwise.schemas import Schema, ddl
-from loopwise.session import using_settings
+from loopwise.session import side_by_side, using_settings
 from loopwise.sources.folders import Folder, OwnFolder
 
 # Parquet keeps no usable minimum and maximum for Spark's default timestamp encoding.
@@ -79,7 +80,7 @@ class Manifest:
 
     version: int = 0
     generation: int = 0
-    chunks: Sequence[Chunk] = ()
+    chunks: list[Chunk] = field(default_factory=list)
     last_batches: Mapping[str, int] = field(default_factory=dict)
 
     def chunks_of(self, table: Table, days: Collection[date] | None = None) -> list[Chunk]:
@@ -105,13 +106,17 @@ class Store:
         self.spark = spark
         self._root = Folder(spark, location)
         self.location = self._root.location
+        self._last_seen = Manifest()
         self._own_writes: dict[str, OwnFolder] = {}
         self._retired_at: dict[Chunk, float] = {}
 
     def manifest(self) -> Manifest:
-        """The current version."""
-        names = [name for name in self._root.names(_MANIFESTS) if name.endswith(".json")]
-        return Manifest.from_json(self._root.read_text(f"{_MANIFESTS}/{names[-1]}")) if names else Manifest()
+        """The current version. Versions are numbered without holes, so one probe shows whether there is a newer."""
+        if self._root.is_file(_manifest_name(self._last_seen.version + 1)) or not self._last_seen.version:
+            newest = self._root.last_match(f"{_MANIFESTS}/*.json")
+            if newest:
+                self._last_seen = Manifest.from_json(self._root.read_text(f"{_MANIFESTS}/{newest}"))
+        return self._last_seen
 
     def days(self, table: Table) -> list[date]:
         """The days on which a table has rows, in order."""
@@ -144,15 +149,20 @@ class Store:
         """Collect changes to any tables, and publish them together if the block ends without an error."""
         base = self.manifest()
         change = Change(self, replace(base, version=base.version + 1))
-        yield change
-        if replace(change.draft, version=base.version) == base:
-            return
         try:
-            self._root.publish_text(f"{_MANIFESTS}/{change.draft.version:012d}.json", change.draft.to_json())
+            yield change
+            if replace(change.draft, version=base.version) != base:
+                self._publish(change.draft)
+        finally:
+            unlisted = {*base.chunks, *change.written}.difference(self.manifest().chunks)
+            self._retired_at |= {chunk: time.monotonic() for chunk in unlisted if chunk.write in self._own_writes}
+
+    def _publish(self, manifest: Manifest) -> None:
+        try:
+            self._root.publish_text(_manifest_name(manifest.version), manifest.to_json())
         except FileExistsError as error:
             raise ConcurrentChange(f"{self.location} was changed by another writer") from error
-        retired = set(base.chunks) - set(change.draft.chunks)
-        self._retired_at |= {chunk: time.monotonic() for chunk in retired if chunk.write in self._own_writes}
+        self._last_seen = manifest
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to one table, as a change of its own."""
@@ -180,10 +190,13 @@ class Store:
 
         Files from other runs are never deleted; `obsolete_folders` lists them.
         """
-        for chunk, retired_at in list(self._retired_at.items()):
-            if time.monotonic() - retired_at >= grace.total_seconds():
-                self._own_writes[chunk.write].remove(chunk.part)
-                del self._retired_at[chunk]
+        due = [chunk for chunk, since in self._retired_at.items() if time.monotonic() - since >= grace.total_seconds()]
+        for chunk in due:
+            self._own_writes[chunk.write].remove(chunk.part)
+            del self._retired_at[chunk]
+        in_use = {chunk.write for chunk in (*self.manifest().chunks, *self._retired_at)}
+        for emptied in {chunk.write for chunk in due} - in_use:
+            self._own_writes.pop(emptied).remove("")
 
     def obsolete_folders(self) -> list[str]:
         """The folders of retired chunks and unfinished writes. They can be deleted while no job is running."""
@@ -203,11 +216,23 @@ class Change:
     def __init__(self, store: Store, draft: Manifest):
         self.store = store
         self.draft = draft
+        self.written: list[Chunk] = []
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table. Returns them as written, to build further tables on."""
         return self._add(table, self.store.write_chunks(table, rows, self.draft.version))
 
+    def append_all(self, additions: Sequence[tuple[Table, DataFrame]]) -> None:
+        """Add rows to several tables, writing them side by side."""
+        writes = [partial(self.store.write_chunks, table, rows, self.draft.version) for table, rows in additions]
+        # The settings are held for all the writes, or the first to end would take them from the others.
+        with ExitStack() as held:
+            for _, rows in additions:
+                held.enter_context(using_settings(rows.sparkSession, PARQUET_SETTINGS))
+            written = side_by_side(self.store.spark, writes)
+        for (table, _), chunks in zip(additions, written, strict=True):
+            self._add(table, chunks)
+
     def drop(self, table: Table, days: Collection[date] | None = None) -> None:
         """Take the given days, or everything, out of a table."""
         dropped = set(self.draft.chunks_of(table, days))
@@ -235,10 +260,15 @@ class Change:
         self.draft = replace(self.draft, last_batches={**self.draft.last_batches, stream: batch_id})
 
     def _add(self, table: Table, chunks: Sequence[Chunk]) -> DataFrame:
+        self.written += chunks
         self.draft = replace(self.draft, chunks=[*self.draft.chunks, *chunks])
         return self.store.read_chunks(table, chunks)
 
 
+def _manifest_name(version: int) -> str:
+    return f"{_MANIFESTS}/{version:012d}.json"
+
+
 def _laid_out(table: Table, rows: DataFrame, compact: bool) -> DataFrame:
     """Rows typed, checked, spread and ordered for writing. A large day is shared among many tasks."""
     rows = rows.selectExpr(*[f"{name}::{sql_type} AS {name}" for name, sql_type in table.columns.items()])
@@ -249,6 +279,7 @@ def _laid_out(table: Table, rows: DataFrame, compact: bool) -> DataFrame:
         return rows.hint("rebalance").sortWithinPartitions(table.key)
     rows = rows.withColumn("day", utc_day(table.time))
     order = ["day", table.key, F.desc(table.time)]
-    # Ranges give files that do not overlap, at the price of a second pass to find their bounds.
+    # Rebalancing splits a large day into tasks of Spark's advisory size. Ranges do that too, and
+    # give files that do not overlap, at the price of a second pass to find their bounds.
     spread = rows.repartitionByRange(*order) if compact else rows.hint("rebalance", "day")
     return spread.sortWithinPartitions(*order)

@@ -34,8 +34,8 @@ def timely_intake(allowed: timedelta = HOUR) -> LiveJob:
 
     def update(change: Change, batch: DataFrame) -> None:
         arrivals = _storable(change, batch)
-        change.append(READINGS, arrivals.where(~is_late(allowed)))
-        change.append(LATE_ARRIVALS, arrivals.where(is_late(allowed)))
+        late = is_late(allowed)
+        change.append_all([(READINGS, arrivals.where(~late)), (LATE_ARRIVALS, arrivals.where(late))])
 
     return LiveJob("timely_readings", update)
 
