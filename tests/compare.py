@@ -16,7 +16,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for name in INPUT_TABLES:
             path = Path(data_dir, f"{name}.parquet")
             connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
