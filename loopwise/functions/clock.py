@@ -20,8 +20,8 @@ WEEK = timedelta(weeks=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 # Midnight of a Monday, so that days start at midnight and weeks on Monday.
 BUCKET_ORIGIN = datetime(2000, 1, 3, tzinfo=UTC)
-# Stands for an open end, in microseconds: beyond any real time, yet safe to add to and subtract.
-END_OF_TIME = 2**61
+# In microseconds, further from the epoch than any real time, yet safe to add to and subtract.
+_DISTANT = 2**61
 
 
 def micros(duration: timedelta) -> int:
@@ -54,6 +54,16 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(micros(as_utc(moment) - EPOCH)))
 
 
+def distant_past() -> Column:
+    """A timestamp that stands for an open start."""
+    return F.timestamp_micros(F.lit(-_DISTANT))
+
+
+def distant_future() -> Column:
+    """A timestamp that stands for an open end."""
+    return F.timestamp_micros(F.lit(_DISTANT))
+
+
 def floor_to(value: Column, step: Column | int) -> Column:
     """The greatest multiple of `step` that is not above the whole number `value`."""
     return value - F.pmod(value, F.lit(step))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loopwise.operators.records import anchor_time, cast_metrics, validate_records
 from loopwise.plans.skew import Lookup
 from loopwise.plans.workspace import cached
+from loopwise.schemas import READING
 from loopwise.sources.store import Change, Store
 from loopwise.sources.tables import LOAD_LEDGER, QUARANTINE, TRACED_READINGS
 from loopwise.sources.xml_folder import read_folder
@@ -33,7 +34,11 @@ class LoadReport(NamedTuple):
 
 
 def load_folder(store: Store, folder: str, start: datetime | None = None, salvage: bool = False) -> LoadReport:
-    """Load the XML files of a folder. See `read_folder` for `start` and `stage_files` for `salvage`."""
+    """Load the XML files of a folder. See `sources.xml_folder` for `start` and `stage_files` for `salvage`.
+
+    Files that were loaded before are still read, though not parsed. For a folder that keeps growing
+    use `streaming.intake.file_intake`, which opens new files only.
+    """
     return load_files(store, read_folder(store.spark, folder, start), salvage)
 
 
@@ -59,7 +64,7 @@ def stage_files(change: Change, files: DataFrame, salvage: bool = False) -> Load
             valid = Lookup(refused, ["file_id"], at_most=report.refused_files).onto(valid, "left_anti")
         quarantined = entries.where(F.col("reason").isNotNull()).select("reason", "raw.*")
         additions = [
-            (report.loaded_rows, TRACED_READINGS, valid),
+            (report.loaded_rows, TRACED_READINGS, valid.withColumn("merged", F.lit(None))),
             (report.quarantined_rows, QUARANTINE, quarantined),
             (report.files, LOAD_LEDGER, outcomes),
         ]
@@ -86,7 +91,7 @@ def _checked_entries(files: DataFrame) -> DataFrame:
     reason = F.when(F.col("kind") == RECORD, F.col("reason")).when(F.col("kind") == BROKEN_FILE, "broken_file")
     raw = F.struct(*[name for name in QUARANTINE.columns if name != "reason"])
     return entries.withColumn("reason", reason).select(
-        *TRACED_READINGS.columns, "file_name", "kind", "reason", F.when(F.col("reason").isNotNull(), raw).alias("raw")
+        *READING, "file_id", "file_name", "kind", "reason", F.when(F.col("reason").isNotNull(), raw).alias("raw")
     )
 
 

@@ -1,7 +1,7 @@
 """Merging the feed into the readings table, so that the latest arrival of each reading stands.
 
-A log keeps which arrival stands for each merged reading. An older arrival that turns up in a later
-merge therefore changes nothing, and neither does merging the same feed again.
+A merged row remembers its arrival. An older arrival that turns up in a later merge therefore changes
+nothing, and neither does merging the same feed again.
 """
 
 import logging
@@ -16,7 +16,7 @@ from loopwise.plans.skew import Lookup
 from loopwise.plans.workspace import saved
 from loopwise.schemas import READING
 from loopwise.sources.store import Store
-from loopwise.sources.tables import MERGE_LOG, READINGS, TRACED_READINGS
+from loopwise.sources.tables import READINGS, TRACED_READINGS
 
 log = logging.getLogger(__name__)
 
@@ -27,39 +27,35 @@ def merge_feed(store: Store, feed: DataFrame) -> list[date]:
     Only the days that the feed touches are read and rewritten. Returns those that were stored before.
     """
     with store.change() as change:
-        winners = saved(_not_yet_merged(store, feed))
-        keys = Lookup(winners.select(*INSTANT), INSTANT)
+        winners = saved(_winners(store, feed))
+        instants = Lookup(winners.select(*INSTANT), INSTANT)
         days = store.days_touched(READINGS, winners)
-        if keys.rows:
-            stored = store.read(TRACED_READINGS, days)
-            matched = keys.onto(stored.select(*INSTANT), "left_semi").distinct().withColumn("origin", F.lit("updated"))
-            entries = winners.join(matched, list(INSTANT), "left").fillna({"origin": "inserted"})
-            for table, rows in ((TRACED_READINGS, winners), (MERGE_LOG, entries)):
-                kept = keys.onto(store.read(table, days), "left_anti")
-                change.replace(table, kept.unionByName(rows, allowMissingColumns=True), days)
-    log.info("merged %d readings, rewriting %d days", keys.rows, len(days))
+        if instants.rows:
+            kept = instants.onto(store.read(TRACED_READINGS, days), "left_anti")
+            change.replace(TRACED_READINGS, kept.unionByName(winners, allowMissingColumns=True), days)
+    log.info("merged %d readings, rewriting %d days", instants.rows, len(days))
     return days
 
 
 def readings_with_origin(store: Store) -> DataFrame:
     """Every stored reading with its `origin`: 'updated' or 'inserted' by a merge, or else 'kept'."""
-    merged_days = store.days(MERGE_LOG)
-    origins = Lookup(store.read(MERGE_LOG).select(*INSTANT, "origin"), INSTANT)
-    untouched = store.read(READINGS, set(store.days(READINGS)).difference(merged_days))
-    return (
-        origins.onto(store.read(READINGS, merged_days), "left")
-        .unionByName(untouched, allowMissingColumns=True)
-        .select(*READING, F.coalesce("origin", F.lit("kept")).alias("origin"))
-    )
+    return store.read(TRACED_READINGS).select(*READING, F.coalesce("merged.origin", F.lit("kept")).alias("origin"))
 
 
-def _not_yet_merged(store: Store, feed: DataFrame) -> DataFrame:
-    """The feed's standing arrivals, without those that the log shows to be merged or overtaken."""
-    winners = standing_arrivals(feed)
-    logged_days = store.days_touched(MERGE_LOG, feed)
-    if not logged_days:
-        return winners
+def _winners(store: Store, feed: DataFrame) -> DataFrame:
+    """The feed's standing arrivals as rows to store, unless the same or a later arrival is stored already."""
+    stored = store.read(TRACED_READINGS, store.days_touched(READINGS, feed)).select(*INSTANT, "merged.arrival")
+    matches = (
+        Lookup(feed.select(*INSTANT).distinct(), INSTANT, at_most=feed.count())
+        .onto(stored, "left_semi")
+        .groupBy(*INSTANT)
+        .agg(F.max("arrival").alias("stored_arrival"), F.lit("updated").alias("origin"))
+    )
     arrival = F.struct(*ARRIVAL_ORDER)
-    logged = store.read(MERGE_LOG, logged_days).select(*INSTANT, arrival.alias("merged"))
-    is_newer = F.col("merged").isNull() | (arrival > F.col("merged"))
-    return winners.join(logged, list(INSTANT), "left").where(is_newer).drop("merged")
+    merged = F.struct(arrival.alias("arrival"), F.coalesce("origin", F.lit("inserted")).alias("origin"))
+    return (
+        standing_arrivals(feed)
+        .join(matches, list(INSTANT), "left")
+        .where(F.col("stored_arrival").isNull() | (arrival > F.col("stored_arrival")))
+        .select(*READING, merged.alias("merged"))
+    )

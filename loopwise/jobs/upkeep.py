@@ -4,6 +4,7 @@ The policies take `now` as an argument, and act on a day only once all of it is
 """
 
 import logging
+from collections import Counter
 from collections.abc import Collection
 from datetime import date, datetime, timedelta
 from itertools import batched
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from loopwise.functions.clock import FIVE_MINUTES, WEEK, date_of
 from loopwise.functions.measures import ROLLUP, avg_flow, merge, per_reading
 from loopwise.operators.rollups import coarsen, summarise
-from loopwise.sources.store import Change, Store
-from loopwise.sources.tables import ARCHIVE, MERGE_LOG, READINGS, TRACED_READINGS
+from loopwise.sources.store import Store
+from loopwise.sources.tables import ARCHIVE, READINGS, TRACED_READINGS
 
 log = logging.getLogger(__name__)
 
@@ -45,8 +46,10 @@ def days_older_than(store: Store, now: datetime, age: timedelta) -> list[date]:
 
 
 def uncompacted_days(store: Store) -> list[date]:
-    """The days that have received rows since they were last compacted, if they ever were."""
-    return sorted({chunk.day for chunk in store.manifest().chunks_of(READINGS) if not chunk.compacted})
+    """The days that are anything other than a single compacted chunk."""
+    chunks = store.manifest().chunks_of(READINGS)
+    per_day = Counter(chunk.day for chunk in chunks)
+    return sorted({chunk.day for chunk in chunks if per_day[chunk.day] > 1 or not chunk.compacted})
 
 
 def compact(store: Store, days: Collection[date] | None = None, days_per_step: int = 31) -> list[CompactedDay]:
@@ -58,8 +61,9 @@ def compact(store: Store, days: Collection[date] | None = None, days_per_step: i
     done = []
     for step in batched(due, days_per_step):
         with store.change() as change:
-            before = _file_sizes(store.read(READINGS, step))
-            after = _file_sizes(change.compact(TRACED_READINGS, step))
+            chunks = change.draft.chunks_of(READINGS, step)
+            before = _file_sizes(store.read_chunks(READINGS, chunks))
+            after = _file_sizes(change.compact(TRACED_READINGS, chunks))
             if [(day.day, day.rows) for day in before] != [(day.day, day.rows) for day in after]:
                 raise RowCountMismatch(f"compacting {step[0]} to {step[-1]} would change the number of rows")
         done += [
@@ -79,7 +83,7 @@ def drop_older_than(store: Store, now: datetime, keep: timedelta = RETENTION) ->
     """Take expired days out of the readings table, without reading or writing any rows. Returns those days."""
     with store.change() as change:
         expired = days_older_than(store, now, keep)
-        _drop_readings(change, expired)
+        change.drop(READINGS, expired)
     log.info("dropped %d days", len(expired))
     return expired
 
@@ -96,7 +100,7 @@ def archive_older_than(store: Store, now: datetime, age: timedelta = ARCHIVE_AGE
             if change.draft.chunks_of(ARCHIVE, old):
                 summaries = coarsen(summaries.unionByName(store.read(ARCHIVE, old).drop("day")), FIVE_MINUTES)
             change.replace(ARCHIVE, summaries, old)
-            _drop_readings(change, old)
+            change.drop(READINGS, old)
     log.info("archived %d days", len(old))
     return old
 
@@ -122,11 +126,6 @@ def daily_totals(store: Store) -> DataFrame:
     )
 
 
-def _drop_readings(change: Change, days: Collection[date]) -> None:
-    for table in (READINGS, MERGE_LOG):
-        change.drop(table, days)
-
-
 def _file_sizes(readings: DataFrame) -> list[Row]:
     """One row per `day`, in order, with its `rows`, `files` and `bytes`."""
     files = readings.select("day", "_metadata.file_path", "_metadata.file_size")

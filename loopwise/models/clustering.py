@@ -46,8 +46,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
 def _labelled(profiles: DataFrame, clusters: int) -> DataFrame:
     """K-means until nothing moves. An unlucky start can leave a cluster empty, and is then tried again."""
+    k_means = KMeans(k=clusters, tol=0.0, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id")
     for seed in _SEEDS:
-        model = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id").fit(profiles)
+        model = k_means.setSeed(seed).fit(profiles)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model.transform(profiles)
     raise RuntimeError(f"k-means found no {clusters} clusters in {len(_SEEDS)} attempts")

@@ -148,7 +148,7 @@ def _distance(states: DataFrame) -> Column:
 
 def _ranked(periods: DataFrame) -> DataFrame:
     """Add the rank by falling score, without passing all periods through one task."""
-    higher = {"higher": Running(F.sum, F.lit(1), backward=True)}
+    higher = {"higher": Running(F.sum, F.lit(1), backward=True, inclusive=False)}
     score_band, score_step = F.floor(F.log2("score") * 100), F.floor(F.log2("score") * 100 * 2**30)
-    counted = with_running(periods, [], score_band, score_step, higher, inclusive=False)
+    counted = with_running(periods, [], score_band, score_step, higher)
     return counted.withColumn("incident_rank", F.zeroifnull("higher") + 1)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loopwise.functions.clock import seconds_between, shifted
@@ -83,21 +83,32 @@ def _with_nearest(readings: DataFrame, probes: DataFrame, values: Sequence[str],
     slices = time_slices(known.select(*INSTANT).unionByName(targets))
     if slices.piled:
         known = known.groupBy(*INSTANT).agg(F.max(F.struct(*values)).alias("best")).select(*INSTANT, "best.*")
-
-    asked = F.col("asked")
-    timeline = known.unionByName(targets.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+    timeline = (
+        known.withColumn("asked", F.lit(False))
+        .unionByName(targets.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+        .withColumn("slice", slices.of("reading_time"))
+    )
+    thinned = saved(_near_targets(timeline, values))
     nearest = {
-        side: Running(F.max, F.when(asked.isNull(), _candidate(side, values)), backward=side == "after")
+        side: Running(F.max, F.when(~F.col("asked"), _candidate(side, values)), backward=side == "after")
         for side in sides
     }
     answers = (
-        with_running(timeline, SERIES, slices.of("reading_time"), F.unix_micros("reading_time"), nearest)
-        .where(asked)
+        with_running(thinned, SERIES, F.col("slice"), F.unix_micros("reading_time"), nearest)
+        .where("asked")
         .select(*SERIES, F.col("reading_time").alias("target_time"), *sides)
     )
     return probes.join(answers, [*SERIES, "target_time"], "left")
 
 
+def _near_targets(timeline: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Leave out the readings that cannot be a match, because other readings lie directly on both sides."""
+    order = Window.partitionBy("slice", *SERIES).orderBy("reading_time", "asked", *values)
+    beside_target_or_edge = F.lag("asked", default=True).over(order) | F.lead("asked", default=True).over(order)
+    outdoes_previous = F.lag("reading_time").over(order) == F.col("reading_time")
+    return timeline.withColumn("matters", F.col("asked") | beside_target_or_edge | outdoes_previous).where("matters")
+
+
 def _estimate(value: str) -> list[Column]:
     ratio = elapsed_share("before.time", "target_time", "after.time")
     return [

@@ -1,9 +1,9 @@
-"""When detectors reported and when they were silent, judged against their own reporting period."""
+"""When detectors reported and when they were silent, measured against their own reporting period."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loopwise.functions.clock import DAY, END_OF_TIME, micros, seconds_between, utc_day, whole_steps
+from loopwise.functions.clock import DAY, distant_future, distant_past, micros, seconds_between, utc_day, whole_steps
 from loopwise.functions.measures import measure, merge
 from loopwise.functions.traffic import GAP_THRESHOLD, silence_limit
 from loopwise.operators.register import reporting_periods
@@ -103,20 +103,20 @@ def _weighted_periods(readings: DataFrame, detectors: DataFrame) -> DataFrame:
         (F.count("*") - 1).alias("neighbours"), F.min(silence_limit()).alias("shortest_gap")
     )
     register = Lookup(detectors.join(lanes, list(_LANE)).drop("lane_pos"))
-    dawn, doom = F.timestamp_micros(F.lit(-END_OF_TIME)), F.timestamp_micros(F.lit(END_OF_TIME))
+    past, future = distant_past(), distant_future()
 
     def period(start: Column, end: Column, weight: int) -> Column:
         return F.struct(start.alias("start"), end.alias("end"), F.lit(weight).alias("weight"))
 
-    silence_before = period(F.coalesce("previous.end", dawn), F.col("start"), -1)
-    at_last_span = F.array(silence_before, period(F.col("end"), doom, -1), period(dawn, doom, 1))
+    silence_before = period(F.coalesce("previous.end", past), F.col("start"), -1)
+    at_last_span = F.array(silence_before, period(F.col("end"), future, -1), period(past, future, 1))
     periods = with_adjacent(
         unbroken_spans(readings), SERIES, utc_day("start"), ["start", "end"], ["previous", "following"]
     ).select(*SERIES, F.inline(F.when(F.col("following").isNull(), at_last_span).otherwise(F.array(silence_before))))
     length = seconds_between("start", "end")
     return (
         register.onto(periods, "left", skewed_like=readings)
-        .withColumn("is_gap", (F.col("start") > dawn) & (F.col("end") < doom) & (length > silence_limit()))
+        .withColumn("is_gap", (F.col("start") > past) & (F.col("end") < future) & (length > silence_limit()))
         .where(F.col("is_gap") | ((F.col("neighbours") > 0) & (length > F.col("shortest_gap"))))
         .select(*_LANE, *SERIES, "start", "end", "weight", "is_gap", "neighbours")
     )
@@ -144,10 +144,10 @@ def _with_gap_numbers(periods: DataFrame, slices: TimeSlices) -> DataFrame:
     """Add how many of the lane's gaps begin before a period starts (`after`) and before it ends (`through`)."""
     marks = periods.withColumn("mark", F.explode(F.array("start", "end")))
     begins_gap = F.col("is_gap") & (F.col("mark") == F.col("start"))
-    count = {"begun": Running(F.sum, begins_gap.cast("bigint"))}
+    count = {"begun": Running(F.sum, begins_gap.cast("bigint"), inclusive=False)}
     begun = F.coalesce("begun", F.lit(0))
     return (
-        with_running(marks, _LANE, slices.of("mark"), F.unix_micros("mark"), count, inclusive=False)
+        with_running(marks, _LANE, slices.of("mark"), F.unix_micros("mark"), count)
         .groupBy(*periods.columns)
         .agg(F.min(begun).alias("after"), F.max(begun).alias("through"))
     )

@@ -21,7 +21,7 @@ from loopwise.functions.clock import (
 from loopwise.functions.measures import measure
 from loopwise.functions.traffic import has_speed, silence_limit
 from loopwise.operators.rollups import mean_flows, summarise
-from loopwise.operators.series import SERIES, points
+from loopwise.operators.series import SERIES, unpiled_values
 from loopwise.plans.skew import Lookup
 from loopwise.plans.slices import time_slices, with_adjacent
 
@@ -53,15 +53,19 @@ def weighted_speeds(readings: DataFrame) -> DataFrame:
 def held_occupancy(readings: DataFrame, detectors: DataFrame) -> DataFrame:
     """Hourly occupancy in which a reading weighs as long as it held: until the next one, up to the silence limit."""
     known = readings.where(F.col("occupancy").isNotNull())
-    part = time_slices(known).of("reading_time")
-    linked = with_adjacent(points(known, "occupancy"), SERIES, part, ["reading_time", "occupancy"], ["following"])
+    slices = time_slices(known)
+    # Of the readings at one instant the greatest sorts last, so the others hold for no time.
+    values = unpiled_values(known, slices, "occupancy")
+    linked = with_adjacent(values, SERIES, slices.of("reading_time"), ["reading_time", "occupancy"], ["following"])
     since, until, hour = F.col("since"), F.col("until"), F.col("hour")
+    longest_hold = seconds_to_micros(silence_limit())
     held = F.least(until, hour + micros(HOUR)) - F.greatest(since, hour)
     return (
         Lookup(detectors.select(*SERIES, "period_seconds"))
         .onto(linked, "left", skewed_like=known)
         .withColumn("since", F.unix_micros("reading_time"))
-        .withColumn("until", F.least(F.unix_micros("following.reading_time"), since + seconds_to_micros(silence_limit())))
+        .withColumn("until", F.least(F.unix_micros("following.reading_time"), since + longest_hold))
+        .where(since < until)
         .withColumn("hour", F.explode(steps(floor_to(since, micros(HOUR)), until - 1, micros(HOUR))))
         .groupBy(*SERIES, F.timestamp_micros(hour).alias("hour_start"))
         .agg(

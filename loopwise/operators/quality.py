@@ -3,12 +3,12 @@
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loopwise.functions.clock import seconds_between, utc_day
 from loopwise.functions.traffic import has_speed
-from loopwise.operators.series import INSTANT, SERIES, points
+from loopwise.operators.series import INSTANT, SERIES, extent, unpiled_values
 from loopwise.plans.quantiles import medians, percentile_rank, values_at_ranks
 from loopwise.plans.skew import Lookup
 from loopwise.plans.slices import Running, merge_stretches, time_slices, with_running
@@ -37,6 +37,44 @@ def deduplicate(readings: DataFrame) -> DataFrame:
     )
 
 
+def shifted_copies(readings: DataFrame, min_speeds: int = 3) -> DataFrame:
+    """Signs that part of a detector's day was loaded a second time, under another start time.
+
+    Twins are two instants of a detector that share six metrics with a measured speed, which no third
+    instant has. Single twins happen by chance. Twins of at least `min_speeds` different speeds that
+    are all the same `shift_seconds` apart hardly do. The times reported are those of the earlier copy.
+    """
+    return (
+        readings.where(has_speed())
+        .groupBy(*SERIES, *METRICS)
+        .agg(F.count_distinct("reading_time").alias("instants"), *extent())
+        .where(F.col("instants") == 2)
+        .withColumns({"day": utc_day("first_time"), "shift_seconds": seconds_between("first_time", "last_time")})
+        .withColumnRenamed("first_time", "reading_time")
+        .groupBy(*SERIES, "day", "shift_seconds")
+        .agg(F.count("*").alias("twins"), F.count_distinct("speed").alias("speeds"), *extent())
+        .where(F.col("speeds") >= min_speeds)
+        .drop("speeds")
+    )
+
+
+def misspelt_ids(readings: DataFrame, detectors: DataFrame) -> DataFrame:
+    """Unregistered ids that differ from exactly one `registered_id` only in case or outer spaces."""
+    spelling = F.lower(F.trim("detector_id")).alias("spelling")
+    registered = (
+        detectors.groupBy(spelling)
+        .agg(F.min("detector_id").alias("registered_id"), F.count("*").alias("candidates"))
+        .where(F.col("candidates") == 1)
+    )
+    return (
+        readings.groupBy(*SERIES)
+        .agg(spelling, F.count("*").alias("records"), *extent())
+        .join(registered, "spelling")
+        .where(F.col("detector_id") != F.col("registered_id"))
+        .select(*SERIES, "registered_id", "records", "first_time", "last_time")
+    )
+
+
 def audit(readings: DataFrame, detectors: DataFrame) -> DataFrame:
     """Per detector in either table: whether it is registered, and how many of its readings show each fault."""
     faults = {
@@ -61,8 +99,17 @@ def audit(readings: DataFrame, detectors: DataFrame) -> DataFrame:
 
 def stuck_spells(readings: DataFrame, min_points: int = 10) -> DataFrame:
     """Stretches of at least `min_points` consecutive instants at which a detector measured the very same speed."""
-    spans = points(readings).select(
+    slices = time_slices(readings)
+    next_time = F.lead("reading_time").over(Window.partitionBy("slice", *SERIES).orderBy("reading_time", "speed"))
+    greatest_per_instant = (
+        unpiled_values(readings, slices, "speed")
+        .withColumn("slice", slices.of("reading_time"))
+        .withColumn("is_outdone", next_time.eqNullSafe(F.col("reading_time")))
+        .where(~F.col("is_outdone"))
+    )
+    spans = greatest_per_instant.select(
         *SERIES,
+        "slice",
         F.col("reading_time").alias("start"),
         F.col("reading_time").alias("end"),
         F.lit(1).cast("bigint").alias("points"),
@@ -71,7 +118,7 @@ def stuck_spells(readings: DataFrame, min_points: int = 10) -> DataFrame:
     spells = merge_stretches(
         spans,
         SERIES,
-        time_slices(readings).of("start"),
+        F.col("slice"),
         continues=lambda previous: previous["speed"].eqNullSafe(F.col("speed")),
         aggregates=[F.sum("points").alias("points"), F.max("speed").alias("speed")],
         keep=has_speed() & (F.col("points") >= min_points),
@@ -110,8 +157,7 @@ def lateness(feed: DataFrame) -> DataFrame:
         SERIES,
         time_slices(feed, time="received_at").of("received_at"),
         F.unix_micros("received_at"),
-        {"newest": Running(F.max, F.col("newest"))},
-        inclusive=False,
+        {"newest": Running(F.max, F.col("newest"), inclusive=False)},
     )
     return (
         feed.join(newest_before, delivery, "left")

@@ -3,12 +3,12 @@
 from collections.abc import Collection, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loopwise.functions.clock import END_OF_TIME, HOUR, floor_to, instant
-from loopwise.functions.measures import FLOW_STATS, flow_stats, measure, merge, per_reading
-from loopwise.operators.series import INSTANT, SERIES, latest_time
+from loopwise.functions.clock import HOUR, MICROSECOND, distant_future, distant_past, instant, shifted
+from loopwise.functions.measures import FLOW_STATS, flow_stats, merge
+from loopwise.operators.series import INSTANT, SERIES, latest_time, unpiled_summaries
 from loopwise.plans.blocks import BLOCK, blocks_holding, blocks_tiling
 from loopwise.plans.slices import Running, time_slices, with_running
 from loopwise.plans.workspace import saved
@@ -63,12 +63,11 @@ def answer_requests(readings: DataFrame, requests: DataFrame) -> DataFrame:
     reading is summarised once, into its segment. A request is then put together from a logarithmic
     number of blocks of segments, so long and overlapping requests on a busy detector stay cheap.
     """
-    opens = F.coalesce(F.unix_micros("range_start"), F.lit(-END_OF_TIME))
-    closes = F.coalesce(F.unix_micros("range_end") + 1, F.lit(END_OF_TIME))
-    bounds = requests.where(F.col("detector_id").isNotNull() & (opens < closes)).select(
-        "request_id", "detector_id", F.explode(F.array(opens, closes)).alias("cut")
-    )
-    segments = saved(_segments(readings, bounds.select("detector_id", "cut").distinct()))
+    opens = F.coalesce("range_start", distant_past())
+    closes = F.coalesce(shifted("range_end", MICROSECOND), distant_future())
+    answerable = requests.where(F.col("detector_id").isNotNull() & (opens < closes))
+    bounds = answerable.select("request_id", *SERIES, F.explode(F.array(opens, closes)).alias("cut"))
+    segments = saved(_segments(readings, bounds.select(*SERIES, "cut").distinct()))
     spans = (
         bounds.join(segments.select("detector_id", "cut", "segment"), ["detector_id", "cut"])
         .groupBy("request_id", "detector_id")
@@ -87,17 +86,13 @@ def answer_requests(readings: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _segments(readings: DataFrame, cuts: DataFrame) -> DataFrame:
     """Number each detector's cuts from 1, and summarise the readings from each cut up to the next."""
-    slices = time_slices(readings)
-    if slices.piled:
-        summaries = readings.groupBy(*INSTANT).agg(*measure(FLOW_STATS))
-    else:
-        summaries = readings.select(*INSTANT, *per_reading(FLOW_STATS))
-    position: Column = F.coalesce("cut", F.unix_micros("reading_time"))
+    slices = time_slices(readings.select(*INSTANT).union(cuts))
+    timeline = unpiled_summaries(readings, slices, FLOW_STATS).unionByName(cuts, allowMissingColumns=True)
+    time = F.coalesce("cut", "reading_time")
     cuts_so_far = {"segment": Running(F.sum, F.col("cut").isNotNull().cast("bigint"))}
-    timeline = summaries.unionByName(cuts, allowMissingColumns=True)
     return (
-        with_running(timeline, SERIES, floor_to(position, slices.width), position, cuts_so_far)
+        with_running(timeline, SERIES, slices.of(time), F.unix_micros(time), cuts_so_far)
         .where(F.col("segment") > 0)
-        .groupBy(*SERIES, "segment")
+        .groupBy("segment", *SERIES)
         .agg(F.max("cut").alias("cut"), *merge(FLOW_STATS))
     )

@@ -58,9 +58,8 @@ def repeated_files(files: DataFrame) -> DataFrame:
 
     Texts are compared by their SHA-256 digests, so they are read once and never shuffled.
     """
-    digests = saved(
-        files.where(F.octet_length("xml_text") > 0).select("file_id", "load_start", F.sha2("xml_text", 256).alias("digest"))
-    )
+    with_text = files.where(F.octet_length("xml_text") > 0)
+    digests = saved(with_text.select("file_id", "load_start", F.sha2("xml_text", 256).alias("digest")))
     originals = (
         digests.groupBy("digest")
         .agg(F.min(F.struct("load_start", "file_id")).alias("original"), F.count("*").alias("deliveries"))

@@ -19,7 +19,7 @@ def placements(detectors: DataFrame, lanes: DataFrame) -> DataFrame:
 
 
 def sections(detectors: DataFrame) -> DataFrame:
-    """The stretches of lane between two consecutive detectors, `upstream_id` and `downstream_id`, with their `length`."""
+    """The `length` of lane between each two consecutive detectors, `upstream_id` and `downstream_id`."""
     linked = with_adjacent(detectors, ["lane_id"], F.floor("lane_pos"), ["lane_pos", "detector_id"])
     return linked.where(F.col("previous").isNotNull()).select(
         F.col("previous.detector_id").alias("upstream_id"),
@@ -30,8 +30,5 @@ def sections(detectors: DataFrame) -> DataFrame:
 
 def section_ends(sections: DataFrame) -> DataFrame:
     """Each section twice: with the `detector_id` of either end, and whether that end `is_upstream`."""
-    ends = [
-        F.struct(F.col(name).alias("detector_id"), F.lit(is_upstream).alias("is_upstream"))
-        for name, is_upstream in (("upstream_id", True), ("downstream_id", False))
-    ]
-    return sections.select("*", F.inline(F.array(*ends)))
+    ends = F.stack(F.lit(2), "upstream_id", F.lit(True), "downstream_id", F.lit(False))
+    return sections.select("*", ends.alias("detector_id", "is_upstream"))

@@ -39,7 +39,8 @@ def resample(
     linked = with_adjacent(cells, SERIES, part, cells.drop(*SERIES).columns, ["following"])
 
     start, end = F.col("last_time"), F.col("following.first_time")
-    reach = F.when(micros_between(start, end) <= micros(max_gap), F.unix_micros(end) - 1).otherwise(F.unix_micros(start))
+    bridged = micros_between(start, end) <= micros(max_gap)
+    reach = F.when(bridged, F.unix_micros(end) - 1).otherwise(F.unix_micros(start))
     grid = F.explode(steps(ceil_to(F.unix_micros(start), micros(step)), reach, micros(step)))
     grid_time = F.timestamp_micros("grid")
     between = blend(F.col("last_value"), F.col("following.first_value"), elapsed_share(start, grid_time, end))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loopwise.functions.clock import FIVE_MINUTES, floor_to
+from loopwise.functions.clock import FIVE_MINUTES, floor_to, utc_day
 from loopwise.functions.measures import measure
 from loopwise.functions.traffic import has_speed
 from loopwise.operators.profiles import hour_start
@@ -67,6 +67,30 @@ def section_balance(readings: DataFrame, sections: DataFrame) -> DataFrame:
     )
 
 
+def undercounts(balance: DataFrame, max_share: float = 0.8, min_vehicles: int = 100) -> DataFrame:
+    """From a `section_balance`, the days on which one end saw less than `max_share` of the other's vehicles.
+
+    The other must have seen at least `min_vehicles`, or the difference could be chance.
+    """
+    ends = [
+        F.struct(F.sum(vehicles).alias("vehicles"), F.col(end).alias("id"))
+        for vehicles, end in (("vehicles_in", "upstream_id"), ("vehicles_out", "downstream_id"))
+    ]
+    return (
+        balance.groupBy("upstream_id", "downstream_id", utc_day("bucket").alias("day"))
+        .agg(F.least(*ends).alias("fewer"), F.greatest(*ends).alias("more"))
+        .select(
+            F.col("fewer.id").alias("detector_id"),
+            F.col("more.id").alias("neighbour_id"),
+            "day",
+            "fewer.vehicles",
+            F.col("more.vehicles").alias("neighbour_vehicles"),
+            F.try_divide("fewer.vehicles", "more.vehicles").alias("share"),
+        )
+        .where((F.col("neighbour_vehicles") >= min_vehicles) & (F.col("share") < max_share))
+    )
+
+
 def travel_lags(readings: DataFrame, sections: DataFrame, max_lag: int = 120) -> DataFrame:
     """Per section, the delay in seconds at which the downstream counts best repeat the upstream ones.
 

@@ -1,11 +1,14 @@
 """The basic facts of a table of readings and of each series in it."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loopwise.functions.clock import from_micros, seconds_between
+from loopwise.functions.measures import measure, per_reading
+from loopwise.plans.slices import TimeSlices
 
 SERIES = ("detector_id",)
 INSTANT = ("detector_id", "reading_time")
@@ -55,3 +58,15 @@ def completeness(readings: DataFrame) -> DataFrame:
 def points(readings: DataFrame, value: str = "speed") -> DataFrame:
     """One row per detector and instant, with the greatest value reported for it."""
     return readings.groupBy(*INSTANT).agg(F.max(value).alias(value))
+
+
+def unpiled_values(readings: DataFrame, slices: TimeSlices, value: str) -> DataFrame:
+    """For work that copes with repeated instants itself: `points` only where that extra shuffle is needed."""
+    return points(readings, value) if slices.piled else readings.select(*INSTANT, value)
+
+
+def unpiled_summaries(readings: DataFrame, slices: TimeSlices, measures: Sequence[str]) -> DataFrame:
+    """A summary of each reading, or of each instant if the readings are piled."""
+    if slices.piled:
+        return readings.groupBy(*INSTANT).agg(*measure(measures))
+    return readings.select(*INSTANT, *per_reading(measures))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loopwise.functions.clock import DAY, micros, steps, utc_day
 from loopwise.functions.numbers import blend, elapsed_share
 from loopwise.functions.traffic import has_speed
-from loopwise.operators.series import INSTANT, SERIES, points
+from loopwise.operators.series import INSTANT, SERIES, unpiled_values
 from loopwise.plans.slices import TimeSlices, time_slices, with_adjacent
 from loopwise.plans.workspace import saved
 
@@ -47,7 +47,7 @@ def thin_speeds(readings: DataFrame, tolerance: float = 1.0) -> DataFrame:
     speeds = readings.where(has_speed())
     slices = time_slices(speeds)
     thinned = (
-        (points(speeds) if slices.piled else speeds.select(*INSTANT, "speed"))
+        unpiled_values(speeds, slices, "speed")
         .withColumns({"day": utc_day(), "slice": slices.of("reading_time"), "whole_day": slices.width == micros(DAY)})
         .repartition(*_SLICE)
         .sortWithinPartitions(*_SLICE, "reading_time", F.desc("speed"))
@@ -140,7 +140,7 @@ def _settle_seams(near_seams: DataFrame, slices: TimeSlices, tolerance: float) -
             return linked.drop(*_SIDES)
         has_turn = _has_turn(attempt)
         changes = _drop_needless(linked.where(has_turn), near_seams, slices, tolerance)
-        next_role = F.when(role == Role.ANCHOR, role).otherwise(F.coalesce("change", F.when(has_turn, Role.NEEDED), role))
+        next_role = F.coalesce(F.when(role == Role.ANCHOR, role), "change", F.when(has_turn, Role.NEEDED), role)
         kept = (
             linked.join(changes, list(INSTANT), "left")
             .withColumn("role", next_role)
@@ -166,7 +166,7 @@ def _drop_needless(trials: DataFrame, all_points: DataFrame, slices: TimeSlices,
     start, end = "previous.reading_time", "following.reading_time"
     on_line = blend(F.col("previous.speed"), F.col("following.speed"), elapsed_share(start, "reading_time", end))
     spanned = F.explode(steps(slices.of(start), slices.of(end), slices.width)).alias("slice")
-    affected = F.array("tried", start, end)
+    change = F.when(F.col("reading_time") == F.col("tried"), Role.DROPPED).otherwise(Role.UNTESTED)
     return (
         trials.select(*SERIES, F.col("reading_time").alias("tried"), *_SIDES, spanned)
         .join(all_points, [*SERIES, "slice"])
@@ -174,7 +174,7 @@ def _drop_needless(trials: DataFrame, all_points: DataFrame, slices: TimeSlices,
         .groupBy(*SERIES, "tried", *_SIDES)
         .agg(F.max(F.abs(on_line - F.col("speed"))).alias("error"))
         .where(F.col("error") <= tolerance)
-        .withColumn("reading_time", F.explode(affected))
+        .withColumn("reading_time", F.explode(F.array("tried", start, end)))
         .groupBy(*INSTANT)
-        .agg(F.min(F.when(F.col("reading_time") == F.col("tried"), Role.DROPPED).otherwise(Role.UNTESTED)).alias("change"))
+        .agg(F.min(change).alias("change"))
     )

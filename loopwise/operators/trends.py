@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loopwise.functions.clock import FIVE_MINUTES, floor_to, micros, time_bucket
-from loopwise.functions.measures import MEAN_FLOW, MEASURES, avg_flow, measure
+from loopwise.functions.measures import MEAN_FLOW, MEASURES, avg_flow
 from loopwise.operators.rollups import mean_flows
-from loopwise.operators.series import INSTANT, SERIES
+from loopwise.operators.series import INSTANT, SERIES, unpiled_summaries
 from loopwise.plans.slices import Running, time_slices, with_running
+from loopwise.plans.workspace import saved
 
 _SUMS = ("records", *MEAN_FLOW)
 # Doubles hold powers of ten up to this size with ease, and none at all below the second.
@@ -26,23 +27,22 @@ def moving_flow(readings: DataFrame, width: timedelta = FIVE_MINUTES) -> DataFra
     window holds.
     """
     names = (*_SUMS, "max_flow")
-    in_tail = F.col("in_tail")
-    position = F.unix_micros("reading_time") + F.when(in_tail, micros(width)).otherwise(0)
+    slices = time_slices(readings)
+    in_tail, position = F.col("in_tail"), F.col("position")
     twice = (
-        readings.groupBy(*INSTANT)
-        .agg(*measure(names))
+        unpiled_summaries(readings, slices, names)
         .withColumn("in_tail", F.explode(F.array(F.lit(False), F.lit(True))))
+        .withColumn("position", F.unix_micros("reading_time") + F.when(in_tail, micros(width)).otherwise(0))
         .withColumn("block", floor_to(position, micros(width)))
     )
-    totals = {}
+    totals = {"reading_time": Running(F.max, F.when(~in_tail, F.col("reading_time")))}
     for name in names:
         totals[f"head_{name}"] = Running(MEASURES[name].combine, F.when(~in_tail, F.col(name)))
         totals[f"tail_{name}"] = Running(MEASURES[name].combine, F.when(in_tail, F.col(name)), backward=True)
-    slices = time_slices(readings)
     part = floor_to(position, slices.width) if slices.narrowest < width else None
     return (
-        with_running(twice, ["block", *SERIES], part, position, totals)
-        .where(~in_tail)
+        with_running(twice, ["block", *SERIES], part, position, totals, once=True)
+        .where(F.unix_micros("reading_time") == position)
         .withColumns({name: F.zeroifnull(f"head_{name}") + F.zeroifnull(f"tail_{name}") for name in _SUMS})
         .select(*INSTANT, "records", avg_flow(), F.greatest("head_max_flow", "tail_max_flow").alias("max_flow"))
     )
@@ -50,13 +50,12 @@ def moving_flow(readings: DataFrame, width: timedelta = FIVE_MINUTES) -> DataFra
 
 def cumulative_count(readings: DataFrame) -> DataFrame:
     """At each instant of a series, the `vehicles` that entered then and in all its history so far."""
-    return with_running(
-        readings.groupBy(*INSTANT).agg(*measure(["vehicles"])),
-        SERIES,
-        time_slices(readings).of("reading_time"),
-        F.unix_micros("reading_time"),
-        {"cumulative_vehicles": Running(F.sum, F.col("vehicles"))},
-    )
+    slices = time_slices(readings)
+    counts = unpiled_summaries(readings, slices, ["vehicles"])
+    vehicles, so_far = F.col("vehicles"), F.col("cumulative_vehicles")
+    totals = {"cumulative_vehicles": Running(F.sum, vehicles), "earlier": Running(F.sum, vehicles, inclusive=False)}
+    instants = with_running(counts, SERIES, slices.of("reading_time"), F.unix_micros("reading_time"), totals, once=True)
+    return instants.select(*INSTANT, (so_far - F.zeroifnull("earlier")).alias("vehicles"), so_far)
 
 
 def smoothed_flow(readings: DataFrame, width: timedelta = FIVE_MINUTES, weight: float = 0.25) -> DataFrame:
@@ -73,7 +72,7 @@ def smoothed_flow(readings: DataFrame, width: timedelta = FIVE_MINUTES, weight:
     group = ["slice", *SERIES]
     within = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     decay = F.col("decay")
-    local = (
+    local = saved(
         mean_flows(readings, width)
         .withColumn("slice", time_bucket(width * buckets_per_slice, "bucket"))
         .withColumn("decay", F.pow(1 - weight, F.row_number().over(within)))

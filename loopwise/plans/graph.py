@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loopwise.plans.skew import Lookup, salted_join, split_by_count
+from loopwise.plans.skew import Lookup, salted_join, split_for_join
 from loopwise.plans.workspace import saved
 
 _HOPS_PER_ITERATION = 6
@@ -68,7 +68,7 @@ def nearest_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
         F.struct(F.col("a").alias("node"), F.col("a").alias("next"), F.lit(0).alias("cost")),
     )
     moves = saved(links.select(F.inline(backwards)).distinct())
-    hubs = split_by_count(moves, ["node"])
+    hubs = split_for_join(moves, ["node"])
 
     frontier = saved(targets.groupBy("node").agg(F.lit(0).alias("hops"), F.min("target").alias("target")))
     found = frontier

@@ -10,50 +10,55 @@ from loopwise.functions.clock import steps
 from loopwise.session import BROADCAST_ROWS, GROUP_ROWS
 
 _NAMED_KEYS = 64
+_SAMPLE_PER_GROUP = 1_000
 _COPIES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
 class Split:
-    """Into how many `parts` the rows of a key are cut, and the `most` that any key needs."""
+    """Into how many parts keys must be cut for each part to fit a group.
 
-    parts: Column
+    `heaviest` is that number for the few dozen heaviest keys, and null for the others, of which
+    none needs more than `rest`. No key needs more than `most`.
+    """
+
+    heaviest: Column
+    rest: int
     most: int
 
 
 def split_heavy_keys(sizes: DataFrame, keys: Sequence[str]) -> Split:
-    """Decide how finely to cut each key, given one row per key with its size in `rows`.
-
-    The heaviest keys get a figure of their own. All others share that of the heaviest among them,
-    so no key is cut too coarsely and only a few dozen numbers ever leave the executors.
-    """
+    """Decide how finely to cut each key, going by the greatest number of `rows` that `sizes` lists for it."""
     group_rows = GROUP_ROWS.of(sizes.sparkSession)
     key = F.xxhash64(*keys)
-    heaviest = (
+    heavy = (
         sizes.where(F.col("rows") > group_rows)
         .groupBy(key.alias("key"))
         .agg(F.ceil(F.max("rows") / group_rows).alias("parts"))
         .orderBy(F.desc("parts"))
         .take(_NAMED_KEYS + 1)
     )
-    if not heaviest:
-        return Split(F.lit(1), 1)
-    named = F.create_map(*[F.lit(number).cast("bigint") for row in heaviest[:_NAMED_KEYS] for number in row])
-    others = heaviest[-1].parts if len(heaviest) > _NAMED_KEYS else 1
-    return Split(F.coalesce(F.try_element_at(named, key), F.lit(others)), heaviest[0].parts)
+    if not heavy:
+        return Split(F.lit(None), rest=1, most=1)
+    named = F.create_map(*[F.lit(number).cast("bigint") for row in heavy[:_NAMED_KEYS] for number in row])
+    rest = heavy[-1].parts if len(heavy) > _NAMED_KEYS else 1
+    return Split(F.try_element_at(named, key), rest, most=heavy[0].parts)
 
 
-def split_by_count(rows: DataFrame, keys: Sequence[str]) -> Split:
-    """Count the rows of each key, and decide how finely to cut it."""
-    return split_heavy_keys(rows.groupBy(*keys).agg(F.count("*").alias("rows")), keys)
+def split_for_join(facts: DataFrame, keys: Sequence[str]) -> Split:
+    """Find the heavy keys of a table. A sample is enough, since they only steer which task gets which row."""
+    share = min(1.0, _SAMPLE_PER_GROUP / GROUP_ROWS.of(facts.sparkSession))
+    sizes = facts.select(*keys).sample(share, seed=1).groupBy(*keys).agg((F.count("*") / share).alias("rows"))
+    return split_heavy_keys(sizes, keys)
 
 
 def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], split: Split, how: str = "inner") -> DataFrame:
-    """Join with the `facts` of a heavy key dealt out over several tasks. Only that key's `table` rows are copied."""
+    """Join with the `facts` of the heaviest keys dealt out over many tasks. Only their `table` rows are copied."""
     if split.most == 1:
         return facts.join(table, list(keys), how)
-    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), split.parts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), split.parts - 1)))
+    parts = F.coalesce(split.heaviest, F.lit(1))
+    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), parts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -77,7 +82,7 @@ class Lookup:
         """
         if self.rows <= BROADCAST_ROWS.of(facts.sparkSession):
             return facts.join(F.broadcast(self.table), self.keys, how)
-        split = split_by_count(facts if skewed_like is None else skewed_like, self.keys)
+        split = split_for_join(facts if skewed_like is None else skewed_like, self.keys)
         return salted_join(facts, self.table, self.keys, split, how)
 
 

@@ -42,24 +42,23 @@ def time_slices(rows: DataFrame, keys: Sequence[str] = ("detector_id",), time: s
 
     Ordinary series get whole days. Finding that out takes one count over the key and time columns.
     """
-    instants = rows.select(*keys, time)
-    slices = _fitting_slices(instants, keys, time)
-    if slices.narrowest >= SECOND:
-        return slices
-    return replace(_fitting_slices(instants.distinct(), keys, time), piled=True)
 
+    def fitting(series: DataFrame) -> TimeSlices:
+        width, narrowest = F.lit(micros(DAY)), DAY
+        for cell in (HOUR, MINUTE, SECOND):
+            day_at_this_rate = (F.count("*") * (DAY // cell)).alias("rows")
+            split = split_heavy_keys(series.groupBy(*keys, time_bucket(cell, time)).agg(day_at_this_rate), keys)
+            width = F.least(width, F.ceil(micros(DAY) / F.coalesce(split.heaviest, F.lit(split.rest))))
+            narrowest = min(narrowest, DAY / split.most)
+            if narrowest >= cell:
+                break
+            # An overfull cell may hide a much shorter burst, so those series are counted again more finely.
+            series = series.where(width < micros(cell))
+        return TimeSlices(width, narrowest)
 
-def _fitting_slices(rows: DataFrame, keys: Sequence[str], time: str) -> TimeSlices:
-    """An overfull hour may hide a short burst, so such a series is counted again by the minute, and so on."""
-    width, narrowest = F.lit(micros(DAY)), DAY
-    for cell in (HOUR, MINUTE, SECOND):
-        days_at_that_rate = rows.groupBy(*keys, time_bucket(cell, time)).agg((F.count("*") * (DAY // cell)).alias("rows"))
-        split = split_heavy_keys(days_at_that_rate, keys)
-        width, narrowest = F.least(width, F.ceil(micros(DAY) / split.parts)), min(narrowest, DAY / split.most)
-        if narrowest >= cell:
-            break
-        rows = rows.where(width < micros(cell))
-    return TimeSlices(width, narrowest)
+    instants = rows.select(*keys, time)
+    slices = fitting(instants)
+    return slices if slices.narrowest >= SECOND else replace(fitting(instants.distinct()), piled=True)
 
 
 def with_adjacent(
@@ -93,11 +92,15 @@ def with_adjacent(
 
 
 class Running(NamedTuple):
-    """A running `F.sum`, `F.min` or `F.max` of `value`, from the series' start or, if `backward`, its end."""
+    """A running `F.sum`, `F.min` or `F.max` of `value`, from the series' start or, if `backward`, its end.
+
+    It takes in all rows at a row's own position, or none of them if not `inclusive`.
+    """
 
     combine: Callable[[Column | str], Column]
     value: Column
     backward: bool = False
+    inclusive: bool = True
 
 
 def with_running(
@@ -106,36 +109,43 @@ def with_running(
     part: Column | None,
     position: Column,
     totals: Mapping[str, Running],
-    inclusive: bool = True,
+    once: bool = False,
 ) -> DataFrame:
     """Add running totals along `position`, a whole number that is never null.
 
-    A row's totals take in all rows at its own position, or none of them if not `inclusive`.
-    `part` may be None where each series is already known to fit a group.
+    `part` may be None where each series is already known to fit a group. With `once`, just one of
+    the rows at each position is returned.
     """
 
-    def accumulate(group: Sequence[str], along: str, end: int) -> dict[str, Column]:
-        orders = {False: F.asc_nulls_first(along), True: F.desc_nulls_first(along)}
-        frame = Window.partitionBy(*group).rangeBetween(Window.unboundedPreceding, end)
-        return {name: run.combine(name).over(frame.orderBy(orders[run.backward])) for name, run in totals.items()}
-
-    end = Window.currentRow if inclusive else -1
-    valued = rows.withColumns({"_position": position, **{name: run.value for name, run in totals.items()}})
-    if part is None:
-        return valued.withColumns(accumulate(keys, "_position", end)).drop("_position")
+    def accumulate(group: Sequence[str], along: str, with_peers: bool) -> dict[str, Column]:
+        return {
+            name: run.combine(name).over(
+                Window.partitionBy(*group)
+                .orderBy(F.desc_nulls_first(along) if run.backward else along)
+                .rangeBetween(Window.unboundedPreceding, Window.currentRow if with_peers and run.inclusive else -1)
+            )
+            for name, run in totals.items()
+        }
+
+    timeline = rows.withColumns({"_position": position, **{name: run.value for name, run in totals.items()}})
+    group = keys
+    if part is not None:
+        group = ["_part", *keys]
+        timeline = timeline.withColumn("_part", part)
+        # These rows have no position, which sorts them first in both directions.
+        brought_forward = (
+            timeline.groupBy(*group)
+            .agg(*[run.combine(name).alias(name) for name, run in totals.items()])
+            .withColumns(accumulate(keys, "_part", with_peers=False))
+        )
+        timeline = timeline.unionByName(brought_forward, allowMissingColumns=True)
 
-    sliced = valued.withColumn("_part", part)
-    # These rows have no position, which sorts them first in both directions.
-    brought_forward = (
-        sliced.groupBy("_part", *keys)
-        .agg(*[run.combine(name).alias(name) for name, run in totals.items()])
-        .withColumns(accumulate(keys, "_part", -1))
-    )
+    here, before = F.col("_position"), F.lag("_position").over(Window.partitionBy(*group).orderBy("_position"))
+    wanted = ~here.eqNullSafe(before) if once else here.isNotNull()
     return (
-        sliced.unionByName(brought_forward, allowMissingColumns=True)
-        .withColumns(accumulate(["_part", *keys], "_position", end))
-        .where(F.col("_position").isNotNull())
-        .drop("_part", "_position")
+        timeline.withColumns({"_wanted": wanted, **accumulate(group, "_position", with_peers=True)})
+        .where("_wanted")
+        .drop("_part", "_position", "_wanted")
     )
 
 
@@ -150,18 +160,18 @@ def merge_stretches(
     """Merge consecutive spans of a series into the longest possible stretches.
 
     Spans have a `start` and an `end` and do not overlap. `continues` is given the previous span as
-    a struct and says whether the current one belongs to the same stretch. `aggregates` merge all
+    a struct and says whether the current one belongs to the same stretch. `aggregates` merge the
     other columns and keep their names. Only stretches that meet `keep` are returned.
 
     Stretches are formed inside each slice first. Only the two at a slice's edges can go on in
     another slice, so only they are brought together per series.
     """
     keep = F.lit(True) if keep is None else keep
-    whole_span = F.struct("_part", *[name for name in spans.columns if name not in keys])
     previous = F.col("_previous")
 
     def merged(rows: DataFrame, group: str, goes_on: Column, *extra: Column) -> DataFrame:
         order = Window.partitionBy(group, *keys).orderBy("start")
+        whole_span = F.struct(*rows.drop(*keys).columns)
         opens = F.when(goes_on, 0).otherwise(1)
         return (
             rows.withColumns({"_previous": F.lag(whole_span).over(order), "_next": F.lead("start").over(order)})

@@ -47,7 +47,8 @@ def longest_gaps_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LONGEST_GAPS_SQL = f"""
-SELECT detector_id, (row_number() OVER (PARTITION BY detector_id ORDER BY gap_seconds DESC, prev_time))::INT AS gap_rank,
+SELECT detector_id,
+       (row_number() OVER (PARTITION BY detector_id ORDER BY gap_seconds DESC, prev_time))::INT AS gap_rank,
        * EXCLUDE (detector_id)
 FROM ({GAPS_SQL}) QUALIFY gap_rank <= 5
 """
@@ -60,7 +61,8 @@ def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 GAP_FILLS_SQL = f"""
 WITH {_PERIODS_SQL}
-SELECT detector_id, make_timestamp(unnest(range(epoch_us(prev_time) + period, epoch_us(curr_time), period))) AS fill_time,
+SELECT detector_id,
+       make_timestamp(unnest(range(epoch_us(prev_time) + period, epoch_us(curr_time), period))) AS fill_time,
        prev_time AS gap_start, fill_speed
 FROM ({GAPS_SQL}) JOIN periods USING (detector_id) WHERE gap_seconds <= 300
 """

@@ -25,7 +25,8 @@ WITH RECURSIVE remaining AS (
     WINDOW detector AS (PARTITION BY detector_id)
     QUALIFY abs(speed - avg(speed) OVER detector) <= 3 * stddev_pop(speed) OVER detector + 0.000001),
 passes AS (
-    SELECT detector_id, pass, count(*) AS n, avg(speed) AS mean, stddev_pop(speed) AS spread FROM remaining GROUP BY ALL)
+    SELECT detector_id, pass, count(*) AS n, avg(speed) AS mean, stddev_pop(speed) AS spread
+    FROM remaining GROUP BY ALL)
 SELECT detector_id, min(n) AS kept, max(n) - min(n) AS removed, (count(DISTINCT n) - 1)::INT AS rounds,
        arg_max(mean, pass) AS mean_speed, arg_max(spread, pass) AS stddev_speed
 FROM passes GROUP BY detector_id

@@ -137,7 +137,8 @@ def busiest_detectors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BUSIEST_DETECTORS_SQL = f"""
 WITH {READINGS_SQL},
-totals AS (SELECT day, detector_id, coalesce(sum(n_veh_entered), 0)::BIGINT AS total_vehicles FROM readings GROUP BY ALL)
+totals AS (
+    SELECT day, detector_id, coalesce(sum(n_veh_entered), 0)::BIGINT AS total_vehicles FROM readings GROUP BY ALL)
 SELECT day, (row_number() OVER (PARTITION BY day ORDER BY total_vehicles DESC, detector_id))::INT AS day_rank,
        detector_id, total_vehicles, total_vehicles / nullif(sum(total_vehicles) OVER (PARTITION BY day), 0) AS day_share
 FROM totals QUALIFY day_rank <= 10

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loopwise.operators.quality import audit, deduplicate, lateness, outliers, stuck_spells
+from loopwise.operators.quality import (
+    audit,
+    deduplicate,
+    lateness,
+    misspelt_ids,
+    outliers,
+    shifted_copies,
+    stuck_spells,
+)
 from loopwise.queries.common import FEED_SQL, READINGS_SQL, empty_store
 from loopwise.schemas import METRICS, READING
 from loopwise.sources.inputs import read_history, read_input
@@ -29,6 +37,38 @@ QUALIFY row_number() OVER (
 """
 
 
+def shifted_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of the history that seem to have been loaded twice, with the time shift between the two copies."""
+    return shifted_copies(read_history(spark, data_dir))
+
+
+SHIFTED_COPIES_SQL = f"""
+WITH {READINGS_SQL},
+twins AS (
+    SELECT detector_id, speed, list(DISTINCT reading_time ORDER BY reading_time) AS times
+    FROM readings WHERE speed > 0 GROUP BY detector_id, {", ".join(METRICS)} HAVING len(times) = 2)
+SELECT detector_id, times[1]::DATE AS day, date_diff('microsecond', times[1], times[2]) / 1e6 AS shift_seconds,
+       count(*) AS twins, min(times[1]) AS first_time, max(times[1]) AS last_time
+FROM twins GROUP BY ALL HAVING count(DISTINCT speed) >= 3
+"""
+
+
+def misspelt_detector_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series whose id is a registered one but for case or outer spaces, and so is missed by every exact match."""
+    return misspelt_ids(read_history(spark, data_dir), read_input(spark, data_dir, "detectors"))
+
+
+MISSPELT_IDS_SQL = f"""
+WITH {READINGS_SQL},
+strays AS (
+    SELECT detector_id, count(*) AS records, min(reading_time) AS first_time, max(reading_time) AS last_time
+    FROM readings ANTI JOIN detectors USING (detector_id) GROUP BY ALL)
+SELECT s.detector_id, d.detector_id AS registered_id, records, first_time, last_time
+FROM strays s JOIN detectors d ON lower(trim(s.detector_id, ' ')) = lower(trim(d.detector_id, ' '))
+QUALIFY count(*) OVER (PARTITION BY s.detector_id) = 1
+"""
+
+
 def reading_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per detector, its readings with missing, defaulted or impossible values, and whether it is registered."""
     return audit(read_history(spark, data_dir), read_input(spark, data_dir, "detectors"))

@@ -23,8 +23,8 @@ SELECT detector_id, count(*) OVER detector AS records, avg(flow) OVER detector A
 FROM readings WHERE reading_time >= {LATEST_TIME_SQL} - INTERVAL 4 HOUR
 WINDOW detector AS (PARTITION BY detector_id)
 QUALIFY row_number() OVER (
-    PARTITION BY detector_id ORDER BY flow DESC NULLS LAST, reading_time, speed DESC NULLS LAST, occupancy DESC NULLS LAST
-) = 1
+    PARTITION BY detector_id
+    ORDER BY flow DESC NULLS LAST, reading_time, speed DESC NULLS LAST, occupancy DESC NULLS LAST) = 1
 """
 
 

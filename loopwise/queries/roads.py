@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from loopwise.operators.congestion import areas, episodes
 from loopwise.operators.ranges import trailing
 from loopwise.operators.register import sections
-from loopwise.operators.roads import borrowed_speeds, edge_flows, section_balance, travel_lags
+from loopwise.operators.roads import borrowed_speeds, edge_flows, section_balance, travel_lags, undercounts
 from loopwise.queries.common import LATEST_TIME_SQL, READINGS_SQL, read_placements
 from loopwise.sources.inputs import read_history, read_input
 
 _PLACED_SQL = """placed AS (
-    SELECT *, speed < speed_limit / 2 AS slow FROM readings JOIN detectors USING (detector_id) JOIN lanes USING (lane_id))"""
+    SELECT *, speed < speed_limit / 2 AS slow
+    FROM readings JOIN detectors USING (detector_id) JOIN lanes USING (lane_id))"""
 _SECTIONS_SQL = """sections AS (
     SELECT detector_id AS upstream_id, lead(detector_id) OVER lane AS downstream_id,
            lead(lane_pos) OVER lane - lane_pos AS length
@@ -26,7 +27,8 @@ EDGE_FLOWS_SQL = f"""
 WITH {READINGS_SQL}, {_PLACED_SQL},
 used AS (FROM placed WHERE flow IS NOT NULL),
 by_detector AS (SELECT edge_id, hour_start, lane_id, detector_id, avg(flow) AS flow FROM used GROUP BY ALL),
-by_lane AS (SELECT edge_id, hour_start, lane_id, count(*) AS detectors, avg(flow) AS flow FROM by_detector GROUP BY ALL),
+by_lane AS (
+    SELECT edge_id, hour_start, lane_id, count(*) AS detectors, avg(flow) AS flow FROM by_detector GROUP BY ALL),
 speeds AS (
     SELECT edge_id, hour_start, sum(n_veh_contrib * speed) / sum(n_veh_contrib) AS mean_speed
     FROM used WHERE n_veh_contrib > 0 AND speed > 0 GROUP BY ALL)
@@ -44,8 +46,8 @@ def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 EPISODES_SQL = f"""
 WITH {READINGS_SQL}, {_PLACED_SQL},
 congested AS (
-    SELECT detector_id, bucket, bucket - INTERVAL 5 MINUTE * row_number() OVER (PARTITION BY detector_id ORDER BY bucket)
-           AS episode
+    SELECT detector_id, bucket,
+           bucket - INTERVAL 5 MINUTE * row_number() OVER (PARTITION BY detector_id ORDER BY bucket) AS episode
     FROM placed WHERE speed > 0 GROUP BY detector_id, bucket HAVING avg(slow::INT) > 0.5)
 SELECT detector_id, min(bucket) AS episode_start, max(bucket) + INTERVAL 5 MINUTE AS episode_end,
        count(DISTINCT bucket) AS buckets, min(speed) AS min_speed, avg(speed) AS avg_speed
@@ -62,7 +64,8 @@ def lane_section_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 SECTION_BALANCE_SQL = f"""
 WITH {READINGS_SQL}, {_SECTIONS_SQL},
 buckets AS (
-    SELECT detector_id, bucket, coalesce(sum(n_veh_entered), 0)::BIGINT AS vehicles, avg(speed) FILTER (speed > 0) AS speed
+    SELECT detector_id, bucket, coalesce(sum(n_veh_entered), 0)::BIGINT AS vehicles,
+           avg(speed) FILTER (speed > 0) AS speed
     FROM readings GROUP BY ALL)
 SELECT upstream_id, downstream_id, u.bucket, u.vehicles AS vehicles_in, d.vehicles AS vehicles_out,
        u.vehicles - d.vehicles AS imbalance, length / ((u.speed + d.speed) / 2) AS travel_seconds
@@ -72,6 +75,22 @@ JOIN buckets d ON d.detector_id = downstream_id AND d.bucket = u.bucket
 """
 
 
+def undercounting_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a detector counted under 80 percent of the vehicles that its neighbour on the lane did."""
+    return undercounts(lane_section_balance(spark, data_dir))
+
+
+UNDERCOUNTS_SQL = f"""
+WITH days AS (
+    SELECT upstream_id, downstream_id, bucket::DATE AS day, sum(vehicles_in)::BIGINT AS entering,
+           sum(vehicles_out)::BIGINT AS leaving
+    FROM ({SECTION_BALANCE_SQL}) GROUP BY ALL),
+ends (detector_id, neighbour_id, day, vehicles, neighbour_vehicles) AS (
+    FROM days UNION ALL SELECT downstream_id, upstream_id, day, leaving, entering FROM days)
+SELECT *, vehicles / neighbour_vehicles AS share FROM ends WHERE neighbour_vehicles >= 100 AND share < 0.8
+"""
+
+
 def section_travel_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per section, the delay of up to two minutes at which vehicle counts best repeat, and the speed that implies."""
     return travel_lags(read_history(spark, data_dir), sections(read_input(spark, data_dir, "detectors")))
@@ -82,7 +101,8 @@ WITH {READINGS_SQL}, {_SECTIONS_SQL},
 counts AS (
     SELECT detector_id, epoch(date_trunc('second', reading_time))::BIGINT AS at_second, sum(n_veh_entered) AS vehicles
     FROM readings WHERE n_veh_entered > 0 GROUP BY ALL),
-departures AS (SELECT *, unnest(generate_series(0, 120)) AS delay FROM sections JOIN counts ON detector_id = upstream_id)
+departures AS (
+    SELECT *, unnest(generate_series(0, 120)) AS delay FROM sections JOIN counts ON detector_id = upstream_id)
 SELECT upstream_id, downstream_id, delay::INT AS lag_seconds, sum(u.vehicles * d.vehicles)::BIGINT AS score,
        length / nullif(delay, 0) AS implied_speed
 FROM departures u JOIN counts d ON d.detector_id = downstream_id AND d.at_second = u.at_second + delay

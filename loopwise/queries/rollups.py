@@ -71,7 +71,8 @@ def rollup_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store hourly, daily and weekly rollups, each merged from the one before, and return all three."""
     store = empty_store(spark)
     build_grains(store, read_history(spark, data_dir))
-    return read_grains(store).select("grain", *BUCKET_KEY, "records", avg_flow(), "min_flow", "max_flow", "total_vehicles")
+    grains = read_grains(store)
+    return grains.select("grain", *BUCKET_KEY, "records", avg_flow(), "min_flow", "max_flow", "total_vehicles")
 
 
 ROLLUP_GRAINS_SQL = f"""

@@ -165,7 +165,8 @@ FROM (SELECT *, hour_start - to_hours(unnest([0, 1, 2, 3])) AS window_start FROM
 def stream_congestion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute periods in which most speeds in the feed were below half the limit, as they finally stand."""
     store = _after_feed(spark, data_dir, aggregates.live_alerts(read_placements(spark, data_dir)))
-    return store.read(aggregates.LIVE_ALERTS).select("detector_id", "bucket", "edge_id", "measured", "slow", "min_speed")
+    alerts = store.read(aggregates.LIVE_ALERTS)
+    return alerts.select("detector_id", "bucket", "edge_id", "measured", "slow", "min_speed")
 
 
 CONGESTION_ALERTS_SQL = f"""

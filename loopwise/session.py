@@ -20,8 +20,12 @@ class Limit(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+# The rows of one key that are sorted or joined in one piece.
 GROUP_ROWS = Limit("spark.loopwise.groupRows", 250_000)
+# The rows that a table may have to be broadcast.
 BROADCAST_ROWS = Limit("spark.loopwise.broadcastRows", 200_000)
+# The input of one micro-batch, so that a failure in a long backlog repeats little work.
+BATCH_BYTES = Limit("spark.loopwise.batchBytes", 8 * 2**30)
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -42,6 +46,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """A number of tasks that keeps the whole cluster busy."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put the earlier ones back."""

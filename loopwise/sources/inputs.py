@@ -1,13 +1,12 @@
 """Reading the input tables from a data folder, where table `name` is the file or folder `name.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from loopwise.schemas import ARRIVAL, INPUT_TABLES, Schema, ddl
+from loopwise.session import BATCH_BYTES, task_count
 from loopwise.sources.folders import Folder
 
-# A backlog is worked off in micro-batches of about this size, so that a failure repeats little work.
-BYTES_PER_BATCH = 8 * 2**30
-
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """A Parquet file or folder with a fixed schema."""
@@ -29,13 +28,12 @@ def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     XML compresses so well that Spark, going by the size on disk, would give too much of it to one task.
     """
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return read_input(spark, data_dir, "detector_files").repartition(tasks, "file_id")
+    return read_input(spark, data_dir, "detector_files").repartition(task_count(spark), "file_id")
 
 
 def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Arriving readings as a stream, from a folder that receives Parquet files or from one such file."""
-    reader = spark.readStream.schema(ddl(ARRIVAL)).options(**batch_size_options(files_per_batch))
+    reader = file_stream_reader(spark, files_per_batch).schema(ddl(ARRIVAL))
     parent, _, name = Folder(spark, path).location.rpartition("/")
     if Folder(spark, f"{parent}/").is_file(name):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
@@ -43,6 +41,10 @@ def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = No
     return reader.parquet(path)
 
 
-def batch_size_options(files_per_batch: int | None) -> dict[str, int]:
-    """The options that bound a micro-batch of a file stream."""
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader for file streams whose micro-batches are bounded in bytes, or else by `files_per_batch`."""
+    # By default Spark passes over files that were last modified a week before the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark))

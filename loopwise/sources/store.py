@@ -235,20 +235,18 @@ class Change:
 
     def drop(self, table: Table, days: Collection[date] | None = None) -> None:
         """Take the given days, or everything, out of a table."""
-        dropped = set(self.draft.chunks_of(table, days))
-        self.draft = replace(self.draft, chunks=[chunk for chunk in self.draft.chunks if chunk not in dropped])
+        self._remove(self.draft.chunks_of(table, days))
 
     def replace(self, table: Table, rows: DataFrame, days: Collection[date] | None = None) -> DataFrame:
         """Put rows in place of the given days, or of the whole table. Returns them as written."""
         self.drop(table, days)
         return self.append(table, rows)
 
-    def compact(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
-        """Rewrite the same rows as one fully ordered, tightly compressed chunk per day. Returns them as written."""
-        old = self.draft.chunks_of(table, days)
-        revisions = {chunk.day: chunk.revision for chunk in sorted(old, key=lambda chunk: chunk.revision)}
-        new = self.store.write_chunks(table, self.store.read_chunks(table, old), self.draft.version, compact=True)
-        self.drop(table, days)
+    def compact(self, table: Table, chunks: Sequence[Chunk]) -> DataFrame:
+        """Rewrite chunks as one fully ordered, tightly compressed chunk per day. Returns the rows as written."""
+        revisions = {chunk.day: chunk.revision for chunk in sorted(chunks, key=lambda chunk: chunk.revision)}
+        new = self.store.write_chunks(table, self.store.read_chunks(table, chunks), self.draft.version, compact=True)
+        self._remove(chunks)
         return self._add(table, [replace(chunk, revision=revisions[chunk.day]) for chunk in new])
 
     def clear(self) -> None:
@@ -259,6 +257,10 @@ class Change:
         """Note that this change holds a micro-batch, so that a replay of it can be recognised."""
         self.draft = replace(self.draft, last_batches={**self.draft.last_batches, stream: batch_id})
 
+    def _remove(self, chunks: Sequence[Chunk]) -> None:
+        gone = set(chunks)
+        self.draft = replace(self.draft, chunks=[chunk for chunk in self.draft.chunks if chunk not in gone])
+
     def _add(self, table: Table, chunks: Sequence[Chunk]) -> DataFrame:
         self.written += chunks
         self.draft = replace(self.draft, chunks=[*self.draft.chunks, *chunks])

@@ -14,8 +14,16 @@ READINGS = Table(
     time="reading_time",
     check=f"reading_time IS NOT NULL AND detector_id IS NOT NULL AND length(detector_id) <= {MAX_ID_LENGTH}",
 )
-# The same table, seen with the file that each row was loaded from; null for rows from elsewhere.
-TRACED_READINGS = replace(READINGS, columns={**READING, "file_id": "bigint"})
+# The same table, seen with where each row came from: the file that it was loaded from, or the feed's
+# arrival that it was merged from. Rows that were written without these read as null.
+TRACED_READINGS = replace(
+    READINGS,
+    columns={
+        **READING,
+        "file_id": "bigint",
+        "merged": "struct<arrival: struct<received_at: timestamp, arrival_id: bigint>, origin: string>",
+    },
+)
 CLEAN_READINGS = Table("clean_readings", {**READING, "copies": "bigint", "versions": "bigint"}, time="reading_time")
 
 LOAD_LEDGER = Table(
@@ -41,17 +49,6 @@ QUARANTINE = Table(
     },
     key="file_id",
 )
-MERGE_LOG = Table(
-    "merge_log",
-    {
-        "detector_id": "string",
-        "reading_time": "timestamp",
-        "received_at": "timestamp",
-        "arrival_id": "bigint",
-        "origin": "string",
-    },
-    time="reading_time",
-)
 HOURLY_SKETCHES = Table(
     "hourly_sketches",
     {"hour_start": "timestamp", "records": "bigint", "detectors": "binary"},

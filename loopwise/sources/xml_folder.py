@@ -13,12 +13,14 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from loopwise.functions.clock import instant
+from loopwise.session import task_count
 from loopwise.sources.folders import Folder
-from loopwise.sources.inputs import batch_size_options
+from loopwise.sources.inputs import file_stream_reader
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _STAMPED_NAME = r"^(-?\d+)@(\d{8}T\d{6}\.\d{6}Z)\.xml$"
@@ -26,25 +28,23 @@ _STAMPED_NAME = r"^(-?\d+)@(\d{8}T\d{6}\.\d{6}Z)\.xml$"
 
 def read_folder(spark: SparkSession, folder: str, start: datetime | None = None) -> DataFrame:
     """The XML files of a folder as `file_id`, `file_name`, `load_start` and `xml_text`."""
-    reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA).option("pathGlobFilter", "*.xml")
-    return _identified(reader.load(folder), start)
+    return _load(spark.read, folder, start)
 
 
 def stream_folder(
     spark: SparkSession, folder: str, start: datetime | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Like `read_folder`, as a stream of the files that arrive. They must appear whole, as by a rename."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("pathGlobFilter", "*.xml")
-    # By default Spark passes over files that were last modified a week before the newest one.
-    reader = reader.options(maxFileAge="36500d", **batch_size_options(files_per_batch))
-    return _identified(reader.load(folder), start)
+    return _load(file_stream_reader(spark, files_per_batch), folder, start)
 
 
-def _identified(files: DataFrame, start: datetime | None) -> DataFrame:
+def _load(reader: DataFrameReader | DataStreamReader, folder: str, start: datetime | None) -> DataFrame:
+    files = reader.format("binaryFile").schema(_FILE_SCHEMA).option("pathGlobFilter", "*.xml").load(folder)
     name = F.substring_index("path", "/", -1)
     named_id = F.regexp_extract(name, _STAMPED_NAME, 1).try_cast("bigint")
     named_start = F.try_to_timestamp(F.regexp_extract(name, _STAMPED_NAME, 2), F.lit("yyyyMMdd'T'HHmmss.SSSSSSX"))
-    return files.select(
+    # Spark puts at most 32 small files in a task, which is too little work to start Python for.
+    return files.coalesce(task_count(files.sparkSession)).select(
         F.coalesce(named_id, F.xxhash64(name, "length", "modificationTime")).alias("file_id"),
         name.alias("file_name"),
         F.coalesce(named_start, instant(start) if start else F.col("modificationTime")).alias("load_start"),

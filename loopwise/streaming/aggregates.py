@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loopwise.functions.clock import FIVE_MINUTES, HOUR, hour_of_day, interval
-from loopwise.functions.measures import CONGESTION, FLOW_STATS, MEAN_FLOW, ROLLUP, avg_flow, measure, merge
+from loopwise.functions.measures import CONGESTION, FLOW_STATS, MEAN_FLOW, ROLLUP, avg_flow, merge
 from loopwise.functions.traffic import is_congested
 from loopwise.operators.congestion import placed_speeds
 from loopwise.operators.feed import newest_arrivals
@@ -41,11 +41,11 @@ def live_rollup(width: timedelta = FIVE_MINUTES) -> LiveJob:
 
 
 def live_peaks(length: timedelta = RECENT, step: timedelta = HOUR) -> LiveJob:
-    """Keep flow statistics and peaks in `LIVE_PEAKS`, for windows that start at every `step`."""
+    """Keep flow statistics and peaks in `LIVE_PEAKS`, for windows that start at every `step` and span several."""
 
     def update(change: Change, batch: DataFrame) -> None:
-        window = F.window("reading_time", interval(length), interval(step))
-        summaries = batch.groupBy(window.start.alias("bucket"), *SERIES).agg(*measure(FLOW_STATS))
+        window_start = F.window("bucket", interval(length), interval(step)).start.alias("bucket")
+        summaries = summarise(batch, step, FLOW_STATS).groupBy(window_start, *SERIES).agg(*merge(FLOW_STATS))
         change.replace(LIVE_PEAKS, *_merged(change, LIVE_PEAKS, summaries, FLOW_STATS))
 
     return LiveJob("peaks", update)

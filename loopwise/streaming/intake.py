@@ -14,7 +14,7 @@ from loopwise.plans.skew import Lookup
 from loopwise.plans.workspace import cached
 from loopwise.schemas import ARRIVAL, READING
 from loopwise.sources.store import Change, Store, Table
-from loopwise.sources.tables import READINGS
+from loopwise.sources.tables import LOAD_LEDGER, QUARANTINE, READINGS, TRACED_READINGS
 from loopwise.streaming.runner import LiveJob
 
 LATE_ARRIVALS = Table("late_arrivals", ARRIVAL, time="reading_time")
@@ -23,7 +23,7 @@ REFUSED_ARRIVALS = Table("refused_arrivals", ARRIVAL)
 
 def file_intake(salvage: bool = False) -> LiveJob:
     """Load a stream of XML files. A refused file is noted in the ledger and does not stop the stream."""
-    return LiveJob("files", partial(stage_files, salvage=salvage))
+    return LiveJob("files", partial(stage_files, salvage=salvage), [TRACED_READINGS, LOAD_LEDGER, QUARANTINE])
 
 
 def timely_intake(allowed: timedelta = HOUR) -> LiveJob:
@@ -37,7 +37,7 @@ def timely_intake(allowed: timedelta = HOUR) -> LiveJob:
         late = is_late(allowed)
         change.append_all([(READINGS, arrivals.where(~late)), (LATE_ARRIVALS, arrivals.where(late))])
 
-    return LiveJob("timely_readings", update)
+    return LiveJob("timely_readings", update, [TRACED_READINGS, LATE_ARRIVALS, REFUSED_ARRIVALS])
 
 
 def backfill(store: Store) -> None:
@@ -59,7 +59,7 @@ def distinct_intake() -> LiveJob:
             days = change.store.days_touched(READINGS, readings)
             change.append(READINGS, _not_among(change.store.read(READINGS, days), readings) if days else readings)
 
-    return LiveJob("distinct_readings", update)
+    return LiveJob("distinct_readings", update, [TRACED_READINGS, REFUSED_ARRIVALS])
 
 
 def _not_among(stored: DataFrame, readings: DataFrame) -> DataFrame:

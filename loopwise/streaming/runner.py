@@ -6,7 +6,8 @@ the days that it touches. The batch's number is published together with its effe
 batch that Spark replays after a failure is recognised.
 """
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loopwise.functions.clock import HOUR, interval
-from loopwise.sources.store import Change, Store
+from loopwise.session import task_count, using_settings
+from loopwise.sources.store import Change, Store, Table
 
 # How long a chunk stays on disk after a live job has replaced it, for readers that are still at it.
 READER_GRACE = HOUR
@@ -22,10 +24,16 @@ READER_GRACE = HOUR
 
 @dataclass(frozen=True)
 class LiveJob:
-    """A way to `update` a store with a micro-batch. Its `name` keeps its progress apart from that of others."""
+    """A way to `update` a store with a micro-batch. Its `name` keeps its progress apart from that of others.
+
+    In the tables that it `appends_to`, a day's small chunks are merged whenever `chunks_per_merge`
+    of them have built up. Each row is rewritten only once that way.
+    """
 
     name: str
     update: Callable[[Change, DataFrame], object]
+    appends_to: Sequence[Table] = ()
+    chunks_per_merge: int = 32
 
     def start(self, stream: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
         """Carry on from where the job last stopped: at intervals of `every`, or else until the backlog is done."""
@@ -34,6 +42,7 @@ class LiveJob:
             with store.change() as change:
                 if batch_id > change.draft.last_batches.get(self.name, -1):
                     self.update(change, batch)
+                    self._merge_small_chunks(change)
                     change.record_batch(self.name, batch_id)
                 else:
                     # Any stateful step before the sink must still see the whole of a replayed batch.
@@ -47,8 +56,18 @@ class LiveJob:
 
     def catch_up(self, stream: DataFrame, store: Store) -> None:
         """Work off everything that has arrived so far, and return."""
-        query = self.start(stream, store)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        # Left to itself, Spark looks up each file of a large batch in a task of its own.
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(store.spark)}
+        with using_settings(store.spark, listing):
+            query = self.start(stream, store)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
+
+    def _merge_small_chunks(self, change: Change) -> None:
+        for table in self.appends_to:
+            small = [chunk for chunk in change.draft.chunks_of(table) if not chunk.compacted]
+            per_day = Counter(chunk.day for chunk in small)
+            if due := [chunk for chunk in small if per_day[chunk.day] >= self.chunks_per_merge]:
+                change.compact(table, due)

@@ -1,6 +1,6 @@
 """Live tables that depend on the order of readings, and so have to be revised when one comes late."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,19 +81,17 @@ def _uncovered(covered: DataFrame, holes: DataFrame) -> DataFrame:
     """The gaps that remain when the known `holes` are cut out of the extents and the new spans are laid over them."""
 
     def edges(periods: DataFrame, rises: str, falls: str) -> DataFrame:
-        steps = [
-            F.struct(F.col(time).alias("curr_time"), F.lit(step).alias("step")) for time, step in ((rises, 1), (falls, -1))
-        ]
-        return periods.select(*SERIES, F.inline(F.array(*steps)))
+        return periods.select(*SERIES, F.stack(F.lit(2), rises, F.lit(1), falls, F.lit(-1)).alias("curr_time", "step"))
 
     timeline = edges(covered, "start", "end").unionByName(edges(holes, "curr_time", "prev_time"))
-    so_far = {"layers": Running(F.sum, F.col("step")), "prev_time": Running(F.max, F.col("curr_time"))}
+    so_far = {
+        "layers": Running(F.sum, F.col("step"), inclusive=False),
+        "prev_time": Running(F.max, F.col("curr_time"), inclusive=False),
+    }
     day, position = F.unix_date(utc_day("curr_time")), F.unix_micros("curr_time")
     return (
-        with_running(timeline, SERIES, day, position, so_far, inclusive=False)
+        with_running(timeline, SERIES, day, position, so_far, once=True)
         .where((F.col("layers") == 0) & (micros_between("prev_time", "curr_time") > micros(GAP_THRESHOLD)))
-        .select(*SERIES, "prev_time", "curr_time")
-        .distinct()
         .withColumn("gap_seconds", seconds_between("prev_time", "curr_time"))
     )
 
@@ -122,7 +120,7 @@ def live_speeds() -> LiveJob:
             revised = affected.onto(grid.withColumn("hour", hour), "left_semi", skewed_like=hours)
             change.replace(LIVE_SPEEDS, kept.unionByName(revised, allowMissingColumns=True), days)
 
-    return LiveJob("speeds", update)
+    return LiveJob("speeds", update, [SPEED_ARRIVALS])
 
 
 def _hours_in_reach() -> Column:

@@ -29,4 +29,4 @@ def closed_buckets(stream: DataFrame, width: timedelta = FIVE_MINUTES, lateness:
 
 def closed_bucket_log() -> LiveJob:
     """Append a stream of `closed_buckets` to `CLOSED_BUCKETS`."""
-    return LiveJob("closed_buckets", lambda change, batch: change.append(CLOSED_BUCKETS, batch))
+    return LiveJob("closed_buckets", lambda change, batch: change.append(CLOSED_BUCKETS, batch), [CLOSED_BUCKETS])

@@ -3,6 +3,7 @@
 Values are multiples of a quarter, so that sums are exact and ties are common.
 """
 
+from datetime import timedelta
 from itertools import accumulate
 from random import Random
 
@@ -24,8 +25,10 @@ DETECTORS = [
     ("lone", "no_such_lane", 5.0, -3.0),
 ]
 LANES = [
-    (lane, edge, 0, limit, 1000.0, "0,0 1000,0")
-    for lane, edge, limit in [("main_0", "main", 30.0), ("main_1", "main", 20.0), ("ramp_0", "ramp", 40.0), ("loop_0", "loop", 50.0)]
+    ("main_0", "main", 0, 30.0, 1000.0, "0,0 1000,0"),
+    ("main_1", "main", 1, 20.0, 1000.0, "0,3 1000,3"),
+    ("ramp_0", "ramp", 0, 40.0, 100.0, "1000,0 1100,0"),
+    ("loop_0", "loop", 0, 50.0, 40.0, "1100,0 1120,0 1100,0"),
 ]
 ROAD_EDGES = [
     ("main", "j1", "j2", 1),
@@ -48,7 +51,7 @@ def tables() -> dict[str, list]:
     times = [row["reading_time"] for row in history]
 
     def some_time():
-        return random.choice([None, random.choice(times), random.choice(times), at(random.uniform(-DAY, LAST_DAY + DAY))])
+        return random.choice([None, *random.choices(times, k=2), at(random.uniform(-DAY, LAST_DAY + DAY))])
 
     return {
         "detector_readings": random.sample(history, len(history)),
@@ -58,7 +61,9 @@ def tables() -> dict[str, list]:
             for number, text in enumerate(AWKWARD_TEXTS + AWKWARD_TEXTS[::3])
         ],
         "speed_probes": [(number, random.choice(_IDS), some_time()) for number in range(400)],
-        "range_requests": [(number, random.choice([*_IDS, *["busy"] * 8]), some_time(), some_time()) for number in range(300)],
+        "range_requests": [
+            (number, random.choice([*_IDS, *["busy"] * 8]), some_time(), some_time()) for number in range(300)
+        ],
         "detectors": DETECTORS,
         "lanes": LANES,
         "road_edges": ROAD_EDGES,
@@ -67,11 +72,13 @@ def tables() -> dict[str, list]:
 
 def readings(random: Random) -> list[dict]:
     """Dense series across midnight, sparse ones across weeks, and series that barely exist."""
+    loaded_twice = _series(random, "Next", DAY - 200, 60, [5, 10, 20, 300.000001])
     return [
+        *loaded_twice,
+        *[row | {"reading_time": row["reading_time"] + timedelta(seconds=607.25)} for row in loaded_twice],
         *_series(random, "busy", DAY - 500, 900, [0, 0.25, 0.5, 0.5, 1, 1, 1, 1] * 6 + [10, 10.000001, 60, 300]),
         *_series(random, "busy", LAST_DAY, 150, [1, 1, 1, 45]),
         *_series(random, "next", DAY - 480, 500, [0, 2, 2, 2, 2, 2, 2, 2, 2, 11, 70]),
-        *_series(random, "Next", DAY - 200, 60, [5, 10, 20, 300.000001]),
         *_series(random, " busy", 5 * DAY, 30, [0, 5, 3 * HOUR]),
         *_series(random, "slow", 0, 330, [900] * 10 + [10 * HOUR]),
         *_series(random, "slow twin", 0, 150, [900, 7_200, 7_200, 5 * HOUR]),

@@ -37,7 +37,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
-    """Input tables with enough rows to judge estimates and models by."""
+    """Input tables with enough rows to measure the errors of estimates and models."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

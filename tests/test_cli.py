@@ -28,7 +28,8 @@ def run(*arguments):
 
 def test_the_life_of_a_store(store, tmp_path, capsys):
     (tmp_path / "xml").mkdir()
-    (tmp_path / "xml" / "output.xml").write_text(document(*[f'begin="{n * DAY}" id="north" speed="{n}"' for n in range(3)]))
+    one_a_day = document(*[f'begin="{n * DAY}" id="north" speed="{n}"' for n in range(3)])
+    (tmp_path / "xml" / "output.xml").write_text(one_a_day)
     run("run", store.location, tmp_path / "xml", tmp_path / "reports", "--start", "2024-01-01")
     (written,) = (tmp_path / "reports").iterdir()
     assert sorted(path.name for path in written.iterdir()) == REPORTS

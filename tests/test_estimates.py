@@ -58,7 +58,9 @@ def test_active_detectors_are_within_five_percent(spark, data_dir, history):
     hours = defaultdict(list)
     for row in history:
         hours[row["reading_time"].replace(minute=0, second=0, microsecond=0)].append(row["detector_id"])
-    windows = {hour: [name for back in range(4) for name in hours.get(hour - timedelta(hours=back), [])] for hour in hours}
+    windows = {
+        hour: [name for back in range(4) for name in hours.get(hour - timedelta(hours=back), [])] for hour in hours
+    }
     assert sorted(tuples(rollups.approx_active_detectors(spark, data_dir))) == [
         (hour, len(names), near(len(set(names)))) for hour, names in sorted(windows.items())
     ]
@@ -112,6 +114,6 @@ def test_smoothing_in_slices_equals_the_recurrence(spark, weight):
     levels = [flows[0]]
     for flow in flows[1:]:
         levels.append(weight * flow + (1 - weight) * levels[-1])
-    readings = table(spark, [reading("d", 300 * bucket, flow=flow) for bucket, flow in zip(buckets, flows, strict=True)])
+    readings = table(spark, [reading("d", 300 * n, flow=flow) for n, flow in zip(buckets, flows, strict=True)])
     smoothed = tuples(smoothed_flow(readings, weight=weight).orderBy("bucket"), "smoothed_flow")
     assert [level for (level,) in smoothed] == pytest.approx(levels, rel=1e-10)

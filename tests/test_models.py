@@ -1,4 +1,4 @@
-"""The learned models, judged on data that they have not seen."""
+"""The learned models, tested on data that they have not seen."""
 
 from collections import Counter, defaultdict
 from datetime import timedelta

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from loopwise.plans.blocks import BLOCK, blocks_holding, blocks_tiling
 from loopwise.plans.graph import nearest_targets, with_component
 from loopwise.plans.quantiles import medians, percentile_rank, values_at_ranks
-from loopwise.plans.skew import Lookup, repeated, split_by_count
+from loopwise.plans.skew import Lookup, repeated
 from loopwise.plans.slices import Running, merge_stretches, time_slices, with_adjacent, with_running
-from loopwise.session import GROUP_ROWS
+from loopwise.session import GROUP_ROWS, using_settings
 from tests.rows import DAY, HOUR, bag, reading, table, tuples
 
 NUMBERS = {"key": "string", "t": "bigint", "value": "bigint"}
@@ -42,16 +42,23 @@ def test_copies_of_one_reading_are_reported_and_do_not_shred_the_series(spark, a
     assert (slices.narrowest.total_seconds(), slices.piled) == (DAY, True)
 
 
-def test_no_key_is_cut_too_coarsely_when_many_are_heavy(spark, as_if_huge):
-    rows = repeated(spark.range(1, 101), F.col("id") * 100, "copy")
-    parts = dict(tuples(spark.range(1, 101).select("id", split_by_count(rows, ["id"]).parts)))
-    assert all(parts[key] >= key for key in parts)
-    assert parts[100] == 100
+def test_slices_fit_a_group_when_very_many_series_are_dense(spark, as_if_huge):
+    rows = table(spark, [reading(f"d{n}", t) for n in range(100) for t in range(0, 5 * HOUR, 40 + n)])
+    assert largest_slice(rows, time_slices(rows)) <= 1.1 * GROUP_ROWS.of(spark)
+
+
+def test_a_salted_lookup_deals_a_heavy_key_out_over_the_tasks(spark, as_if_huge):
+    facts = spark.range(8000).select(F.greatest("id", F.lit(6000)).alias("key"), "id")
+    with using_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = bag(Lookup(spark.range(8000).toDF("key"), ["key"]).onto(facts).select(F.spark_partition_id()))
+    assert tasks.total() == 8000
+    assert max(tasks.values()) < 2000
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, as_if_huge, how):
-    facts = table(spark, [(["hot", "hot", "hot unknown", f"cold {n}", None][n % 5], n, 0) for n in range(2000)], NUMBERS)
+    keys = [key for n in range(400) for key in ("hot", "hot", "hot unknown", f"cold {n}", None)]
+    facts = table(spark, [(key, n, 0) for n, key in enumerate(keys)], NUMBERS)
     labels = table(spark, [("hot", "h"), ("hot", "h again"), ("cold 3", "c")], {"key": "string", "label": "string"})
     assert bag(Lookup(labels, ["key"]).onto(facts, how)) == bag(facts.join(labels, "key", how))
 
@@ -73,19 +80,21 @@ def test_neighbours_and_running_totals_reach_over_empty_slices(spark):
     neighbours = zip([None, *times[:-1]], times, [*times[1:], None], strict=True)
     assert bag(linked.selectExpr("previous.t AS before", "t", "following.t AS after")) == dict.fromkeys(neighbours, 2)
 
-    totals = {"sum": Running(F.sum, F.col("value")), "top": Running(F.max, F.col("value"), backward=True)}
     sums, tops = list(accumulate(values)), list(accumulate(values[::-1], max))[::-1]
     for inclusive, expected in ((True, (sums, tops)), (False, ([None, *sums[:-1]], [*tops[1:], None]))):
-        running = with_running(rows, ["key"], part, F.col("t"), totals, inclusive)
+        totals = {
+            "sum": Running(F.sum, F.col("value"), inclusive=inclusive),
+            "top": Running(F.max, F.col("value"), backward=True, inclusive=inclusive),
+        }
+        running = with_running(rows, ["key"], part, F.col("t"), totals)
         assert bag(running, "t", "sum", "top") == dict.fromkeys(zip(times, *expected, strict=True), 2)
 
 
 @pytest.mark.parametrize("width", [1, 4, 100])
 def test_stretches_join_across_seams_but_not_across_other_stretches(spark, width):
-    letters = "aabaaaaaaaaabbab"
-    spans = table(spark, [(letter, t, t) for t, letter in enumerate(letters)], {"letter": "string", "start": "int", "end": "int"})
+    spans = [(letter, t, t) for t, letter in enumerate("aabaaaaaaaaabbab")]
     stretches = merge_stretches(
-        spans,
+        table(spark, spans, {"letter": "string", "start": "int", "end": "int"}),
         [],
         F.floor(F.col("start") / width),
         continues=lambda previous: previous["letter"] == F.col("letter"),
@@ -123,7 +132,8 @@ def test_a_point_shares_exactly_one_block_with_each_range_that_holds_it(spark):
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
-    parts = [[(n, n + 1) for n in range(200)], [(n, 1000) for n in range(1000, 1300)], [(5000, 5000)], [(-1, -2), (-2, -1)]]
+    chain, star = [(n, n + 1) for n in range(200)], [(n, 1000) for n in range(1000, 1300)]
+    parts = [chain, star, [(5000, 5000)], [(-1, -2), (-2, -1)]]
     found = {}
     for a, b, component in tuples(with_component(table(spark, sum(parts, []), LINKS)), "a", "b", "component"):
         found.setdefault(component, []).append((a, b))

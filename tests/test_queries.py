@@ -53,6 +53,8 @@ SQL = {
     upkeep.downsample_then_expire: upkeep.TIERED_DAYS_SQL,
     upkeep.upsert_feed_readings: upkeep.MERGED_READINGS_SQL,
     quality.deduplicate_readings: quality.CLEAN_READINGS_SQL,
+    quality.shifted_reloads: quality.SHIFTED_COPIES_SQL,
+    quality.misspelt_detector_ids: quality.MISSPELT_IDS_SQL,
     quality.reading_quality_audit: quality.AUDIT_SQL,
     quality.stuck_detector_spells: quality.STUCK_SPELLS_SQL,
     quality.speed_outliers: quality.OUTLIERS_SQL,
@@ -69,6 +71,7 @@ SQL = {
     roads.road_edge_hourly_flow: roads.EDGE_FLOWS_SQL,
     roads.congestion_episodes: roads.EPISODES_SQL,
     roads.lane_section_balance: roads.SECTION_BALANCE_SQL,
+    roads.undercounting_detectors: roads.UNDERCOUNTS_SQL,
     roads.section_travel_lag: roads.TRAVEL_LAGS_SQL,
     roads.congested_areas: roads.AREAS_SQL,
     roads.nearest_metered_edge: roads.BORROWED_SPEEDS_SQL,

@@ -112,8 +112,11 @@ def test_only_files_of_the_same_run_are_deleted(spark, filled):
 
 def test_a_large_day_is_written_by_many_tasks_and_compacted_into_files_that_do_not_overlap(spark, store):
     rows = table(spark, [reading("hot" if n % 3 else f"cold {n}", n * 7919 % DAY, flow=n) for n in range(20_000)])
-    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k", "spark.sql.adaptive.coalescePartitions.enabled": False}
-    with using_settings(spark, small):
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with using_settings(spark, small_tasks):
         append_readings(store, rows)
         assert len(files(store.read(READINGS))) > 1
         upkeep.compact(store)
@@ -138,8 +141,8 @@ def test_compaction_survives_a_stop_and_skips_what_is_done(spark, filled, histor
 
 
 def test_a_compaction_that_loses_rows_is_not_published(filled, monkeypatch):
-    def lossy(change, stored_table, days):
-        return change.replace(stored_table, filled.read(stored_table, days).distinct(), days)
+    def lossy(change, stored_table, chunks):
+        return change.replace(stored_table, filled.read_chunks(stored_table, chunks).distinct())
 
     before = filled.manifest()
     monkeypatch.setattr(Change, "compact", lossy)
@@ -174,7 +177,8 @@ def test_policies_touch_only_days_that_are_wholly_old_and_only_once(filled, poli
 
 def test_archiving_counts_no_reading_twice_and_takes_in_late_ones(spark, filled):
     def first_day():
-        return tuples(upkeep.daily_totals(filled).where((F.col("day") == day(0)) & (F.col("detector_id") == "a")))[0][2:6]
+        totals = upkeep.daily_totals(filled).where((F.col("day") == day(0)) & (F.col("detector_id") == "a"))
+        return tuples(totals, "tier", "stored_rows", "records", "avg_flow")[0]
 
     with stopping_at_publication(), pytest.raises(Stopped):
         upkeep.archive_older_than(filled, at(8 * DAY))

@@ -1,6 +1,7 @@
 """The live jobs, fed in random order and several batches with a failure in between, against batch results."""
 
 import os
+from dataclasses import replace
 from datetime import timedelta
 from random import Random
 
@@ -23,6 +24,8 @@ from tests.rows import DAY, HOUR, arrival, arrow_table, at, bag, input_rows, rea
 from tests.test_queries import SQL
 from tests.xml_samples import document
 
+FEED_QUERIES = [query for query in SQL if query.__module__ == streams.__name__]
+
 
 class Inbox:
     """A folder to which a test delivers the feed, one file per micro-batch."""
@@ -52,7 +55,7 @@ def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path / "inbox")
 
 
-@pytest.mark.parametrize("query", [q for q in SQL if q.__module__ == streams.__name__], ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", FEED_QUERIES, ids=lambda query: query.__name__)
 def test_order_batches_and_restarts_do_not_change_the_result(spark, awkward_dir, store, inbox, monkeypatch, query):
     arrivals = input_rows(awkward_dir, "reading_feed")
     Random(3).shuffle(arrivals)
@@ -94,7 +97,7 @@ def test_a_correction_withdraws_grid_values_on_the_other_side_of_midnight(store,
 
 
 def test_alerts_are_raised_and_withdrawn_while_the_stream_runs(spark, store, inbox):
-    places = table(spark, [("d", "edge", 20.0)], {"detector_id": "string", "edge_id": "string", "speed_limit": "double"})
+    places = table(spark, [("d", "e", 20.0)], {"detector_id": "string", "edge_id": "string", "speed_limit": "double"})
     query = aggregates.live_alerts(places).start(inbox.stream(), store, every=timedelta(milliseconds=100))
     try:
         for speed, alerts in ((5, [(1, 1)]), (10, []), (9, [(3, 2)])):
@@ -111,6 +114,14 @@ def test_a_row_that_the_store_refuses_does_not_block_the_stream(store, inbox):
     assert store.read(intake.REFUSED_ARRIVALS).count() == 2
 
 
+def test_the_small_chunks_of_many_batches_are_merged(store, inbox):
+    for seconds in range(5):
+        inbox.send(reading("d", seconds))
+    replace(intake.timely_intake(), chunks_per_merge=2).catch_up(inbox.stream(), store)
+    assert [chunk.compacted for chunk in store.manifest().chunks_of(READINGS)] == [True, True, False]
+    assert sorted(tuples(store.read(READINGS), "reading_time")) == [(at(seconds),) for seconds in range(5)]
+
+
 def test_a_stream_starts_over_in_a_store_that_was_created_anew(store, inbox):
     intake.distinct_intake().catch_up(inbox.send(reading("d", 0)), store)
     create_store(store)

@@ -96,8 +96,8 @@ def test_gaps_are_the_long_distances_to_the_previous_reading(readings, seconds):
 
 
 def test_density_is_rows_over_span_and_null_for_one_instant(readings):
-    densities = completeness(select_range(readings, ["d3", "d4"])).orderBy("detector_id")
-    assert tuples(densities, "total_points", "span_seconds", "points_per_second") == [(5, 15000, 1 / 3000), (1, 0, None)]
+    result = completeness(select_range(readings, ["d3", "d4"])).orderBy("detector_id")
+    assert tuples(result, "total_points", "span_seconds", "points_per_second") == [(5, 15000, 1 / 3000), (1, 0, None)]
 
 
 def test_the_newest_rollup_rows_may_cut_through_a_bucket(readings):

@@ -7,7 +7,7 @@ from xml.etree import ElementTree
 
 ATTRIBUTES = ("begin", "id", "nVehContrib", "flow", "occupancy", "speed", "length", "nVehEntered")
 
-_FULL = 'begin="0.00" end="1.00" id="a" nVehContrib="1" flow="3600" occupancy="40" speed="12.5" length="5" nVehEntered="1"'
+_FULL = 'begin="0.00" end="1" id="a" nVehContrib="1" flow="3600" occupancy="40" speed="12.5" length="5" nVehEntered="1"'
 
 
 def document(*records: str) -> str:
@@ -24,7 +24,7 @@ _SOUND_TEXTS = [
     '<interval begin="9" id="root"><interval begin="4" id="c"><interval begin="9" id="deep"/></interval></interval>',
     '<d><!-- <interval begin="9" id="x"/> --><![CDATA[<interval begin="9" id="x"/>]]><g><interval id="x"/></g></d>',
     '<d><Interval id="x"/><intervalSummary id="x"/><interval begin="5" id="c"/></d><!-- the end -->',
-    '﻿<!DOCTYPE d [<!ENTITY site "north">]><d><interval begin="6" id="&site;"/></d>',
+    '\ufeff<!DOCTYPE d [<!ENTITY site "north">]><d><interval begin="6" id="&site;"/></d>',
     "<detector/>",
 ]
 _INVALID_RECORDS = [
@@ -35,7 +35,8 @@ _INVALID_RECORDS = [
     'begin="1e300" id="a"',
     'begin="1"',
     f'begin="1" id="{"x" * 51}" flow="x"',
-    *[f'begin="1" id="a" speed="{text}"' for text in ("", " ", "12,40", "4.5f", "1d", "NaN", "inf", "1e999", "0x1p3", ".")],
+    *[f'begin="1" id="a" speed="{text}"' for text in ("", " ", ".", "12,40", "4.5f", "1d", "0x1p3")],
+    *[f'begin="1" id="a" flow="{text}"' for text in ("NaN", "inf", "1e999")],
     *[f'begin="1" id="a" nVehEntered="{text}"' for text in ("2.0", "1e3", "2147483648", "1 2", "+")],
 ]
 _BROKEN_TEXTS = [
