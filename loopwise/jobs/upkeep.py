@@ -128,7 +128,7 @@ def daily_totals(store: Store) -> DataFrame:
 
 def _file_sizes(readings: DataFrame) -> list[Row]:
     """One row per `day`, in order, with its `rows`, `files` and `bytes`."""
-    files = readings.select("day", "_metadata.file_path", "_metadata.file_size")
+    files = readings.select("day", "_metadata.file_name", "_metadata.file_size")
     return sorted(
         files.groupBy(*files.columns)
         .count()

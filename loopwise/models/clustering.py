@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loopwise.functions.clock import hour_of_day
 from loopwise.operators.series import SERIES
+from loopwise.plans.skew import Lookup
 from loopwise.plans.workspace import saved
 
 _HOURS = 24
@@ -39,9 +40,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     labelled = _labelled(profiles, clusters) if clusters > 1 else profiles.withColumn("cluster_id", F.lit(0))
     centre = F.array(*[F.avg(F.col("profile")[hour]) for hour in range(_HOURS)])
     centres = labelled.groupBy("cluster_id").agg(centre.alias("centre"))
-    return labelled.join(F.broadcast(centres), "cluster_id").select(
-        *SERIES, "profile", "cluster_id", _distance("profile", "centre").alias("distance")
-    )
+    centred = Lookup(centres, ["cluster_id"], at_most=clusters).onto(labelled)
+    return centred.select(*SERIES, "profile", "cluster_id", _distance("profile", "centre").alias("distance"))
 
 
 def _labelled(profiles: DataFrame, clusters: int) -> DataFrame:

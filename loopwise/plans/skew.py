@@ -57,7 +57,9 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], split:
     if split.most == 1:
         return facts.join(table, list(keys), how)
     parts = F.coalesce(split.heaviest, F.lit(1))
-    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), parts))
+    # A repeated task must deal its rows as before, and a floating-point sum may come out differently.
+    exact = [name for name, sql_type in facts.dtypes if "double" not in sql_type and "float" not in sql_type]
+    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *exact), parts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 

@@ -24,6 +24,8 @@ class Limit(NamedTuple):
 GROUP_ROWS = Limit("spark.loopwise.groupRows", 250_000)
 # The rows that a table may have to be broadcast.
 BROADCAST_ROWS = Limit("spark.loopwise.broadcastRows", 200_000)
+# The XML text that is parsed in one piece.
+PIECE_BYTES = Limit("spark.loopwise.pieceBytes", 2**20)
 # The input of one micro-batch, so that a failure in a long backlog repeats little work.
 BATCH_BYTES = Limit("spark.loopwise.batchBytes", 8 * 2**30)
 

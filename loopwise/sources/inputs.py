@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from loopwise.schemas import ARRIVAL, INPUT_TABLES, Schema, ddl
-from loopwise.session import BATCH_BYTES, task_count
+from loopwise.session import BATCH_BYTES
 from loopwise.sources.folders import Folder
 
 
@@ -23,14 +23,6 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "detector_readings")
 
 
-def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of XML texts, spread over all cores.
-
-    XML compresses so well that Spark, going by the size on disk, would give too much of it to one task.
-    """
-    return read_input(spark, data_dir, "detector_files").repartition(task_count(spark), "file_id")
-
-
 def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Arriving readings as a stream, from a folder that receives Parquet files or from one such file."""
     reader = file_stream_reader(spark, files_per_batch).schema(ddl(ARRIVAL))

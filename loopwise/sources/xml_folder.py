@@ -9,7 +9,7 @@ name, size and modification time.
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from datetime import UTC, datetime
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.fs
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from loopwise.functions.clock import instant
+from loopwise.functions.clock import EPOCH, MICROSECOND, instant
 from loopwise.session import task_count
 from loopwise.sources.folders import Folder
 from loopwise.sources.inputs import file_stream_reader
@@ -69,9 +69,9 @@ def export_files(files: DataFrame, folder: str) -> int:
                 with file_system.open_output_stream(draft) as stream:
                     # Spark does not list files of no bytes, and a missing text must still be refused.
                     stream.write(file["xml_text"] or b"\n")
-                stamp = file["load_start"].astimezone(UTC).strftime("%Y%m%dT%H%M%S.%fZ")
+                stamp = (EPOCH + file["micros"] * MICROSECOND).strftime("%Y%m%dT%H%M%S.%fZ")
                 file_system.move(draft, f"{path}/{file['file_id']}@{stamp}.xml")
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    texts = files.select("file_id", "load_start", F.col("xml_text").cast("binary"))
+    texts = files.select("file_id", F.unix_micros("load_start").alias("micros"), F.col("xml_text").cast("binary"))
     return texts.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0

@@ -1,21 +1,30 @@
 """Turning detector XML texts into rows of raw attribute text.
 
 Spark's XML source cannot tell whether a file is whole: it returns the records before the cut of a
-truncated file, and also takes `interval` elements from deeper in the tree. So each task runs the
-standard library's parser over its files, and everything after that is a column expression.
+truncated file, and also takes `interval` elements from deeper in the tree. So the tasks run the
+standard library's parser, and everything after that is a column expression.
+
+Checking a text is many times faster than extracting its records. A large file is therefore only
+checked and cut up by the task that reads it, and its pieces are parsed all over the cluster.
 """
 
+from __future__ import annotations
+
+import re
 import sys
 from collections.abc import Iterable, Iterator
 from itertools import batched
 from xml.parsers import expat
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from loopwise.session import PIECE_BYTES, task_count
+
 RECORD_TAG = "interval"
 # The attributes of a record, and the columns that hold their text.
 ATTRIBUTES = {
@@ -30,7 +39,8 @@ ATTRIBUTES = {
 }
 RECORD, SOUND_FILE, BROKEN_FILE = "record", "sound_file", "broken_file"
 
-_BYTES_PER_STEP = 2**20
+_START_TAG = re.compile(rb"""<(?P<name>[^\s/>]+)(?:[^"'>]|"[^"]*"|'[^']*')*>""")
+_BYTES_PER_STEP = 4_096
 _ROWS_PER_BATCH = 20_000
 
 # Executors receive this module's code with the task, so they need no copy of the package.
@@ -40,13 +50,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def scan_files(files: DataFrame) -> DataFrame:
     """Replace the UTF-8 `xml_text` of each file by what it holds, keeping the other columns.
 
-    Every file gives one row whose `kind` says whether it is well-formed. A well-formed file also
-    gives one row of kind "record" for each `interval` element directly under its root, with the
-    text of its attributes; absent ones are null.
+    Every file gives at least one row whose `kind` says whether it is well-formed. A well-formed file
+    also gives one row of kind "record" for each `interval` element directly under its root, with
+    the text of its attributes; absent ones are null.
     """
+    texts = files.withColumn("xml_text", F.coalesce(F.col("xml_text").cast("binary"), F.lit(b"")))
+    size = PIECE_BYTES.of(files.sparkSession)
     added = [StructField(name, StringType()) for name in ("kind", *ATTRIBUTES.values())]
-    schema = StructType([*files.drop("xml_text").schema, *added])
-    return files.withColumn("xml_text", F.col("xml_text").cast("binary")).mapInArrow(_scan_batches, schema)
+    return (
+        texts.mapInArrow(lambda batches: _cut_large_files(batches, size), texts.schema)
+        .repartition(task_count(files.sparkSession))
+        .mapInArrow(_scan_batches, StructType([*files.drop("xml_text").schema, *added]))
+    )
 
 
 def read_intervals(files: DataFrame) -> DataFrame:
@@ -54,47 +69,83 @@ def read_intervals(files: DataFrame) -> DataFrame:
     return scan_files(files.select("file_id", "xml_text")).where(F.col("kind") == RECORD).drop("kind")
 
 
+def _cut_large_files(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        is_small = pc.less_equal(pc.binary_length(batch["xml_text"]), size)
+        yield batch.filter(is_small)
+        place, field = batch.schema.get_field_index("xml_text"), batch.field("xml_text")
+        for row in pc.indices_nonzero(pc.invert(is_small)).to_pylist():
+            for piece in cut_into_pieces(batch[place][row].as_py(), size):
+                yield batch.slice(row, 1).set_column(place, field, pa.array([piece], field.type))
+
+
+def cut_into_pieces(content: bytes, size: int) -> Iterator[bytes]:
+    """Documents of about `size` bytes that together hold a file's records. A broken file gives one empty text.
+
+    A cut is good if closing the root there leaves a well-formed document. That rules out places in
+    comments, in CDATA and deeper in the tree.
+    """
+    if not _is_well_formed(content):
+        yield b""
+        return
+    head, closing_tag = _frame(content)
+    start, reach = len(head), size
+    while (cut := content.find(f"<{RECORD_TAG}".encode(), start + reach)) >= 0:
+        piece = head + content[start:cut] + closing_tag
+        if _is_well_formed(piece):
+            yield piece
+            start, reach = cut, size
+        else:
+            reach = 2 * (cut - start)
+    yield head + content[start:]
+
+
+def _frame(content: bytes) -> tuple[bytes, bytes]:
+    """A well-formed document up to the end of its root's start tag, and the tag that closes the root."""
+    parser = _parser()
+    starts = []
+    parser.StartElementHandler = lambda tag, attributes: starts.append(parser.CurrentByteIndex)
+    parsed = 0
+    while not starts:
+        parser.Parse(content[parsed : parsed + _BYTES_PER_STEP], parsed >= len(content))
+        parsed += _BYTES_PER_STEP
+    root = _START_TAG.match(content, starts[0])
+    return content[: root.end()], b"</" + root["name"] + b">"
+
+
 def _scan_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     wanted = pa.struct([(attribute, pa.string()) for attribute in ATTRIBUTES])
     for batch in batches:
         files = batch.drop_columns("xml_text")
-        found = ((row, *entry) for row, text in enumerate(batch["xml_text"]) for entry in _entries(text))
+        found = ((row, *entry) for row, text in enumerate(batch["xml_text"]) for entry in _entries(text.as_py()))
         for entries in batched(found, _ROWS_PER_BATCH):
             rows, kinds, attributes = zip(*entries, strict=True)
             columns = [*files.take(pa.array(rows)).columns, pa.array(kinds), *pa.array(attributes, wanted).flatten()]
             yield pa.record_batch(columns, names=[*files.schema.names, "kind", *ATTRIBUTES.values()])
 
 
-def _entries(text: pa.BinaryScalar) -> Iterator[tuple[str, dict[str, str]]]:
-    """The verdict on a file, then its records. Checking first spares holding the records until the end."""
-    content = memoryview(text.as_buffer() if text.is_valid else b"")
-    try:
-        _parser().Parse(content, True)
-    except expat.ExpatError:
-        yield BROKEN_FILE, {}
-        return
-    yield SOUND_FILE, {}
-    for attributes in _records(content):
-        yield RECORD, attributes
-
-
-def _records(content: memoryview) -> Iterator[dict[str, str]]:
-    open_tags, records = [], []
+def _entries(content: bytes) -> list[tuple[str, dict[str, str]]]:
+    """The verdict on a document, then its records, each as a kind and attributes."""
+    open_tags, entries = [], [(SOUND_FILE, {})]
 
     def enter(tag: str, attributes: dict[str, str]) -> None:
         if tag == RECORD_TAG and len(open_tags) == 1:
-            records.append(attributes)
+            entries.append((RECORD, attributes))
         open_tags.append(tag)
 
     parser = _parser()
     parser.StartElementHandler = enter
     parser.EndElementHandler = lambda tag: open_tags.pop()
-    for start in range(0, len(content), _BYTES_PER_STEP):
-        end = start + _BYTES_PER_STEP
-        parser.Parse(content[start:end], end >= len(content))
-        yield from records
-        records.clear()
+    return entries if _is_well_formed(content, parser) else [(BROKEN_FILE, {})]
+
+
+def _is_well_formed(content: bytes, parser: expat.XMLParserType | None = None) -> bool:
+    try:
+        (parser or _parser()).Parse(content, True)
+    except expat.ExpatError:
+        return False
+    return True
 
 
-def _parser():
+def _parser() -> expat.XMLParserType:
     return expat.ParserCreate("UTF-8", namespace_separator="}")

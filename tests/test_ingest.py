@@ -2,18 +2,21 @@
 
 import os
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from loopwise.jobs.ingest import LoadReport, load_files, load_folder, reconcile_ledger, refused_files
 from loopwise.queries import loading, runs, streams
 from loopwise.schemas import INPUT_TABLES
+from loopwise.session import PIECE_BYTES, using_settings
 from loopwise.sources.store import Store
 from loopwise.sources.tables import QUARANTINE, READINGS
-from loopwise.sources.xml_scan import read_intervals
+from loopwise.sources.xml_scan import cut_into_pieces, read_intervals
 from tests.faults import Stopped, stopping_at_publication
 from tests.rows import at, bag, input_rows, table, tuples
-from tests.xml_samples import document, loaded_readings, parse, status
+from tests.xml_samples import AWKWARD_TEXTS, document, loaded_readings, parse, status
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -85,10 +88,27 @@ def test_files_as_a_stream(spark, data_dir, files):
     )
 
 
-def test_a_large_file_is_read_to_its_end_unless_it_is_cut_off(spark):
+def test_cutting_a_file_anywhere_keeps_its_records_and_its_verdict():
+    def parsed(text):
+        return parse({"xml_text": text, "load_start": at(0)})
+
+    for text, size in product(filter(None, AWKWARD_TEXTS), range(1, 90)):
+        pieces = [parsed(piece) for piece in cut_into_pieces(text.encode(), size)]
+        assert (None if pieces == [None] else sum(pieces, [])) == parsed(text)
+
+
+def test_files_in_pieces_still_load_whole_or_not_at_all(spark, awkward_dir):
+    files = input_rows(awkward_dir, "detector_files")
+    expected = [(file["file_id"], status(parse(file)), len(loaded_readings([file]))) for file in files]
+    with using_settings(spark, {PIECE_BYTES.key: 20}):
+        assert sorted(tuples(loading.resume_interrupted_load(spark, awkward_dir))) == sorted(expected)
+
+
+def test_a_large_file_is_read_to_its_end_by_several_tasks_unless_it_is_cut_off(spark):
     text = document(*[f'begin="{n}" id="{"é" * 20}"' for n in range(45_000)])
     records = read_intervals(file_table(spark, text, text[:-1]))
     assert bag(records, "file_id", "begin_text", "id_text") == Counter((0, str(n), "é" * 20) for n in range(45_000))
+    assert len(bag(records.select(F.spark_partition_id()))) > 1
 
 
 @pytest.mark.parametrize(("salvage", "stored"), [(False, ["good"]), (True, ["good", "mixed"])])

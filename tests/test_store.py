@@ -18,7 +18,7 @@ from loopwise.operators.rollups import downsample, rollup_report
 from loopwise.queries.upkeep import compact_store
 from loopwise.schemas import ARRIVAL, READING
 from loopwise.session import using_settings
-from loopwise.sources.inputs import read_files, read_history
+from loopwise.sources.inputs import read_history, read_input
 from loopwise.sources.store import Change, ConcurrentChange, Store
 from loopwise.sources.tables import FIVE_MINUTE_ROLLUP, READINGS
 from tests.faults import Stopped, stopping_at_publication
@@ -233,6 +233,6 @@ def test_a_merge_lets_the_latest_arrival_stand_across_runs(spark, filled):
 def test_a_failed_stage_stops_the_later_ones(spark, store, sample_dir, tmp_path):
     create_store(store, read_history(spark, sample_dir))
     with stopping_at_publication(2), pytest.raises(Stopped):
-        run_all(store, read_files(spark, sample_dir), str(tmp_path / "reports"))
+        run_all(store, read_input(spark, sample_dir, "detector_files"), str(tmp_path / "reports"))
     assert store.read(READINGS).isEmpty()
     assert not (tmp_path / "reports").exists()

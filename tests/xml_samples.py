@@ -25,7 +25,8 @@ _SOUND_TEXTS = [
     '<d><!-- <interval begin="9" id="x"/> --><![CDATA[<interval begin="9" id="x"/>]]><g><interval id="x"/></g></d>',
     '<d><Interval id="x"/><intervalSummary id="x"/><interval begin="5" id="c"/></d><!-- the end -->',
     '\ufeff<!DOCTYPE d [<!ENTITY site "north">]><d><interval begin="6" id="&site;"/></d>',
-    "<detector/>",
+    '<n:d xmlns:n="urn:n" note="a > b"><interval begin="7" id="c"/><interval begin="8" id="c"/></n:d>',
+    "<detector/><!-- <interval/> -->",
 ]
 _INVALID_RECORDS = [
     "",
