@@ -127,7 +127,7 @@ def _obsolete(store: Store, options: Namespace) -> None:
 def _watch(store: Store, options: Namespace) -> None:
     """Load XML files as they arrive in a folder."""
     files = stream_folder(store.spark, options.folder, options.start)
-    intake.file_intake(options.salvage).start(files, store, options.every).awaitTermination()
+    intake.file_intake(options.salvage).run(files, store, options.every)
 
 
 def _follow(store: Store, options: Namespace) -> None:
@@ -139,7 +139,7 @@ def _follow(store: Store, options: Namespace) -> None:
         job = make_job(read_table(store.spark, options.data_dir))
     else:
         raise SystemExit(f"the job '{options.job}' needs --data-dir")
-    job.start(stream_feed(store.spark, options.feed), store, options.every).awaitTermination()
+    job.run(stream_feed(store.spark, options.feed), store, options.every)
 
 
 def _query(options: Namespace) -> None:

@@ -1,5 +1,7 @@
 """Grouping detectors by the shape of their daily traffic."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -10,8 +12,12 @@ from loopwise.operators.series import SERIES
 from loopwise.plans.skew import Lookup
 from loopwise.plans.workspace import saved
 
+log = logging.getLogger(__name__)
+
 _HOURS = 24
 _MAX_ITERATIONS = 300
+# A centre that moves less than this has only been summed in another order.
+_STANDSTILL = 1e-12
 _SEEDS = range(1, 11)
 
 
@@ -46,12 +52,14 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
 def _labelled(profiles: DataFrame, clusters: int) -> DataFrame:
     """K-means until nothing moves. An unlucky start can leave a cluster empty, and is then tried again."""
-    k_means = KMeans(k=clusters, tol=0.0, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id")
+    k_means = KMeans(k=clusters, tol=_STANDSTILL, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id")
     for seed in _SEEDS:
         model = k_means.setSeed(seed).fit(profiles)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            return model.transform(profiles)
-    raise RuntimeError(f"k-means found no {clusters} clusters in {len(_SEEDS)} attempts")
+            break
+    else:
+        log.warning("k-means filled fewer than %d clusters in all %d attempts", clusters, len(_SEEDS))
+    return model.transform(profiles)
 
 
 def _distance(first: str, second: str) -> Column:

@@ -103,7 +103,8 @@ def travel_lags(readings: DataFrame, sections: DataFrame, max_lag: int = 120) ->
         .agg(F.sum("n_veh_entered").alias("vehicles"))
     )
     sections = saved(sections)
-    at_ends = Lookup(section_ends(sections)).onto(counts, skewed_like=readings)
+    ends = Lookup(section_ends(sections).select(*SERIES, "upstream_id", "is_upstream"))
+    at_ends = saved(ends.onto(counts, skewed_like=readings).drop(*SERIES))
     second, block = F.col("second"), floor_to(F.col("second"), max_lag + 1)
     departures = at_ends.where("is_upstream").select(
         "upstream_id", block.alias("block"), second.alias("left_at"), F.col("vehicles").alias("left")

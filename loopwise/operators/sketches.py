@@ -17,6 +17,7 @@ ROLLUP_WIDTHS = (10 * SECOND, MINUTE, FIVE_MINUTES, HOUR, DAY)
 _PERCENTILE_ACCURACY = 500
 # With 2 ** 14 registers, a distinct count has a standard error of 0.8 percent.
 _LOG_REGISTERS = 14
+_MERGE_GROUPS = 512
 
 
 def speed_percentiles(readings: DataFrame, percents: Sequence[int] = (15, 50, 85)) -> DataFrame:
@@ -32,15 +33,21 @@ def speed_percentiles(readings: DataFrame, percents: Sequence[int] = (15, 50, 85
 
 def rollup_sizes(readings: DataFrame, widths: Sequence[timedelta] = ROLLUP_WIDTHS) -> DataFrame:
     """For each bucket width, an estimate of the rows that its rollup would have."""
+    names = {width: f"sketch_{place}" for place, width in enumerate(widths)}
+    # Merging in two steps spares one task from receiving the sketches of all the others.
+    partly_merged = readings.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+        F.count("*").alias("rows"),
+        *[_distinct_sketch(*SERIES, time_bucket(width)).alias(name) for width, name in names.items()],
+    )
     estimates = [
         F.struct(
             F.lit(width // SECOND).alias("width_seconds"),
-            F.count("*").alias("total_rows"),
-            F.hll_sketch_estimate(_distinct_sketch(*SERIES, time_bucket(width))).alias("estimated_groups"),
+            F.zeroifnull(F.sum("rows")).alias("total_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg(name)).alias("estimated_groups"),
         )
-        for width in widths
+        for width, name in names.items()
     ]
-    sizes = readings.agg(F.array(*estimates).alias("sizes")).select(F.inline("sizes"))
+    sizes = partly_merged.agg(F.array(*estimates).alias("sizes")).select(F.inline("sizes"))
     return sizes.select("*", reduction_percent(F.col("estimated_groups")))
 
 

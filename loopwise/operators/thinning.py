@@ -17,7 +17,7 @@ from loopwise.functions.numbers import blend, elapsed_share
 from loopwise.functions.traffic import has_speed
 from loopwise.operators.series import INSTANT, SERIES, unpiled_values
 from loopwise.plans.slices import TimeSlices, time_slices, with_adjacent
-from loopwise.plans.workspace import saved
+from loopwise.plans.workspace import saved, written
 
 _DAY_SERIES = (*SERIES, "day")
 _SLICE = ("slice", *_DAY_SERIES)
@@ -135,7 +135,7 @@ def _settle_seams(near_seams: DataFrame, slices: TimeSlices, tolerance: float) -
     for attempt in count():
         linked = with_adjacent(kept, _DAY_SERIES, F.col("slice"), ["reading_time", "speed", "role"], _SIDES)
         ends_day = F.col("previous").isNull() | F.col("following").isNull()
-        linked = saved(linked.withColumn("role", F.when(ends_day, Role.ANCHOR).otherwise(role)))
+        linked = written(linked.withColumn("role", F.when(ends_day, Role.ANCHOR).otherwise(role)))
         if linked.where(role == Role.UNTESTED).isEmpty():
             return linked.drop(*_SIDES)
         has_turn = _has_turn(attempt)

@@ -1,4 +1,4 @@
-"""Iterative graph work as joins and aggregations. Every iteration is saved, which cuts its lineage."""
+"""Iterative graph work as joins and aggregations. Every iteration is stored, which cuts its lineage."""
 
 from functools import reduce
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loopwise.plans.skew import Lookup, salted_join, split_for_join
-from loopwise.plans.workspace import saved
+from loopwise.plans.workspace import saved, written
 
 _HOPS_PER_ITERATION = 6
 
@@ -28,7 +28,7 @@ def with_component(links: DataFrame) -> DataFrame:
         names = saved(choices.groupBy("node").agg(F.min("choice")["node"].alias("name")))
         renaming = Lookup(names, ["node"], at_most=2 * link_count)
         renamings.append(renaming)
-        remaining = saved(
+        remaining = written(
             _renamed(_renamed(remaining, "a", renaming), "b", renaming)
             .where(F.col("a") != F.col("b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))

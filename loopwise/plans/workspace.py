@@ -11,8 +11,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from loopwise.schemas import Schema, ddl
+from loopwise.session import using_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Cache in as many pieces as suit the data, rather than one per shuffle partition. What is worth
+# caching is costly to compute, so even a small input is spread over the cores.
+_CACHE_SETTINGS = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,10 +50,22 @@ def saved(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like `saved`, through a Parquet table, for loops that join a result to itself.
+
+    A checkpoint hands on Spark's estimate of its size, and joins multiply estimates. After a dozen
+    such iterations the number has millions of digits, and planning stalls. Files have a real size.
+    """
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are recomputed."""
-    rows.persist()
+    with using_settings(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -29,7 +29,7 @@ from loopwise.streaming.runner import LiveJob
 def _after_feed(spark: SparkSession, data_dir: str, job: LiveJob) -> Store:
     """A new store in which `job` has worked off the feed."""
     store = empty_store(spark)
-    job.catch_up(stream_feed(spark, f"{data_dir}/reading_feed.parquet"), store)
+    job.run(stream_feed(spark, f"{data_dir}/reading_feed.parquet"), store)
     store.sweep()
     return store
 
@@ -37,7 +37,7 @@ def _after_feed(spark: SparkSession, data_dir: str, job: LiveJob) -> Store:
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the XML files as a stream from a folder, and describe what each detector has in the store per day."""
     store = empty_store(spark)
-    intake.file_intake().catch_up(stream_folder(spark, xml_folder(spark, data_dir)), store)
+    intake.file_intake().run(stream_folder(spark, xml_folder(spark, data_dir)), store)
     days = store.read(READINGS).groupBy("day", "detector_id")
     return days.agg(F.count("*").alias("row_count"), *extent(), *measure(["total_vehicles"]))
 

@@ -8,11 +8,12 @@ leaves the store as it was. No folder is ever renamed, which object stores could
 A store takes one writer at a time, and any number of readers.
 """
 
+import dataclasses
 import json
 import time
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from datetime import date, timedelta
 from functools import partial
 
@@ -148,10 +149,10 @@ class Store:
     def change(self) -> Iterator["Change"]:
         """Collect changes to any tables, and publish them together if the block ends without an error."""
         base = self.manifest()
-        change = Change(self, replace(base, version=base.version + 1))
+        change = Change(self, dataclasses.replace(base, version=base.version + 1))
         try:
             yield change
-            if replace(change.draft, version=base.version) != base:
+            if dataclasses.replace(change.draft, version=base.version) != base:
                 self._publish(change.draft)
         finally:
             unlisted = {*base.chunks, *change.written}.difference(self.manifest().chunks)
@@ -247,7 +248,7 @@ class Change:
         revisions = {chunk.day: chunk.revision for chunk in sorted(chunks, key=lambda chunk: chunk.revision)}
         new = self.store.write_chunks(table, self.store.read_chunks(table, chunks), self.draft.version, compact=True)
         self._remove(chunks)
-        return self._add(table, [replace(chunk, revision=revisions[chunk.day]) for chunk in new])
+        return self._add(table, [dataclasses.replace(chunk, revision=revisions[chunk.day]) for chunk in new])
 
     def clear(self) -> None:
         """Start from an empty store: no table has rows, and no stream has made progress."""
@@ -255,15 +256,18 @@ class Change:
 
     def record_batch(self, stream: str, batch_id: int) -> None:
         """Note that this change holds a micro-batch, so that a replay of it can be recognised."""
-        self.draft = replace(self.draft, last_batches={**self.draft.last_batches, stream: batch_id})
+        self._amend(last_batches={**self.draft.last_batches, stream: batch_id})
+
+    def _amend(self, **fields: object) -> None:
+        self.draft = dataclasses.replace(self.draft, **fields)
 
     def _remove(self, chunks: Sequence[Chunk]) -> None:
         gone = set(chunks)
-        self.draft = replace(self.draft, chunks=[chunk for chunk in self.draft.chunks if chunk not in gone])
+        self._amend(chunks=[chunk for chunk in self.draft.chunks if chunk not in gone])
 
     def _add(self, table: Table, chunks: Sequence[Chunk]) -> DataFrame:
         self.written += chunks
-        self.draft = replace(self.draft, chunks=[*self.draft.chunks, *chunks])
+        self._amend(chunks=[*self.draft.chunks, *chunks])
         return self.store.read_chunks(table, chunks)
 
 
@@ -281,7 +285,10 @@ def _laid_out(table: Table, rows: DataFrame, compact: bool) -> DataFrame:
         return rows.hint("rebalance").sortWithinPartitions(table.key)
     rows = rows.withColumn("day", utc_day(table.time))
     order = ["day", table.key, F.desc(table.time)]
-    # Rebalancing splits a large day into tasks of Spark's advisory size. Ranges do that too, and
-    # give files that do not overlap, at the price of a second pass to find their bounds.
-    spread = rows.repartitionByRange(*order) if compact else rows.hint("rebalance", "day")
-    return spread.sortWithinPartitions(*order)
+    if not compact:
+        # Rebalancing splits a large day into tasks of Spark's advisory size, and combines small ones.
+        return rows.hint("rebalance", "day").sortWithinPartitions(*order)
+    # Ranges give files that do not overlap, at the price of a second pass to find their bounds.
+    # The row number lets even the copies of one reading be split.
+    ranges = rows.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(*order, "_row")
+    return ranges.drop("_row").sortWithinPartitions(*order)

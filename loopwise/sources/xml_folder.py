@@ -53,13 +53,15 @@ def _load(reader: DataFrameReader | DataStreamReader, folder: str, start: dateti
 
 
 def export_files(files: DataFrame, folder: str) -> int:
-    """Write a table of XML texts to a folder, one file each with a stamped name. Returns their number.
+    """Write a table of XML texts to a new folder, one file each with a stamped name. Returns their number.
 
     The executors write the files. Each appears by a rename, and a repeated task writes the same ones.
     """
     # Arrow knows Amazon S3 by its plain scheme only.
     location = re.sub(r"^s3[an]:", "s3:", Folder(files.sparkSession, folder).location)
     file_system, path = pyarrow.fs.FileSystem.from_uri(location.removeprefix("file:"))
+    if file_system.get_file_info(path).type != pyarrow.fs.FileType.NotFound:
+        raise FileExistsError(folder)
     file_system.create_dir(path)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from loopwise.session import PIECE_BYTES, task_count
+from loopwise.session import PIECE_BYTES
 
 RECORD_TAG = "interval"
 # The attributes of a record, and the columns that hold their text.
@@ -59,7 +59,7 @@ def scan_files(files: DataFrame) -> DataFrame:
     added = [StructField(name, StringType()) for name in ("kind", *ATTRIBUTES.values())]
     return (
         texts.mapInArrow(lambda batches: _cut_large_files(batches, size), texts.schema)
-        .repartition(task_count(files.sparkSession))
+        .hint("rebalance")
         .mapInArrow(_scan_batches, StructType([*files.drop("xml_text").schema, *added]))
     )
 

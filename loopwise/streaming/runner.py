@@ -54,12 +54,12 @@ class LiveJob:
         writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
         return writer.trigger(**trigger).start()
 
-    def catch_up(self, stream: DataFrame, store: Store) -> None:
-        """Work off everything that has arrived so far, and return."""
+    def run(self, stream: DataFrame, store: Store, every: timedelta | None = None) -> None:
+        """Start the job and wait for its end."""
         # Left to itself, Spark looks up each file of a large batch in a task of its own.
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(store.spark)}
         with using_settings(store.spark, listing):
-            query = self.start(stream, store)
+            query = self.start(stream, store, every)
             try:
                 query.awaitTermination()
             finally:

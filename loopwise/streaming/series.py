@@ -23,7 +23,7 @@ from loopwise.operators.resampling import resample
 from loopwise.operators.series import INSTANT, SERIES
 from loopwise.plans.skew import Lookup
 from loopwise.plans.slices import Running, with_running
-from loopwise.plans.workspace import cached
+from loopwise.plans.workspace import cached, saved
 from loopwise.schemas import ARRIVAL
 from loopwise.sources.store import Change, Store, Table
 from loopwise.streaming.runner import LiveJob
@@ -112,7 +112,8 @@ def live_speeds() -> LiveJob:
             log_days = store.days_touched(SPEED_ARRIVALS, hours.select(edges.alias("reading_time")))
             logged = store.read(SPEED_ARRIVALS, log_days).unionByName(arrived)
             nearby = affected.onto(logged.select("*", _hours_in_reach()), "left_semi").drop("hour", "day")
-            grid = resample(standing_arrivals(nearby).where(has_speed()), GRID_STEP, MAX_BRIDGED_GAP)
+            speeds = saved(standing_arrivals(nearby).where(has_speed()).select(*INSTANT, "speed"))
+            grid = resample(speeds, GRID_STEP, MAX_BRIDGED_GAP)
 
             days = store.days_touched(LIVE_SPEEDS, hours, "hour")
             hour = time_bucket(HOUR, "grid_time")

@@ -12,6 +12,8 @@ from tests.rows import DAY, HOUR, arrival, at, reading
 from tests.xml_samples import AWKWARD_TEXTS
 
 LAST_DAY = 16 * DAY
+# One reading is repeated this often.
+COPIES = 250
 
 DETECTORS = [
     ("busy", "main_0", 100.0, 1.0),
@@ -44,10 +46,10 @@ ROAD_EDGES = [
 _IDS = [row[0] for row in DETECTORS] + [" busy", "stranger", None]
 
 
-def tables() -> dict[str, list]:
-    """All the input tables, the same every time."""
-    random = Random(7)
-    history = readings(random) + [reading("busy", DAY + 30, **_metrics(random, 0))] * 250
+def tables(seed: int = 7) -> dict[str, list]:
+    """All the input tables."""
+    random = Random(seed)
+    history = readings(random) + [reading("busy", DAY + 30, **_metrics(random, 0))] * COPIES
     times = [row["reading_time"] for row in history]
 
     def some_time():

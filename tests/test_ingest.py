@@ -1,4 +1,7 @@
-"""Loading XML files, against a plain Python loader."""
+"""Loading XML files, against a plain Python loader.
+
+The XML written here, and the damage done to it, are made up for the tests.
+"""
 
 import os
 from collections import Counter, defaultdict
@@ -108,7 +111,8 @@ def test_a_large_file_is_read_to_its_end_by_several_tasks_unless_it_is_cut_off(s
     text = document(*[f'begin="{n}" id="{"é" * 20}"' for n in range(45_000)])
     records = read_intervals(file_table(spark, text, text[:-1]))
     assert bag(records, "file_id", "begin_text", "id_text") == Counter((0, str(n), "é" * 20) for n in range(45_000))
-    assert len(bag(records.select(F.spark_partition_id()))) > 1
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        assert len(bag(records.select(F.spark_partition_id()))) > 1
 
 
 @pytest.mark.parametrize(("salvage", "stored"), [(False, ["good"]), (True, ["good", "mixed"])])

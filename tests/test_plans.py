@@ -132,7 +132,7 @@ def test_a_point_shares_exactly_one_block_with_each_range_that_holds_it(spark):
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
-    chain, star = [(n, n + 1) for n in range(200)], [(n, 1000) for n in range(1000, 1300)]
+    chain, star = [(n, n + 1) for n in range(10_000, 40_000)], [(n, 1000) for n in range(1000, 1300)]
     parts = [chain, star, [(5000, 5000)], [(-1, -2), (-2, -1)]]
     found = {}
     for a, b, component in tuples(with_component(table(spark, sum(parts, []), LINKS)), "a", "b", "component"):

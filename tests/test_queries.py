@@ -17,6 +17,8 @@ from loopwise.queries import (
     upkeep,
 )
 from loopwise.queries.catalog import QUERIES
+from loopwise.session import GROUP_ROWS, using_settings
+from tests import awkward
 from tests.compare import assert_same_table, run_sql
 
 SQL = {
@@ -105,6 +107,25 @@ def test_awkward_tables_when_sliced_and_salted(spark, awkward_dir, as_if_huge, q
     assert_same_table(query(spark, awkward_dir).toArrow(), expected)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        ranges.range_request_report,
+        interpolation.reading_at_or_before,
+        interpolation.reading_at_or_after,
+        gaps.previous_reading_deltas,
+        quality.stuck_detector_spells,
+        profiles.moving_flow_stats,
+        profiles.cumulative_vehicles,
+        profiles.time_weighted_occupancy,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_awkward_tables_when_their_copies_just_fit_a_slice(spark, awkward_dir, query):
+    with using_settings(spark, {GROUP_ROWS.key: awkward.COPIES + 50}):
+        assert_same_table(query(spark, awkward_dir).toArrow(), run_sql(SQL[query], awkward_dir))
+
+
 @pytest.mark.parametrize("query", QUERIES.values(), ids=list(QUERIES))
 def test_empty_tables(spark, empty_dir, query):
     result = query(spark, empty_dir).toArrow()

@@ -64,8 +64,8 @@ def test_order_batches_and_restarts_do_not_change_the_result(spark, awkward_dir,
         for batch in range(3):
             inbox.deliver(arrivals[batch::3])
         with stopping_at_publication(2, just_after=True), pytest.raises(StreamingQueryException, match="Stopped"):
-            job.catch_up(inbox.stream(), store)
-        job.catch_up(inbox.stream(), Store(spark, store.location))
+            job.run(inbox.stream(), store)
+        job.run(inbox.stream(), Store(spark, store.location))
         assert store.manifest().last_batches == {job.name: 2}
         return store
 
@@ -75,7 +75,7 @@ def test_order_batches_and_restarts_do_not_change_the_result(spark, awkward_dir,
 
 def test_a_late_reading_splits_a_gap_that_ends_days_later_and_closes_a_short_one(store, inbox):
     def gaps_after(*seconds):
-        series.live_gaps().catch_up(inbox.send(*[reading("d", t) for t in seconds]), store)
+        series.live_gaps().run(inbox.send(*[reading("d", t) for t in seconds]), store)
         return sorted(tuples(store.read(series.LIVE_GAPS), "prev_time", "curr_time"))
 
     def between(*pairs):
@@ -90,9 +90,9 @@ def test_a_late_reading_splits_a_gap_that_ends_days_later_and_closes_a_short_one
 
 
 def test_a_correction_withdraws_grid_values_on_the_other_side_of_midnight(store, inbox):
-    series.live_speeds().catch_up(inbox.send(reading("d", DAY - 60, speed=10), reading("d", DAY + 60, speed=20)), store)
+    series.live_speeds().run(inbox.send(reading("d", DAY - 60, speed=10), reading("d", DAY + 60, speed=20)), store)
     assert sorted(tuples(store.read(series.LIVE_SPEEDS), "speed")) == [(10,), (15,), (20,)]
-    series.live_speeds().catch_up(inbox.send(reading("d", DAY - 60, speed=-1)), store)
+    series.live_speeds().run(inbox.send(reading("d", DAY - 60, speed=-1)), store)
     assert tuples(store.read(series.LIVE_SPEEDS), "grid_time", "speed") == [(at(DAY + 60), 20)]
 
 
@@ -109,7 +109,7 @@ def test_alerts_are_raised_and_withdrawn_while_the_stream_runs(spark, store, inb
 
 
 def test_a_row_that_the_store_refuses_does_not_block_the_stream(store, inbox):
-    intake.timely_intake().catch_up(inbox.send(reading("x" * 51, 0), reading(None, 0), reading("fine", 0)), store)
+    intake.timely_intake().run(inbox.send(reading("x" * 51, 0), reading(None, 0), reading("fine", 0)), store)
     assert tuples(store.read(READINGS), "detector_id") == [("fine",)]
     assert store.read(intake.REFUSED_ARRIVALS).count() == 2
 
@@ -117,15 +117,15 @@ def test_a_row_that_the_store_refuses_does_not_block_the_stream(store, inbox):
 def test_the_small_chunks_of_many_batches_are_merged(store, inbox):
     for seconds in range(5):
         inbox.send(reading("d", seconds))
-    replace(intake.timely_intake(), chunks_per_merge=2).catch_up(inbox.stream(), store)
+    replace(intake.timely_intake(), chunks_per_merge=2).run(inbox.stream(), store)
     assert [chunk.compacted for chunk in store.manifest().chunks_of(READINGS)] == [True, True, False]
     assert sorted(tuples(store.read(READINGS), "reading_time")) == [(at(seconds),) for seconds in range(5)]
 
 
 def test_a_stream_starts_over_in_a_store_that_was_created_anew(store, inbox):
-    intake.distinct_intake().catch_up(inbox.send(reading("d", 0)), store)
+    intake.distinct_intake().run(inbox.send(reading("d", 0)), store)
     create_store(store)
-    intake.distinct_intake().catch_up(inbox.stream(), store)
+    intake.distinct_intake().run(inbox.stream(), store)
     assert store.read(READINGS).count() == 1
 
 
@@ -137,10 +137,10 @@ def test_files_are_picked_up_as_they_arrive_despite_broken_ones_and_a_stop(spark
 
     text = document('begin="1" id="a"')
     with stopping_at_publication(), pytest.raises(StreamingQueryException, match="Stopped"):
-        intake.file_intake().catch_up(deliver(1, text), store)
+        intake.file_intake().run(deliver(1, text), store)
     deliver(1, text, stamp="20240505T000000.000000Z")
-    deliver(2, text[:-4])
-    intake.file_intake().catch_up(deliver(3, text), store)
+    deliver(2, text[:-4])  # a made-up file, cut off on purpose
+    intake.file_intake().run(deliver(3, text), store)
     assert bag(store.read(READINGS), "reading_time") == {(at(1),): 2}
     assert tuples(refused_files(store), "file_id", "status") == [(2, "broken")]
 
@@ -148,7 +148,7 @@ def test_files_are_picked_up_as_they_arrive_despite_broken_ones_and_a_stop(spark
 def test_the_watermarked_rollup_emits_each_bucket_once_it_is_closed(store, inbox):
     def closed_after(*seconds):
         stream = watermarked.closed_buckets(inbox.send(*[reading("d", t) for t in seconds]))
-        watermarked.closed_bucket_log().catch_up(stream, store)
+        watermarked.closed_bucket_log().run(stream, store)
         return tuples(store.read(watermarked.CLOSED_BUCKETS), "bucket", "records")
 
     assert closed_after(0, HOUR) == []
