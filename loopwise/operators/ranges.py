@@ -77,6 +77,7 @@ def answer_requests(readings: DataFrame, requests: DataFrame) -> DataFrame:
     answers = (
         blocks_tiling(spans, "after", "through")
         .join(blocks, [*SERIES, *BLOCK])
+        # An empty summary for every request gives those that cover nothing their row.
         .unionByName(requests.select("request_id", F.lit(0).alias("records")), allowMissingColumns=True)
         .groupBy("request_id")
         .agg(*merge(FLOW_STATS))
@@ -93,6 +94,6 @@ def _segments(readings: DataFrame, cuts: DataFrame) -> DataFrame:
     return (
         with_running(timeline, SERIES, slices.of(time), F.unix_micros(time), cuts_so_far)
         .where(F.col("segment") > 0)
-        .groupBy("segment", *SERIES)
+        .groupBy(*SERIES, "segment")
         .agg(F.max("cut").alias("cut"), *merge(FLOW_STATS))
     )

@@ -14,8 +14,9 @@ from loopwise.plans.slices import Running, time_slices, with_running
 from loopwise.plans.workspace import saved
 
 _SUMS = ("records", *MEAN_FLOW)
-# Doubles hold powers of ten up to this size with ease, and none at all below the second.
+# Within a slice, weights shrink by at most this many powers of ten, which doubles hold with ease.
 _SAFE_EXPONENT = 100
+# A weight that has shrunk by this many powers of ten is exactly 0 as a double.
 _UNDERFLOW_EXPONENT = 324
 
 
@@ -93,7 +94,7 @@ def smoothed_flow(readings: DataFrame, width: timedelta = FIVE_MINUTES, weight:
 
 
 def _entering_levels(slices: DataFrame, memory: int) -> DataFrame:
-    """The smoothed `level` before each slice. After `memory` steps, a value's weight as a double is exactly 0."""
+    """The smoothed `level` before each slice. Values more than `memory` steps back have no weight left."""
     in_order = Window.partitionBy(*SERIES).orderBy("slice")
     remembered = Window.partitionBy(*SERIES).orderBy("steps").rangeBetween(-memory, Window.currentRow)
     leaving = F.aggregate("effects", F.col("first_flow"), lambda level, effect: level * effect.decay + effect.gain)

@@ -56,6 +56,8 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], split:
     """Join with the `facts` of the heaviest keys dealt out over many tasks. Only their `table` rows are copied."""
     if split.most == 1:
         return facts.join(table, list(keys), how)
+    if facts.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError(f"heavy keys are recognised by their hash, so {keys} must have the same types on both sides")
     parts = F.coalesce(split.heaviest, F.lit(1))
     # A repeated task must deal its rows as before, and a floating-point sum may come out differently.
     exact = [name for name, sql_type in facts.dtypes if "double" not in sql_type and "float" not in sql_type]

@@ -34,7 +34,8 @@ def scan_interval_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_detector_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the XML files from a folder into an empty store, each whole or not at all, and return its readings."""
     store = empty_store(spark)
-    load_folder(store, xml_folder(spark, data_dir))
+    with xml_folder(spark, data_dir) as folder:
+        load_folder(store, folder)
     return store.read(READINGS).drop("day")
 
 

@@ -37,7 +37,8 @@ def _after_feed(spark: SparkSession, data_dir: str, job: LiveJob) -> Store:
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the XML files as a stream from a folder, and describe what each detector has in the store per day."""
     store = empty_store(spark)
-    intake.file_intake().run(stream_folder(spark, xml_folder(spark, data_dir)), store)
+    with xml_folder(spark, data_dir) as folder:
+        intake.file_intake().run(stream_folder(spark, folder), store)
     days = store.read(READINGS).groupBy("day", "detector_id")
     return days.agg(F.count("*").alias("row_count"), *extent(), *measure(["total_vehicles"]))
 

@@ -8,11 +8,11 @@ from pyspark.sql import SparkSession
 
 
 class OwnFolder(NamedTuple):
-    """A subfolder that this run made. The library can `remove` an entry of such a folder, and of no other."""
+    """A subfolder that this run made. The library can `remove` such a folder or an entry of it, and no other."""
 
     name: str
     location: str
-    remove: Callable[[str], None]
+    remove: Callable[..., None]
 
 
 class Folder:
@@ -67,7 +67,7 @@ class Folder:
         """Reserve a subfolder under a name that nothing has used before."""
         name = f"{prefix}{uuid.uuid4().hex}"
 
-        def remove(part: str) -> None:
+        def remove(part: str = "") -> None:
             self._files.delete(self._at(f"{name}/{part}"), True)
 
         return OwnFolder(name, f"{self.location}/{name}", remove)

@@ -197,7 +197,7 @@ class Store:
             del self._retired_at[chunk]
         in_use = {chunk.write for chunk in (*self.manifest().chunks, *self._retired_at)}
         for emptied in {chunk.write for chunk in due} - in_use:
-            self._own_writes.pop(emptied).remove("")
+            self._own_writes.pop(emptied).remove()
 
     def obsolete_folders(self) -> list[str]:
         """The folders of retired chunks and unfinished writes. They can be deleted while no job is running."""

@@ -8,12 +8,15 @@ from itertools import accumulate
 from random import Random
 
 from loopwise.schemas import METRICS
+from loopwise.session import BROADCAST_ROWS, GROUP_ROWS
 from tests.rows import DAY, HOUR, arrival, at, reading
 from tests.xml_samples import AWKWARD_TEXTS
 
 LAST_DAY = 16 * DAY
 # One reading is repeated this often.
 COPIES = 250
+# Settings under which these tables take the paths meant for huge ones: narrow slices and salted joins.
+AS_IF_HUGE = {GROUP_ROWS.key: 100, BROADCAST_ROWS.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 DETECTORS = [
     ("busy", "main_0", 100.0, 1.0),

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from loopwise.session import BROADCAST_ROWS, GROUP_ROWS, build_session, using_settings
+from loopwise.session import build_session, using_settings
 from loopwise.sources.store import Store
 from tests import awkward
 from tests.rows import write_tables
@@ -56,8 +56,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Makes small tables take the paths meant for huge ones: narrow slices, salted joins and no broadcasts."""
-    limits = {GROUP_ROWS.key: 100, BROADCAST_ROWS.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with using_settings(spark, limits):
+    with using_settings(spark, awkward.AS_IF_HUGE):
         yield
 
 

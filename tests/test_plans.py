@@ -63,6 +63,12 @@ def test_a_salted_lookup_equals_a_plain_join(spark, as_if_huge, how):
     assert bag(Lookup(labels, ["key"]).onto(facts, how)) == bag(facts.join(labels, "key", how))
 
 
+def test_a_salted_lookup_refuses_keys_that_would_hash_differently(spark, as_if_huge):
+    facts = spark.range(500).select(F.lit(0).cast("int").alias("id"))
+    with pytest.raises(TypeError, match="same types"):
+        Lookup(spark.range(5), ["id"]).onto(facts)
+
+
 def test_rows_are_repeated_across_batches(spark):
     counts = table(spark, [(-1,), (0,), (None,), (1,), (25_000,)], {"times": "bigint"})
     copies = repeated(counts, F.col("times"), "copy", spread=True)

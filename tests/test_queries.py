@@ -1,5 +1,7 @@
 """Every ready-made query that SQL can state, against that SQL."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from loopwise.queries import (
@@ -16,7 +18,7 @@ from loopwise.queries import (
     streams,
     upkeep,
 )
-from loopwise.queries.catalog import QUERIES
+from loopwise.queries.catalog import QUERIES, Query
 from loopwise.session import GROUP_ROWS, using_settings
 from tests import awkward
 from tests.compare import assert_same_table, run_sql
@@ -95,16 +97,49 @@ SQL = {
 each_query_with_sql = pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
 
 
+def results(request, spark, data_dir, settings=None) -> dict[Query, Future]:
+    """Run the queries of all selected tests that use a fixture. Planning takes one core, so they go side by side."""
+
+    def run(query):
+        session = spark.newSession()
+        with using_settings(session, settings or {}):
+            return query(session, data_dir).toArrow()
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {query: pool.submit(run, query) for query in (test.callspec.params["query"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    return results(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_as_if_huge(request, spark, awkward_dir):
+    return results(request, spark, awkward_dir, awkward.AS_IF_HUGE)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_unpiled(request, spark, awkward_dir):
+    return results(request, spark, awkward_dir, {GROUP_ROWS.key: awkward.COPIES + 50})
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    return results(request, spark, empty_dir)
+
+
 @each_query_with_sql
-def test_sample_tables(spark, sample_dir, query):
-    assert_same_table(query(spark, sample_dir).toArrow(), run_sql(SQL[query], sample_dir))
+def test_sample_tables(on_sample, sample_dir, query):
+    assert_same_table(on_sample[query].result(), run_sql(SQL[query], sample_dir))
 
 
 @each_query_with_sql
-def test_awkward_tables_when_sliced_and_salted(spark, awkward_dir, as_if_huge, query):
+def test_awkward_tables_when_sliced_and_salted(on_awkward_as_if_huge, awkward_dir, query):
     expected = run_sql(SQL[query], awkward_dir)
     assert expected.num_rows, "the made-up tables should give every query something to find"
-    assert_same_table(query(spark, awkward_dir).toArrow(), expected)
+    assert_same_table(on_awkward_as_if_huge[query].result(), expected)
 
 
 @pytest.mark.parametrize(
@@ -121,14 +156,13 @@ def test_awkward_tables_when_sliced_and_salted(spark, awkward_dir, as_if_huge, q
     ],
     ids=lambda query: query.__name__,
 )
-def test_awkward_tables_when_their_copies_just_fit_a_slice(spark, awkward_dir, query):
-    with using_settings(spark, {GROUP_ROWS.key: awkward.COPIES + 50}):
-        assert_same_table(query(spark, awkward_dir).toArrow(), run_sql(SQL[query], awkward_dir))
+def test_awkward_tables_when_their_copies_just_fit_a_slice(on_awkward_unpiled, awkward_dir, query):
+    assert_same_table(on_awkward_unpiled[query].result(), run_sql(SQL[query], awkward_dir))
 
 
 @pytest.mark.parametrize("query", QUERIES.values(), ids=list(QUERIES))
-def test_empty_tables(spark, empty_dir, query):
-    result = query(spark, empty_dir).toArrow()
+def test_empty_tables(on_empty, empty_dir, query):
+    result = on_empty[query].result()
     if query in SQL:
         assert_same_table(result, run_sql(SQL[query], empty_dir))
     elif query is rollups.approx_rollup_sizes:
