@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loopwise.functions.clock import seconds_between, shifted
 from loopwise.functions.numbers import blend, elapsed_share
+from loopwise.operators.ranges import asked_about
 from loopwise.operators.series import INSTANT, SERIES, series_extent
 from loopwise.plans.skew import Lookup
 from loopwise.plans.slices import Running, time_slices, with_running
@@ -79,7 +80,7 @@ def _candidate(side: Side, values: Sequence[str]) -> Column:
 def _with_nearest(readings: DataFrame, probes: DataFrame, values: Sequence[str], sides: Sequence[Side]) -> DataFrame:
     """Sort the targets in among the readings, and carry the nearest reading along to each from each side."""
     targets = probes.select(*SERIES, F.col("target_time").alias("reading_time")).dropna().distinct()
-    known = readings.select(*INSTANT, *values)
+    known = asked_about(readings, probes).select(*INSTANT, *values)
     slices = time_slices(known.select(*INSTANT).unionByName(targets))
     if slices.piled:
         known = known.groupBy(*INSTANT).agg(F.max(F.struct(*values)).alias("best")).select(*INSTANT, "best.*")

@@ -14,6 +14,7 @@ from loopwise.plans.slices import Running, time_slices, with_running
 from loopwise.plans.workspace import saved
 
 RECENT = 4 * HOUR
+_FEW_DETECTORS = 50
 
 
 def select_range(
@@ -33,6 +34,12 @@ def select_range(
     return readings.select(*columns) if columns else readings
 
 
+def asked_about(readings: DataFrame, questions: DataFrame) -> DataFrame:
+    """The readings that can matter to some questions. If those name few detectors, the scan skips all others."""
+    named = questions.select(*SERIES).dropna().distinct().take(_FEW_DETECTORS + 1)
+    return select_range(readings, [row.detector_id for row in named]) if len(named) <= _FEW_DETECTORS else readings
+
+
 def trailing(readings: DataFrame, duration: timedelta = RECENT) -> DataFrame:
     """The readings from `duration` before the newest one in the whole table onward."""
     latest = latest_time(readings)
@@ -67,7 +74,7 @@ def answer_requests(readings: DataFrame, requests: DataFrame) -> DataFrame:
     closes = F.coalesce(shifted("range_end", MICROSECOND), distant_future())
     answerable = requests.where(F.col("detector_id").isNotNull() & (opens < closes))
     bounds = answerable.select("request_id", *SERIES, F.explode(F.array(opens, closes)).alias("cut"))
-    segments = saved(_segments(readings, bounds.select(*SERIES, "cut").distinct()))
+    segments = saved(_segments(asked_about(readings, requests), bounds.select(*SERIES, "cut").distinct()))
     spans = (
         bounds.join(segments.select("detector_id", "cut", "segment"), ["detector_id", "cut"])
         .groupBy("request_id", "detector_id")

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from loopwise.jobs.readings import create_store, read_readings
-from loopwise.operators.ranges import select_range
+from loopwise.operators.ranges import asked_about, select_range
 from loopwise.plans.skew import Lookup
 from loopwise.queries import gaps, profiles, quality, ranges, rollups
 from tests.rows import DAY, reading, table
@@ -51,6 +51,13 @@ def test_a_lookup_of_one_detector_filters_in_the_scan_of_the_store(spark, store,
     assert "EqualTo(detector_id,a)" in executed_plan(select_range(read_readings(store), ["a"]), capsys)
 
 
+@pytest.mark.parametrize(("asked", "read"), [(0, 0), (3, 3), (150, 200)])
+def test_questions_about_few_detectors_leave_the_others_unread(spark, asked, read):
+    readings = [reading(f"d{n}", 0) for n in range(200)]
+    questions = table(spark, [*readings[:asked], reading(None, 0)] * 2)
+    assert asked_about(table(spark, readings), questions).count() == read
+
+
 @pytest.mark.parametrize("query", [gaps.longest_gaps_report, profiles.busiest_detectors_daily])
 def test_top_rows_are_picked_before_the_shuffle(spark, sample_dir, capsys, query):
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(query(spark, sample_dir), capsys))
