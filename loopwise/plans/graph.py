@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loopwise.plans.skew import Lookup, salted_join, split_for_join
-from loopwise.plans.workspace import saved, written
+from loopwise.plans.workspace import Keep, saved, scratch
 
 _HOPS_PER_ITERATION = 6
 
@@ -22,37 +22,39 @@ def with_component(links: DataFrame) -> DataFrame:
     links = saved(links)
     remaining = links.where(F.col("a") != F.col("b")).select("a", "b")
     renamings: list[Lookup] = []
-    while link_count := remaining.count():
-        first = F.least(_ranked("a", len(renamings)), _ranked("b", len(renamings)))
-        choices = remaining.select(F.explode(F.array("a", "b")).alias("node"), first.alias("choice"))
-        names = saved(choices.groupBy("node").agg(F.min("choice")["node"].alias("name")))
-        renaming = Lookup(names, ["node"], at_most=2 * link_count)
-        renamings.append(renaming)
-        remaining = written(
-            _renamed(_renamed(remaining, "a", renaming), "b", renaming)
-            .where(F.col("a") != F.col("b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct()
-        )
+    with scratch(links.sparkSession) as keep:
+        while link_count := remaining.count():
+            first = F.least(_ranked("a", len(renamings)), _ranked("b", len(renamings)))
+            choices = remaining.select(F.explode(F.array("a", "b")).alias("node"), first.alias("choice"))
+            names = saved(choices.groupBy("node").agg(F.min("choice")["node"].alias("name")))
+            renaming = Lookup(names, ["node"], at_most=2 * link_count)
+            renamings.append(renaming)
+            remaining = keep(
+                renamed(renamed(remaining, "a", renaming), "b", renaming)
+                .where(F.col("a") != F.col("b"))
+                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                .distinct()
+            )
     labelled = links.withColumn("component", F.col("a"))
     if not renamings:
         return labelled
     # Composing from the last, smallest renaming touches the full set of links only once.
-    return _renamed(labelled, "component", reduce(_after, reversed(renamings)))
+    return renamed(labelled, "component", reduce(_after, reversed(renamings)))
 
 
 def _ranked(node: str, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
 
 
-def _renamed(rows: DataFrame, column: str, renaming: Lookup) -> DataFrame:
+def renamed(rows: DataFrame, column: str, renaming: Lookup) -> DataFrame:
+    """Replace each value of a column that is a `node` of the renaming by its `name`."""
     joined = renaming.onto(rows.withColumnRenamed(column, "node"), "left")
     return joined.withColumn(column, F.coalesce("name", "node")).drop("node", "name")
 
 
 def _after(later: Lookup, earlier: Lookup) -> Lookup:
     """The renaming that does `earlier`, then `later`."""
-    composed = _renamed(earlier.table.toDF("old", "new"), "new", later)
+    composed = renamed(earlier.table.toDF("old", "new"), "new", later)
     return Lookup(composed.select("old", "new").toDF("node", "name"), ["node"], at_most=earlier.rows)
 
 
@@ -60,30 +62,68 @@ def nearest_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
     """For every node that can reach a target along the directed links from `a` to `b`, the nearest one.
 
     `targets` has a `node` and a `target` that lies there. The result has `node`, `hops` and `target`,
-    the least of equally near ones. The search spreads backwards from all targets at once.
+    the least of equally near ones. A node with one way on shares the answer of the node at the end of
+    its chain, so the search runs only between forks. It spreads backwards from all targets at once.
     """
+    with scratch(links.sparkSession) as keep:
+        found = keep(targets.groupBy("node").agg(F.lit(0).alias("hops"), F.min("target").alias("target")))
+        ways = links.where(F.col("a") != F.col("b")).selectExpr("a AS node", "b AS end").distinct()
+        ways = keep(Lookup(found, ["node"]).onto(ways, "left_anti").withColumn("length", F.lit(1)))
+        only_ways = ways.groupBy("node", "length").agg(F.min("end").alias("end"), F.count("*").alias("ways"))
+        chains = _followed_to_their_ends(only_ways.where(F.col("ways") == 1).drop("ways"), keep)
+        forks = _extended(chains.onto(ways, "left_anti"), chains)
+
+        found = Lookup(keep(_spread(found, forks, keep)).withColumnRenamed("node", "end"), ["end"])
+        on_chains = found.onto(chains.table).select("node", F.col("hops") + F.col("length"), "target")
+        return saved(found.table.withColumnRenamed("end", "node").union(on_chains))
+
+
+def _extended(ways: DataFrame, chains: Lookup) -> DataFrame:
+    """Continue each way by the chain that starts at its `end`. It stays `open` if that chain may go further."""
+    onward = chains.table.select(F.col("node").alias("end"), F.struct("end", "length", "open").alias("onward"))
+    return (
+        Lookup(onward, ["end"], at_most=chains.rows)
+        .onto(ways, "left")
+        .select(
+            "node",
+            F.coalesce("onward.end", "end").alias("end"),
+            (F.col("length") + F.zeroifnull("onward.length")).alias("length"),
+            F.coalesce("onward.open", F.lit(False)).alias("open"),
+        )
+    )
+
+
+def _followed_to_their_ends(ways: DataFrame, keep: Keep) -> Lookup:
+    """Every iteration doubles the reach. Ways that are still open when no more close run in circles."""
+    chains = Lookup(keep(ways.withColumn("open", F.lit(True))), ["node"])
+    still_open, before = chains.rows, None
+    while still_open not in (0, before):
+        chains = Lookup(keep(_extended(chains.table, chains)), ["node"], at_most=chains.rows)
+        still_open, before = chains.table.where("open").count(), still_open
+    return chains
+
+
+def _spread(frontier: DataFrame, ways: DataFrame, keep: Keep) -> DataFrame:
+    """Hand answers back along the ways until none improves. An iteration stores only what it improved."""
     # A free step from each node to itself keeps what is found while the search goes several hops on.
     backwards = F.array(
-        F.struct(F.col("b").alias("node"), F.col("a").alias("next"), F.lit(1).alias("cost")),
-        F.struct(F.col("a").alias("node"), F.col("a").alias("next"), F.lit(0).alias("cost")),
+        F.struct(F.col("end").alias("node"), F.col("node").alias("next"), "length"),
+        F.struct("node", F.col("node").alias("next"), F.lit(0).alias("length")),
     )
-    moves = saved(links.select(F.inline(backwards)).distinct())
+    moves = keep(ways.select(F.inline(backwards)).groupBy("node", "next").agg(F.min("length").alias("length")))
     hubs = split_for_join(moves, ["node"])
+    answer = F.struct("hops", "target")
+
+    def best(answers: DataFrame) -> DataFrame:
+        return answers.groupBy("node").agg(F.min(answer).alias("best")).select("node", "best.*")
 
-    frontier = saved(targets.groupBy("node").agg(F.lit(0).alias("hops"), F.min("target").alias("target")))
     found = frontier
-    depth = 0
     while not frontier.isEmpty():
-        reached = frontier
         for _ in range(_HOPS_PER_ITERATION):
-            reached = (
-                salted_join(moves, reached, ["node"], hubs)
-                .groupBy(F.col("next").alias("node"))
-                .agg(F.min(F.struct((F.col("hops") + F.col("cost")).alias("hops"), "target")).alias("best"))
-                .select("node", "best.*")
-            )
-        best = F.min(F.struct("hops", "target")).alias("best")
-        found = saved(found.unionByName(reached).groupBy("node").agg(best).select("node", "best.*"))
-        depth += _HOPS_PER_ITERATION
-        frontier = found.where(F.col("hops") == depth)
-    return found
+            moved = salted_join(moves, frontier, ["node"], hubs)
+            frontier = best(moved.selectExpr("next AS node", "hops + length AS hops", "target"))
+        known = found.select(F.col("node").alias("known"), answer.alias("answer"))
+        no_better = (F.col("node") == F.col("known")) & (answer >= F.col("answer"))
+        frontier = keep(frontier.join(known, no_better, "left_anti"))
+        found = found.union(frontier)
+    return best(found)

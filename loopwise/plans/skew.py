@@ -1,5 +1,6 @@
 """Joins and fan-outs that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from loopwise.functions.clock import steps
 from loopwise.session import BROADCAST_ROWS, GROUP_ROWS
 
-_NAMED_KEYS = 64
+# At 16 bytes each, this many keys are safe to broadcast.
+_LISTED_KEYS = 100_000
 _SAMPLE_PER_GROUP = 1_000
 _COPIES_PER_BATCH = 10_000
 
@@ -18,31 +20,36 @@ _COPIES_PER_BATCH = 10_000
 class Split:
     """Into how many parts keys must be cut for each part to fit a group.
 
-    `heaviest` is that number for the few dozen heaviest keys, and null for the others, of which
-    none needs more than `rest`. No key needs more than `most`.
+    `heaviest` lists that number, as `_parts`, for the hash `_key` of each heavy key; it is None if there
+    is none. If they are too many to list, all others are cut into `rest` parts, which is enough for any.
     """
 
-    heaviest: Column
-    rest: int
-    most: int
+    heaviest: DataFrame | None
+    rest: int = 1
 
+    def with_parts(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add to each row the number of `_parts` of its key."""
+        if self.heaviest is None:
+            return rows.withColumn("_parts", F.lit(self.rest))
+        listed = rows.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(self.heaviest), "_key", "left")
+        return listed.withColumn("_parts", F.coalesce("_parts", F.lit(self.rest))).drop("_key")
 
-def split_heavy_keys(sizes: DataFrame, keys: Sequence[str]) -> Split:
+
+def split_heavy_keys(sizes: DataFrame, keys: Sequence[str], listed: int = _LISTED_KEYS) -> Split:
     """Decide how finely to cut each key, going by the greatest number of `rows` that `sizes` lists for it."""
     group_rows = GROUP_ROWS.of(sizes.sparkSession)
-    key = F.xxhash64(*keys)
     heavy = (
         sizes.where(F.col("rows") > group_rows)
-        .groupBy(key.alias("key"))
-        .agg(F.ceil(F.max("rows") / group_rows).alias("parts"))
-        .orderBy(F.desc("parts"))
-        .take(_NAMED_KEYS + 1)
+        .groupBy(F.xxhash64(*keys).alias("_key"))
+        .agg(F.ceil(F.max("rows") / group_rows).alias("_parts"))
+        .orderBy(F.desc("_parts"))
+        .limit(listed + 1)
+        .toArrow()
     )
-    if not heavy:
-        return Split(F.lit(None), rest=1, most=1)
-    named = F.create_map(*[F.lit(number).cast("bigint") for row in heavy[:_NAMED_KEYS] for number in row])
-    rest = heavy[-1].parts if len(heavy) > _NAMED_KEYS else 1
-    return Split(F.try_element_at(named, key), rest, most=heavy[0].parts)
+    if not len(heavy):
+        return Split(None)
+    rest = heavy["_parts"][-1].as_py() if len(heavy) > listed else 1
+    return Split(sizes.sparkSession.createDataFrame(heavy), rest)
 
 
 def split_for_join(facts: DataFrame, keys: Sequence[str]) -> Split:
@@ -53,17 +60,19 @@ def split_for_join(facts: DataFrame, keys: Sequence[str]) -> Split:
 
 
 def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], split: Split, how: str = "inner") -> DataFrame:
-    """Join with the `facts` of the heaviest keys dealt out over many tasks. Only their `table` rows are copied."""
-    if split.most == 1:
+    """Join with the `facts` of every heavy key dealt out over many tasks. Only their `table` rows are copied."""
+    if split.heaviest is None:
         return facts.join(table, list(keys), how)
     if facts.select(*keys).dtypes != table.select(*keys).dtypes:
         raise TypeError(f"heavy keys are recognised by their hash, so {keys} must have the same types on both sides")
-    parts = F.coalesce(split.heaviest, F.lit(1))
     # A repeated task must deal its rows as before, and a floating-point sum may come out differently.
-    exact = [name for name, sql_type in facts.dtypes if "double" not in sql_type and "float" not in sql_type]
-    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *exact), parts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    # Maps and variants have no hash.
+    exact = [name for name, sql_type in facts.dtypes if not re.search("double|float|map<|variant", sql_type)]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *exact), "_parts")
+    dealt = split.with_parts(facts, keys).withColumn("_salt", salt)
+    salts = F.sequence(F.lit(0).cast("bigint"), F.col("_parts") - 1)
+    copied = split.with_parts(table, keys).withColumn("_salt", F.explode(salts))
+    return dealt.drop("_parts").join(copied.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
 
 
 class Lookup:
@@ -79,12 +88,17 @@ class Lookup:
         self.keys = list(keys)
         self.rows = table.count() if at_most is None else at_most
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is broadcast, so that joining it shuffles nothing."""
+        return self.rows <= BROADCAST_ROWS.of(self.table.sparkSession)
+
     def onto(self, facts: DataFrame, how: str = "inner", skewed_like: DataFrame | None = None) -> DataFrame:
         """Join `facts` to the table; `how` is inner, left, left_semi or left_anti.
 
         Heavy keys are looked for in `skewed_like`, if given, which spares computing `facts` twice.
         """
-        if self.rows <= BROADCAST_ROWS.of(facts.sparkSession):
+        if self.is_small:
             return facts.join(F.broadcast(self.table), self.keys, how)
         split = split_for_join(facts if skewed_like is None else skewed_like, self.keys)
         return salted_join(facts, self.table, self.keys, split, how)

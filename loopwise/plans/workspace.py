@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql.types import DataType
 
 from loopwise.schemas import Schema, ddl
 from loopwise.session import using_settings
+from loopwise.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Cache in as many pieces as suit the data, rather than one per shuffle partition. What is worth
@@ -21,6 +23,8 @@ _CACHE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -56,7 +60,28 @@ def written(rows: DataFrame) -> DataFrame:
     A checkpoint hands on Spark's estimate of its size, and joins multiply estimates. After a dozen
     such iterations the number has millions of digits, and planning stalls. Files have a real size.
     """
-    folder = new_folder(rows.sparkSession, "step")
+    return _through(rows, new_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new location inside the shared folder, which is removed with all it holds when the block ends."""
+    folder = Folder(spark, shared_folder(spark)).new_subfolder(f"loopwise-{purpose}-")
+    try:
+        yield folder.location
+    finally:
+        folder.remove()
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Keep]:
+    """Gives a function like `written`, whose tables last only until the block ends."""
+    steps = count()
+    with scratch_folder(spark, "steps") as folder:
+        yield lambda rows: _through(rows, f"{folder}/{next(steps)}")
+
+
+def _through(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
