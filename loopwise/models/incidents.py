@@ -63,7 +63,7 @@ def find_incidents(readings: DataFrame, sections: DataFrame, placements: DataFra
     periods = merge_stretches(
         suspects,
         _SECTION,
-        utc_day("start"),
+        [utc_day("start")],
         continues=lambda previous: previous["end"] == F.col("start"),
         aggregates=[F.sum("score").alias("score"), F.max("blocked").alias("blocked"), F.min("worst").alias("worst")],
     )
@@ -150,5 +150,5 @@ def _ranked(periods: DataFrame) -> DataFrame:
     """Add the rank by falling score, without passing all periods through one task."""
     higher = {"higher": Running(F.sum, F.lit(1), backward=True, inclusive=False)}
     score_band, score_step = F.floor(F.log2("score") * 100), F.floor(F.log2("score") * 100 * 2**30)
-    counted = with_running(periods, [], score_band, score_step, higher)
+    counted = with_running(periods, [], [score_band], score_step, higher)
     return counted.withColumn("incident_rank", F.zeroifnull("higher") + 1)

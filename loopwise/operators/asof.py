@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from datetime import timedelta
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loopwise.functions.clock import seconds_between, shifted
+from loopwise.functions.clock import HOUR, MINUTE, seconds_between, shifted, time_bucket
 from loopwise.functions.numbers import blend, elapsed_share
 from loopwise.operators.ranges import asked_about
 from loopwise.operators.series import INSTANT, SERIES, series_extent
@@ -23,6 +23,7 @@ Side = Literal["before", "after"]
 
 START_OFFSET = timedelta(seconds=150)
 _SIDES: tuple[Side, ...] = ("before", "after")
+_TARGET = (*SERIES, "target_time")
 
 
 def asof(readings: DataFrame, probes: DataFrame, values: Sequence[str], side: Side = "before") -> DataFrame:
@@ -58,56 +59,67 @@ def interpolate_from_start(readings: DataFrame, offset: timedelta = START_OFFSET
     With a single probe per detector the neighbours are plain aggregates, so no series is put in order.
     """
     probes = saved(probes_from_start(readings, offset))
+    targets = Lookup(probes.select(*_TARGET))
     time, target = F.col("reading_time"), F.col("target_time")
-    on_side = {"before": time <= target, "after": time >= target}
-    return (
-        Lookup(probes.select(*SERIES, "target_time"))
-        .onto(readings.select(*INSTANT, value))
-        .groupBy(*SERIES)
-        .agg(*[F.max(F.when(on_side[side], _candidate(side, [value]))).alias(side) for side in _SIDES])
-        .join(probes, list(SERIES))
-        .select(*probes.columns, *_estimate(value))
-    )
-
-
-def _candidate(side: Side, values: Sequence[str]) -> Column:
-    """A reading as a struct. Of the readings on one side of a target, the greatest struct is the match."""
-    position = F.unix_micros("reading_time")
-    nearness = {"before": position, "after": -position}[side]
-    return F.struct(nearness.alias("nearness"), *values, F.col("reading_time").alias("time"))
+    nearest = [F.max(F.when(time <= target, time)).alias("before"), F.min(F.when(time >= target, time)).alias("after")]
+    instants = targets.onto(readings.select(*INSTANT)).groupBy(*SERIES).agg(*nearest).join(probes, list(SERIES))
+    return _with_values(readings, instants, targets.rows, [value], _SIDES).select(*probes.columns, *_estimate(value))
 
 
 def _with_nearest(readings: DataFrame, probes: DataFrame, values: Sequence[str], sides: Sequence[Side]) -> DataFrame:
-    """Sort the targets in among the readings, and carry the nearest reading along to each from each side."""
-    targets = probes.select(*SERIES, F.col("target_time").alias("reading_time")).dropna().distinct()
-    known = asked_about(readings, probes).select(*INSTANT, *values)
-    slices = time_slices(known.select(*INSTANT).unionByName(targets))
-    if slices.piled:
-        known = known.groupBy(*INSTANT).agg(F.max(F.struct(*values)).alias("best")).select(*INSTANT, "best.*")
-    timeline = (
-        known.withColumn("asked", F.lit(False))
-        .unionByName(targets.withColumn("asked", F.lit(True)), allowMissingColumns=True)
-        .withColumn("slice", slices.of("reading_time"))
-    )
-    thinned = saved(_near_targets(timeline, values))
-    nearest = {
-        side: Running(F.max, F.when(~F.col("asked"), _candidate(side, values)), backward=side == "after")
-        for side in sides
-    }
-    answers = (
-        with_running(thinned, SERIES, F.col("slice"), F.unix_micros("reading_time"), nearest)
-        .where("asked")
-        .select(*SERIES, F.col("reading_time").alias("target_time"), *sides)
+    """Sort the targets in among the instants, carry the nearest along to each from each side, then fetch its values."""
+    targets = Lookup(saved(probes.select(*_TARGET).dropna().distinct()), _TARGET)
+    readings = asked_about(readings, targets.table)
+    timeline = _possible_matches(readings, targets).unionByName(targets.table, allowMissingColumns=True)
+    timeline = saved(timeline.withColumn("time", F.coalesce("reading_time", "target_time")))
+    slices = time_slices(timeline, time="time")
+    time = F.col("reading_time")
+    nearest = {"before": Running(F.max, time), "after": Running(F.min, time, backward=True)}
+    carried = {side: nearest[side] for side in sides}
+    instants = with_running(slices.cut(timeline, "time"), SERIES, slices.parts, F.unix_micros("time"), carried)
+    instants = instants.where(F.col("target_time").isNotNull()).select(*_TARGET, *sides)
+    answers = _with_values(readings, instants, targets.rows, values, sides)
+    return Lookup(answers, _TARGET, at_most=targets.rows).onto(probes, "left")
+
+
+def _possible_matches(readings: DataFrame, targets: Lookup) -> DataFrame:
+    """The distinct instants that can be nearest to a target.
+
+    Of an hour or minute without a target, those are only the first and the last, and each task
+    reduces it to them before the shuffle. Targets too many to broadcast leave few such cells.
+    """
+    instants = readings.select(*INSTANT)
+    if not targets.is_small:
+        return instants.distinct()
+    cells = instants.withColumn("cell", F.col("reading_time"))
+    for width in (MINUTE, HOUR):
+        asked = targets.table.select(*SERIES, time_bucket(width, "target_time").alias("wider")).distinct()
+        cells = (
+            Lookup(asked.withColumn("asked", F.lit(True)), [*SERIES, "wider"], at_most=targets.rows)
+            .onto(cells.withColumn("wider", time_bucket(width)), "left")
+            .select(*INSTANT, F.when(F.col("asked"), F.col("cell")).otherwise(F.col("wider")).alias("cell"))
+        )
+    ends = cells.groupBy(*SERIES, "cell").agg(F.array(F.min("reading_time"), F.max("reading_time")).alias("ends"))
+    return ends.select(*SERIES, F.explode(F.array_distinct("ends")).alias("reading_time"))
+
+
+def _with_values(
+    readings: DataFrame, instants: DataFrame, count: int, values: Sequence[str], sides: Sequence[Side]
+) -> DataFrame:
+    """Replace the instant on each side of `count` rows by a struct of that reading's `values` and `time`."""
+    instants = saved(instants)
+    matched = instants.select(*SERIES, F.explode(F.array(*sides)).alias("reading_time")).distinct()
+    greatest = (
+        Lookup(matched, INSTANT, at_most=len(sides) * count)
+        .onto(readings.select(*INSTANT, *values), "left_semi")
+        .groupBy(*INSTANT)
+        .agg(F.max(F.struct(*values, F.col("reading_time").alias("time"))).alias("match"))
     )
-    return probes.join(answers, [*SERIES, "target_time"], "left")
-
-
-def _near_targets(timeline: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Leave out the readings that cannot be a match, because other readings lie directly on both sides."""
-    order = Window.partitionBy("slice", *SERIES).orderBy("reading_time", "asked", *values)
-    beside_target_or_edge = F.lag("asked", default=True).over(order) | F.lead("asked", default=True).over(order)
-    outdoes_previous = F.lag("reading_time").over(order) == F.col("reading_time")
-    return timeline.withColumn("matters", F.col("asked") | beside_target_or_edge | outdoes_previous).where("matters")
+    matches = Lookup(saved(greatest), INSTANT, at_most=len(sides) * count)
+    for side in sides:
+        instants = matches.onto(instants.withColumnRenamed(side, "reading_time"), "left")
+        instants = instants.drop("reading_time").withColumnRenamed("match", side)
+    return instants
 
 
 def _estimate(value: str) -> list[Column]:

@@ -35,7 +35,7 @@ def episodes(readings: DataFrame, placements: DataFrame, min_buckets: int = 3) -
     return merge_stretches(
         congested,
         SERIES,
-        utc_day("start"),
+        [utc_day("start")],
         continues=lambda previous: previous["end"] == F.col("start"),
         aggregates=[*merge(CONGESTION), F.sum("buckets").alias("buckets")],
         keep=F.col("buckets") >= min_buckets,

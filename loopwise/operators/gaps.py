@@ -8,23 +8,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loopwise.functions.clock import (
-    FIVE_MINUTES,
-    MICROSECOND,
-    micros,
-    micros_between,
-    seconds_between,
-    time_bucket,
-    whole_steps,
-)
+from loopwise.functions.clock import FIVE_MINUTES, micros, micros_between, seconds_between, whole_steps
 from loopwise.functions.traffic import GAP_THRESHOLD
 from loopwise.operators.register import reporting_periods
-from loopwise.operators.series import SERIES
+from loopwise.operators.series import INSTANT, SERIES
 from loopwise.plans.skew import Lookup, repeated
 from loopwise.plans.slices import time_slices, with_adjacent
 
 LONGEST_GAPS = 5
-_CELLS_PER_SLICE = 10_000
 
 
 def with_previous(readings: DataFrame, value: str = "speed") -> DataFrame:
@@ -35,10 +26,10 @@ def with_previous(readings: DataFrame, value: str = "speed") -> DataFrame:
         # No slicing separates copies of one reading. They are counted, and each but the first follows its twin.
         distinct = readings.groupBy(*readings.columns).agg(F.count("*").alias("_copies"))
         twins = repeated(distinct, F.col("_copies") - 1, "_copy", spread=True).withColumn("previous", F.struct(*point))
-        firsts = with_adjacent(distinct, SERIES, slices.of("reading_time"), point)
-        linked = firsts.unionByName(twins.drop("_copy"))
+        firsts = with_adjacent(slices.cut(distinct), SERIES, slices.parts, point)
+        linked = firsts.unionByName(twins, allowMissingColumns=True)
     else:
-        linked = with_adjacent(readings, SERIES, slices.of("reading_time"), point)
+        linked = with_adjacent(slices.cut(readings), SERIES, slices.parts, point)
     return linked.select(
         *readings.columns,
         F.col("previous.reading_time").alias("prev_time"),
@@ -50,28 +41,26 @@ def with_previous(readings: DataFrame, value: str = "speed") -> DataFrame:
 def find_gaps(readings: DataFrame, threshold: timedelta = GAP_THRESHOLD, value: str = "speed") -> DataFrame:
     """One row per two consecutive readings that are strictly more than `threshold` apart.
 
-    No gap fits inside a cell as wide as the threshold, so each cell is first reduced to its first
-    and last reading. However dense a series is, only that much of it is shuffled.
+    The readings are shuffled once, into slices. A window finds the gaps inside each slice, and the
+    first and last readings of the slices give those between them.
     """
-    cell = max(threshold, MICROSECOND)
-    point = F.struct(F.col("reading_time").alias("time"), value)
-    ends = [f"{end}_{name}" for end in ("first", "last") for name in ("time", value)]
-    cells = (
-        readings.groupBy(time_bucket(cell), *SERIES)
-        .agg(F.min(point).alias("first"), F.max(point).alias("last"))
-        .select(*SERIES, "first.*", "last.*")
-        .toDF(*SERIES, *ends)
-    )
+    slices = time_slices(readings)
+    points = readings.select("reading_time", *SERIES, value)
+    if slices.piled:
+        extremes = points.groupBy(*INSTANT).agg(F.array(F.min(value), F.max(value)).alias(value))
+        points = extremes.withColumn(value, F.explode(value))
+    point, group = ["reading_time", value], ["slice", *SERIES]
+    sliced = slices.cut(points).select(*group, *point).repartition(*group)
+
+    in_order = Window.partitionBy(*group).orderBy(*point)
+    inside = sliced.select(*SERIES, *[F.lag(name).over(in_order) for name in point], *point)
+    ends = sliced.groupBy(*group).agg(F.min(F.struct(*point)).alias("first"), F.max(F.struct(*point)).alias("last"))
+    between = with_adjacent(ends, SERIES, slices.parts[:-1], ["last"]).select(*SERIES, "previous.last.*", "first.*")
     return (
-        with_adjacent(cells, SERIES, time_bucket(cell * _CELLS_PER_SLICE, "first_time"), ends)
-        .select(
-            *SERIES,
-            F.col("previous.last_time").alias("prev_time"),
-            F.col("first_time").alias("curr_time"),
-            F.col(f"previous.last_{value}").alias(f"prev_{value}"),
-            F.col(f"first_{value}").alias(f"curr_{value}"),
-        )
+        inside.union(between)
+        .toDF(*SERIES, "prev_time", f"prev_{value}", "curr_time", f"curr_{value}")
         .where(_length() > micros(threshold))
+        .select(*SERIES, "prev_time", "curr_time", f"prev_{value}", f"curr_{value}")
         .withColumn("gap_seconds", seconds_between("prev_time", "curr_time"))
     )
 

@@ -11,7 +11,7 @@ from loopwise.operators.rollups import downsample
 from loopwise.operators.series import INSTANT, SERIES, time_bounds
 from loopwise.plans.blocks import BLOCK, blocks_holding, blocks_tiling
 from loopwise.plans.skew import Lookup
-from loopwise.plans.slices import Running, TimeSlices, merge_stretches, time_slices, with_adjacent, with_running
+from loopwise.plans.slices import Running, merge_stretches, time_slices, with_adjacent, with_running
 from loopwise.plans.workspace import saved
 
 _RUN_MEASURES = ("records", "total_vehicles")
@@ -35,12 +35,12 @@ def runs(readings: DataFrame, detectors: DataFrame) -> DataFrame:
     merged = merge_stretches(
         spans,
         SERIES,
-        utc_day("start"),
+        [utc_day("start")],
         continues=lambda previous: seconds_between(previous["end"], "start") <= silence_limit(),
         aggregates=[*merge(_RUN_MEASURES), F.max("period_seconds").alias("period_seconds")],
     )
     count = {"run_number": Running(F.sum, F.lit(1))}
-    numbered = with_running(saved(merged), SERIES, F.unix_date(utc_day("start")), F.unix_micros("start"), count)
+    numbered = with_running(saved(merged), SERIES, [F.unix_date(utc_day("start"))], F.unix_micros("start"), count)
     return numbered.select(
         *SERIES, "run_number", F.col("start").alias("run_start"), F.col("end").alias("run_end"), *_RUN_MEASURES
     )
@@ -111,7 +111,7 @@ def _weighted_periods(readings: DataFrame, detectors: DataFrame) -> DataFrame:
     silence_before = period(F.coalesce("previous.end", past), F.col("start"), -1)
     at_last_span = F.array(silence_before, period(F.col("end"), future, -1), period(past, future, 1))
     periods = with_adjacent(
-        unbroken_spans(readings), SERIES, utc_day("start"), ["start", "end"], ["previous", "following"]
+        unbroken_spans(readings), SERIES, [utc_day("start")], ["start", "end"], ["previous", "following"]
     ).select(*SERIES, F.inline(F.when(F.col("following").isNull(), at_last_span).otherwise(F.array(silence_before))))
     length = seconds_between("start", "end")
     return (
@@ -125,7 +125,7 @@ def _weighted_periods(readings: DataFrame, detectors: DataFrame) -> DataFrame:
 def _enclosing_weight(periods: DataFrame) -> DataFrame:
     """For each gap, the summed `weight` of its lane's periods that start no later and end no earlier."""
     slices = time_slices(periods, _LANE, "end")
-    numbered = saved(_with_gap_numbers(periods, slices))
+    numbered = saved(slices.cut(_with_gap_numbers(periods), "end"))
     gaps = numbered.where("is_gap").withColumns({"number": F.col("after") + 1, "weight": F.lit(0)})
     # Sharing a block settles that the period holds the gap's start. A running total settles the ends.
     meetings = blocks_tiling(numbered, "after", "through").unionByName(
@@ -133,21 +133,22 @@ def _enclosing_weight(periods: DataFrame) -> DataFrame:
     )
     ending_later = {"weight": Running(F.sum, F.col("weight"), backward=True)}
     return (
-        with_running(meetings, [*_LANE, *BLOCK], slices.of("end"), F.unix_micros("end"), ending_later)
+        with_running(meetings, [*_LANE, *BLOCK], slices.parts, F.unix_micros("end"), ending_later)
         .where(F.col("number").isNotNull())
         .groupBy(*SERIES, "start", "end")
         .agg(F.sum("weight").alias("weight"))
     )
 
 
-def _with_gap_numbers(periods: DataFrame, slices: TimeSlices) -> DataFrame:
+def _with_gap_numbers(periods: DataFrame) -> DataFrame:
     """Add how many of the lane's gaps begin before a period starts (`after`) and before it ends (`through`)."""
     marks = periods.withColumn("mark", F.explode(F.array("start", "end")))
+    slices = time_slices(marks, _LANE, "mark")
     begins_gap = F.col("is_gap") & (F.col("mark") == F.col("start"))
     count = {"begun": Running(F.sum, begins_gap.cast("bigint"), inclusive=False)}
     begun = F.coalesce("begun", F.lit(0))
     return (
-        with_running(marks, _LANE, slices.of("mark"), F.unix_micros("mark"), count)
+        with_running(slices.cut(marks, "mark"), _LANE, slices.parts, F.unix_micros("mark"), count)
         .groupBy(*periods.columns)
         .agg(F.min(begun).alias("after"), F.max(begun).alias("through"))
     )

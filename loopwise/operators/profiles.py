@@ -55,8 +55,8 @@ def held_occupancy(readings: DataFrame, detectors: DataFrame) -> DataFrame:
     known = readings.where(F.col("occupancy").isNotNull())
     slices = time_slices(known)
     # Of the readings at one instant the greatest sorts last, so the others hold for no time.
-    values = unpiled_values(known, slices, "occupancy")
-    linked = with_adjacent(values, SERIES, slices.of("reading_time"), ["reading_time", "occupancy"], ["following"])
+    values = slices.cut(unpiled_values(known, slices, "occupancy"))
+    linked = with_adjacent(values, SERIES, slices.parts, ["reading_time", "occupancy"], ["following"])
     since, until, hour = F.col("since"), F.col("until"), F.col("hour")
     longest_hold = seconds_to_micros(silence_limit())
     held = F.least(until, hour + micros(HOUR)) - F.greatest(since, hour)

@@ -102,8 +102,7 @@ def stuck_spells(readings: DataFrame, min_points: int = 10) -> DataFrame:
     slices = time_slices(readings)
     next_time = F.lead("reading_time").over(Window.partitionBy("slice", *SERIES).orderBy("reading_time", "speed"))
     greatest_per_instant = (
-        unpiled_values(readings, slices, "speed")
-        .withColumn("slice", slices.of("reading_time"))
+        slices.cut(unpiled_values(readings, slices, "speed"))
         .withColumn("is_outdone", next_time.eqNullSafe(F.col("reading_time")))
         .where(~F.col("is_outdone"))
     )
@@ -118,7 +117,7 @@ def stuck_spells(readings: DataFrame, min_points: int = 10) -> DataFrame:
     spells = merge_stretches(
         spans,
         SERIES,
-        F.col("slice"),
+        slices.parts,
         continues=lambda previous: previous["speed"].eqNullSafe(F.col("speed")),
         aggregates=[F.sum("points").alias("points"), F.max("speed").alias("speed")],
         keep=has_speed() & (F.col("points") >= min_points),
@@ -152,15 +151,18 @@ def lateness(feed: DataFrame) -> DataFrame:
         feed, SERIES, delay, {"median_delay": percentile_rank(50), "p95_delay": percentile_rank(95)}
     )
     delivery = [*SERIES, "received_at"]
+    deliveries = saved(feed.groupBy(*delivery).agg(F.max("reading_time").alias("newest")))
+    slices = time_slices(deliveries, time="received_at")
     newest_before = with_running(
-        feed.groupBy(*delivery).agg(F.max("reading_time").alias("newest")),
+        slices.cut(deliveries, "received_at"),
         SERIES,
-        time_slices(feed, time="received_at").of("received_at"),
+        slices.parts,
         F.unix_micros("received_at"),
         {"newest": Running(F.max, F.col("newest"), inclusive=False)},
     )
     return (
-        feed.join(newest_before, delivery, "left")
+        Lookup(newest_before.select(*delivery, "newest"), delivery, at_most=deliveries.count())
+        .onto(feed.select("arrival_id", *delivery, "reading_time"), "left")
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("arrivals"),

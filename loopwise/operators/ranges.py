@@ -10,11 +10,13 @@ from loopwise.functions.clock import HOUR, MICROSECOND, distant_future, distant_
 from loopwise.functions.measures import FLOW_STATS, flow_stats, merge
 from loopwise.operators.series import INSTANT, SERIES, latest_time, unpiled_summaries
 from loopwise.plans.blocks import BLOCK, blocks_holding, blocks_tiling
+from loopwise.plans.skew import Lookup
 from loopwise.plans.slices import Running, time_slices, with_running
 from loopwise.plans.workspace import saved
 
 RECENT = 4 * HOUR
-_FEW_DETECTORS = 50
+# Up to this many ids make a filter that Parquet can test against its statistics.
+_IDS_IN_SCAN = 50
 
 
 def select_range(
@@ -35,9 +37,12 @@ def select_range(
 
 
 def asked_about(readings: DataFrame, questions: DataFrame) -> DataFrame:
-    """The readings that can matter to some questions. If those name few detectors, the scan skips all others."""
-    named = questions.select(*SERIES).dropna().distinct().take(_FEW_DETECTORS + 1)
-    return select_range(readings, [row.detector_id for row in named]) if len(named) <= _FEW_DETECTORS else readings
+    """The readings of the detectors that some questions name. If those are few, the scan skips all others."""
+    ids = questions.select(*SERIES).dropna().distinct()
+    named = ids.take(_IDS_IN_SCAN + 1)
+    if len(named) <= _IDS_IN_SCAN:
+        return select_range(readings, [row.detector_id for row in named])
+    return Lookup(ids).onto(readings, "left_semi").select(*readings.columns)
 
 
 def trailing(readings: DataFrame, duration: timedelta = RECENT) -> DataFrame:
@@ -99,7 +104,7 @@ def _segments(readings: DataFrame, cuts: DataFrame) -> DataFrame:
     time = F.coalesce("cut", "reading_time")
     cuts_so_far = {"segment": Running(F.sum, F.col("cut").isNotNull().cast("bigint"))}
     return (
-        with_running(timeline, SERIES, slices.of(time), F.unix_micros(time), cuts_so_far)
+        with_running(slices.cut(timeline, time), SERIES, slices.parts, F.unix_micros(time), cuts_so_far)
         .where(F.col("segment") > 0)
         .groupBy(*SERIES, "segment")
         .agg(F.max("cut").alias("cut"), *merge(FLOW_STATS))

@@ -20,7 +20,7 @@ def placements(detectors: DataFrame, lanes: DataFrame) -> DataFrame:
 
 def sections(detectors: DataFrame) -> DataFrame:
     """The `length` of lane between each two consecutive detectors, `upstream_id` and `downstream_id`."""
-    linked = with_adjacent(detectors, ["lane_id"], F.floor("lane_pos"), ["lane_pos", "detector_id"])
+    linked = with_adjacent(detectors, ["lane_id"], [F.floor("lane_pos")], ["lane_pos", "detector_id"])
     return linked.where(F.col("previous").isNotNull()).select(
         F.col("previous.detector_id").alias("upstream_id"),
         F.col("detector_id").alias("downstream_id"),

@@ -36,7 +36,7 @@ def resample(
         .select(*SERIES, "first_time", "first_value", "last_time", "last_value")
     )
     part = time_bucket(step * _CELLS_PER_SLICE, "first_time")
-    linked = with_adjacent(cells, SERIES, part, cells.drop(*SERIES).columns, ["following"])
+    linked = with_adjacent(cells, SERIES, [part], cells.drop(*SERIES).columns, ["following"])
 
     start, end = F.col("last_time"), F.col("following.first_time")
     bridged = micros_between(start, end) <= micros(max_gap)
@@ -65,7 +65,7 @@ def fill_empty_buckets(readings: DataFrame, width: timedelta = HOUR) -> DataFram
     bucket = F.timestamp_micros("grid")
     between = blend(F.col("flow"), F.col("following.flow"), elapsed_share(start, bucket, end))
     return (
-        with_adjacent(observed, SERIES, part, ["bucket", "flow"], ["following"])
+        with_adjacent(observed, SERIES, [part], ["bucket", "flow"], ["following"])
         .withColumn("grid", F.explode(steps(F.unix_micros(start), reach, micros(width))))
         .select(
             *SERIES,
@@ -79,8 +79,9 @@ def fill_empty_buckets(readings: DataFrame, width: timedelta = HOUR) -> DataFram
 
 def backtest_fills(readings: DataFrame, value: str = "speed") -> DataFrame:
     """Per detector, the mean error of three ways to estimate each known value from its two neighbours."""
-    part = time_slices(readings).of("reading_time")
-    linked = with_adjacent(points(readings, value), SERIES, part, ["reading_time", value], ["previous", "following"])
+    slices = time_slices(readings)
+    sliced = slices.cut(points(readings, value))
+    linked = with_adjacent(sliced, SERIES, slices.parts, ["reading_time", value], ["previous", "following"])
     before, after = F.col("previous")[value], F.col("following")[value]
     share = elapsed_share("previous.reading_time", "reading_time", "following.reading_time")
     estimates = {"linear": blend(before, after, share), "midpoint": (before + after) / 2, "carry": before}

@@ -9,15 +9,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loopwise.functions.clock import DAY, micros, steps, utc_day
+from loopwise.functions.clock import DAY, micros, utc_day
 from loopwise.functions.numbers import blend, elapsed_share
 from loopwise.functions.traffic import has_speed
-from loopwise.operators.series import INSTANT, SERIES, unpiled_values
-from loopwise.plans.slices import TimeSlices, time_slices, with_adjacent
-from loopwise.plans.workspace import saved, written
+from loopwise.operators.series import INSTANT, SERIES, points
+from loopwise.plans.slices import time_slices, with_adjacent
+from loopwise.plans.workspace import Keep, saved, scratch
 
 _DAY_SERIES = (*SERIES, "day")
 _SLICE = ("slice", *_DAY_SERIES)
@@ -38,17 +38,23 @@ class Role(IntEnum):
     FINAL = 4  # kept, and so are its neighbours
 
 
-def thin_speeds(readings: DataFrame, tolerance: float = 1.0) -> DataFrame:
+def thin_speeds(readings: DataFrame, tolerance: float = 1.0, slice_points: int = 250_000) -> DataFrame:
     """Of each detector's day, points from which all its speeds can be interpolated to within `tolerance`.
 
-    The day's first and last point stay, and no other kept point could be dropped as well. A day too
-    large for one task is thinned in slices, after which the points at the seams are settled.
+    The day's first and last point stay, and no other kept point could be dropped as well. A day of
+    more than `slice_points` points is thinned in clock-aligned slices, after which the points at the
+    seams are settled. Which points stay depends only on the day's own points and on the arguments.
     """
-    speeds = readings.where(has_speed())
-    slices = time_slices(speeds)
+    speeds = readings.where(has_speed()).select(*INSTANT, "speed")
+    slices = time_slices(speeds, group_rows=slice_points)
+    if slices.piled or slices.narrowest < DAY:
+        # Repeated readings are no further points, so they must not decide where a day is cut.
+        speeds = saved(points(speeds))
+        slices = time_slices(speeds, group_rows=slice_points)
     thinned = (
-        unpiled_values(speeds, slices, "speed")
-        .withColumns({"day": utc_day(), "slice": slices.of("reading_time"), "whole_day": slices.width == micros(DAY)})
+        slices.cut(speeds)
+        .withColumns({"day": utc_day(), "whole_day": F.col("slice_width") == micros(DAY)})
+        .select(*speeds.columns, "day", "slice", "whole_day")
         .repartition(*_SLICE)
         .sortWithinPartitions(*_SLICE, "reading_time", F.desc("speed"))
         .mapInArrow(lambda batches: (_thin(rows, tolerance) for rows in _whole_slices(batches)), _THINNED)
@@ -56,7 +62,8 @@ def thin_speeds(readings: DataFrame, tolerance: float = 1.0) -> DataFrame:
     if slices.narrowest < DAY:
         thinned = saved(thinned)
         is_final = F.col("role") == Role.FINAL
-        seams = _settle_seams(saved(thinned.where(~is_final)), slices, tolerance)
+        with scratch(readings.sparkSession) as keep:
+            seams = saved(_settle_seams(keep(_with_slices_numbered(thinned.where(~is_final))), tolerance, keep))
         thinned = thinned.where(is_final).unionByName(seams)
     return thinned.select(*INSTANT, "speed")
 
@@ -128,18 +135,25 @@ def _is_anchor(times: np.ndarray, values: np.ndarray, tolerance: float) -> np.nd
     return _line_errors(times, values, np.roll(places, 1), np.roll(places, -1)) > 2 * tolerance
 
 
-def _settle_seams(near_seams: DataFrame, slices: TimeSlices, tolerance: float) -> DataFrame:
+def _with_slices_numbered(rows: DataFrame) -> DataFrame:
+    """Replace each `slice` by its number within the day, so that the slices between two are easy to list."""
+    number = F.row_number().over(Window.partitionBy(*_DAY_SERIES).orderBy("slice"))
+    numbers = rows.select(*_SLICE).distinct().withColumn("number", number)
+    return rows.join(numbers, list(_SLICE)).drop("slice").withColumnRenamed("number", "slice")
+
+
+def _settle_seams(near_seams: DataFrame, tolerance: float, keep: Keep) -> DataFrame:
     """Test the untested points, drop the needless ones and test their neighbours, until none is left to test."""
     role = F.col("role")
     kept = near_seams.where(role != Role.DROPPED)
     for attempt in count():
-        linked = with_adjacent(kept, _DAY_SERIES, F.col("slice"), ["reading_time", "speed", "role"], _SIDES)
+        linked = with_adjacent(kept, _DAY_SERIES, [F.col("slice")], ["reading_time", "speed", "role", "slice"], _SIDES)
         ends_day = F.col("previous").isNull() | F.col("following").isNull()
-        linked = written(linked.withColumn("role", F.when(ends_day, Role.ANCHOR).otherwise(role)))
+        linked = keep(linked.withColumn("role", F.when(ends_day, Role.ANCHOR).otherwise(role)))
         if linked.where(role == Role.UNTESTED).isEmpty():
             return linked.drop(*_SIDES)
         has_turn = _has_turn(attempt)
-        changes = _drop_needless(linked.where(has_turn), near_seams, slices, tolerance)
+        changes = _drop_needless(linked.where(has_turn), near_seams, tolerance)
         next_role = F.coalesce(F.when(role == Role.ANCHOR, role), "change", F.when(has_turn, Role.NEEDED), role)
         kept = (
             linked.join(changes, list(INSTANT), "left")
@@ -161,15 +175,15 @@ def _has_turn(attempt: int) -> Column:
     return (F.col("role") == Role.UNTESTED) & previous & following
 
 
-def _drop_needless(trials: DataFrame, all_points: DataFrame, slices: TimeSlices, tolerance: float) -> DataFrame:
+def _drop_needless(trials: DataFrame, all_points: DataFrame, tolerance: float) -> DataFrame:
     """The `change` of role for each tried point that the line between its neighbours can replace, and for those."""
     start, end = "previous.reading_time", "following.reading_time"
     on_line = blend(F.col("previous.speed"), F.col("following.speed"), elapsed_share(start, "reading_time", end))
-    spanned = F.explode(steps(slices.of(start), slices.of(end), slices.width)).alias("slice")
+    spanned = F.explode(F.sequence("previous.slice", "following.slice")).alias("slice")
     change = F.when(F.col("reading_time") == F.col("tried"), Role.DROPPED).otherwise(Role.UNTESTED)
     return (
-        trials.select(*SERIES, F.col("reading_time").alias("tried"), *_SIDES, spanned)
-        .join(all_points, [*SERIES, "slice"])
+        trials.select(*_DAY_SERIES, F.col("reading_time").alias("tried"), *_SIDES, spanned)
+        .join(all_points, list(_SLICE))
         .where(F.col("reading_time").between(F.col(start), F.col(end)))
         .groupBy(*SERIES, "tried", *_SIDES)
         .agg(F.max(F.abs(on_line - F.col("speed"))).alias("error"))

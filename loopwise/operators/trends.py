@@ -40,9 +40,13 @@ def moving_flow(readings: DataFrame, width: timedelta = FIVE_MINUTES) -> DataFra
     for name in names:
         totals[f"head_{name}"] = Running(MEASURES[name].combine, F.when(~in_tail, F.col(name)))
         totals[f"tail_{name}"] = Running(MEASURES[name].combine, F.when(in_tail, F.col(name)), backward=True)
-    part = floor_to(position, slices.width) if slices.narrowest < width else None
+    parts = []
+    if slices.narrowest < width:
+        twice = twice.withColumn("time", F.timestamp_micros(position))
+        slices = time_slices(twice, time="time")
+        twice, parts = slices.cut(twice, "time"), slices.parts
     return (
-        with_running(twice, ["block", *SERIES], part, position, totals, once=True)
+        with_running(twice, ["block", *SERIES], parts, position, totals, once=True)
         .where(F.unix_micros("reading_time") == position)
         .withColumns({name: F.zeroifnull(f"head_{name}") + F.zeroifnull(f"tail_{name}") for name in _SUMS})
         .select(*INSTANT, "records", avg_flow(), F.greatest("head_max_flow", "tail_max_flow").alias("max_flow"))
@@ -52,10 +56,10 @@ def moving_flow(readings: DataFrame, width: timedelta = FIVE_MINUTES) -> DataFra
 def cumulative_count(readings: DataFrame) -> DataFrame:
     """At each instant of a series, the `vehicles` that entered then and in all its history so far."""
     slices = time_slices(readings)
-    counts = unpiled_summaries(readings, slices, ["vehicles"])
+    counts = slices.cut(unpiled_summaries(readings, slices, ["vehicles"]))
     vehicles, so_far = F.col("vehicles"), F.col("cumulative_vehicles")
     totals = {"cumulative_vehicles": Running(F.sum, vehicles), "earlier": Running(F.sum, vehicles, inclusive=False)}
-    instants = with_running(counts, SERIES, slices.of("reading_time"), F.unix_micros("reading_time"), totals, once=True)
+    instants = with_running(counts, SERIES, slices.parts, F.unix_micros("reading_time"), totals, once=True)
     return instants.select(*INSTANT, (so_far - F.zeroifnull("earlier")).alias("vehicles"), so_far)
 
 

@@ -5,90 +5,167 @@ instead. Each slice is reduced to one summary row, a window over those few rows
 every slice needs to know about the others, and that is added to the slice as an extra row. An
 ordinary window inside the slice then gives the same answer as one over the whole series.
 
-Wherever a function takes a `part`, any expression will do that never decreases along the series.
+Wherever a function takes `parts`, any expressions will do that never decrease along the series. They
+run from coarse to fine, and the last one names the slice. The summary rows are a series themselves,
+which the coarser ones cut in turn. Without any, each series must be known to fit a group.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import timedelta
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loopwise.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_to, micros, time_bucket
-from loopwise.plans.skew import split_heavy_keys
+from loopwise.functions.clock import DAY, FIVE_MINUTES, HOUR, MICROSECOND, SECOND, floor_to, micros
+from loopwise.plans.skew import Lookup
+from loopwise.plans.workspace import saved
+from loopwise.session import GROUP_ROWS
+
+# Cells of the clock, each of which divides the one before. The widths of one line are measured in one scan.
+_SCANS = (
+    (DAY, HOUR),
+    (FIVE_MINUTES, 10 * SECOND, SECOND),
+    (50_000 * MICROSECOND, 2_000 * MICROSECOND, 100 * MICROSECOND),
+)
+_WIDTHS = [micros(width) for width in (*chain(*_SCANS), 10 * MICROSECOND)]
 
 
 @dataclass(frozen=True)
 class TimeSlices:
-    """A cut of the time axis whose `width` in microseconds depends on the series of a row.
+    """A cut of each series into days, in which only the `overfull` cells of each width are cut further.
 
     If rows are `piled` on single instants, no cut can separate them. The slices then fit a group
     only once the rows of each instant have been aggregated.
     """
 
-    width: Column
-    narrowest: timedelta
-    piled: bool = False
-
-    def of(self, time: Column | str) -> Column:
-        """The start of the slice that holds `time`, in microseconds since the epoch."""
-        return floor_to(F.unix_micros(time), self.width)
-
+    keys: Sequence[str]
+    overfull: Sequence[Lookup]
+    group_rows: int
+    piled: bool
+
+    @property
+    def narrowest(self) -> timedelta:
+        """The width of the finest slices."""
+        return _WIDTHS[len(self.overfull)] * MICROSECOND
+
+    @property
+    def parts(self) -> list[Column]:
+        """The `parts` of rows that were cut: the slice, after as many coarser cells as keep its summaries in groups."""
+        pieces = [cells.rows * _WIDTHS[level] // _WIDTHS[level + 1] for level, cells in enumerate(self.overfull)]
+        coarser = [
+            floor_to(F.col("slice"), _WIDTHS[level])
+            for level in range(len(pieces))
+            if level == 0 or sum(pieces[level - 1 :]) > self.group_rows
+        ]
+        return [*coarser, F.col("slice")]
+
+    def cut(self, rows: DataFrame, time: Column | str = "reading_time") -> DataFrame:
+        """Add to each row the start of its `slice` and the `slice_width`, both in microseconds."""
+        position, width = F.unix_micros(time), F.col("slice_width")
+        sliced = rows.withColumn("slice_width", F.lit(_WIDTHS[0]))
+        for cells, (wide, fine) in zip(self.overfull, pairwise(_WIDTHS), strict=False):
+            cell = _cell(self.keys, position, wide)
+            sliced = cells.onto(sliced.withColumn("_cell", cell), "left", skewed_like=rows.withColumn("_cell", cell))
+            sliced = sliced.withColumn("slice_width", F.when(F.col("_width") == width, fine).otherwise(width))
+            sliced = sliced.drop("_cell", "_width")
+        return sliced.withColumn("slice", floor_to(position, width))
+
+
+def time_slices(
+    rows: DataFrame, keys: Sequence[str] = ("detector_id",), time: str = "reading_time", group_rows: int | None = None
+) -> TimeSlices:
+    """Measure where each series is dense, and choose slices of at most `group_rows` rows.
+
+    Ordinary days stay whole, also in a series that has a burst on another day. Finding that out takes
+    one count over the key and time columns, and one more if some hour is overfull.
+    """
+    limit = group_rows or GROUP_ROWS.of(rows.sparkSession)
+    instants = rows.select(*keys, F.unix_micros(time).alias("_position"))
+    overfull = _overfull_cells(instants, keys, limit, _SCANS[:-1])
+    piled = _WIDTHS[len(overfull)] < micros(SECOND)
+    if piled:
+        overfull = _overfull_cells(instants.distinct(), keys, limit, _SCANS)
+    return TimeSlices(keys, overfull, limit, piled)
+
+
+def _cell(keys: Sequence[str], position: Column, width: Column | int) -> Column:
+    return F.xxhash64(*keys, floor_to(position, width))
+
+
+def _overfull_cells(
+    instants: DataFrame, keys: Sequence[str], limit: int, scans: Sequence[Sequence[timedelta]]
+) -> list[Lookup]:
+    """For each width, down to the last that has any, the cells that hold more than `limit` rows."""
+    position, width = F.col("_position"), F.col("_width")
+    levels: list[Lookup] = []
+    for scan in scans:
+        widths = [micros(each) for each in scan]
+        if levels:
+            parent = _cell(keys, position, _WIDTHS[len(levels) - 1])
+            instants = levels[-1].onto(instants.withColumn("_cell", parent), "left_semi").drop("_cell")
+        cells = (
+            instants.groupBy(*keys, floor_to(position, widths[-1]).alias("_position"))
+            .count()
+            .withColumn("_width", F.explode(F.lit(widths)))
+            .groupBy(_cell(keys, position, width).alias("_cell"), width)
+            .agg(F.sum("count").alias("count"))
+            .where(F.col("count") > limit)
+        )
+        cells = saved(cells.drop("count"))
+        counts = dict(cells.groupBy(width).count().collect())
+        levels += [Lookup(cells.where(width == each), ["_cell"], counts[each]) for each in widths if each in counts]
+        if widths[-1] not in counts:
+            break
+    return levels
 
-def time_slices(rows: DataFrame, keys: Sequence[str] = ("detector_id",), time: str = "reading_time") -> TimeSlices:
-    """Measure how dense each series gets, and choose slices that fit a group even there.
 
-    Ordinary series get whole days. Finding that out takes one count over the key and time columns.
-    """
+def _with_parts(rows: DataFrame, parts: Sequence[Column]) -> tuple[DataFrame, list[str]]:
+    named = {f"_part{level}": part for level, part in enumerate(parts)}
+    return rows.withColumns(named), list(named)
 
-    def fitting(series: DataFrame) -> TimeSlices:
-        width, narrowest = F.lit(micros(DAY)), DAY
-        for cell in (HOUR, MINUTE, SECOND):
-            day_at_this_rate = (F.count("*") * (DAY // cell)).alias("rows")
-            split = split_heavy_keys(series.groupBy(*keys, time_bucket(cell, time)).agg(day_at_this_rate), keys)
-            width = F.least(width, F.ceil(micros(DAY) / F.coalesce(split.heaviest, F.lit(split.rest))))
-            narrowest = min(narrowest, DAY / split.most)
-            if narrowest >= cell:
-                break
-            # An overfull cell may hide a much shorter burst, so those series are counted again more finely.
-            series = series.where(width < micros(cell))
-        return TimeSlices(width, narrowest)
 
-    instants = rows.select(*keys, time)
-    slices = fitting(instants)
-    return slices if slices.narrowest >= SECOND else replace(fitting(instants.distinct()), piled=True)
+def _summaries(rows: DataFrame, keys: Sequence[str], levels: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+    summaries = rows.groupBy(*levels, *keys).agg(*aggregates)
+    # Every coarser level reads them twice.
+    return saved(summaries) if len(levels) > 1 else summaries
 
 
 def with_adjacent(
-    rows: DataFrame, keys: Sequence[str], part: Column, point: Sequence[str], sides: Sequence[str] = ("previous",)
+    rows: DataFrame,
+    keys: Sequence[str],
+    parts: Sequence[Column],
+    point: Sequence[str],
+    sides: Sequence[str] = ("previous",),
 ) -> DataFrame:
     """Put beside each row its neighbours in the series, however far away they are.
 
     A series is ordered by the `point` columns, nulls first. Each of `sides`, "previous" or
     "following", becomes a struct of the neighbour's `point` columns, null at the series' end.
     """
-    packed = F.struct(*point)
     step = {"previous": F.lag, "following": F.lead}
     nearest = {"previous": F.max, "following": F.min}
-    across = Window.partitionBy(*keys).orderBy("_part")
-    within = Window.partitionBy("_part", *keys).orderBy(*point)
-
-    sliced = rows.withColumn("_part", part)
-    borrowed = (
-        sliced.groupBy("_part", *keys)
-        .agg(*[nearest[side](packed).alias(side) for side in sides])
-        .select("_part", *keys, F.array(*[step[side](side).over(across) for side in sides]).alias("_edges"))
-        .select("_part", *keys, F.inline(F.array_compact("_edges")), F.lit(True).alias("_borrowed"))
-    )
-    return (
-        sliced.unionByName(borrowed, allowMissingColumns=True)
-        .withColumn("_point", packed)
-        .withColumns({side: step[side]("_point").over(within) for side in sides})
-        .where(F.col("_borrowed").isNull())
-        .drop("_part", "_point", "_borrowed")
-    )
+
+    def linked(series: DataFrame, levels: Sequence[str], order: Sequence[str]) -> DataFrame:
+        packed = F.struct(*order)
+        series = series.withColumn("_own", F.lit(True))
+        if levels:
+            edges = _summaries(series, keys, levels, [nearest[side](packed).alias(f"_{side}") for side in sides])
+            borrowed = F.inline(F.array_compact(F.array(*[F.col(side)[f"_{side}"] for side in sides])))
+            edges = linked(edges, levels[:-1], [f"_{side}" for side in sides]).select(*levels, *keys, borrowed)
+            series = series.unionByName(edges, allowMissingColumns=True)
+        within = Window.partitionBy(*levels, *keys).orderBy(*order)
+        return (
+            series.withColumn("_point", packed)
+            .withColumns({side: step[side]("_point").over(within) for side in sides})
+            .where("_own")
+            .drop("_point", "_own")
+        )
+
+    sliced, names = _with_parts(rows, parts)
+    return linked(sliced, names, point).drop(*names)
 
 
 class Running(NamedTuple):
@@ -106,53 +183,51 @@ class Running(NamedTuple):
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
-    part: Column | None,
+    parts: Sequence[Column],
     position: Column,
     totals: Mapping[str, Running],
     once: bool = False,
 ) -> DataFrame:
-    """Add running totals along `position`, a whole number that is never null.
+    """Add running totals along `position`. It and the `parts` are whole numbers that are never null.
 
-    `part` may be None where each series is already known to fit a group. With `once`, just one of
-    the rows at each position is returned.
+    With `once`, just one of the rows at each position is returned.
     """
 
-    def accumulate(group: Sequence[str], along: str, with_peers: bool) -> dict[str, Column]:
+    def accumulate(levels: Sequence[str], along: str, with_peers: bool) -> dict[str, Column]:
         return {
             name: run.combine(name).over(
-                Window.partitionBy(*group)
+                Window.partitionBy(*levels, *keys)
                 .orderBy(F.desc_nulls_first(along) if run.backward else along)
                 .rangeBetween(Window.unboundedPreceding, Window.currentRow if with_peers and run.inclusive else -1)
             )
             for name, run in totals.items()
         }
 
-    timeline = rows.withColumns({"_position": position, **{name: run.value for name, run in totals.items()}})
-    group = keys
-    if part is not None:
-        group = ["_part", *keys]
-        timeline = timeline.withColumn("_part", part)
-        # These rows have no position, which sorts them first in both directions.
-        brought_forward = (
-            timeline.groupBy(*group)
-            .agg(*[run.combine(name).alias(name) for name, run in totals.items()])
-            .withColumns(accumulate(keys, "_part", with_peers=False))
-        )
-        timeline = timeline.unionByName(brought_forward, allowMissingColumns=True)
-
-    here, before = F.col("_position"), F.lag("_position").over(Window.partitionBy(*group).orderBy("_position"))
+    def with_brought_forward(series: DataFrame, levels: Sequence[str]) -> DataFrame:
+        """The added rows have no position, which sorts them first in both directions."""
+        if not levels:
+            return series
+        *coarser, level = levels
+        summaries = _summaries(series, keys, levels, [run.combine(name).alias(name) for name, run in totals.items()])
+        brought_forward = with_brought_forward(summaries, coarser).withColumns(accumulate(coarser, level, False))
+        return series.unionByName(brought_forward.where(F.col(level).isNotNull()), allowMissingColumns=True)
+
+    timeline, names = _with_parts(rows, parts)
+    timeline = timeline.withColumns({"_position": position, **{name: run.value for name, run in totals.items()}})
+    here, before = F.col("_position"), F.lag("_position").over(Window.partitionBy(*names, *keys).orderBy("_position"))
     wanted = ~here.eqNullSafe(before) if once else here.isNotNull()
     return (
-        timeline.withColumns({"_wanted": wanted, **accumulate(group, "_position", with_peers=True)})
+        with_brought_forward(timeline, names)
+        .withColumns({"_wanted": wanted, **accumulate(names, "_position", with_peers=True)})
         .where("_wanted")
-        .drop("_part", "_position", "_wanted")
+        .drop(*names, "_position", "_wanted")
     )
 
 
 def merge_stretches(
     spans: DataFrame,
     keys: Sequence[str],
-    part: Column,
+    parts: Sequence[Column],
     continues: Callable[[Column], Column],
     aggregates: Sequence[Column],
     keep: Column | None = None,
@@ -164,27 +239,27 @@ def merge_stretches(
     other columns and keep their names. Only stretches that meet `keep` are returned.
 
     Stretches are formed inside each slice first. Only the two at a slice's edges can go on in
-    another slice, so only they are brought together per series.
+    another slice, so only they are brought together in the next coarser part.
     """
     keep = F.lit(True) if keep is None else keep
-    previous = F.col("_previous")
-
-    def merged(rows: DataFrame, group: str, goes_on: Column, *extra: Column) -> DataFrame:
-        order = Window.partitionBy(group, *keys).orderBy("start")
-        whole_span = F.struct(*rows.drop(*keys).columns)
-        opens = F.when(goes_on, 0).otherwise(1)
-        return (
-            rows.withColumns({"_previous": F.lag(whole_span).over(order), "_next": F.lead("start").over(order)})
-            .withColumn("_stretch", F.sum(opens).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy(group, *keys, "_stretch")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), *aggregates, *extra)
+    previous, apart = F.col("_previous"), F.col("_apart")
+    pieces, names = _with_parts(spans.withColumn("_apart", F.lit(None).cast("bigint")), parts)
+    for depth in range(len(names), -1, -1):
+        group = [*names[:depth], "_apart", *keys]
+        order = Window.partitionBy(*group).orderBy("start")
+        goes_on = continues(previous)
+        if depth < len(names):
+            goes_on &= apart.isNull() & (previous[names[depth]] != F.col(names[depth]))
+        whole_span = F.struct(*pieces.drop(*group).columns)
+        at_edge = F.bool_or(previous.isNull() | F.col("_next").isNull()).alias("_at_edge")
+        pieces = (
+            pieces.withColumns({"_previous": F.lag(whole_span).over(order), "_next": F.lead("start").over(order)})
+            .withColumn("_opens", F.when(goes_on, 0).otherwise(1))
+            .withColumn("_stretch", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*group, "_stretch")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), *aggregates, at_edge)
         )
-
-    at_edge = F.bool_or(previous.isNull() | F.col("_next").isNull()).alias("_at_edge")
-    pieces = (
-        merged(spans.withColumn("_part", part), "_part", continues(previous), at_edge)
-        .where(F.col("_at_edge") | keep)
-        .withColumn("_apart", F.when(~F.col("_at_edge"), F.col("_part")))
-    )
-    over_seam = continues(previous) & (previous["_part"] != F.col("_part"))
-    return merged(pieces, "_apart", over_seam).where(keep).drop("_apart", "_stretch")
+        if depth:
+            pieces = pieces.withColumn("_apart", F.coalesce(apart, F.when(~F.col("_at_edge"), F.xxhash64(*group))))
+            pieces = pieces.where(apart.isNull() | keep)
+    return pieces.where(keep).drop("_apart", "_stretch", "_at_edge")

@@ -90,7 +90,7 @@ def _uncovered(covered: DataFrame, holes: DataFrame) -> DataFrame:
     }
     day, position = F.unix_date(utc_day("curr_time")), F.unix_micros("curr_time")
     return (
-        with_running(timeline, SERIES, day, position, so_far, once=True)
+        with_running(timeline, SERIES, [day], position, so_far, once=True)
         .where((F.col("layers") == 0) & (micros_between("prev_time", "curr_time") > micros(GAP_THRESHOLD)))
         .withColumn("gap_seconds", seconds_between("prev_time", "curr_time"))
     )
