@@ -47,8 +47,9 @@ def find_gaps(readings: DataFrame, threshold: timedelta = GAP_THRESHOLD, value:
     slices = time_slices(readings)
     points = readings.select("reading_time", *SERIES, value)
     if slices.piled:
-        extremes = points.groupBy(*INSTANT).agg(F.array(F.min(value), F.max(value)).alias(value))
-        points = extremes.withColumn(value, F.explode(value))
+        # Inside a struct, a null counts as the least value instead of being skipped.
+        extremes = F.array(F.min(F.struct(value)), F.max(F.struct(value))).alias("extremes")
+        points = points.groupBy(*INSTANT).agg(extremes).select(*INSTANT, F.inline("extremes"))
     point, group = ["reading_time", value], ["slice", *SERIES]
     sliced = slices.cut(points).select(*group, *point).repartition(*group)
 
