@@ -12,7 +12,7 @@ import pytest
 from loopwise.operators.thinning import thin_speeds
 from loopwise.operators.trends import smoothed_flow
 from loopwise.queries import interpolation, profiles, rollups
-from loopwise.session import using_settings
+from loopwise.session import GROUP_ROWS, using_settings
 from tests.rows import DAY, at, input_rows, reading, table, tuples
 
 
@@ -101,11 +101,18 @@ def test_thinning_in_slices_leaves_no_needless_point_at_the_seams(spark, as_if_h
     }
     rows = [reading(name, DAY - 330 + t, speed=shape(t)) for name, shape in shapes.items() for t in range(560)]
     with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 70}):
-        kept = tuples(thin_speeds(table(spark, rows)))
+        kept = tuples(thin_speeds(table(spark, rows), slice_points=100))
     assert_thinned(rows, kept)
     assert sum(name == "flat" for name, _, _ in kept) == 4
 
 
+def test_thinning_keeps_the_same_points_however_work_is_spread(spark):
+    readings = table(spark, [reading("d", t, speed=20 + 8 * math.sin(t / 60)) for t in range(2_000)])
+    with using_settings(spark, {GROUP_ROWS.key: 700}):
+        spread = sorted(tuples(thin_speeds(readings.repartition(5))))
+    assert spread == sorted(tuples(thin_speeds(readings)))
+
+
 @pytest.mark.parametrize("weight", [0.002, 0.25, 0.999])
 def test_smoothing_in_slices_equals_the_recurrence(spark, weight):
     random = Random(6)

@@ -51,8 +51,8 @@ def test_a_lookup_of_one_detector_filters_in_the_scan_of_the_store(spark, store,
     assert "EqualTo(detector_id,a)" in executed_plan(select_range(read_readings(store), ["a"]), capsys)
 
 
-@pytest.mark.parametrize(("asked", "read"), [(0, 0), (3, 3), (150, 200)])
-def test_questions_about_few_detectors_leave_the_others_unread(spark, asked, read):
+@pytest.mark.parametrize(("asked", "read"), [(0, 0), (3, 3), (51, 51), (150, 150)])
+def test_questions_about_some_detectors_leave_out_the_others(spark, asked, read):
     readings = [reading(f"d{n}", 0) for n in range(200)]
     questions = table(spark, [*readings[:asked], reading(None, 0)] * 2)
     assert asked_about(table(spark, readings), questions).count() == read
@@ -63,5 +63,10 @@ def test_top_rows_are_picked_before_the_shuffle(spark, sample_dir, capsys, query
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(query(spark, sample_dir), capsys))
 
 
+def test_gaps_shuffle_the_readings_once(spark, sample_dir, capsys):
+    plan = executed_plan(gaps.all_gaps_with_fill(spark, sample_dir), capsys)
+    assert len(re.findall(r"- Exchange hashpartitioning\(slice", plan)) == 1
+
+
 def test_a_table_above_the_limit_is_not_broadcast(spark, as_if_huge, capsys):
     assert "Broadcast" not in executed_plan(Lookup(spark.range(5), ["id"]).onto(spark.range(50)), capsys)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loopwise.plans.blocks import BLOCK, blocks_holding, blocks_tiling
 from loopwise.plans.graph import nearest_targets, with_component
 from loopwise.plans.quantiles import medians, percentile_rank, values_at_ranks
-from loopwise.plans.skew import Lookup, repeated
+from loopwise.plans.skew import Lookup, repeated, salted_join, split_heavy_keys
 from loopwise.plans.slices import Running, merge_stretches, time_slices, with_adjacent, with_running
 from loopwise.session import GROUP_ROWS, using_settings
 from tests.rows import DAY, HOUR, bag, reading, table, tuples
@@ -21,7 +21,7 @@ LINKS = {"a": "int", "b": "int"}
 
 
 def largest_slice(rows, slices):
-    return rows.groupBy("detector_id", slices.of("reading_time")).count().agg(F.max("count")).first()[0]
+    return slices.cut(rows).groupBy("detector_id", "slice").count().agg(F.max("count")).first()[0]
 
 
 def test_ordinary_series_are_sliced_by_the_day(spark):
@@ -37,6 +37,18 @@ def test_slices_fit_a_group_even_in_a_short_burst(spark, as_if_huge):
     assert largest_slice(rows, slices) <= 1.1 * GROUP_ROWS.of(spark)
 
 
+def test_a_burst_leaves_other_days_whole_and_every_level_of_summaries_fits_a_group(spark):
+    steady = [reading("d", 1_000 * n) for n in range(5_000)]
+    rows = table(spark, steady + [reading("d", HOUR + n / 6_000) for n in range(6_000)])
+    with using_settings(spark, {GROUP_ROWS.key: 100}):
+        slices = time_slices(rows)
+    places = tuples(slices.cut(rows).select(*[part.alias(f"part {n}") for n, part in enumerate(slices.parts)]))
+    assert max(Counter(places).values()) <= 100
+    assert len(set(places[87:5_000])) == 57
+    for depth in range(len(slices.parts)):
+        assert max(Counter(place[:-1] for place in {place[: depth + 1] for place in places}).values()) <= 100
+
+
 def test_copies_of_one_reading_are_reported_and_do_not_shred_the_series(spark, as_if_huge):
     slices = time_slices(table(spark, [reading("d", HOUR * n) for n in range(50)] + [reading("d", 0)] * 3000))
     assert (slices.narrowest.total_seconds(), slices.piled) == (DAY, True)
@@ -55,6 +67,17 @@ def test_a_salted_lookup_deals_a_heavy_key_out_over_the_tasks(spark, as_if_huge)
     assert max(tasks.values()) < 2000
 
 
+@pytest.mark.parametrize("listed", [10, 1_000])
+def test_every_one_of_a_hundred_heavy_keys_is_split(spark, as_if_huge, listed):
+    facts, keys = spark.range(40_000).select("id", (F.col("id") % 100).alias("key")), spark.range(100).toDF("key")
+    split = split_heavy_keys(keys.withColumn("rows", F.lit(4_100)), ["key"], listed)
+    assert bag(split.with_parts(keys, ["key"]), "_parts") == {(41,): 100}
+    with using_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        pieces = bag(salted_join(facts, keys, ["key"], split).select("key", F.spark_partition_id()))
+    assert pieces.total() == 40_000
+    assert max(pieces.values()) < 200
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, as_if_huge, how):
     keys = [key for n in range(400) for key in ("hot", "hot", "hot unknown", f"cold {n}", None)]
@@ -75,14 +98,15 @@ def test_rows_are_repeated_across_batches(spark):
     assert bag(copies) == Counter((times, n) for times in (1, 25_000) for n in range(1, times + 1))
 
 
-def test_neighbours_and_running_totals_reach_over_empty_slices(spark):
+@pytest.mark.parametrize("widths", [[], [12], [120, 24, 12]])
+def test_neighbours_and_running_totals_reach_over_empty_slices(spark, widths):
     random = Random(1)
     times = sorted(random.sample(range(-500, 500), 120))
     values = [random.randrange(-5, 9) for _ in times]
     rows = table(spark, [(key, t, v) for key in ("k", None) for t, v in zip(times, values, strict=True)], NUMBERS)
-    part = F.floor(F.col("t") / 12)
+    parts = [F.floor(F.col("t") / width) for width in widths]
 
-    linked = with_adjacent(rows, ["key"], part, ["t"], ["previous", "following"])
+    linked = with_adjacent(rows, ["key"], parts, ["t"], ["previous", "following"])
     neighbours = zip([None, *times[:-1]], times, [*times[1:], None], strict=True)
     assert bag(linked.selectExpr("previous.t AS before", "t", "following.t AS after")) == dict.fromkeys(neighbours, 2)
 
@@ -92,17 +116,17 @@ def test_neighbours_and_running_totals_reach_over_empty_slices(spark):
             "sum": Running(F.sum, F.col("value"), inclusive=inclusive),
             "top": Running(F.max, F.col("value"), backward=True, inclusive=inclusive),
         }
-        running = with_running(rows, ["key"], part, F.col("t"), totals)
+        running = with_running(rows, ["key"], parts, F.col("t"), totals)
         assert bag(running, "t", "sum", "top") == dict.fromkeys(zip(times, *expected, strict=True), 2)
 
 
-@pytest.mark.parametrize("width", [1, 4, 100])
-def test_stretches_join_across_seams_but_not_across_other_stretches(spark, width):
+@pytest.mark.parametrize("widths", [[1], [4], [100], [8, 4, 1], [12, 2]])
+def test_stretches_join_across_seams_but_not_across_other_stretches(spark, widths):
     spans = [(letter, t, t) for t, letter in enumerate("aabaaaaaaaaabbab")]
     stretches = merge_stretches(
         table(spark, spans, {"letter": "string", "start": "int", "end": "int"}),
         [],
-        F.floor(F.col("start") / width),
+        [F.floor(F.col("start") / width) for width in widths],
         continues=lambda previous: previous["letter"] == F.col("letter"),
         aggregates=[F.max("letter").alias("letter")],
         keep=F.col("letter") == "a",
@@ -146,6 +170,25 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, parts))
 
 
+def test_a_chain_sixteen_times_as_long_takes_not_twice_the_jobs(spark):
+    def jobs_for(length):
+        spark.sparkContext.setJobGroup(f"chain of {length}", "")
+        links = table(spark, [(n + 1, n) for n in range(length)], LINKS)
+        nearest = nearest_targets(links, table(spark, [(0, "end")], {"node": "int", "target": "string"}))
+        assert sorted(tuples(nearest)) == [(n, n, "end") for n in range(length + 1)]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"chain of {length}"))
+
+    assert jobs_for(480) < 2 * jobs_for(30)
+
+
+def test_a_way_over_many_forks_beats_a_longer_plain_chain(spark):
+    forks = [(n + 1, end) for n in range(15) for end in (n, -1)]
+    chain = [(15, 100), *[(n, n + 1) for n in range(100, 130)], (130, 0)]
+    targets = table(spark, [(0, "end")], {"node": "int", "target": "string"})
+    hops = dict(tuples(nearest_targets(table(spark, [*forks, *chain, (16, 15)], LINKS), targets), "node", "hops"))
+    assert hops == {n: n for n in range(17)} | {n: 131 - n for n in range(100, 131)}
+
+
 def test_nearest_targets_along_a_ring_and_through_a_hub(spark, as_if_huge):
     ring = [(n, (n + 1) % 14) for n in range(14)]
     hub = [(n, 100) for n in range(200, 500)] + [(100, 101), (100, 102), (100, 100)]
