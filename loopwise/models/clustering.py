@@ -59,6 +59,8 @@ def _labelled(profiles: DataFrame, clusters: int) -> DataFrame:
             break
     else:
         log.warning("k-means filled fewer than %d clusters in all %d attempts", clusters, len(_SEEDS))
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        log.warning("k-means had not converged after %d iterations", _MAX_ITERATIONS)
     return model.transform(profiles)
 
 

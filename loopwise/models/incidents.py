@@ -31,6 +31,8 @@ _ENDS = ("up", "down")
 _PRIOR_SPREADS = {"flow": 0.25, "speed": 0.1, "occupancy": 0.25}
 # The priors count as this many periods of a detector's own history.
 _PRIOR_PERIODS = 2
+# From this occupancy, a detector that measures no speed has a vehicle standing on it.
+_STANDING_OCCUPANCY = 50
 # A metric is clearly off at this many standard deviations.
 _CLEARLY = 2.0
 # Six normally distributed metrics exceed this distance once in a hundred times.
@@ -84,6 +86,9 @@ def _surprises(readings: DataFrame, placements: DataFrame) -> DataFrame:
 
     Normal is the same hour on the other days of that kind, weekday or weekend. With few such days it
     leans on the detector's overall mean, and for speed on the limit. The windows hold one row per period.
+
+    When nothing passes there is no speed. That counts as 0 if the detector is covered. On an empty road
+    it is no surprise, and teaches nothing about the normal speed.
     """
     means = [
         F.avg(F.when(F.col("flow") >= 0, F.col("flow"))).alias("flow"),
@@ -93,7 +98,8 @@ def _surprises(readings: DataFrame, placements: DataFrame) -> DataFrame:
     detector = Window.partitionBy(*SERIES)
     periods = (
         downsample(readings, PERIOD, means)
-        .dropna()
+        .dropna(subset=["flow", "occupancy"])
+        .withColumn("speed", F.coalesce("speed", F.when(F.col("occupancy") >= _STANDING_OCCUPANCY, 0.0)))
         .join(placements, list(SERIES))
         .withColumns({name: F.log1p(name) for name in _PRIOR_SPREADS})
         .withColumns({"weekend": is_weekend("bucket"), "hour": hour_of_day("bucket"), "day": utc_day("bucket")})
@@ -105,18 +111,19 @@ def _surprises(readings: DataFrame, placements: DataFrame) -> DataFrame:
     own_day = by_day.rangeBetween(Window.currentRow, Window.currentRow)
 
     def on_other_days(value: Column) -> Column:
-        return F.sum(value).over(all_days) - F.sum(value).over(own_day)
+        return F.zeroifnull(F.sum(value).over(all_days)) - F.zeroifnull(F.sum(value).over(own_day))
 
-    weight = on_other_days(F.lit(1)) + _PRIOR_PERIODS
     normal = {}
     for name, prior_spread in _PRIOR_SPREADS.items():
         offset = F.col(name) - F.col(f"prior_{name}")
+        weight = on_other_days(offset.isNotNull().cast("int")) + _PRIOR_PERIODS
         mean_offset = on_other_days(offset) / weight
         mean_square = (on_other_days(offset * offset) + _PRIOR_PERIODS * prior_spread**2) / weight
         normal[f"usual_{name}"] = F.col(f"prior_{name}") + mean_offset
         normal[f"spread_{name}"] = F.sqrt(mean_square - mean_offset * mean_offset)
+    surprises = {name: (F.col(name) - F.col(f"usual_{name}")) / F.col(f"spread_{name}") for name in _PRIOR_SPREADS}
     state = F.struct(
-        *[((F.col(name) - F.col(f"usual_{name}")) / F.col(f"spread_{name}")).alias(name) for name in _PRIOR_SPREADS],
+        *[F.zeroifnull(surprise).alias(name) for name, surprise in surprises.items()],
         F.expm1("speed").alias("measured_speed"),
         F.expm1("usual_speed").alias("usual_speed"),
     )

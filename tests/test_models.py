@@ -137,13 +137,19 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark, peaks):
     assert max(distance for _, distance in clusters) < 1e-12
 
 
-def test_incidents_are_found_but_rush_hours_and_faults_are_not(spark, tmp_path):
+@pytest.mark.parametrize("blockage", ["trickle", "closure", "standing queue"])
+def test_incidents_are_found_but_rush_hours_and_faults_are_not(spark, tmp_path, blockage):
     free, jam, empty, faulty = (900, 25, 5), (900, 6, 21), (150, 26, 1), (900, 3, 5)
+    deserted, standing = (0, -1, 0), (0, -1, 80)
+    blocked = {"trickle": (jam, empty), "closure": (jam, deserted), "standing queue": (standing, deserted)}
     # Made-up events on one section, by day and hour: the state upstream and downstream.
     events = {
         (2, 13): (jam, jam),
         (2, 14): (jam, jam),
-        (9, 11): (jam, empty),
+        (9, 11): blocked[blockage],
+        (4, 5): (free, deserted),
+        (4, 18): (deserted, deserted),
+        (7, 22): (standing, free),
         (3, 20): (faulty, free),
         (10, 2): (jam, free),
         (8, 16): (faulty, faulty),
