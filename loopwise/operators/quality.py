@@ -11,7 +11,7 @@ from loopwise.functions.traffic import has_speed
 from loopwise.operators.series import INSTANT, SERIES, extent, unpiled_values
 from loopwise.plans.quantiles import medians, percentile_rank, values_at_ranks
 from loopwise.plans.skew import Lookup
-from loopwise.plans.slices import Running, merge_stretches, time_slices, with_running
+from loopwise.plans.slices import Running, merge_stretches, time_slices, with_adjacent, with_running
 from loopwise.plans.workspace import saved
 from loopwise.schemas import METRICS, NO_VEHICLE, READING
 
@@ -38,19 +38,20 @@ def deduplicate(readings: DataFrame) -> DataFrame:
 
 
 def shifted_copies(readings: DataFrame, min_speeds: int = 3) -> DataFrame:
-    """Signs that part of a detector's day was loaded a second time, under another start time.
+    """Signs that part of a detector's day was loaded again, under another start time.
 
-    Twins are two instants of a detector that share six metrics with a measured speed, which no third
-    instant has. Single twins happen by chance. Twins of at least `min_speeds` different speeds that
-    are all the same `shift_seconds` apart hardly do. The times reported are those of the earlier copy.
+    Twins are an instant of a detector and the next one with the same six metrics and a measured speed.
+    Single twins happen by chance. Twins of at least `min_speeds` different speeds that are all the
+    same `shift_seconds` apart hardly do. The times reported are those of the earlier copy, so a run
+    that was loaded three times gives two rows.
     """
+    alike = [*SERIES, *METRICS]
+    measured = readings.where(has_speed()).select(*READING)
+    slices = time_slices(measured)
     return (
-        readings.where(has_speed())
-        .groupBy(*SERIES, *METRICS)
-        .agg(F.count_distinct("reading_time").alias("instants"), *extent())
-        .where(F.col("instants") == 2)
-        .withColumns({"day": utc_day("first_time"), "shift_seconds": seconds_between("first_time", "last_time")})
-        .withColumnRenamed("first_time", "reading_time")
+        with_adjacent(slices.cut(measured.distinct()), alike, slices.parts, ["reading_time"], ["following"])
+        .where(F.col("following").isNotNull())
+        .withColumns({"day": utc_day(), "shift_seconds": seconds_between("reading_time", "following.reading_time")})
         .groupBy(*SERIES, "day", "shift_seconds")
         .agg(F.count("*").alias("twins"), F.count_distinct("speed").alias("speeds"), *extent())
         .where(F.col("speeds") >= min_speeds)

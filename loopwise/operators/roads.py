@@ -9,7 +9,7 @@ from loopwise.functions.traffic import has_speed
 from loopwise.operators.profiles import hour_start
 from loopwise.operators.register import section_ends
 from loopwise.operators.rollups import downsample
-from loopwise.operators.series import SERIES
+from loopwise.operators.series import INSTANT, SERIES
 from loopwise.plans.graph import nearest_targets
 from loopwise.plans.skew import Lookup
 from loopwise.plans.workspace import saved
@@ -67,17 +67,20 @@ def section_balance(readings: DataFrame, sections: DataFrame) -> DataFrame:
     )
 
 
-def undercounts(balance: DataFrame, max_share: float = 0.8, min_vehicles: int = 100) -> DataFrame:
-    """From a `section_balance`, the days on which one end saw less than `max_share` of the other's vehicles.
+def undercounts(readings: DataFrame, sections: DataFrame, max_share: float = 0.8, min_vehicles: int = 100) -> DataFrame:
+    """The days on which one end of a section saw less than `max_share` of the other's vehicles.
 
-    The other must have seen at least `min_vehicles`, or the difference could be chance.
+    The other must have seen at least `min_vehicles`, or the difference could be chance. An instant
+    counts once, with its greatest count, so that rows stored twice make no neighbour look short.
     """
+    once = readings.groupBy(*INSTANT).agg(*[F.max(name).alias(name) for name in ("n_veh_entered", "speed")])
     ends = [
         F.struct(F.sum(vehicles).alias("vehicles"), F.col(end).alias("id"))
         for vehicles, end in (("vehicles_in", "upstream_id"), ("vehicles_out", "downstream_id"))
     ]
     return (
-        balance.groupBy("upstream_id", "downstream_id", utc_day("bucket").alias("day"))
+        section_balance(once, sections)
+        .groupBy("upstream_id", "downstream_id", utc_day("bucket").alias("day"))
         .agg(F.least(*ends).alias("fewer"), F.greatest(*ends).alias("more"))
         .select(
             F.col("fewer.id").alias("detector_id"),

@@ -38,17 +38,17 @@ QUALIFY row_number() OVER (
 
 
 def shifted_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of the history that seem to have been loaded twice, with the time shift between the two copies."""
+    """Stretches of the history that seem to have been loaded again, with the time shift to the next copy."""
     return shifted_copies(read_history(spark, data_dir))
 
 
 SHIFTED_COPIES_SQL = f"""
 WITH {READINGS_SQL},
 twins AS (
-    SELECT detector_id, speed, list(DISTINCT reading_time ORDER BY reading_time) AS times
-    FROM readings WHERE speed > 0 GROUP BY detector_id, {", ".join(METRICS)} HAVING len(times) = 2)
-SELECT detector_id, times[1]::DATE AS day, date_diff('microsecond', times[1], times[2]) / 1e6 AS shift_seconds,
-       count(*) AS twins, min(times[1]) AS first_time, max(times[1]) AS last_time
+    SELECT *, lead(reading_time) OVER (PARTITION BY detector_id, {", ".join(METRICS)} ORDER BY reading_time) AS again
+    FROM (SELECT DISTINCT * FROM readings WHERE speed > 0) QUALIFY again IS NOT NULL)
+SELECT detector_id, day, date_diff('microsecond', reading_time, again) / 1e6 AS shift_seconds,
+       count(*) AS twins, min(reading_time) AS first_time, max(reading_time) AS last_time
 FROM twins GROUP BY ALL HAVING count(DISTINCT speed) >= 3
 """
 

@@ -77,14 +77,20 @@ JOIN buckets d ON d.detector_id = downstream_id AND d.bucket = u.bucket
 
 def undercounting_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a detector counted under 80 percent of the vehicles that its neighbour on the lane did."""
-    return undercounts(lane_section_balance(spark, data_dir))
+    return undercounts(read_history(spark, data_dir), sections(read_input(spark, data_dir, "detectors")))
 
 
 UNDERCOUNTS_SQL = f"""
-WITH days AS (
-    SELECT upstream_id, downstream_id, bucket::DATE AS day, sum(vehicles_in)::BIGINT AS entering,
-           sum(vehicles_out)::BIGINT AS leaving
-    FROM ({SECTION_BALANCE_SQL}) GROUP BY ALL),
+WITH {READINGS_SQL}, {_SECTIONS_SQL},
+instants AS (SELECT detector_id, bucket, reading_time, max(n_veh_entered) AS vehicles FROM readings GROUP BY ALL),
+buckets AS (SELECT detector_id, bucket, coalesce(sum(vehicles), 0) AS vehicles FROM instants GROUP BY ALL),
+days AS (
+    SELECT upstream_id, downstream_id, u.bucket::DATE AS day, sum(u.vehicles)::BIGINT AS entering,
+           sum(d.vehicles)::BIGINT AS leaving
+    FROM sections
+    JOIN buckets u ON u.detector_id = upstream_id
+    JOIN buckets d ON d.detector_id = downstream_id AND d.bucket = u.bucket
+    GROUP BY ALL),
 ends (detector_id, neighbour_id, day, vehicles, neighbour_vehicles) AS (
     FROM days UNION ALL SELECT downstream_id, upstream_id, day, leaving, entering FROM days)
 SELECT *, vehicles / neighbour_vehicles AS share FROM ends WHERE neighbour_vehicles >= 100 AND share < 0.8
