@@ -2,26 +2,28 @@
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from loopwise.jobs import analysis, ingest, merge, readings, summaries, upkeep
 from loopwise.operators.series import series_counts
+from loopwise.plans.workspace import new_folder, small_table
 from loopwise.queries.catalog import QUERIES
 from loopwise.queries.common import read_placements
 from loopwise.schemas import ARRIVAL, READING
 from loopwise.session import build_session
 from loopwise.sources.inputs import read_history, read_parquet, stream_feed
 from loopwise.sources.store import Store
-from loopwise.sources.xml_folder import read_folder, stream_folder
-from loopwise.streaming import aggregates, intake, series
+from loopwise.sources.xml_folder import stream_folder
+from loopwise.streaming import aggregates, intake, series, watermarked
 
 _FEED_JOBS = {
     "timely": intake.timely_intake,
     "distinct": intake.distinct_intake,
     "rollup": aggregates.live_rollup,
+    "closed": watermarked.closing_rollup,
     "peaks": aggregates.live_peaks,
     "latest": aggregates.live_latest,
     "gaps": series.live_gaps,
@@ -40,7 +42,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("loopwise").setLevel(logging.INFO)
     if "store" in options:
-        options.command(Store(_session(), options.store), options)
+        store = Store(_session(), options.store)
+        before = store.manifest()
+        options.command(store, options)
+        _announce_retired(store.retired_since(before))
     else:
         options.command(options)
 
@@ -49,38 +54,79 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _show(title: str, rows: DataFrame) -> None:
-    print(title)
-    rows.show(truncate=False)
+def _new_reports(options: Namespace) -> analysis.Reports:
+    return analysis.Reports(options.reports or new_folder(_session(), "reports"))
+
+
+def _announce(reports: analysis.Reports) -> None:
+    for name, rows in sorted(reports.items()):
+        print(f"{name}: {rows.count()} rows in {reports.folder}/{name}")
+
+
+def _announce_retired(folders: Mapping[str, int]) -> None:
+    if folders:
+        print(f"{len(folders)} folders with {sum(folders.values())} bytes are no longer used and can be deleted:")
+    for folder, size in folders.items():
+        print(f"{size:15} {folder}")
 
 
 def _setup(store: Store, options: Namespace) -> None:
     """Start an empty store in place of any earlier one, and optionally fill it."""
-    readings.create_store(store, options.history and read_parquet(store.spark, options.history, READING))
+    history = options.history and read_parquet(store.spark, options.history, READING)
+    readings.create_store(store, history, options.chunk_days)
 
 
 def _ingest(store: Store, options: Namespace) -> None:
-    """Load the XML files of a folder that the store has not seen yet."""
+    """Load the new XML files of a folder, and report the refused files and the rows of each detector."""
+    before, reports = store.manifest(), _new_reports(options)
     ingest.load_folder(store, options.folder, options.start, options.salvage)
-    _show("Refused files", ingest.refused_files(store))
+    reports.write("refused_files", ingest.refused_files(store))
+    reports.write("rows_per_detector", ingest.rows_since(store, before))
+    _announce(reports)
 
 
 def _status(store: Store, options: Namespace) -> None:
-    """Show what the store holds per day and per detector."""
-    _show("Days, newest first", readings.day_overview(store).orderBy("day", ascending=False))
-    _show("Rows per detector", series_counts(readings.read_readings(store)))
+    """Report what the store holds per chunk and per detector."""
+    reports = _new_reports(options)
+    reports.write("chunks", readings.day_overview(store).orderBy("day"))
+    reports.write("rows_per_detector", series_counts(readings.read_readings(store)))
+    _announce(reports)
 
 
 def _analyze(store: Store, options: Namespace) -> None:
     """Compact the store and write the peak, interpolation, gap and rollup reports."""
-    _show("Detectors", analysis.detector_summary(analysis.run_analysis(store, options.output)))
+    _sum_up(analysis.run_analysis(store, options.output))
 
 
 def _run(store: Store, options: Namespace) -> None:
     """Do setup, ingest and analyze in one go."""
-    reports = analysis.run_all(store, read_folder(store.spark, options.folder, options.start), options.output)
+    reports = analysis.run_all(store, options.folder, options.output, options.start)
     store.sweep()
-    _show("Detectors", analysis.detector_summary(reports))
+    reports.write("refused_files", ingest.refused_files(store))
+    _sum_up(reports)
+
+
+def _sum_up(reports: analysis.Reports) -> None:
+    reports.write("detectors", analysis.detector_summary(reports))
+    _announce(reports)
+
+
+def _ask(store: Store, options: Namespace) -> None:
+    """Write the peak, speed estimate and gaps of the named detectors, without changing the store."""
+    ids = small_table(store.spark, [(name,) for name in options.detector], {"detector_id": "string"})
+    reports = analysis.analyse_detectors(store, ids, options.output)
+    reports.write("answers", analysis.detector_answers(reports, ids)).show(len(options.detector), truncate=False)
+    _announce(reports)
+
+
+def _upkeep(store: Store, options: Namespace) -> None:
+    """Refresh the rollups, drop expired chunks and compact old ones."""
+    upkeep.run_upkeep(store, options.now, options.age_days, options.keep_days)
+
+
+def _rechunk(store: Store, options: Namespace) -> None:
+    """Change how many days a chunk of readings spans, for the stored rows too."""
+    upkeep.rechunk(store, options.days)
 
 
 def _compact(store: Store, options: Namespace) -> None:
@@ -127,7 +173,7 @@ def _obsolete(store: Store, options: Namespace) -> None:
 def _watch(store: Store, options: Namespace) -> None:
     """Load XML files as they arrive in a folder."""
     files = stream_folder(store.spark, options.folder, options.start)
-    intake.file_intake(options.salvage).run(files, store, options.every)
+    intake.file_intake(options.folder, options.salvage).run(files, store, options.every)
 
 
 def _follow(store: Store, options: Namespace) -> None:
@@ -144,11 +190,10 @@ def _follow(store: Store, options: Namespace) -> None:
 
 def _query(options: Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
-    result = QUERIES[options.name](_session(), options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(options.name, result)
+    spark = _session()
+    result, folder = QUERIES[options.name](spark, options.data_dir), options.output or new_folder(spark, "result")
+    result.write.parquet(folder)
+    print(f"{options.name}: {spark.read.schema(result.schema).parquet(folder).count()} rows in {folder}")
 
 
 def _queries(options: Namespace) -> None:
@@ -171,11 +216,16 @@ def _parser() -> ArgumentParser:
         "folder": {"help": "a folder of detector XML files"},
         "feed": {"help": "a Parquet file or folder of arriving readings"},
         "output": {"help": "a folder, in which each run writes its reports to a new subfolder"},
+        "detector": {"nargs": "+", "help": "the id of a detector"},
+        "days": {"type": int, "help": "how many days a chunk of readings is to span"},
         "job": {"choices": [*_FEED_JOBS, *_COMPARING_FEED_JOBS]},
         "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of those that 'queries' lists"},
         "data_dir": {"help": "the folder of input tables"},
         "--data-dir": {"help": "the folder of input tables, for the jobs that compare the feed with them"},
-        "--output": {"help": "a new folder for the whole result as Parquet; without it the first rows are shown"},
+        "--output": {"help": "a new folder for the whole result as Parquet; by default in the checkpoint folder"},
+        "--reports": {"help": "a folder for the reports, like 'output'; by default in the checkpoint folder"},
+        "--chunk-days": {"type": int, "default": 1, "help": "how many days a chunk of readings spans"},
+        "--keep-days": {"type": _days, "default": upkeep.RETENTION, "help": "how long readings are kept"},
         "--history": {"help": "a Parquet file or folder of readings"},
         "--start": {"type": datetime.fromisoformat, "help": "when offsets count from, if a file's name does not say"},
         "--salvage": {"action": "store_true", "help": "also load the valid records of files with invalid ones"},
@@ -192,15 +242,18 @@ def _parser() -> ArgumentParser:
             subparser.add_argument(name, **arguments[name])
         subparser.set_defaults(command=command, **defaults)
 
-    add(_setup, "store", "--history")
-    add(_ingest, "store", "folder", "--start", "--salvage")
-    add(_status, "store")
+    add(_setup, "store", "--history", "--chunk-days")
+    add(_ingest, "store", "folder", "--start", "--salvage", "--reports")
+    add(_status, "store", "--reports")
     add(_analyze, "store", "output")
+    add(_ask, "store", "output", "detector")
     add(_run, "store", "folder", "output", "--start")
     add(_compact, "store", "--now", "--age-days")
     add(_expire, "store", "--now", "--age-days", age_days=upkeep.RETENTION)
     add(_archive, "store", "--now", "--age-days", age_days=upkeep.ARCHIVE_AGE)
     add(_refresh, "store")
+    add(_upkeep, "store", "--now", "--age-days", "--keep-days", age_days=upkeep.COMPACTION_AGE)
+    add(_rechunk, "store", "days")
     add(_merge, "store", "feed")
     add(_backfill, "store")
     add(_obsolete, "store")

@@ -4,6 +4,7 @@ Everything is computed from microseconds since the epoch, so fractions of a seco
 session's time zone never matters. Python datetimes without a zone are taken to be UTC.
 """
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -44,6 +45,16 @@ def date_of(moment: datetime) -> date:
     return as_utc(moment).date()
 
 
+def first_day(day: date, width: timedelta) -> date:
+    """The first day of the bucket of whole days that holds a day."""
+    return day - (day - BUCKET_ORIGIN.date()) % width
+
+
+def days_from(first_days: Iterable[date], width: timedelta) -> set[date]:
+    """All days of the buckets that start on the given ones."""
+    return {first + later * DAY for first in first_days for later in range(width.days)}
+
+
 def from_micros(since_epoch: int | None) -> datetime | None:
     """The instant that many microseconds after the epoch."""
     return None if since_epoch is None else EPOCH + since_epoch * MICROSECOND

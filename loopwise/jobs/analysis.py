@@ -1,4 +1,4 @@
-"""The standard analysis run: recent peaks, interpolation, gaps and rollups for every detector."""
+"""The standard analysis run: recent peaks, interpolation, gaps and rollups for all detectors or for some."""
 
 import logging
 import uuid
@@ -9,50 +9,69 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loopwise.jobs.ingest import load_files
+from loopwise.jobs.ingest import load_files, load_folder
 from loopwise.jobs.readings import create_store, latest_stored_time, read_readings
 from loopwise.jobs.upkeep import compact
 from loopwise.operators.asof import interpolate_from_start
 from loopwise.operators.gaps import find_gaps, longest_gaps, suggest_fill
-from loopwise.operators.ranges import RECENT, range_stats
+from loopwise.operators.ranges import RECENT, asked_about, range_stats
 from loopwise.operators.rollups import downsample, latest_buckets, reduction
 from loopwise.operators.series import SERIES, completeness
+from loopwise.plans.workspace import saved
 from loopwise.session import side_by_side, using_settings
 from loopwise.sources.store import PARQUET_SETTINGS, Store
 
 log = logging.getLogger(__name__)
 
-Reports = dict[str, DataFrame]
-Writer = Callable[[str, DataFrame], DataFrame]
 
+class Reports(dict[str, DataFrame]):
+    """The reports of one run by name, each written in full as Parquet into a new `folder` under `output`."""
 
-def run_all(store: Store, files: DataFrame, output: str) -> Reports:
-    """Set up an empty store, load XML files into it and analyse them. A stage that fails stops the later ones."""
+    def __init__(self, output: str):
+        super().__init__()
+        self.folder = f"{output}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add a report, and return it as written."""
+        with using_settings(rows.sparkSession, PARQUET_SETTINGS):
+            rows.write.parquet(f"{self.folder}/{name}")
+        self[name] = rows.sparkSession.read.schema(rows.schema).parquet(f"{self.folder}/{name}")
+        return self[name]
+
+
+def run_all(store: Store, files: DataFrame | str, output: str, start: datetime | None = None) -> Reports:
+    """Set up an empty store, load a table or a folder of XML files and analyse them. A failure stops later stages."""
     create_store(store)
-    load_files(store, files)
+    if isinstance(files, str):
+        load_folder(store, files, start)
+    else:
+        load_files(store, files)
     return run_analysis(store, output)
 
 
 def run_analysis(store: Store, output: str) -> Reports:
-    """Compact the store, then write each report as Parquet into a new folder under `output`.
-
-    Returns the reports by name, as written. The analyses do not depend on each other and run side
-    by side.
-    """
+    """Compact the store, then write all reports on all detectors."""
     compact(store)
-    folder = f"{output}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-    reports: Reports = {}
+    return _analyse(store, output, lambda readings: readings, _report_rollup)
 
-    def write(name: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        reports[name] = store.spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
-        return reports[name]
 
-    analyses = (_report_gaps, _report_rollup, _report_estimates, _report_recent_flow, _report_completeness)
-    with using_settings(store.spark, PARQUET_SETTINGS):
-        side_by_side(store.spark, [partial(analysis, store, write) for analysis in analyses])
-    log.info("wrote %s to %s", ", ".join(sorted(reports)), folder)
-    return reports
+def analyse_detectors(store: Store, ids: DataFrame, output: str) -> Reports:
+    """Write the peak, estimate, gap and completeness reports for each `detector_id` given. The store is only read."""
+    return _analyse(store, output, partial(asked_about, questions=saved(ids.select(*SERIES).distinct())))
+
+
+def detector_answers(reports: Reports, ids: DataFrame) -> DataFrame:
+    """The main figures of `analyse_detectors` in one row per id asked, also for those that the store does not know."""
+    peaks = reports["recent_flow"].where(F.col("max_flow").isNotNull())
+    longest = reports["longest_gaps"].where(F.col("gap_rank") == 1)
+    return _joined(
+        ids.select(*SERIES).dropna().distinct(),
+        reports["completeness"].select(*SERIES, "total_points"),
+        peaks.select(*SERIES, "peak_time", F.col("max_flow").alias("peak_flow")),
+        reports["speed_estimates"].select(*SERIES, "speed_estimate"),
+        reports["gaps"].groupBy(*SERIES).agg(F.count("*").alias("gap_count")),
+        longest.selectExpr(*SERIES, "prev_time AS longest_gap_start", "gap_seconds AS longest_gap_seconds"),
+    ).fillna(0, ["total_points", "gap_count"])
 
 
 def detector_summary(reports: Reports) -> DataFrame:
@@ -70,8 +89,7 @@ def detector_summary(reports: Reports) -> DataFrame:
         .groupBy(*SERIES)
         .agg(F.count("*").alias("bucket_count"), F.sum("total_vehicles").alias("total_vehicles")),
     ]
-    summary = reduce(lambda left, right: left.join(right, list(SERIES), "left"), columns)
-    return summary.fillna(0, ["recent_records", "gap_count"]).select(
+    return _joined(*columns).fillna(0, ["recent_records", "gap_count"]).select(
         *SERIES,
         "recent_records",
         "recent_avg_flow",
@@ -85,25 +103,42 @@ def detector_summary(reports: Reports) -> DataFrame:
     )
 
 
-def _report_recent_flow(store: Store, write: Writer) -> None:
-    latest = latest_stored_time(store)
-    write("recent_flow", range_stats(read_readings(store, start=latest and latest - RECENT)))
+def _joined(*reports: DataFrame) -> DataFrame:
+    return reduce(lambda left, right: left.join(right, list(SERIES), "left"), reports)
+
+
+def _analyse(
+    store: Store, output: str, narrow: Callable[[DataFrame], DataFrame], *more: Callable[[Reports, DataFrame], None]
+) -> Reports:
+    """The analyses do not depend on each other, so they run side by side."""
+    reports, readings = Reports(output), narrow(read_readings(store))
+
+    def report_recent_flow() -> None:
+        latest = latest_stored_time(store)
+        reports.write("recent_flow", range_stats(narrow(read_readings(store, start=latest and latest - RECENT))))
+
+    analyses = (_report_gaps, _report_estimates, _report_completeness, *more)
+    # The settings are held for all the writes, or the first to end would take them from the others.
+    with using_settings(store.spark, PARQUET_SETTINGS):
+        side_by_side(store.spark, [report_recent_flow, *[partial(each, reports, readings) for each in analyses]])
+    log.info("wrote %s to %s", ", ".join(sorted(reports)), reports.folder)
+    return reports
 
 
-def _report_completeness(store: Store, write: Writer) -> None:
-    write("completeness", completeness(read_readings(store)))
+def _report_completeness(reports: Reports, readings: DataFrame) -> None:
+    reports.write("completeness", completeness(readings))
 
 
-def _report_estimates(store: Store, write: Writer) -> None:
-    write("speed_estimates", interpolate_from_start(read_readings(store)))
+def _report_estimates(reports: Reports, readings: DataFrame) -> None:
+    reports.write("speed_estimates", interpolate_from_start(readings))
 
 
-def _report_gaps(store: Store, write: Writer) -> None:
-    gaps = write("gaps", suggest_fill(find_gaps(read_readings(store))))
-    write("longest_gaps", longest_gaps(gaps))
+def _report_gaps(reports: Reports, readings: DataFrame) -> None:
+    gaps = reports.write("gaps", suggest_fill(find_gaps(readings)))
+    reports.write("longest_gaps", longest_gaps(gaps))
 
 
-def _report_rollup(store: Store, write: Writer) -> None:
-    rollup = write("rollup", downsample(read_readings(store)))
-    write("latest_rollup", latest_buckets(rollup))
-    write("row_reduction", reduction(rollup))
+def _report_rollup(reports: Reports, readings: DataFrame) -> None:
+    rollup = reports.write("rollup", downsample(readings))
+    reports.write("latest_rollup", latest_buckets(rollup))
+    reports.write("row_reduction", reduction(rollup))

@@ -1,28 +1,34 @@
 """Loading detector XML files into the store, each exactly once.
 
 A ledger keeps the outcome of every file: 'broken' if it is not well-formed, 'invalid' if one of its
-records is, and otherwise 'loaded'. Readings and ledger are published together, and files that the
-ledger knows are skipped, so a load can be stopped and repeated at will.
+records is, and otherwise 'loaded'. Readings and ledger are published together, a few gigabytes of
+files at a time, and files that the ledger knows are skipped. So a load can be stopped and repeated
+at will, and keeps what it had finished.
 """
 
 import logging
+import math
+from collections.abc import Iterable, Iterator
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loopwise.operators.records import anchor_time, cast_metrics, validate_records
 from loopwise.plans.skew import Lookup
-from loopwise.plans.workspace import cached
+from loopwise.plans.workspace import cached, saved, scratch_folder
 from loopwise.schemas import READING
-from loopwise.sources.store import Change, Store
-from loopwise.sources.tables import LOAD_LEDGER, QUARANTINE, TRACED_READINGS
-from loopwise.sources.xml_folder import read_folder
+from loopwise.session import BATCH_BYTES, small_file_settings, using_settings
+from loopwise.sources.store import Change, Manifest, Store
+from loopwise.sources.tables import LOAD_LEDGER, QUARANTINE, READINGS, TRACED_READINGS
+from loopwise.sources.xml_folder import read_folder_in_groups
 from loopwise.sources.xml_scan import BROKEN_FILE, RECORD, scan_files
 
 log = logging.getLogger(__name__)
 
+_FILE = ("file_id", "load_start", "file_name")
+
 
 class LoadReport(NamedTuple):
     """What one load did with the files that were new to the store."""
@@ -39,25 +45,46 @@ def load_folder(store: Store, folder: str, start: datetime | None = None, salvag
     Files that were loaded before are still read, though not parsed. For a folder that keeps growing
     use `streaming.intake.file_intake`, which opens new files only.
     """
-    return load_files(store, read_folder(store.spark, folder, start), salvage)
+    with using_settings(store.spark, small_file_settings(store.spark)):
+        groups = read_folder_in_groups(store.spark, folder, BATCH_BYTES.of(store.spark), start)
+        return _total(_load_group(store, group, salvage) for group in groups)
 
 
 def load_files(store: Store, files: DataFrame, salvage: bool = False) -> LoadReport:
     """Load a table of `file_id`, `file_name`, `load_start` and `xml_text`."""
-    with store.change() as change:
-        return stage_files(change, files, salvage)
+    return _total(load_in_groups(store, files, salvage))
+
+
+def load_in_groups(store: Store, files: DataFrame, salvage: bool = False, min_groups: int = 1) -> Iterator[LoadReport]:
+    """The steps of `load_files`: each one taken loads and publishes another group of the new files."""
+    files = _unknown_to(store, files)
+    count, size = files.agg(F.count("*"), F.sum(F.octet_length("xml_text"))).first()
+    groups = min(max(math.ceil((size or 0) / BATCH_BYTES.of(store.spark)), min_groups), count)
+    if groups == 1:
+        yield _load_group(store, files, salvage)
+    elif groups:
+        # Sorting the files into folders once spares every group a scan of the whole table.
+        with scratch_folder(store.spark, "groups") as folder:
+            grouped = files.withColumn("group", F.pmod(F.xxhash64("file_id"), F.lit(groups)))
+            grouped.hint("rebalance", "group").write.parquet(folder, partitionBy="group")
+            grouped = store.spark.read.schema(grouped.schema).parquet(folder)
+            for group in range(groups):
+                yield _load_group(store, grouped.where(F.col("group") == group).drop("group"), salvage)
 
 
 def stage_files(change: Change, files: DataFrame, salvage: bool = False) -> LoadReport:
     """Add the load of some files to a change.
 
     A file loads whole or not at all, unless `salvage` asks for the valid records of invalid files
-    too. Invalid records and broken files go to the quarantine either way, with the reason.
+    too. Invalid records and broken files go to the quarantine either way, with the reason. Of several
+    files with one id only the first counts, by start and then name.
     """
-    if change.draft.chunks_of(LOAD_LEDGER):
-        files = Lookup(change.store.read(LOAD_LEDGER).select("file_id"), ["file_id"]).onto(files, "left_anti")
+    files = _unknown_to(change.store, files)
     with cached(_checked_entries(files)) as entries, cached(_outcomes(entries, salvage)) as outcomes:
-        report = _report(outcomes)
+        report, repeats = _report(outcomes)
+        if repeats:
+            entries = Lookup(outcomes.where("is_repeat").select(*_FILE), _FILE, repeats).onto(entries, "left_anti")
+            outcomes = outcomes.where(~F.col("is_repeat"))
         valid = entries.where((F.col("kind") == RECORD) & F.col("reason").isNull())
         if report.refused_files and not salvage:
             refused = outcomes.where(F.col("status") == "invalid").select("file_id")
@@ -78,11 +105,53 @@ def refused_files(store: Store) -> DataFrame:
     return store.read(LOAD_LEDGER).where(F.col("status") != "loaded")
 
 
-def reconcile_ledger(store: Store) -> DataFrame:
-    """Each file's `status` in the ledger, beside the `stored_rows` that the readings table holds from it."""
+def rows_since(store: Store, earlier: Manifest) -> DataFrame:
+    """Per detector, its `rows_before` a load that began at an `earlier` version, `rows_loaded` and `row_count`."""
+
+    def detector_ids(is_new: bool) -> DataFrame:
+        chunks = [chunk for chunk in stored if (chunk.revision > earlier.version) == is_new]
+        return store.read_chunks(READINGS, chunks).select("detector_id", F.lit(is_new).alias("is_new"))
+
+    stored = store.manifest().chunks_of(READINGS)
+    return (
+        detector_ids(False)
+        .union(detector_ids(True))
+        .groupBy("detector_id")
+        .agg(
+            F.count_if(~F.col("is_new")).alias("rows_before"),
+            F.count_if("is_new").alias("rows_loaded"),
+            F.count("*").alias("row_count"),
+        )
+    )
+
+
+def reconcile_ledger(store: Store, with_detectors: bool = False) -> DataFrame:
+    """Each file's `status` in the ledger, beside its `stored_rows` and optionally their distinct `detector_ids`."""
     from_files = store.read(TRACED_READINGS).where(F.col("file_id").isNotNull())
-    counts = from_files.groupBy("file_id").agg(F.count("*").alias("stored_rows"))
-    return store.read(LOAD_LEDGER).select("file_id", "status").join(counts, "file_id", "left").fillna(0, "stored_rows")
+    stored = from_files.groupBy("file_id").agg(F.count("*").alias("rows"), F.collect_set("detector_id").alias("ids"))
+    columns = ["file_id", "status", F.zeroifnull("rows").alias("stored_rows")]
+    if with_detectors:
+        columns.append(F.sort_array(F.coalesce("ids", F.array())).alias("detector_ids"))
+    return store.read(LOAD_LEDGER).join(stored, "file_id", "left").select(*columns)
+
+
+def _load_group(store: Store, files: DataFrame, salvage: bool) -> LoadReport:
+    with store.change() as change:
+        return stage_files(change, files, salvage)
+
+
+def _total(reports: Iterable[LoadReport]) -> LoadReport:
+    return LoadReport(*map(sum, zip(*reports, strict=True)))
+
+
+def _unknown_to(store: Store, files: DataFrame) -> DataFrame:
+    """The files that the ledger lacks. A large ledger is first cut down to their ids, so the texts stay in place."""
+    if not store.manifest().chunks_of(LOAD_LEDGER):
+        return files
+    known = Lookup(store.read(LOAD_LEDGER).select("file_id"), ["file_id"])
+    if not known.is_small:
+        known = Lookup(saved(Lookup(files.select("file_id"), ["file_id"]).onto(known.table, "left_semi")), ["file_id"])
+    return known.onto(files, "left_anti")
 
 
 def _checked_entries(files: DataFrame) -> DataFrame:
@@ -91,7 +160,7 @@ def _checked_entries(files: DataFrame) -> DataFrame:
     reason = F.when(F.col("kind") == RECORD, F.col("reason")).when(F.col("kind") == BROKEN_FILE, "broken_file")
     raw = F.struct(*[name for name in QUARANTINE.columns if name != "reason"])
     return entries.withColumn("reason", reason).select(
-        *READING, "file_id", "file_name", "kind", "reason", F.when(F.col("reason").isNotNull(), raw).alias("raw")
+        *READING, *_FILE, "kind", "reason", F.when(F.col("reason").isNotNull(), raw).alias("raw")
     )
 
 
@@ -99,19 +168,20 @@ def _outcomes(entries: DataFrame, salvage: bool) -> DataFrame:
     is_record = F.col("kind") == RECORD
     records, invalid = F.count_if(is_record), F.count_if(is_record & F.col("reason").isNotNull())
     status = F.when(F.bool_or(F.col("kind") == BROKEN_FILE), "broken").when(invalid > 0, "invalid").otherwise("loaded")
-    return entries.groupBy("file_id", "file_name").agg(
+    outcomes = entries.groupBy(*_FILE).agg(
         status.alias("status"),
         records.alias("records"),
         invalid.alias("invalid_records"),
         F.when((invalid == 0) | salvage, records - invalid).otherwise(0).alias("loaded_rows"),
     )
+    return outcomes.withColumn("is_repeat", F.row_number().over(Window.partitionBy("file_id").orderBy(*_FILE)) > 1)
 
 
-def _report(outcomes: DataFrame) -> LoadReport:
-    totals = outcomes.agg(
-        F.count("*"),
-        F.count_if(F.col("status") != "loaded"),
-        F.sum("loaded_rows"),
-        F.sum("invalid_records") + F.count_if(F.col("status") == "broken"),
-    )
-    return LoadReport(*[total or 0 for total in totals.first()])
+def _report(outcomes: DataFrame) -> tuple[LoadReport, int]:
+    """The report on the files that count, and the number of those that repeat an id."""
+    status, is_repeat = F.col("status"), F.col("is_repeat")
+    quarantined = F.when(status == "broken", 1).otherwise(F.col("invalid_records"))
+    figures = [F.lit(1), status != "loaded", F.col("loaded_rows"), quarantined]
+    totals = [F.sum(F.when(~is_repeat, figure.cast("bigint"))) for figure in figures]
+    repeats, *totals = outcomes.agg(F.count_if(is_repeat), *totals).first()
+    return LoadReport(*[total or 0 for total in totals]), repeats

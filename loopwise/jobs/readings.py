@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loopwise.functions.clock import date_of
+from loopwise.functions.clock import date_of, first_day
 from loopwise.functions.measures import measure
 from loopwise.operators.ranges import select_range
 from loopwise.operators.series import extent, latest_time
@@ -13,13 +13,14 @@ from loopwise.sources.store import Store
 from loopwise.sources.tables import READINGS
 
 
-def create_store(store: Store, history: DataFrame | None = None) -> None:
+def create_store(store: Store, history: DataFrame | None = None, chunk_days: int = 1) -> None:
     """Replace whatever the store holds by an empty readings table, and fill that with `history`.
 
     A row without a time or an id, or with too long an id, fails the job and leaves the earlier store in place.
     """
     with store.change() as change:
         change.clear()
+        change.rechunk(READINGS, chunk_days)
         if history is not None:
             change.append(READINGS, history)
 
@@ -30,8 +31,9 @@ def append_readings(store: Store, readings: DataFrame) -> None:
 
 
 def read_readings(store: Store, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-    """The stored readings from `start` to `end`, both included. Only the days in that range are opened."""
-    first, last = date_of(start) if start else date.min, date_of(end) if end else date.max
+    """The stored readings from `start` to `end`, both included. Only the chunks in that range are opened."""
+    first = first_day(date_of(start), store.manifest().chunk_width(READINGS)) if start else date.min
+    last = date_of(end) if end else date.max
     days = [day for day in store.days(READINGS) if first <= day <= last]
     return select_range(store.read(READINGS, days), start=start, end=end)
 
@@ -42,7 +44,7 @@ def latest_stored_time(store: Store) -> datetime | None:
 
 
 def day_overview(store: Store) -> DataFrame:
-    """Per stored day: its rows, detectors, first and last time, and vehicles."""
+    """Per stored chunk, by its first `day`: its rows, detectors, first and last time, and vehicles."""
     per_detector = (
         store.read(READINGS)
         .groupBy("day", "detector_id")

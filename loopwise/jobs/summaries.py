@@ -1,79 +1,136 @@
 """Stored rollups and sketches that follow the readings, redoing only the days that changed.
 
 Which days changed is read from the store's manifest, so finding them scans nothing. A summary
-outlives the readings it was made from; if a dropped day gets new readings, it is redone from those.
+covers all readings that were ever stored. When a day's readings are dropped, its summaries are set
+aside, and whatever arrives for that day afterwards is added to those.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loopwise.functions.clock import BUCKET_ORIGIN, DAY, HOUR, WEEK
+from loopwise.functions.clock import DAY, FIVE_MINUTES, HOUR, WEEK, days_from, first_day, time_bucket
 from loopwise.functions.measures import ROLLUP
-from loopwise.operators.rollups import coarsen, summarise
-from loopwise.operators.sketches import hourly_sketches
-from loopwise.sources.store import Store, Table
+from loopwise.operators.rollups import BUCKET_KEY, coarsen, summarise
+from loopwise.operators.sketches import hourly_sketches, merge_sketches
+from loopwise.sources.store import Change, Store, Table
 from loopwise.sources.tables import FIVE_MINUTE_ROLLUP, HOURLY_SKETCHES, READINGS, summary_table
 
 log = logging.getLogger(__name__)
 
 GRAINS = {grain: summary_table(f"rollup_by_{grain}", ROLLUP) for grain in ("hour", "day", "week")}
+GRAIN_WIDTHS = {"five_minutes": FIVE_MINUTES, "hour": HOUR, "day": DAY, "week": WEEK}
 
 
-def refresh(
-    store: Store, source: Table, target: Table, derive: Callable[[DataFrame], DataFrame], period: timedelta = DAY
-) -> list[date]:
-    """Derive anew those periods of `target` in which `source` has changed. Returns their first days."""
+@dataclass(frozen=True)
+class Summary:
+    """A `table` whose rows of each `period` `derive` from those of a `source`.
 
-    def first_day(day: date) -> date:
-        return day - (day - BUCKET_ORIGIN.date()) % period
+    If the source's days can be dropped, `merge` joins the summaries of earlier and later rows.
+    """
 
-    with store.change() as change:
-        built = {chunk.day: chunk.revision for chunk in change.draft.chunks_of(target)}
-        inputs = change.draft.chunks_of(source)
-        stale = {first_day(chunk.day) for chunk in inputs if chunk.revision > built.get(first_day(chunk.day), 0)}
-        if stale:
-            rows = store.read_chunks(source, [chunk for chunk in inputs if first_day(chunk.day) in stale])
-            change.replace(target, derive(rows), stale)
-    log.info("refreshed %d chunks of %s", len(stale), target.name)
-    return sorted(stale)
+    table: Table
+    source: Table
+    derive: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    period: timedelta = DAY
+
+    @property
+    def of_dropped(self) -> Table:
+        """The summaries of rows that the source no longer holds."""
+        return replace(self.table, name=f"{self.table.name}_of_dropped")
+
+    def refresh(self, store: Store) -> list[date]:
+        """Bring the table up to date. Returns the first days of the periods that were redone."""
+        with store.change() as change:
+            return self.stage(change)
+
+    def stage(self, change: Change) -> list[date]:
+        """Add the refresh to a change."""
+        store, draft = change.store, change.draft
+        period = max(self.period, draft.chunk_width(self.source))
+        built = max((chunk.revision for chunk in draft.chunks_of(self.table)), default=0)
+        stale = {first_day(chunk.day, period) for chunk in draft.chunks_of(self.source) if chunk.revision > built}
+        if days := days_from(stale, period):
+            rows = self.derive(store.read_chunks(self.source, draft.chunks_of(self.source, days)))
+            if dropped := draft.chunks_of(self.of_dropped, days):
+                rows = self.merge(rows.unionByName(store.read_chunks(self.of_dropped, dropped).drop("day")))
+            change.replace(self.table, rows, days)
+            log.info("refreshed %d periods of %s", len(stale), self.table.name)
+        return sorted(stale)
+
+
+def _rollup(table: Table, width: timedelta) -> Summary:
+    return Summary(table, READINGS, partial(summarise, width=width), partial(coarsen, width=width))
+
+
+_FIVE_MINUTES = _rollup(FIVE_MINUTE_ROLLUP, FIVE_MINUTES)
+_HOURS = _rollup(GRAINS["hour"], HOUR)
+_DAYS = Summary(GRAINS["day"], GRAINS["hour"], partial(coarsen, width=DAY))
+_WEEKS = Summary(GRAINS["week"], GRAINS["day"], partial(coarsen, width=WEEK), period=WEEK)
+_SKETCHES = Summary(HOURLY_SKETCHES, READINGS, hourly_sketches, merge_sketches)
+_ALL = (_FIVE_MINUTES, _HOURS, _DAYS, _WEEKS, _SKETCHES)
 
 
 def refresh_rollup(store: Store) -> list[date]:
     """Bring the five-minute rollup up to date. Returns the days that were redone."""
-    return refresh(store, READINGS, FIVE_MINUTE_ROLLUP, summarise)
+    return _FIVE_MINUTES.refresh(store)
 
 
 def refresh_sketches(store: Store) -> list[date]:
     """Bring the hourly sketches of active detectors up to date. Returns the days that were redone."""
-    return refresh(store, READINGS, HOURLY_SKETCHES, hourly_sketches)
+    return _SKETCHES.refresh(store)
 
 
 def refresh_grains(store: Store) -> None:
     """Bring the hourly, daily and weekly rollups up to date. Each is merged from the one before it."""
-    refresh(store, READINGS, GRAINS["hour"], partial(summarise, width=HOUR))
-    _refresh_days_and_weeks(store)
+    for summary in (_HOURS, _DAYS, _WEEKS):
+        summary.refresh(store)
 
 
 def build_grains(store: Store, readings: DataFrame) -> None:
     """Build the hourly, daily and weekly rollups anew, from readings that are kept outside the store."""
     with store.change() as change:
-        for table in GRAINS.values():
+        for table in (*GRAINS.values(), _HOURS.of_dropped):
             change.drop(table)
         change.append(GRAINS["hour"], summarise(readings, HOUR))
-    _refresh_days_and_weeks(store)
-
-
-def _refresh_days_and_weeks(store: Store) -> None:
-    refresh(store, GRAINS["hour"], GRAINS["day"], partial(coarsen, width=DAY))
-    refresh(store, GRAINS["day"], GRAINS["week"], partial(coarsen, width=WEEK), WEEK)
-
-
-def read_grains(store: Store) -> DataFrame:
-    """The stored summaries of all three grains, told apart by `grain`."""
-    tables = [store.read(table).withColumn("grain", F.lit(grain)) for grain, table in GRAINS.items()]
-    return reduce(DataFrame.unionByName, tables)
+    for summary in (_DAYS, _WEEKS):
+        summary.refresh(store)
+
+
+def drop_readings(change: Change, chunk_starts: Collection[date]) -> None:
+    """Take chunks out of the readings table, having made sure that every summary the store keeps holds their rows."""
+    days = days_from(chunk_starts, change.draft.chunk_width(READINGS))
+    kept = [summary for summary in _ALL if days and change.draft.chunks_of(summary.table)]
+    for summary in kept:
+        summary.stage(change)
+        if summary.source == READINGS:
+            current = change.store.read_chunks(summary.table, change.draft.chunks_of(summary.table, days))
+            change.replace(summary.of_dropped, current, days)
+    change.drop(READINGS, days)
+
+
+def read_grains(store: Store, grains: Collection[str] = tuple(GRAINS)) -> DataFrame:
+    """The stored summaries of some of `GRAIN_WIDTHS`, told apart by `grain`."""
+    tables = {"five_minutes": FIVE_MINUTE_ROLLUP, **GRAINS}
+    return reduce(DataFrame.unionByName, [store.read(tables[name]).withColumn("grain", F.lit(name)) for name in grains])
+
+
+def grains_with_raw_rows(store: Store) -> DataFrame:
+    """The stored summaries of every grain, each with the number of its readings that are still stored, `raw_rows`."""
+    buckets = [
+        F.struct(F.lit(grain).alias("grain"), time_bucket(width, "bucket").alias("bucket"))
+        for grain, width in GRAIN_WIDTHS.items()
+    ]
+    raw = (
+        summarise(store.read(READINGS), measures=["records"])
+        .select(F.inline(F.array(*buckets)), "detector_id", "records")
+        .groupBy("grain", *BUCKET_KEY)
+        .agg(F.sum("records").alias("raw_rows"))
+    )
+    return read_grains(store, GRAIN_WIDTHS).join(raw, ["grain", *BUCKET_KEY], "left").fillna(0, "raw_rows")

@@ -1,21 +1,24 @@
 """Compaction, retention and archiving of the readings table.
 
-The policies take `now` as an argument, and act on a day only once all of it is old enough.
+The policies take `now` as an argument, and act on a chunk only once all of it is old enough.
 """
 
 import logging
+import math
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import AbstractContextManager
 from datetime import date, datetime, timedelta
-from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from loopwise.functions.clock import FIVE_MINUTES, WEEK, date_of
+from loopwise.functions.clock import FIVE_MINUTES, WEEK, date_of, days_from, utc_day
 from loopwise.functions.measures import ROLLUP, avg_flow, merge, per_reading
+from loopwise.jobs.summaries import drop_readings, refresh_grains, refresh_rollup
 from loopwise.operators.rollups import coarsen, summarise
+from loopwise.session import STEP_BYTES, task_count, using_settings
 from loopwise.sources.store import Store
 from loopwise.sources.tables import ARCHIVE, READINGS, TRACED_READINGS
 
@@ -24,6 +27,8 @@ log = logging.getLogger(__name__)
 COMPACTION_AGE = WEEK
 ARCHIVE_AGE = WEEK
 RETENTION = 2 * WEEK
+# The stored bytes that one task sorts; in memory they are about ten times as many.
+_BYTES_PER_TASK = 2**25
 
 
 class RowCountMismatch(RuntimeError):
@@ -40,9 +45,21 @@ class CompactedDay(NamedTuple):
     bytes_after: int
 
 
+def run_upkeep(store: Store, now: datetime, age: timedelta = COMPACTION_AGE, keep: timedelta = RETENTION) -> None:
+    """The recurring upkeep: refresh the rollups of all grains, drop expired chunks and compact the old ones left.
+
+    It can be stopped anywhere and run again, and with nothing new it changes nothing.
+    """
+    refresh_rollup(store)
+    refresh_grains(store)
+    drop_older_than(store, now, keep)
+    compact_older_than(store, now, age)
+
+
 def days_older_than(store: Store, now: datetime, age: timedelta) -> list[date]:
-    """The stored days that ended at or before `now - age`."""
-    return [day for day in store.days(READINGS) if day < date_of(now - age)]
+    """The first days of the stored chunks that ended at or before `now - age`."""
+    last_start = date_of(now - age) - store.manifest().chunk_width(READINGS)
+    return [day for day in store.days(READINGS) if day <= last_start]
 
 
 def uncompacted_days(store: Store) -> list[date]:
@@ -55,17 +72,18 @@ def uncompacted_days(store: Store) -> list[date]:
 def compact(store: Store, days: Collection[date] | None = None, days_per_step: int = 31) -> list[CompactedDay]:
     """Rewrite days tightly compressed, grouped by detector and newest first. Compacted days are skipped.
 
-    Each step is checked and published on its own, so a restart carries on where the job stopped.
+    Each step is checked and published on its own, so a restart carries on where the job stopped. A
+    step takes fewer than `days_per_step` days if they have more than the session's `STEP_BYTES`.
     """
     due = [day for day in uncompacted_days(store) if days is None or day in days]
+    sizes = _file_sizes(store.read(READINGS, due)) if due else []
     done = []
-    for step in batched(due, days_per_step):
-        with store.change() as change:
-            chunks = change.draft.chunks_of(READINGS, step)
-            before = _file_sizes(store.read_chunks(READINGS, chunks))
+    for before in _steps(sizes, days_per_step, STEP_BYTES.of(store.spark)):
+        with store.change() as change, _tasks_for(store, before):
+            chunks = change.draft.chunks_of(READINGS, [size.day for size in before])
             after = _file_sizes(change.compact(TRACED_READINGS, chunks))
             if [(day.day, day.rows) for day in before] != [(day.day, day.rows) for day in after]:
-                raise RowCountMismatch(f"compacting {step[0]} to {step[-1]} would change the number of rows")
+                raise RowCountMismatch(f"compacting from {before[0].day} would change the number of rows")
         done += [
             CompactedDay(old.day, old.files, new.files, old.bytes, new.bytes)
             for old, new in zip(before, after, strict=True)
@@ -79,11 +97,23 @@ def compact_older_than(store: Store, now: datetime, age: timedelta = COMPACTION_
     return compact(store, days_older_than(store, now, age))
 
 
+def rechunk(store: Store, days: int) -> None:
+    """Change the width of the chunks of readings, for the stored rows too. Weeks start on Monday.
+
+    All rows move in one step, so the store never has chunks of two widths; after a stop, run it again.
+    """
+    before = _file_sizes(store.read(READINGS)) if store.days(READINGS) else []
+    with store.change() as change, _tasks_for(store, before):
+        change.rechunk(TRACED_READINGS, days)
+        if store.read_chunks(READINGS, change.draft.chunks_of(READINGS)).count() != sum(size.rows for size in before):
+            raise RowCountMismatch("changing the chunk width would change the number of rows")
+
+
 def drop_older_than(store: Store, now: datetime, keep: timedelta = RETENTION) -> list[date]:
-    """Take expired days out of the readings table, without reading or writing any rows. Returns those days."""
+    """Take expired days out of the readings table, and return them. Stored summaries keep counting their rows."""
     with store.change() as change:
         expired = days_older_than(store, now, keep)
-        change.drop(READINGS, expired)
+        drop_readings(change, expired)
     log.info("dropped %d days", len(expired))
     return expired
 
@@ -95,12 +125,12 @@ def archive_older_than(store: Store, now: datetime, age: timedelta = ARCHIVE_AGE
     """
     with store.change() as change:
         old = days_older_than(store, now, age)
-        if old:
+        if days := days_from(old, change.draft.chunk_width(READINGS)):
             summaries = summarise(store.read(READINGS, old))
-            if change.draft.chunks_of(ARCHIVE, old):
-                summaries = coarsen(summaries.unionByName(store.read(ARCHIVE, old).drop("day")), FIVE_MINUTES)
-            change.replace(ARCHIVE, summaries, old)
-            change.drop(READINGS, old)
+            if change.draft.chunks_of(ARCHIVE, days):
+                summaries = coarsen(summaries.unionByName(store.read(ARCHIVE, days).drop("day")), FIVE_MINUTES)
+            change.replace(ARCHIVE, summaries, days)
+            drop_readings(change, old)
     log.info("archived %d days", len(old))
     return old
 
@@ -114,7 +144,7 @@ def daily_totals(store: Store) -> DataFrame:
     raw, archived = (store.read_chunks(table, manifest.chunks_of(table)) for table in (READINGS, ARCHIVE))
     is_raw = F.col("bucket").isNull()
     return (
-        raw.select("detector_id", "day", *per_reading(ROLLUP))
+        raw.select("detector_id", utc_day().alias("day"), *per_reading(ROLLUP))
         .unionByName(archived, allowMissingColumns=True)
         .groupBy("detector_id", "day")
         .agg(
@@ -126,6 +156,23 @@ def daily_totals(store: Store) -> DataFrame:
     )
 
 
+def _steps(sizes: Sequence[Row], most_days: int, most_bytes: int) -> Iterator[list[Row]]:
+    step: list[Row] = []
+    for size in sizes:
+        if step and (len(step) == most_days or sum(day.bytes for day in step) + size.bytes > most_bytes):
+            yield step
+            step = []
+        step.append(size)
+    if step:
+        yield step
+
+
+def _tasks_for(store: Store, sizes: Sequence[Row]) -> AbstractContextManager:
+    """Shuffle into enough partitions for these bytes. Spark still combines those that turn out small."""
+    tasks = max(task_count(store.spark), math.ceil(sum(size.bytes for size in sizes) / _BYTES_PER_TASK))
+    return using_settings(store.spark, {"spark.sql.shuffle.partitions": tasks})
+
+
 def _file_sizes(readings: DataFrame) -> list[Row]:
     """One row per `day`, in order, with its `rows`, `files` and `bytes`."""
     files = readings.select("day", "_metadata.file_name", "_metadata.file_size")

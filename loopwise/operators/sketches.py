@@ -61,6 +61,12 @@ def hourly_sketches(readings: DataFrame) -> DataFrame:
     )
 
 
+def merge_sketches(sketches: DataFrame) -> DataFrame:
+    """Several `hourly_sketches` of the same hours as one."""
+    merged = [F.sum("records").alias("records"), F.hll_union_agg("detectors").alias("detectors")]
+    return sketches.groupBy("hour_start").agg(*merged)
+
+
 def active_detectors(sketches: DataFrame, hours: int = 4) -> DataFrame:
     """For each hour of `hourly_sketches`, the readings and distinct detectors of the last `hours` up to its end."""
     window_ends = F.array(*[shifted("hour_start", ahead * HOUR) for ahead in range(hours)])

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loopwise.jobs.readings import create_store
 from loopwise.operators.register import placements
-from loopwise.plans.workspace import new_folder, shared_folder
-from loopwise.sources.folders import Folder
+from loopwise.plans.workspace import new_folder, scratch_folder
 from loopwise.sources.inputs import read_history, read_input
 from loopwise.sources.store import Store
 from loopwise.sources.xml_folder import export_files
@@ -29,12 +28,9 @@ def history_store(spark: SparkSession, data_dir: str) -> Store:
 @contextmanager
 def xml_folder(spark: SparkSession, data_dir: str) -> Iterator[str]:
     """A new folder that holds the texts of `detector_files` as XML files, for the length of a block."""
-    folder = Folder(spark, shared_folder(spark)).new_subfolder("loopwise-xml-")
-    try:
-        export_files(read_input(spark, data_dir, "detector_files"), folder.location)
-        yield folder.location
-    finally:
-        folder.remove()
+    with scratch_folder(spark, "xml") as folder:
+        export_files(read_input(spark, data_dir, "detector_files"), folder)
+        yield folder
 
 
 def read_placements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """Setting up a store and loading detector XML files into it."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loopwise.jobs.ingest import load_files, load_folder, reconcile_ledger
+from loopwise.jobs.ingest import load_files, load_folder, load_in_groups, reconcile_ledger, rows_since
 from loopwise.jobs.readings import day_overview
 from loopwise.operators.records import repeated_files
 from loopwise.queries.common import READINGS_SQL, empty_store, history_store, xml_folder
 from loopwise.sources.inputs import read_input
 from loopwise.sources.store import Store
-from loopwise.sources.tables import QUARANTINE, READINGS, TRACED_READINGS
+from loopwise.sources.tables import QUARANTINE, READINGS
 from loopwise.sources.xml_scan import read_intervals
 
 
@@ -42,26 +43,18 @@ def ingest_detector_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the XML files on top of the history, and count each detector's earlier, loaded and total rows."""
     store = history_store(spark, data_dir)
+    before = store.manifest()
     load_files(store, read_input(spark, data_dir, "detector_files"))
-    return (
-        store.read(TRACED_READINGS)
-        .groupBy("detector_id")
-        .agg(
-            F.count_if(F.col("file_id").isNull()).alias("rows_before"),
-            F.count("file_id").alias("rows_loaded"),
-            F.count("*").alias("row_count"),
-        )
-    )
+    return rows_since(store, before)
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a load after the older files, restart it twice, and list each file's outcome and stored rows."""
-    files = read_input(spark, data_dir, "detector_files")
-    start = F.unix_seconds("load_start")
-    halfway = files.agg(F.avg(start)).first()[0]
-    location = empty_store(spark).location
-    for offered in (files.where(start <= halfway), files, files):
-        load_files(Store(spark, location), offered)
+    """Break off a load after its first group of files, restart it twice, and list each file's outcome and rows."""
+    files, location = read_input(spark, data_dir, "detector_files"), empty_store(spark).location
+    with closing(load_in_groups(Store(spark, location), files, min_groups=2)) as steps:
+        next(steps, None)
+    for _ in range(2):
+        load_files(Store(spark, location), files)
     return reconcile_ledger(Store(spark, location))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loopwise.jobs.analysis import detector_summary, run_all, run_analysis
+from loopwise.jobs.analysis import analyse_detectors, detector_answers, detector_summary, run_all, run_analysis
 from loopwise.plans.workspace import new_folder
 from loopwise.queries.common import empty_store, history_store
 from loopwise.queries.gaps import GAPS_SQL
@@ -37,6 +37,27 @@ LEFT JOIN buckets USING (detector_id)
 """
 
 
+def named_detector_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask a store for the recent peak, early speed and gaps of just the detectors that the range requests name."""
+    ids = read_input(spark, data_dir, "range_requests")
+    return detector_answers(analyse_detectors(history_store(spark, data_dir), ids, new_folder(spark, "reports")), ids)
+
+
+DETECTOR_ANSWERS_SQL = f"""
+WITH gaps AS (
+    SELECT detector_id, count(*) AS gaps, first(prev_time ORDER BY gap_seconds DESC, prev_time) AS longest_gap_start,
+           max(gap_seconds) AS longest_gap_seconds
+    FROM ({GAPS_SQL}) GROUP BY ALL)
+SELECT detector_id, coalesce(total_points, 0) AS total_points, peak_time, max_flow AS peak_flow, speed_estimate,
+       coalesce(gaps, 0) AS gap_count, longest_gap_start, longest_gap_seconds
+FROM (SELECT DISTINCT detector_id FROM range_requests WHERE detector_id IS NOT NULL)
+LEFT JOIN ({COMPLETENESS_SQL}) USING (detector_id)
+LEFT JOIN (FROM ({RECENT_FLOW_SQL}) WHERE max_flow IS NOT NULL) USING (detector_id)
+LEFT JOIN ({START_ESTIMATES_SQL}) USING (detector_id)
+LEFT JOIN gaps USING (detector_id)
+"""
+
+
 def files_to_rollup_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a store, load the XML files, write all the standard reports, and return the five-minute rollup."""
     store = empty_store(spark)

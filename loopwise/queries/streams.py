@@ -22,9 +22,11 @@ from loopwise.sources.inputs import read_history, stream_feed
 from loopwise.sources.store import Store
 from loopwise.sources.tables import READINGS
 from loopwise.sources.xml_folder import stream_folder
-from loopwise.streaming import aggregates, intake, series
+from loopwise.streaming import aggregates, intake, series, watermarked
 from loopwise.streaming.runner import LiveJob
 
+_ALL_FILES = 2**31 - 1
+
 
 def _after_feed(spark: SparkSession, data_dir: str, job: LiveJob) -> Store:
     """A new store in which `job` has worked off the feed."""
@@ -38,7 +40,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the XML files as a stream from a folder, and describe what each detector has in the store per day."""
     store = empty_store(spark)
     with xml_folder(spark, data_dir) as folder:
-        intake.file_intake().run(stream_folder(spark, folder), store)
+        intake.file_intake(folder).run(stream_folder(spark, folder), store)
     days = store.read(READINGS).groupBy("day", "detector_id")
     return days.agg(F.count("*").alias("row_count"), *extent(), *measure(["total_vehicles"]))
 
@@ -54,6 +56,27 @@ SELECT bucket, detector_id, {ROLLUP_COLUMNS_SQL} FROM feed GROUP BY ALL
 """
 
 
+def stream_closed_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's five-minute buckets, each emitted once when the newest reading is an hour past it, never revised."""
+    store = empty_store(spark)
+    # The table's files are in no order, so only all of them together are sure to hold whole deliveries.
+    watermarked.closing_rollup().run(stream_feed(spark, f"{data_dir}/reading_feed.parquet", _ALL_FILES), store)
+    return rollup_report(store.read(watermarked.CLOSED_BUCKETS))
+
+
+CLOSED_BUCKETS_SQL = f"""
+WITH {FEED_SQL},
+arrivals AS (SELECT *, date_trunc('hour', received_at) AS delivery, bucket + INTERVAL 65 MINUTE AS closes FROM feed),
+deliveries AS (
+    SELECT delivery,
+           max(max(reading_time)) OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+    FROM arrivals GROUP BY delivery)
+SELECT bucket, detector_id, {ROLLUP_COLUMNS_SQL}
+FROM arrivals JOIN deliveries USING (delivery)
+WHERE (newest IS NULL OR closes > newest) AND closes <= (SELECT max(reading_time) FROM feed) GROUP BY ALL
+"""
+
+
 def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feed's timely readings, and return those over an hour late, which wait for a backfill."""
     late = _after_feed(spark, data_dir, intake.timely_intake()).read(intake.LATE_ARRIVALS)

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopwise.functions.clock import hour_of_day
+from loopwise.functions.clock import DAY, hour_of_day
+from loopwise.functions.measures import avg_flow
 from loopwise.jobs.merge import merge_feed, readings_with_origin
 from loopwise.jobs.readings import append_readings, day_overview, latest_stored_time
+from loopwise.jobs.summaries import grains_with_raw_rows
 from loopwise.jobs.upkeep import (
     CompactedDay,
     archive_older_than,
@@ -13,8 +15,11 @@ from loopwise.jobs.upkeep import (
     compact_older_than,
     daily_totals,
     drop_older_than,
+    rechunk,
+    run_upkeep,
     uncompacted_days,
 )
+from loopwise.operators.rollups import BUCKET_KEY
 from loopwise.plans.workspace import saved, small_table
 from loopwise.queries.common import (
     FEED_SQL,
@@ -97,6 +102,48 @@ FROM aged GROUP BY detector_id, day, archived
 """
 
 
+def store_upkeep_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run upkeep that keeps ten days, before and after the feed is appended, and return the rollups of all grains."""
+    store = empty_store(spark)
+    for arrived in (read_history(spark, data_dir), read_input(spark, data_dir, "reading_feed")):
+        append_readings(store, arrived)
+        if now := latest_stored_time(store):
+            run_upkeep(store, now, keep=10 * DAY)
+    store.sweep()
+    grains = grains_with_raw_rows(store)
+    return grains.select("grain", *BUCKET_KEY, "records", avg_flow(), "max_flow", "total_vehicles", "raw_rows")
+
+
+KEPT_GRAINS_SQL = f"""
+WITH {READINGS_SQL}, {FEED_SQL},
+stored AS (
+    SELECT *, day + INTERVAL 1 DAY > max(reading_time) OVER () - INTERVAL 10 DAY AS is_raw
+    FROM (FROM readings UNION ALL BY NAME FROM feed)),
+grains (grain, minutes) AS (VALUES ('five_minutes', 5), ('hour', 60), ('day', 1440), ('week', 10080))
+SELECT grain, time_bucket(to_minutes(minutes), reading_time) AS bucket, detector_id, {ROLLUP_COLUMNS_SQL},
+       count(*) FILTER (is_raw) AS raw_rows
+FROM (SELECT * EXCLUDE (bucket) FROM stored), grains GROUP BY ALL
+"""
+
+
+def rechunk_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change the stored history from daily to weekly chunks, append the feed, and describe each chunk."""
+    store = history_store(spark, data_dir)
+    rechunk(store, 7)
+    append_readings(store, read_input(spark, data_dir, "reading_feed"))
+    store.sweep()
+    return day_overview(store).withColumnRenamed("day", "chunk_start")
+
+
+WEEKLY_CHUNKS_SQL = f"""
+WITH {READINGS_SQL}, {FEED_SQL}
+SELECT date_trunc('week', day)::DATE AS chunk_start, count(*) AS row_count,
+       count(DISTINCT detector_id) AS detector_count, min(reading_time) AS first_time, max(reading_time) AS last_time,
+       sum(n_veh_entered)::BIGINT AS total_vehicles
+FROM (FROM readings UNION ALL BY NAME FROM feed) GROUP BY chunk_start
+"""
+
+
 def upsert_feed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored history, the latest arrival winning, and return all readings with their origin."""
     store = history_store(spark, data_dir)

@@ -26,8 +26,10 @@ GROUP_ROWS = Limit("spark.loopwise.groupRows", 250_000)
 BROADCAST_ROWS = Limit("spark.loopwise.broadcastRows", 200_000)
 # The XML text that is parsed in one piece.
 PIECE_BYTES = Limit("spark.loopwise.pieceBytes", 2**20)
-# The input of one micro-batch, so that a failure in a long backlog repeats little work.
+# The input of one micro-batch or one step of a load, so that a failure in a long backlog repeats little work.
 BATCH_BYTES = Limit("spark.loopwise.batchBytes", 8 * 2**30)
+# The stored readings that one step of a compaction rewrites.
+STEP_BYTES = Limit("spark.loopwise.stepBytes", 256 * 2**30)
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -53,6 +55,14 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def small_file_settings(spark: SparkSession) -> dict[str, str | int]:
+    """Settings under which many small files are listed by few tasks, and read by as many as their bytes call for."""
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark),
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put the earlier ones back."""

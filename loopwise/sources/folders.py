@@ -38,10 +38,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(path))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last file name, in order, of those that match a pattern."""
-        matches = self._files.globStatus(self._at(pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def size(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -1,4 +1,4 @@
-"""The store: Parquet tables in one-day chunks that change all at once or not at all.
+"""The store: Parquet tables in chunks of a day or more that change all at once or not at all.
 
 Spark writes every batch of rows to a folder of its own, `<table>/write=<id>/day=<date>/`, and never
 changes it afterwards. A small numbered JSON manifest lists the chunks that currently count.
@@ -11,7 +11,8 @@ A store takes one writer at a time, and any number of readers.
 import dataclasses
 import json
 import time
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date, timedelta
@@ -20,7 +21,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopwise.functions.clock import utc_day
+from loopwise.functions.clock import DAY, days_from, first_day, time_bucket, utc_day
 from loopwise.schemas import Schema, ddl
 from loopwise.session import side_by_side, using_settings
 from loopwise.sources.folders import Folder, OwnFolder
@@ -42,6 +43,9 @@ class Table:
     The UTC date of the `time` column picks a row's chunk; without one, a write is a single chunk.
     Rows are ordered by `key`, then newest first. A write fails if a row does not meet the SQL
     condition `check`.
+
+    If the rows of different writes are parts of a whole, `merge` puts them together whenever they are
+    read or compacted. `present` then turns the merged rows into those that readers see.
     """
 
     name: str
@@ -49,11 +53,13 @@ class Table:
     time: str | None = None
     key: str = "detector_id"
     check: str | None = None
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    present: Callable[[DataFrame], DataFrame] | None = None
 
 
 @dataclass(frozen=True)
 class Chunk:
-    """The rows of one day from one write. `revision` is the version of the store that brought them."""
+    """One write's rows of the period that starts on `day`. `revision` is the store's version that brought them."""
 
     table: str
     write: str
@@ -76,17 +82,24 @@ class Chunk:
 class Manifest:
     """One version of a store: its chunks, and the last micro-batch that each stream has added.
 
-    `generation` is the version at which the store was last emptied.
+    `generation` is the version at which the store was last emptied. `chunk_days` has the width of
+    the tables whose chunks are wider than a day.
     """
 
     version: int = 0
     generation: int = 0
     chunks: list[Chunk] = field(default_factory=list)
     last_batches: Mapping[str, int] = field(default_factory=dict)
+    chunk_days: Mapping[str, int] = field(default_factory=dict)
+
+    def chunk_width(self, table: Table) -> timedelta:
+        """The time that each chunk of a table spans."""
+        return self.chunk_days.get(table.name, 1) * DAY
 
     def chunks_of(self, table: Table, days: Collection[date] | None = None) -> list[Chunk]:
-        """The chunks of a table, on all days or the given ones."""
-        return [chunk for chunk in self.chunks if chunk.table == table.name and (days is None or chunk.day in days)]
+        """The chunks of a table: all, or those that span any of the given days."""
+        starts = {first_day(day, self.chunk_width(table)) for day in days or ()}
+        return [chunk for chunk in self.chunks if chunk.table == table.name and (days is None or chunk.day in starts)]
 
     def to_json(self) -> str:
         """The text of the manifest file."""
@@ -112,29 +125,42 @@ class Store:
         self._retired_at: dict[Chunk, float] = {}
 
     def manifest(self) -> Manifest:
-        """The current version. Versions are numbered without holes, so one probe shows whether there is a newer."""
-        if self._root.is_file(_manifest_name(self._last_seen.version + 1)) or not self._last_seen.version:
-            newest = self._root.last_match(f"{_MANIFESTS}/*.json")
-            if newest:
-                self._last_seen = Manifest.from_json(self._root.read_text(f"{_MANIFESTS}/{newest}"))
+        """The current version. Versions are numbered without holes, so a few probes find it, however many there are."""
+
+        def is_missing(ahead: int) -> bool:
+            return not self._root.is_file(_manifest_name(known.version + ahead))
+
+        known, beyond = self._last_seen, 1
+        while not is_missing(beyond):
+            beyond *= 2
+        if beyond > 1:
+            newest = known.version + bisect_left(range(beyond), True, lo=beyond // 2, key=is_missing) - 1
+            self._last_seen = Manifest.from_json(self._root.read_text(_manifest_name(newest)))
         return self._last_seen
 
     def days(self, table: Table) -> list[date]:
-        """The days on which a table has rows, in order."""
+        """The days on which the chunks of a table start, in order."""
         return sorted({chunk.day for chunk in self.manifest().chunks_of(table) if chunk.day})
 
-    def days_touched(self, table: Table, rows: DataFrame, time_column: Column | str | None = None) -> list[date]:
-        """The stored days of a table on which any of `rows` falls."""
+    def days_touched(self, table: Table, rows: DataFrame) -> list[date]:
+        """The `days` of the stored chunks in which any of `rows` falls."""
         stored = self.days(table)
         if not stored:
             return []
-        day = utc_day(table.time if time_column is None else time_column)
+        day = _chunk_start(table, self.manifest().chunk_width(table))
         found = rows.select(day.alias("day")).where(F.col("day").between(stored[0], stored[-1])).distinct()
         return sorted({row.day for row in found.collect()}.intersection(stored))
 
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of a table, with the partition column `day` if it has one. Other days are not opened."""
-        return self.read_chunks(table, self.manifest().chunks_of(table, days))
+        """The rows of a table, with their chunk's first `day` if it has one. Chunks of other days are not opened."""
+        manifest = self.manifest()
+        chunks = manifest.chunks_of(table, days)
+        rows = self.read_chunks(table, chunks)
+        if table.merge and len(chunks) > len({chunk.day for chunk in chunks}):
+            rows = table.merge(rows)
+            if table.time:
+                rows = rows.withColumn("day", _chunk_start(table, manifest.chunk_width(table)))
+        return table.present(rows) if table.present else rows
 
     def read_chunks(self, table: Table, chunks: Sequence[Chunk]) -> DataFrame:
         """The rows of particular chunks."""
@@ -170,15 +196,16 @@ class Store:
         with self.change() as change:
             change.append(table, rows)
 
-    def write_chunks(self, table: Table, rows: DataFrame, revision: int, compact: bool = False) -> list[Chunk]:
-        """Write rows to a new folder. Readers do not see them until a manifest lists the chunks."""
+    def write_chunks(self, table: Table, rows: DataFrame, draft: Manifest, compact: bool = False) -> list[Chunk]:
+        """Write rows to a new folder, for a coming version. Readers do not see them until that lists the chunks."""
         folder = self._root.new_subfolder(f"{table.name}/write=")
         self._own_writes[folder.name] = folder
-        writer = _laid_out(table, rows, compact).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        laid_out = _laid_out(table, rows, draft.chunk_width(table), compact)
+        writer = laid_out.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
         with using_settings(rows.sparkSession, PARQUET_SETTINGS):
             partitions = ["day"] if table.time else None
             writer.parquet(folder.location, partitionBy=partitions, compression="zstd" if compact else "snappy")
-        return [Chunk(table.name, folder.name, day, revision, compact) for day in self._days_in(folder.name)]
+        return [Chunk(table.name, folder.name, day, draft.version, compact) for day in self._days_in(folder.name)]
 
     def _days_in(self, write: str) -> list[date | None]:
         names = self._root.names(write)
@@ -199,6 +226,11 @@ class Store:
         for emptied in {chunk.write for chunk in due} - in_use:
             self._own_writes.pop(emptied).remove()
 
+    def retired_since(self, earlier: Manifest) -> dict[str, int]:
+        """The folders that an earlier version used, that are no longer used and still there, with their bytes."""
+        retired = {chunk.folder for chunk in earlier.chunks} - {chunk.folder for chunk in self.manifest().chunks}
+        return {f"{self.location}/{name}": self._root.size(name) for name in sorted(retired) if self._root.names(name)}
+
     def obsolete_folders(self) -> list[str]:
         """The folders of retired chunks and unfinished writes. They can be deleted while no job is running."""
         chunks = self.manifest().chunks
@@ -221,11 +253,11 @@ class Change:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table. Returns them as written, to build further tables on."""
-        return self._add(table, self.store.write_chunks(table, rows, self.draft.version))
+        return self._add(table, self.store.write_chunks(table, rows, self.draft))
 
     def append_all(self, additions: Sequence[tuple[Table, DataFrame]]) -> None:
         """Add rows to several tables, writing them side by side."""
-        writes = [partial(self.store.write_chunks, table, rows, self.draft.version) for table, rows in additions]
+        writes = [partial(self.store.write_chunks, table, rows, self.draft) for table, rows in additions]
         # The settings are held for all the writes, or the first to end would take them from the others.
         with ExitStack() as held:
             for _, rows in additions:
@@ -244,12 +276,26 @@ class Change:
         return self.append(table, rows)
 
     def compact(self, table: Table, chunks: Sequence[Chunk]) -> DataFrame:
-        """Rewrite chunks as one fully ordered, tightly compressed chunk per day. Returns the rows as written."""
-        revisions = {chunk.day: chunk.revision for chunk in sorted(chunks, key=lambda chunk: chunk.revision)}
-        new = self.store.write_chunks(table, self.store.read_chunks(table, chunks), self.draft.version, compact=True)
+        """Rewrite chunks as one fully ordered, tightly compressed chunk per period. Returns the rows as written."""
+        rows = self.store.read_chunks(table, chunks)
+        new = self.store.write_chunks(table, table.merge(rows) if table.merge else rows, self.draft, compact=True)
+        was, now = (manifest.chunk_width(table) for manifest in (self.store.manifest(), self.draft))
+        revisions = {}
+        for chunk in sorted(chunks, key=lambda chunk: chunk.revision):
+            starts = [first_day(day, now) for day in days_from([chunk.day], was)] if chunk.day else [None]
+            revisions |= dict.fromkeys(starts, chunk.revision)
         self._remove(chunks)
         return self._add(table, [dataclasses.replace(chunk, revision=revisions[chunk.day]) for chunk in new])
 
+    def rechunk(self, table: Table, days: int) -> None:
+        """Give a table chunks of that many days from now on, and rewrite what it holds accordingly."""
+        if days < 1:
+            raise ValueError(f"a chunk must span at least one day, not {days}")
+        if self.draft.chunk_width(table) != days * DAY:
+            self._amend(chunk_days={**self.draft.chunk_days, table.name: days})
+            if chunks := self.draft.chunks_of(table):
+                self.compact(table, chunks)
+
     def clear(self) -> None:
         """Start from an empty store: no table has rows, and no stream has made progress."""
         self.draft = Manifest(version=self.draft.version, generation=self.draft.version)
@@ -275,7 +321,11 @@ def _manifest_name(version: int) -> str:
     return f"{_MANIFESTS}/{version:012d}.json"
 
 
-def _laid_out(table: Table, rows: DataFrame, compact: bool) -> DataFrame:
+def _chunk_start(table: Table, width: timedelta) -> Column:
+    return utc_day(time_bucket(width, table.time))
+
+
+def _laid_out(table: Table, rows: DataFrame, width: timedelta, compact: bool) -> DataFrame:
     """Rows typed, checked, spread and ordered for writing. A large day is shared among many tasks."""
     rows = rows.selectExpr(*[f"{name}::{sql_type} AS {name}" for name, sql_type in table.columns.items()])
     if table.check:
@@ -283,7 +333,7 @@ def _laid_out(table: Table, rows: DataFrame, compact: bool) -> DataFrame:
         rows = rows.where(F.when(F.expr(table.check), True).otherwise(F.raise_error(message)))
     if not table.time:
         return rows.hint("rebalance").sortWithinPartitions(table.key)
-    rows = rows.withColumn("day", utc_day(table.time))
+    rows = rows.withColumn("day", _chunk_start(table, width))
     order = ["day", table.key, F.desc(table.time)]
     if not compact:
         # Rebalancing splits a large day into tasks of Spark's advisory size, and combines small ones.

@@ -3,13 +3,15 @@
 A file's times are offsets, so loading it takes the instant that they count from. A file can carry
 that instant and an id in its name, as in `17@20250404T161342.645551Z.xml`. Any other file counts
 from the `start` that the caller gives, or else from its modification time, and gets an id from its
-name, size and modification time.
+name and content.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from loopwise.functions.clock import EPOCH, MICROSECOND, instant
-from loopwise.session import task_count
+from loopwise.plans.workspace import small_table
 from loopwise.sources.folders import Folder
 from loopwise.sources.inputs import file_stream_reader
 
@@ -27,27 +29,59 @@ _STAMPED_NAME = r"^(-?\d+)@(\d{8}T\d{6}\.\d{6}Z)\.xml$"
 
 
 def read_folder(spark: SparkSession, folder: str, start: datetime | None = None) -> DataFrame:
-    """The XML files of a folder as `file_id`, `file_name`, `load_start` and `xml_text`."""
-    return _load(spark.read, folder, start)
+    """The XML files of a folder as `file_id`, `file_name`, `load_start`, `file_size` and the bytes `xml_text`."""
+    return next(read_folder_in_groups(spark, folder, math.inf, start))
+
+
+def read_folder_in_groups(
+    spark: SparkSession, folder: str, group_bytes: float, start: datetime | None = None
+) -> Iterator[DataFrame]:
+    """The rows of `read_folder` in groups of about `group_bytes`. Each group opens only its own files."""
+    files = _load(spark.read, folder)
+    count, size = files.agg(F.count("*"), F.sum("length")).first()
+    groups = max(math.ceil((size or 0) / group_bytes), 1)
+    group = F.pmod(F.xxhash64(F.substring_index("_metadata.file_name", "@", 1)), F.lit(groups))
+    yield _described(files.where(group == 0).unionByName(_passed_over(files, count)), start)
+    for number in range(1, groups):
+        yield _described(files.where(group == number), start)
 
 
 def stream_folder(
     spark: SparkSession, folder: str, start: datetime | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Like `read_folder`, as a stream of the files that arrive. They must appear whole, as by a rename."""
-    return _load(file_stream_reader(spark, files_per_batch), folder, start)
+    """Like `read_folder` but for `empty_files`, as a stream. Files must appear whole, as by a rename."""
+    return _described(_load(file_stream_reader(spark, files_per_batch), folder), start)
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of `read_folder` for the files of no bytes."""
+    files = _load(spark.read, folder)
+    return _described(_passed_over(files, files.count()), None)
+
+
+def _load(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    return reader.format("binaryFile").schema(_FILE_SCHEMA).option("pathGlobFilter", "*.xml").load(folder)
+
+
+def _passed_over(files: DataFrame, count: int) -> DataFrame:
+    """Spark lists files of no bytes, but leaves them out of the `count` rows that it reads. These stand in for them."""
+    listed = files.inputFiles()
+    if len(listed) == count:
+        return files.limit(0)
+    names = small_table(files.sparkSession, [(unquote(uri.rpartition("/")[2]),) for uri in listed], {"path": "string"})
+    missing = names.subtract(files.select(F.substring_index("path", "/", -1)))
+    return missing.withColumns({"modificationTime": instant(EPOCH), "length": F.lit(0), "content": F.lit(b"")})
 
 
-def _load(reader: DataFrameReader | DataStreamReader, folder: str, start: datetime | None) -> DataFrame:
-    files = reader.format("binaryFile").schema(_FILE_SCHEMA).option("pathGlobFilter", "*.xml").load(folder)
+def _described(files: DataFrame, start: datetime | None) -> DataFrame:
     name = F.substring_index("path", "/", -1)
     named_id = F.regexp_extract(name, _STAMPED_NAME, 1).try_cast("bigint")
     named_start = F.try_to_timestamp(F.regexp_extract(name, _STAMPED_NAME, 2), F.lit("yyyyMMdd'T'HHmmss.SSSSSSX"))
-    # Spark puts at most 32 small files in a task, which is too little work to start Python for.
-    return files.coalesce(task_count(files.sparkSession)).select(
-        F.coalesce(named_id, F.xxhash64(name, "length", "modificationTime")).alias("file_id"),
+    return files.select(
+        F.coalesce(named_id, F.xxhash64(name, "content")).alias("file_id"),
         name.alias("file_name"),
         F.coalesce(named_start, instant(start) if start else F.col("modificationTime")).alias("load_start"),
+        F.col("length").alias("file_size"),
         F.col("content").alias("xml_text"),
     )
 
@@ -69,8 +103,7 @@ def export_files(files: DataFrame, folder: str) -> int:
             for file in batch.to_pylist():
                 draft = f"{path}/.{uuid.uuid4().hex}"
                 with file_system.open_output_stream(draft) as stream:
-                    # Spark does not list files of no bytes, and a missing text must still be refused.
-                    stream.write(file["xml_text"] or b"\n")
+                    stream.write(file["xml_text"] or b"")
                 stamp = (EPOCH + file["micros"] * MICROSECOND).strftime("%Y%m%dT%H%M%S.%fZ")
                 file_system.move(draft, f"{path}/{file['file_id']}@{stamp}.xml")
             yield pa.record_batch({"files": [batch.num_rows]})

@@ -4,12 +4,13 @@ Spark's XML source cannot tell whether a file is whole: it returns the records b
 truncated file, and also takes `interval` elements from deeper in the tree. So the tasks run the
 standard library's parser, and everything after that is a column expression.
 
-Checking a text is many times faster than extracting its records. A large file is therefore only
-checked and cut up by the task that reads it, and its pieces are parsed all over the cluster.
+Small files are parsed where they are read. Checking a text is many times faster than extracting its
+records, so a large file is only checked and cut up there, and its pieces are parsed all over the cluster.
 """
 
 from __future__ import annotations
 
+import codecs
 import re
 import sys
 from collections.abc import Iterable, Iterator
@@ -17,7 +18,6 @@ from itertools import batched
 from xml.parsers import expat
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,17 @@ ATTRIBUTES = {
 RECORD, SOUND_FILE, BROKEN_FILE = "record", "sound_file", "broken_file"
 
 _START_TAG = re.compile(rb"""<(?P<name>[^\s/>]+)(?:[^"'>]|"[^"]*"|'[^']*')*>""")
+# How a file begins in the encodings in which its declaration cannot be read as ASCII, or does not count.
+_OPENINGS = {
+    codecs.BOM_UTF8: "utf-8",
+    codecs.BOM_UTF32_LE: "utf-32",
+    codecs.BOM_UTF32_BE: "utf-32",
+    codecs.BOM_UTF16_LE: "utf-16",
+    codecs.BOM_UTF16_BE: "utf-16",
+    b"<\0": "utf-16-le",
+    b"\0<": "utf-16-be",
+}
+_DECLARED_ENCODING = re.compile(rb"""<\?xml\s[^>]*?encoding\s*=\s*["']([\w.-]+)""")
 _BYTES_PER_STEP = 4_096
 _ROWS_PER_BATCH = 20_000
 
@@ -48,19 +59,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def scan_files(files: DataFrame) -> DataFrame:
-    """Replace the UTF-8 `xml_text` of each file by what it holds, keeping the other columns.
+    """Replace the `xml_text` of each file by what it holds, keeping the other columns.
 
     Every file gives at least one row whose `kind` says whether it is well-formed. A well-formed file
     also gives one row of kind "record" for each `interval` element directly under its root, with
     the text of its attributes; absent ones are null.
+
+    Binary texts are read in the encoding that they show or declare. If the files have a `file_size`,
+    a source that can filter on it reads each file only once.
     """
+    limit, encoded = PIECE_BYTES.of(files.sparkSession), dict(files.dtypes)["xml_text"] == "binary"
+    is_small = (F.col("file_size") if "file_size" in files.columns else F.length("xml_text")) <= limit
     texts = files.withColumn("xml_text", F.coalesce(F.col("xml_text").cast("binary"), F.lit(b"")))
-    size = PIECE_BYTES.of(files.sparkSession)
     added = [StructField(name, StringType()) for name in ("kind", *ATTRIBUTES.values())]
+    schema = StructType([*files.drop("xml_text").schema, *added])
+    pieces = texts.where(~is_small).mapInArrow(lambda batches: _cut_files(batches, limit, encoded), texts.schema)
     return (
-        texts.mapInArrow(lambda batches: _cut_large_files(batches, size), texts.schema)
-        .hint("rebalance")
-        .mapInArrow(_scan_batches, StructType([*files.drop("xml_text").schema, *added]))
+        texts.where(is_small)
+        .mapInArrow(lambda batches: _scan_batches(batches, encoded), schema)
+        .union(pieces.hint("rebalance").mapInArrow(lambda batches: _scan_batches(batches, False), schema))
     )
 
 
@@ -69,13 +86,26 @@ def read_intervals(files: DataFrame) -> DataFrame:
     return scan_files(files.select("file_id", "xml_text")).where(F.col("kind") == RECORD).drop("kind")
 
 
-def _cut_large_files(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def as_utf8(content: bytes) -> bytes:
+    """A file in UTF-8, going by its first bytes or its declaration; empty, and so broken, if they are wrong."""
+    declared = _DECLARED_ENCODING.match(content)
+    shown = (encoding for opening, encoding in _OPENINGS.items() if content.startswith(opening))
+    encoding = next(shown, declared[1].decode().lower() if declared else "utf-8")
+    try:
+        return content if encoding == "utf-8" else content.decode(encoding).encode()
+    except (LookupError, UnicodeError):
+        return b""
+
+
+def _contents(batch: pa.RecordBatch, encoded: bool) -> Iterator[tuple[int, bytes]]:
+    return enumerate(as_utf8(text.as_py()) if encoded else text.as_py() for text in batch["xml_text"])
+
+
+def _cut_files(batches: Iterable[pa.RecordBatch], size: int, encoded: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        is_small = pc.less_equal(pc.binary_length(batch["xml_text"]), size)
-        yield batch.filter(is_small)
         place, field = batch.schema.get_field_index("xml_text"), batch.field("xml_text")
-        for row in pc.indices_nonzero(pc.invert(is_small)).to_pylist():
-            for piece in cut_into_pieces(batch[place][row].as_py(), size):
+        for row, content in _contents(batch, encoded):
+            for piece in cut_into_pieces(content, size):
                 yield batch.slice(row, 1).set_column(place, field, pa.array([piece], field.type))
 
 
@@ -113,11 +143,11 @@ def _frame(content: bytes) -> tuple[bytes, bytes]:
     return content[: root.end()], b"</" + root["name"] + b">"
 
 
-def _scan_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan_batches(batches: Iterable[pa.RecordBatch], encoded: bool) -> Iterator[pa.RecordBatch]:
     wanted = pa.struct([(attribute, pa.string()) for attribute in ATTRIBUTES])
     for batch in batches:
         files = batch.drop_columns("xml_text")
-        found = ((row, *entry) for row, text in enumerate(batch["xml_text"]) for entry in _entries(text.as_py()))
+        found = ((row, *entry) for row, content in _contents(batch, encoded) for entry in _entries(content))
         for entries in batched(found, _ROWS_PER_BATCH):
             rows, kinds, attributes = zip(*entries, strict=True)
             columns = [*files.take(pa.array(rows)).columns, pa.array(kinds), *pa.array(attributes, wanted).flatten()]

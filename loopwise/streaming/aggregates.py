@@ -1,7 +1,7 @@
-"""Live aggregates of the feed. A batch is summarised on its own, then merged into the stored summaries."""
+"""Live aggregates of the feed. A batch is summarised on its own, and appended to the stored summaries."""
 
-from collections.abc import Sequence
-from datetime import date, timedelta
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,24 +20,35 @@ from loopwise.schemas import ARRIVAL
 from loopwise.sources.store import Change, Table
 from loopwise.sources.tables import summary_table
 from loopwise.streaming.runner import LiveJob
+from loopwise.streaming.tables import read_around, revisable, revision, summary_in_parts
 
-LIVE_ROLLUP = summary_table("live_rollup", ROLLUP)
-LIVE_PEAKS = summary_table("live_peaks", FLOW_STATS)
-LIVE_SPEED_COUNTS = summary_table("live_speed_counts", CONGESTION)
-LIVE_ALERTS = summary_table("live_alerts", ["measured", "slow", "min_speed"], edge_id="string")
-LIVE_DEVIATION = summary_table(
-    "live_deviation", MEAN_FLOW, avg_flow="double", usual_flow="double", flow_ratio="double"
+
+def _merged_hours(parts: DataFrame) -> DataFrame:
+    """The usual flow is that of the latest part, since a restarted job may compare with a newer history."""
+    latest = [F.max_by("usual_flow", "revision").alias("usual_flow"), F.max("revision").alias("revision")]
+    return parts.groupBy(*BUCKET_KEY).agg(*merge(MEAN_FLOW), *latest)
+
+
+def _with_flow_ratio(hours: DataFrame) -> DataFrame:
+    ratio = F.when(F.col("usual_flow") > 0, F.col("avg_flow") / F.col("usual_flow"))
+    return hours.drop("revision").select("*", avg_flow()).withColumn("flow_ratio", ratio)
+
+
+LIVE_ROLLUP = summary_in_parts("live_rollup", ROLLUP)
+LIVE_PEAKS = summary_in_parts("live_peaks", FLOW_STATS)
+LIVE_SPEED_COUNTS = summary_in_parts("live_speed_counts", CONGESTION)
+LIVE_ALERTS = revisable(summary_table("live_alerts", ["measured", "slow", "min_speed"], edge_id="string"))
+LIVE_DEVIATION = replace(
+    summary_table("live_deviation", MEAN_FLOW, usual_flow="double", revision="bigint"),
+    merge=_merged_hours,
+    present=_with_flow_ratio,
 )
-LATEST_ARRIVALS = Table("latest_arrivals", ARRIVAL)
+LATEST_ARRIVALS = Table("latest_arrivals", ARRIVAL, merge=newest_arrivals)
 
 
 def live_rollup(width: timedelta = FIVE_MINUTES) -> LiveJob:
     """Keep `LIVE_ROLLUP` equal to the rollup of everything that has arrived."""
-
-    def update(change: Change, batch: DataFrame) -> None:
-        change.replace(LIVE_ROLLUP, *_merged(change, LIVE_ROLLUP, summarise(batch, width), ROLLUP))
-
-    return LiveJob("rollup", update)
+    return LiveJob("rollup", lambda change, batch: change.append(LIVE_ROLLUP, summarise(batch, width)), [LIVE_ROLLUP])
 
 
 def live_peaks(length: timedelta = RECENT, step: timedelta = HOUR) -> LiveJob:
@@ -46,9 +57,9 @@ def live_peaks(length: timedelta = RECENT, step: timedelta = HOUR) -> LiveJob:
     def update(change: Change, batch: DataFrame) -> None:
         window_start = F.window("bucket", interval(length), interval(step)).start.alias("bucket")
         summaries = summarise(batch, step, FLOW_STATS).groupBy(window_start, *SERIES).agg(*merge(FLOW_STATS))
-        change.replace(LIVE_PEAKS, *_merged(change, LIVE_PEAKS, summaries, FLOW_STATS))
+        change.append(LIVE_PEAKS, summaries)
 
-    return LiveJob("peaks", update)
+    return LiveJob("peaks", update, [LIVE_PEAKS])
 
 
 def live_alerts(placements: DataFrame) -> LiveJob:
@@ -59,12 +70,16 @@ def live_alerts(placements: DataFrame) -> LiveJob:
     places = Lookup(saved(placements))
 
     def update(change: Change, batch: DataFrame) -> None:
-        summaries = summarise(placed_speeds(batch, places), FIVE_MINUTES, CONGESTION)
-        counts, days = _merged(change, LIVE_SPEED_COUNTS, summaries, CONGESTION)
-        counts = change.replace(LIVE_SPEED_COUNTS, counts, days)
-        change.replace(LIVE_ALERTS, places.onto(counts.where(is_congested())), days)
+        added = change.append(LIVE_SPEED_COUNTS, summarise(placed_speeds(batch, places), FIVE_MINUTES, CONGESTION))
+        touched = Lookup(added.select(*BUCKET_KEY), BUCKET_KEY)
+        counts, alerts = (
+            touched.onto(read_around(change.store, table, added, "bucket", "bucket"), "left_semi")
+            for table in (LIVE_SPEED_COUNTS, LIVE_ALERTS)
+        )
+        congested = LIVE_SPEED_COUNTS.merge(counts.unionByName(added)).where(is_congested())
+        change.append(LIVE_ALERTS, revision(LIVE_ALERTS, alerts, places.onto(congested, skewed_like=added)))
 
-    return LiveJob("alerts", update)
+    return LiveJob("alerts", update, [LIVE_SPEED_COUNTS, LIVE_ALERTS])
 
 
 def live_deviation(history: DataFrame) -> LiveJob:
@@ -73,30 +88,17 @@ def live_deviation(history: DataFrame) -> LiveJob:
     usual_flows = Lookup(saved(usual), [*SERIES, "hour"])
 
     def update(change: Change, batch: DataFrame) -> None:
-        summaries = summarise(batch.where(F.col("flow").isNotNull()), HOUR, MEAN_FLOW)
-        hours, days = _merged(change, LIVE_DEVIATION, summaries, MEAN_FLOW)
-        compared = usual_flows.onto(hours.select("*", avg_flow(), hour_of_day("bucket").alias("hour")), "left")
-        ratio = F.when(F.col("usual_flow") > 0, F.col("avg_flow") / F.col("usual_flow"))
-        change.replace(LIVE_DEVIATION, compared.withColumn("flow_ratio", ratio), days)
+        hours = summarise(batch.where(F.col("flow").isNotNull()), HOUR, MEAN_FLOW)
+        hours = hours.withColumns({"hour": hour_of_day("bucket"), "revision": F.lit(change.draft.version)})
+        change.append(LIVE_DEVIATION, usual_flows.onto(hours, "left"))
 
-    return LiveJob("deviation", update)
+    return LiveJob("deviation", update, [LIVE_DEVIATION])
 
 
 def live_latest() -> LiveJob:
     """Keep each detector's newest reading in `LATEST_ARRIVALS`. A late, older one never displaces it."""
 
     def update(change: Change, batch: DataFrame) -> None:
-        change.replace(LATEST_ARRIVALS, newest_arrivals(change.store.read(LATEST_ARRIVALS).unionByName(batch)))
-
-    return LiveJob("latest", update)
-
+        change.append(LATEST_ARRIVALS, newest_arrivals(batch))
 
-def _merged(
-    change: Change, table: Table, summaries: DataFrame, measures: Sequence[str]
-) -> tuple[DataFrame, list[date]]:
-    """New summaries merged with the stored ones of the days they touch, and those days."""
-    days = change.store.days_touched(table, summaries)
-    if not days:
-        return summaries, days
-    stored = change.store.read(table, days).select(*summaries.columns)
-    return stored.unionByName(summaries).groupBy(*BUCKET_KEY).agg(*merge(measures)), days
+    return LiveJob("latest", update, [LATEST_ARRIVALS])

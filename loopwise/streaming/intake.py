@@ -1,7 +1,6 @@
 """Live jobs that put arriving files and readings into the readings table."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +14,24 @@ from loopwise.plans.workspace import cached
 from loopwise.schemas import ARRIVAL, READING
 from loopwise.sources.store import Change, Store, Table
 from loopwise.sources.tables import LOAD_LEDGER, QUARANTINE, READINGS, TRACED_READINGS
+from loopwise.sources.xml_folder import empty_files
 from loopwise.streaming.runner import LiveJob
+from loopwise.streaming.tables import read_around
 
 LATE_ARRIVALS = Table("late_arrivals", ARRIVAL, time="reading_time")
 REFUSED_ARRIVALS = Table("refused_arrivals", ARRIVAL)
 
 
-def file_intake(salvage: bool = False) -> LiveJob:
-    """Load a stream of XML files. A refused file is noted in the ledger and does not stop the stream."""
-    return LiveJob("files", partial(stage_files, salvage=salvage), [TRACED_READINGS, LOAD_LEDGER, QUARANTINE])
+def file_intake(folder: str | None = None, salvage: bool = False) -> LiveJob:
+    """Load a stream of XML files. A refused file is noted in the ledger and does not stop the stream.
+
+    A file of no bytes gives Spark's stream no row, so the job looks for those in the `folder` itself.
+    """
+
+    def update(change: Change, files: DataFrame) -> None:
+        stage_files(change, files.unionByName(empty_files(files.sparkSession, folder)) if folder else files, salvage)
+
+    return LiveJob("files", update, [TRACED_READINGS, LOAD_LEDGER, QUARANTINE])
 
 
 def timely_intake(allowed: timedelta = HOUR) -> LiveJob:
@@ -56,8 +64,8 @@ def distinct_intake() -> LiveJob:
 
     def update(change: Change, batch: DataFrame) -> None:
         with cached(_storable(change, batch).select(*READING).distinct()) as readings:
-            days = change.store.days_touched(READINGS, readings)
-            change.append(READINGS, _not_among(change.store.read(READINGS, days), readings) if days else readings)
+            stored = read_around(change.store, READINGS, readings, "reading_time", "reading_time")
+            change.append(READINGS, _not_among(stored, readings) if change.store.days(READINGS) else readings)
 
     return LiveJob("distinct_readings", update, [TRACED_READINGS, REFUSED_ARRIVALS])
 

@@ -1,9 +1,9 @@
 """Running a live job so that every micro-batch takes effect exactly once.
 
 Readings may come days late and must still count, so no watermark could bound Spark's own state.
-The live jobs keep their state in the store instead, and each micro-batch reads and rewrites only
-the days that it touches. The batch's number is published together with its effects, which is how a
-batch that Spark replays after a failure is recognised.
+The live jobs keep their state in the store instead, in tables that each micro-batch only appends
+to. The batch's number is published together with its effects, which is how a batch that Spark
+replays after a failure is recognised.
 """
 
 from collections import Counter
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loopwise.functions.clock import HOUR, interval
-from loopwise.session import task_count, using_settings
+from loopwise.session import small_file_settings, using_settings
 from loopwise.sources.store import Change, Store, Table
 
 # How long a chunk stays on disk after a live job has replaced it, for readers that are still at it.
@@ -56,9 +56,7 @@ class LiveJob:
 
     def run(self, stream: DataFrame, store: Store, every: timedelta | None = None) -> None:
         """Start the job and wait for its end."""
-        # Left to itself, Spark looks up each file of a large batch in a task of its own.
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(store.spark)}
-        with using_settings(store.spark, listing):
+        with using_settings(store.spark, small_file_settings(store.spark)):
             query = self.start(stream, store, every)
             try:
                 query.awaitTermination()

@@ -1,7 +1,5 @@
 """Live tables that depend on the order of readings, and so have to be revised when one comes late."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,14 +25,19 @@ from loopwise.plans.workspace import cached, saved
 from loopwise.schemas import ARRIVAL
 from loopwise.sources.store import Change, Store, Table
 from loopwise.streaming.runner import LiveJob
+from loopwise.streaming.tables import read_around, revisable, revision
 
-LIVE_GAPS = Table(
-    "live_gaps",
-    {"detector_id": "string", "prev_time": "timestamp", "curr_time": "timestamp", "gap_seconds": "double"},
-    time="curr_time",
-)
-LIVE_EXTENTS = Table("live_extents", {"detector_id": "string", "start": "timestamp", "end": "timestamp"})
-LIVE_SPEEDS = Table("live_speeds", {"detector_id": "string", "grid_time": "timestamp", "speed": "double"}, "grid_time")
+
+def _extents(spans: DataFrame) -> DataFrame:
+    return spans.groupBy(*SERIES).agg(F.min("start").alias("start"), F.max("end").alias("end"))
+
+
+_GAP = {"detector_id": "string", "prev_time": "timestamp", "curr_time": "timestamp", "gap_seconds": "double"}
+_EXTENT = {"detector_id": "string", "start": "timestamp", "end": "timestamp"}
+_GRID_POINT = {"detector_id": "string", "grid_time": "timestamp", "speed": "double"}
+LIVE_GAPS = revisable(Table("live_gaps", _GAP, time="curr_time"))
+LIVE_EXTENTS = Table("live_extents", _EXTENT, merge=_extents)
+LIVE_SPEEDS = revisable(Table("live_speeds", _GRID_POINT, time="grid_time"))
 SPEED_ARRIVALS = Table(
     "speed_arrivals", {name: ARRIVAL[name] for name in (*INSTANT, *ARRIVAL_ORDER, "speed")}, time="reading_time"
 )
@@ -52,29 +55,21 @@ def live_gaps() -> LiveJob:
     def update(change: Change, batch: DataFrame) -> None:
         store = change.store
         with cached(unbroken_spans(batch)) as spans:
-            days = _days_of_affected_gaps(store, spans)
-            covered = store.read(LIVE_EXTENTS).unionByName(spans)
-            change.replace(LIVE_GAPS, _uncovered(covered, store.read(LIVE_GAPS, days)), days)
-            extents = covered.groupBy(*SERIES).agg(F.min("start").alias("start"), F.max("end").alias("end"))
-            change.replace(LIVE_EXTENTS, extents)
-
-    return LiveJob("gaps", update)
-
-
-def _days_of_affected_gaps(store: Store, spans: DataFrame) -> list[date]:
-    """A gap is stored under the day on which it ends, which may be long after a reading that falls in it."""
-    stored_days = store.days(LIVE_GAPS)
-    first_day = stored_days and spans.agg(F.min(utc_day("start"))).first()[0]
-    if not first_day:
-        return []
-    reported = spans.groupBy(*SERIES).agg(F.collect_set(utc_day("start")).alias("days"))
-    later_gaps = store.read(LIVE_GAPS, [day for day in stored_days if day > first_day])
-    overnight = (
-        later_gaps.where(utc_day("prev_time") < F.col("day"))
-        .join(reported, list(SERIES))
-        .where(F.exists("days", lambda day: day.between(utc_day("prev_time"), F.col("day"))))
-    )
-    return store.days_touched(LIVE_GAPS, overnight.select("curr_time").union(spans.select("start")))
+            hours = spans.groupBy(*SERIES).agg(F.collect_set(time_bucket(HOUR, "start")).alias("hours"))
+            reported = Lookup(hours, at_most=spans.count())
+            covered = reported.onto(store.read(LIVE_EXTENTS), "left_semi").unionByName(spans)
+            holes = _affected_gaps(store, spans, reported)
+            revised = revision(LIVE_GAPS, holes, _uncovered(covered, holes))
+            change.append_all([(LIVE_GAPS, revised), (LIVE_EXTENTS, _extents(spans))])
+
+    return LiveJob("gaps", update, [LIVE_GAPS, LIVE_EXTENTS])
+
+
+def _affected_gaps(store: Store, spans: DataFrame, reported: Lookup) -> DataFrame:
+    """The stored gaps that reach into one of the `hours` for which their detector has now reported."""
+    reaches = F.exists("hours", lambda hour: hour.between(time_bucket(HOUR, "prev_time"), F.col("curr_time")))
+    nearby = reported.onto(read_around(store, LIVE_GAPS, spans, "start", "end", since="prev_time"))
+    return saved(nearby.where(reaches).drop("hours"))
 
 
 def _uncovered(covered: DataFrame, holes: DataFrame) -> DataFrame:
@@ -108,20 +103,20 @@ def live_speeds() -> LiveJob:
         arrived = change.append(SPEED_ARRIVALS, batch)
         with cached(arrived.select(*SERIES, _hours_in_reach()).distinct()) as hours:
             affected = Lookup(hours, [*SERIES, "hour"])
-            edges = F.explode(F.array(shifted("hour", -MAX_BRIDGED_GAP), shifted("hour", HOUR + MAX_BRIDGED_GAP)))
-            log_days = store.days_touched(SPEED_ARRIVALS, hours.select(edges.alias("reading_time")))
-            logged = store.read(SPEED_ARRIVALS, log_days).unionByName(arrived)
+            reach = shifted("hour", -MAX_BRIDGED_GAP), shifted("hour", HOUR + MAX_BRIDGED_GAP)
+            logged = read_around(store, SPEED_ARRIVALS, hours, *reach).unionByName(arrived)
             nearby = affected.onto(logged.select("*", _hours_in_reach()), "left_semi").drop("hour", "day")
             speeds = saved(standing_arrivals(nearby).where(has_speed()).select(*INSTANT, "speed"))
             grid = resample(speeds, GRID_STEP, MAX_BRIDGED_GAP)
 
-            days = store.days_touched(LIVE_SPEEDS, hours, "hour")
-            hour = time_bucket(HOUR, "grid_time")
-            kept = affected.onto(store.read(LIVE_SPEEDS, days).withColumn("hour", hour), "left_anti")
-            revised = affected.onto(grid.withColumn("hour", hour), "left_semi", skewed_like=hours)
-            change.replace(LIVE_SPEEDS, kept.unionByName(revised, allowMissingColumns=True), days)
+            stored = read_around(store, LIVE_SPEEDS, hours, "hour", shifted("hour", HOUR))
+            old, new = (
+                affected.onto(rows.withColumn("hour", time_bucket(HOUR, "grid_time")), "left_semi", skewed_like=hours)
+                for rows in (stored, grid)
+            )
+            change.append(LIVE_SPEEDS, revision(LIVE_SPEEDS, old, new))
 
-    return LiveJob("speeds", update, [SPEED_ARRIVALS])
+    return LiveJob("speeds", update, [SPEED_ARRIVALS, LIVE_SPEEDS])
 
 
 def _hours_in_reach() -> Column:

@@ -1,23 +1,66 @@
-"""A rollup in Spark's own streaming state, for consumers that need each bucket once and for all."""
+"""Rollups behind a watermark, for consumers that need each bucket once and for all."""
 
 from datetime import timedelta
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loopwise.functions.clock import FIVE_MINUTES, HOUR, interval
+from loopwise.functions.clock import FIVE_MINUTES, HOUR, distant_past, interval, micros, time_bucket
 from loopwise.functions.measures import ROLLUP, measure
+from loopwise.operators.rollups import coarsen, summarise
 from loopwise.operators.series import SERIES
+from loopwise.plans.skew import Lookup
+from loopwise.plans.workspace import cached, small_table
+from loopwise.sources.store import Change, Table
 from loopwise.sources.tables import summary_table
 from loopwise.streaming.runner import LiveJob
 
 CLOSED_BUCKETS = summary_table("closed_buckets", ROLLUP)
+OPEN_BUCKETS = summary_table("open_buckets", ROLLUP)
+WATERMARK = Table("watermark", {"watermark": "bigint"}, key="watermark")
+
+
+def closing_rollup(width: timedelta = FIVE_MINUTES, lateness: timedelta = HOUR, delivery: timedelta = HOUR) -> LiveJob:
+    """Append each bucket to `CLOSED_BUCKETS` once the newest reading is `lateness` past its end.
+
+    The watermark moves after each delivery, which is all that was received in one such period of the
+    clock, and a row counts unless its bucket closed before its delivery. So working off a backlog
+    gives the same rollup as keeping up would have. Batches must bring whole deliveries, in order.
+    """
+
+    def update(change: Change, batch: DataFrame) -> None:
+        store = change.store
+        is_open = F.unix_micros(time_bucket(width)) + micros(width) > F.col("watermark")
+        arrivals = batch.withColumn("delivery", F.unix_micros(time_bucket(delivery, "received_at")))
+        newest = sorted(arrivals.groupBy("delivery").agg(F.unix_micros(F.max("reading_time"))).collect())
+        resumed = store.read(WATERMARK).agg(F.coalesce(F.max("watermark"), F.unix_micros(distant_past()))).first()[0]
+        *before, reached = accumulate((time - micros(lateness) for _, time in newest), max, initial=resumed)
+        marks = zip((start for start, _ in newest), before, strict=True)
+        marks = small_table(batch.sparkSession, marks, {"delivery": "bigint", **WATERMARK.columns})
+        accepted = Lookup(marks, ["delivery"], at_most=len(newest)).onto(arrivals).where(is_open)
+
+        pending = summarise(accepted, width).unionByName(store.read(OPEN_BUCKETS).drop("day"))
+        closes = F.unix_micros("bucket") + micros(width) <= reached
+        with cached(coarsen(pending, width)) as buckets:
+            for state in (OPEN_BUCKETS, WATERMARK):
+                change.drop(state)
+            change.append_all(
+                [
+                    (CLOSED_BUCKETS, buckets.where(closes)),
+                    (OPEN_BUCKETS, buckets.where(~closes)),
+                    (WATERMARK, small_table(batch.sparkSession, [(reached,)], WATERMARK.columns)),
+                ]
+            )
+
+    return LiveJob("closing_rollup", update, [CLOSED_BUCKETS])
 
 
 def closed_buckets(stream: DataFrame, width: timedelta = FIVE_MINUTES, lateness: timedelta = HOUR) -> DataFrame:
     """A stream of summaries, each emitted once the newest reading is `lateness` past the end of its bucket.
 
-    Nothing is ever revised, so readings that come after that are not counted. `live_rollup` counts them all.
+    Nothing is ever revised, so readings that come after that are not counted. This uses Spark's own state
+    and watermark, so unlike in `closing_rollup`, which readings those are depends on where batches end.
     """
     return (
         stream.withWatermark("reading_time", interval(lateness))

@@ -1,5 +1,7 @@
 """The command line, from a folder of XML files to reports and upkeep."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,10 +14,12 @@ from tests.xml_samples import document
 
 REPORTS = [
     "completeness",
+    "detectors",
     "gaps",
     "latest_rollup",
     "longest_gaps",
     "recent_flow",
+    "refused_files",
     "rollup",
     "row_reduction",
     "speed_estimates",
@@ -37,6 +41,7 @@ def test_the_life_of_a_store(store, tmp_path, capsys):
 
     run("refresh", store.location)
     run("expire", store.location, "--now", "2024-01-16")
+    assert re.search(r"1 folders with (\d+) bytes .*\n +\1 .*day=2024-01-01\n", capsys.readouterr().out)
     run("archive", store.location, "--now", "2024-01-04T00:00:00+00:00", "--age-days", 1)
     assert (store.days(ARCHIVE), store.days(READINGS)) == ([at(DAY).date()], [at(2 * DAY).date()])
     assert len(store.days(HOURLY_SKETCHES)) == 3
@@ -46,6 +51,39 @@ def test_the_life_of_a_store(store, tmp_path, capsys):
     assert [line.rpartition("=")[2] for line in capsys.readouterr().out.split()] == ["2024-01-01", "2024-01-02"]
 
 
+def announced(capsys):
+    """The reports that the last command announced, after checking their row counts."""
+    reports = {}
+    for name, count, path in re.findall(r"(\w+): (\d+) rows in (?:file:)?(.*)", capsys.readouterr().out):
+        reports[name] = pq.read_table(path).to_pylist()
+        assert len(reports[name]) == int(count)
+    return reports
+
+
+def test_reports_deliver_every_row_and_questions_leave_the_store_alone(store, tmp_path, capsys):
+    for n in range(30):
+        # Made-up files, of which every second one is cut off on purpose.
+        text = document(f'begin="0" id="d{n}" speed="10" flow="{n}"', f'begin="300" id="d{n}" speed="20"')
+        (tmp_path / f"{n}.xml").write_text(text)
+        (tmp_path / f"{n} cut.xml").write_text(text[:-3])
+    run("ingest", store.location, tmp_path, "--start", "2024-01-01")
+    reports = announced(capsys)
+    assert (len(reports["refused_files"]), len(reports["rows_per_detector"])) == (30, 30)
+    run("rechunk", store.location, 7)
+    before = store.manifest()
+    run("status", store.location, "--reports", tmp_path / "reports")
+    assert len(announced(capsys)["rows_per_detector"]) == 30
+
+    run("ask", store.location, tmp_path / "reports", "d7", "unknown")
+    reports = announced(capsys)
+    assert sorted(tuple(row.values()) for row in reports["answers"]) == [
+        ("d7", 2, at(0), 7, 15, 1, at(0), 300),
+        ("unknown", 0, None, None, None, 0, None, None),
+    ]
+    assert [row["detector_id"] for row in reports["longest_gaps"]] == ["d7"]
+    assert store.manifest() == before
+
+
 def test_following_the_feed(store, sample_dir):
     feed = f"{sample_dir}/reading_feed.parquet"
     with pytest.raises(SystemExit, match="needs --data-dir"):

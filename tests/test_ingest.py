@@ -10,13 +10,15 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from loopwise.jobs.ingest import LoadReport, load_files, load_folder, reconcile_ledger, refused_files
+from loopwise.jobs.ingest import LoadReport, load_files, load_folder, reconcile_ledger, refused_files, rows_since
 from loopwise.queries import loading, runs, streams
 from loopwise.schemas import INPUT_TABLES
-from loopwise.session import PIECE_BYTES, using_settings
+from loopwise.session import BATCH_BYTES, PIECE_BYTES, using_settings
 from loopwise.sources.store import Store
 from loopwise.sources.tables import QUARANTINE, READINGS
+from loopwise.sources.xml_folder import stream_folder
 from loopwise.sources.xml_scan import cut_into_pieces, read_intervals
+from loopwise.streaming.intake import file_intake
 from tests.faults import Stopped, stopping_at_publication
 from tests.rows import at, bag, input_rows, table, tuples
 from tests.xml_samples import AWKWARD_TEXTS, document, loaded_readings, parse, status
@@ -145,7 +147,57 @@ def test_plainly_named_files_count_from_the_given_start_or_their_modification_ti
     (folder / "notes.txt").write_text("not a detector file")
     output = folder / "output.xml"
     for modified, start in ((50, at(1000)), (2000, None)):
-        output.write_text(document('begin="1.5" id="a"'))
+        output.write_text(document(f'begin="1.5" id="a" flow="{modified}"'))
         os.utime(output, (at(modified).timestamp(),) * 2)
         assert load_folder(store, str(folder), start) == LoadReport(files=1, loaded_rows=1)
     assert sorted(tuples(store.read(READINGS), "reading_time")) == [(at(1001.5),), (at(2001.5),)]
+    output.touch()
+    assert load_folder(store, str(folder)) == LoadReport()
+
+
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_declared_encodings_load_empty_files_are_refused_and_an_id_loads_once(spark, store, tmp_path, as_stream):
+    def declaring(encoding):
+        return f"""<?xml version="1.0" encoding='{encoding}'?><d><interval begin="1" id="Süd"/></d>"""
+
+    sound = {name: declaring(name).encode(name) for name in ("UTF-8", "ISO-8859-1", "UTF-16", "UTF-16BE", "GB18030")}
+    twins = {f"7@2024010{day}T000000.000000Z": sound["UTF-8"] for day in (1, 2)}
+    broken = {"no bytes": b"", "unknown": declaring("none").encode(), "lying": declaring("UTF-8").encode("latin-1")}
+    folder = tmp_path / "in box"
+    folder.mkdir()
+    for name, content in (sound | twins | broken).items():
+        (folder / f"{name}.xml").write_bytes(content)
+    with using_settings(spark, {PIECE_BYTES.key: 100}):
+        if as_stream:
+            file_intake(str(folder)).run(stream_folder(spark, str(folder), at(0)), store)
+        else:
+            load_folder(store, str(folder), at(0))
+    assert bag(store.read(READINGS), "detector_id", "reading_time") == {("Süd", at(1)): len(sound) + 1}
+    assert bag(refused_files(store), "file_name", "status") == Counter((f"{name}.xml", "broken") for name in broken)
+
+
+@pytest.mark.parametrize("source", ["table", "folder"])
+def test_a_load_that_stops_midway_keeps_its_finished_groups(spark, store, tmp_path, source):
+    texts = [document(f'begin="{n}" id="d{n % 2}"') for n in range(10, 30)]
+    folder = tmp_path / "xml"
+    folder.mkdir()
+    for n, text in enumerate(texts):
+        (folder / f"{n}.xml").write_text(text)
+
+    def load():
+        return load_files(store, file_table(spark, *texts)) if source == "table" else load_folder(store, str(folder))
+
+    with using_settings(spark, {BATCH_BYTES.key: 10 * len(texts[0])}):
+        with stopping_at_publication(2), pytest.raises(Stopped):
+            load()
+        halfway, finished = store.manifest(), store.read(READINGS).count()
+        assert 0 < finished < 20
+        assert load() == LoadReport(files=20 - finished, loaded_rows=20 - finished)
+    before, loaded, stored = zip(*tuples(rows_since(store, halfway).drop("detector_id")), strict=True)
+    assert (sum(before), sum(loaded), stored) == (finished, 20 - finished, (10, 10))
+
+
+def test_small_files_are_parsed_by_the_task_that_reads_them(spark):
+    text = F.lit(document('begin="1" id="a"')).alias("xml_text")
+    records = read_intervals(spark.range(5, numPartitions=5).select(F.col("id").alias("file_id"), text))
+    assert sorted(tuples(records.select("file_id", F.spark_partition_id()))) == [(n, n) for n in range(5)]

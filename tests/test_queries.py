@@ -27,6 +27,7 @@ SQL = {
     loading.create_readings_store: loading.STORED_DAYS_SQL,
     loading.repeated_file_loads: loading.REPEATED_FILES_SQL,
     runs.detector_analysis_report: runs.DETECTOR_SUMMARY_SQL,
+    runs.named_detector_report: runs.DETECTOR_ANSWERS_SQL,
     ranges.recent_flow_report: ranges.RECENT_FLOW_SQL,
     ranges.read_time_range: ranges.TIME_RANGE_SQL,
     ranges.range_request_report: ranges.RANGE_ANSWERS_SQL,
@@ -55,6 +56,8 @@ SQL = {
     upkeep.compact_old_days: upkeep.COMPACTED_DAYS_SQL,
     upkeep.drop_expired_days: upkeep.EXPIRED_DAYS_SQL,
     upkeep.downsample_then_expire: upkeep.TIERED_DAYS_SQL,
+    upkeep.store_upkeep_run: upkeep.KEPT_GRAINS_SQL,
+    upkeep.rechunk_store: upkeep.WEEKLY_CHUNKS_SQL,
     upkeep.upsert_feed_readings: upkeep.MERGED_READINGS_SQL,
     quality.deduplicate_readings: quality.CLEAN_READINGS_SQL,
     quality.shifted_reloads: quality.SHIFTED_COPIES_SQL,
@@ -80,6 +83,7 @@ SQL = {
     roads.congested_areas: roads.AREAS_SQL,
     roads.nearest_metered_edge: roads.BORROWED_SPEEDS_SQL,
     streams.stream_rollup: streams.FEED_ROLLUP_SQL,
+    streams.stream_closed_buckets: streams.CLOSED_BUCKETS_SQL,
     streams.stream_late_readings: streams.LATE_READINGS_SQL,
     streams.backfill_late_readings: streams.BACKFILLED_DAYS_SQL,
     streams.stream_deduplicate_feed: streams.DISTINCT_FEED_SQL,

@@ -13,14 +13,15 @@ from loopwise.jobs import upkeep
 from loopwise.jobs.analysis import run_all
 from loopwise.jobs.merge import merge_feed, readings_with_origin
 from loopwise.jobs.readings import append_readings, create_store, read_readings
-from loopwise.jobs.summaries import GRAINS, refresh_grains, refresh_rollup
+from loopwise.jobs.summaries import GRAIN_WIDTHS, GRAINS, read_grains, refresh_grains, refresh_rollup, refresh_sketches
 from loopwise.operators.rollups import downsample, rollup_report
 from loopwise.queries.upkeep import compact_store
 from loopwise.schemas import ARRIVAL, READING
-from loopwise.session import using_settings
+from loopwise.session import STEP_BYTES, using_settings
+from loopwise.sources.folders import Folder
 from loopwise.sources.inputs import read_history, read_input
 from loopwise.sources.store import Change, ConcurrentChange, Store
-from loopwise.sources.tables import FIVE_MINUTE_ROLLUP, READINGS
+from loopwise.sources.tables import FIVE_MINUTE_ROLLUP, HOURLY_SKETCHES, READINGS
 from tests.faults import Stopped, stopping_at_publication
 from tests.rows import DAY, HOUR, arrival, at, bag, input_rows, reading, table, tuples
 
@@ -210,6 +211,80 @@ def test_a_late_reading_reaches_the_weekly_rollup_despite_a_stop(spark, filled):
     assert bag(rollup_report(filled.read(GRAINS["week"]))) == bag(downsample(filled.read(READINGS), WEEK))
 
 
+@pytest.mark.parametrize(("policy", "chunk_days"), [(upkeep.drop_older_than, 1), (upkeep.archive_older_than, 2)])
+def test_summaries_count_every_reading_ever_stored(spark, store, policy, chunk_days):
+    def refresh():
+        refresh_rollup(store)
+        refresh_grains(store)
+        refresh_sketches(store)
+
+    late = [reading("a", 12 * HOUR + n, flow=n) for n in range(4)]
+    create_store(store, table(spark, HISTORY), chunk_days)
+    refresh()
+    # The first and the third are dropped before any refresh has seen them.
+    for row, then in zip(late, [lambda: policy(store, at(10 * DAY), WEEK), refresh] * 2, strict=True):
+        append_readings(store, table(spark, [row]))
+        then()
+
+    everything = table(spark, HISTORY + late)
+    assert store.read(READINGS).count() < len(HISTORY)
+    for grain, width in GRAIN_WIDTHS.items():
+        assert bag(rollup_report(read_grains(store, [grain]))) == bag(downsample(everything, width))
+    sketch = store.read(HOURLY_SKETCHES).where(F.col("hour_start") == at(12 * HOUR))
+    assert tuples(sketch.select("records", F.hll_sketch_estimate("detectors"))) == [(6 + len(late), 3)]
+    done = store.manifest()
+    refresh()
+    assert store.manifest() == done
+
+
+def test_upkeep_finishes_after_a_stop_and_then_changes_nothing(filled, history):
+    with stopping_at_publication(5), pytest.raises(Stopped):
+        upkeep.run_upkeep(filled, at(15 * DAY), age=WEEK, keep=2 * WEEK)
+    upkeep.run_upkeep(filled, at(15 * DAY))
+    assert (filled.days(READINGS), upkeep.uncompacted_days(filled)) == ([day(1), day(2), day(3)], [])
+    assert bag(rollup_report(filled.read(FIVE_MINUTE_ROLLUP))) == bag(downsample(history))
+    done = filled.manifest()
+    upkeep.run_upkeep(filled, at(15 * DAY))
+    assert filled.manifest() == done
+
+
+def test_appends_reads_merges_and_expiry_follow_a_new_chunk_width(spark, filled, history):
+    with stopping_at_publication(), pytest.raises(Stopped):
+        upkeep.rechunk(filled, 7)
+    assert filled.days(READINGS) == [day(n) for n in range(4)]
+    upkeep.rechunk(filled, 7)
+    assert bag(filled.read(READINGS), *READING) == bag(history)
+    assert all(sort_keys(file) == sorted(sort_keys(file)) for file in files(filled.read(READINGS)))
+
+    reopened = Store(spark, filled.location)
+    append_readings(reopened, table(spark, [reading("a", 9 * DAY)]))
+    merge_feed(reopened, table(spark, [arrival(1, 0, reading("a", 9 * DAY, flow=5))], ARRIVAL))
+    assert reopened.days(READINGS) == [day(0), day(7)]
+    assert tuples(read_readings(reopened, at(8 * DAY)), "flow") == [(5,)]
+    assert upkeep.drop_older_than(reopened, at(20 * DAY), WEEK) == [day(0)]
+
+
+def test_compaction_steps_are_bounded_in_bytes_and_report_what_they_retire(spark, filled):
+    before = filled.manifest()
+    with using_settings(spark, {STEP_BYTES.key: 1}):
+        done = upkeep.compact(filled, [day(0), day(1)])
+    assert filled.manifest().version == before.version + 2
+    retired = filled.retired_since(before)
+    assert list(retired) == filled.obsolete_folders()
+    assert all(size >= old.bytes_before for size, old in zip(retired.values(), done, strict=True))
+
+
+def test_the_newest_of_many_versions_is_found_with_few_probes(spark, store, monkeypatch):
+    probes, is_file = [], Folder.is_file
+    for version in range(1, 101):
+        with store.change() as change:
+            change.record_batch("stream", version)
+        assert Store(spark, store.location).manifest().version == version
+    monkeypatch.setattr(Folder, "is_file", lambda folder, name: probes.append(name) or is_file(folder, name))
+    assert Store(spark, store.location).manifest() == store.manifest()
+    assert 0 < len(probes) < 16
+
+
 def test_a_merge_lets_the_latest_arrival_stand_across_runs(spark, filled):
     def feed(arrival_id, flow):
         return table(spark, [arrival(arrival_id, 5 * DAY, reading("a", 12 * HOUR, flow=flow))], ARRIVAL)

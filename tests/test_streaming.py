@@ -3,6 +3,7 @@
 import os
 from dataclasses import replace
 from datetime import timedelta
+from itertools import groupby
 from random import Random
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from loopwise.jobs.ingest import refused_files
 from loopwise.jobs.readings import create_store
+from loopwise.operators.rollups import downsample, rollup_report
 from loopwise.queries import streams
 from loopwise.schemas import ARRIVAL
 from loopwise.sources.inputs import stream_feed
@@ -24,7 +26,8 @@ from tests.rows import DAY, HOUR, arrival, arrow_table, at, bag, input_rows, rea
 from tests.test_queries import SQL
 from tests.xml_samples import document
 
-FEED_QUERIES = [query for query in SQL if query.__module__ == streams.__name__]
+# Closed buckets depend on the order of deliveries by design, and have a test of their own.
+FEED_QUERIES = [each for each in SQL if each.__module__ == streams.__name__ and each != streams.stream_closed_buckets]
 
 
 class Inbox:
@@ -108,6 +111,66 @@ def test_alerts_are_raised_and_withdrawn_while_the_stream_runs(spark, store, inb
         query.stop()
 
 
+@pytest.mark.parametrize(
+    "name", ["live_rollup", "live_peaks", "live_alerts", "live_deviation", "live_latest", "live_gaps", "live_speeds"]
+)
+def test_a_batch_writes_as_much_as_it_brings_and_merging_chunks_changes_no_row(spark, store, inbox, name):
+    def rows_in(chunks):
+        tables = {kept.name: kept for kept in job.appends_to}
+        return sum(store.read_chunks(tables[chunk.table], [chunk]).count() for chunk in chunks)
+
+    def contents():
+        return [bag(store.read(kept).selectExpr("to_json(struct(*))")) for kept in job.appends_to]
+
+    bulk = [reading(f"d{n}", 200 * step, flow=60, speed=5) for n in range(30) for step in range(500)]
+    schema = {"detector_id": "string", "edge_id": "string", "speed_limit": "double"}
+    inputs = {"live_alerts": [table(spark, [("d0", "e", 20.0)], schema)], "live_deviation": [table(spark, bulk)]}
+    job = (vars(aggregates) | vars(series))[name](*inputs.get(name, []))
+    job.run(inbox.send(*bulk), store)
+    before = set(store.manifest().chunks)
+    job.run(inbox.send(*[reading("d0", seconds, flow=1, speed=15) for seconds in (310, DAY + 310)]), store)
+    after = set(store.manifest().chunks)
+    assert before < after
+    assert rows_in(after - before) <= 16
+
+    unmerged = contents()
+    with store.change() as change:
+        for kept in job.appends_to:
+            change.compact(kept, change.draft.chunks_of(kept))
+    assert contents() == unmerged
+    assert rows_in(store.manifest().chunks) == sum(rows.total() for rows in unmerged)
+
+
+def test_a_rollup_over_many_batches_stays_exact_and_small(spark, store, inbox):
+    readings = [reading("d", n % 3 * DAY + n, flow=n) for n in range(36)]
+    for batch in range(12):
+        inbox.send(*readings[3 * batch : 3 * batch + 3])
+    job = replace(aggregates.live_rollup(), chunks_per_merge=4)
+    with stopping_at_publication(8, just_after=True), pytest.raises(StreamingQueryException, match="Stopped"):
+        job.run(inbox.stream(), store)
+    job.run(inbox.stream(), Store(spark, store.location))
+    assert bag(rollup_report(store.read(aggregates.LIVE_ROLLUP))) == bag(downsample(table(spark, readings)))
+    assert store.read_chunks(aggregates.LIVE_ROLLUP, store.manifest().chunks).count() == 9
+
+
+def test_closed_buckets_are_the_same_delivery_by_delivery_and_are_never_revised(spark, sample_dir, store, inbox):
+    arrivals = input_rows(sample_dir, "reading_feed")
+    for _, deliveries in groupby(sorted(arrivals, key=half_day_received), key=half_day_received):
+        inbox.deliver(list(deliveries))
+    job = watermarked.closing_rollup()
+    with stopping_at_publication(2, just_after=True), pytest.raises(StreamingQueryException, match="Stopped"):
+        job.run(inbox.stream(), store)
+    emitted = store.manifest().chunks_of(watermarked.CLOSED_BUCKETS)
+    job.run(inbox.stream(), Store(spark, store.location))
+    assert emitted and set(emitted) <= set(store.manifest().chunks)
+    closed = rollup_report(store.read(watermarked.CLOSED_BUCKETS))
+    assert_same_table(closed.toArrow(), run_sql(streams.CLOSED_BUCKETS_SQL, sample_dir))
+
+
+def half_day_received(row):
+    return row["received_at"].date(), row["received_at"].hour // 12
+
+
 def test_a_row_that_the_store_refuses_does_not_block_the_stream(store, inbox):
     intake.timely_intake().run(inbox.send(reading("x" * 51, 0), reading(None, 0), reading("fine", 0)), store)
     assert tuples(store.read(READINGS), "detector_id") == [("fine",)]
