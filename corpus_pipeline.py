@@ -5,6 +5,8 @@ tables. All but the last return some of those rows unchanged, extra columns incl
 gives empty output.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loopwise.llm.decontamination import drop_contaminated
@@ -14,6 +16,7 @@ from loopwise.llm.near_duplicates import drop_near_duplicates
 from loopwise.llm.quality import keep_good_quality, train_quality_model
 from loopwise.llm.queries import MIX_SHARE, standard_mix
 from loopwise.plans.workspace import scratch, written
+from loopwise.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in earlier:
             docs = keep(stage(spark, docs, sf_dir))
         return written(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
