@@ -4,6 +4,7 @@ A group is cut into parts of bounded cost, and two parts make a tile. Every pair
 exactly one tile, so a huge group is spread over the cluster and still loses no comparison.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loopwise.functions.clock import steps
 from loopwise.plans.skew import Lookup
 from loopwise.plans.workspace import Keep
 from loopwise.session import task_count
@@ -20,6 +22,8 @@ from loopwise.session import task_count
 _TILE = ("group", "first_part", "second_part")
 # Copying a few active members is cheap, so they meet the passive ones in smaller parts, which spread better.
 _PASSIVE_PER_ACTIVE = 64
+_SMALLEST_PART = 32
+_TILES_PER_TASK = 4
 
 Compare = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch | None]
 
@@ -30,15 +34,25 @@ def compare_within_groups(members: DataFrame, compare: Compare, schema: str, par
     Members also have a `cost`, and a `draw`: a hash of the member that picks its part. `compare` is
     given the members of a tile and a mask of the pairs that are due, with a row for each of the
     leading members and a column for each of all.
+
+    Parts cost about `part_cost` at most, and less if a tile would otherwise outweigh a task's fair share.
     """
-    active, cost = F.col("active"), F.col("cost")
-    active_cost, passive_cost = F.sum(F.when(active, cost)), F.sum(F.when(~active, cost))
-    passive_part_cost = F.least(active_cost * _PASSIVE_PER_ACTIVE, F.lit(2 * part_cost))
-    cuts = members.groupBy("group").agg(
+    active, cost, tasks = F.col("active"), F.col("cost"), task_count(members.sparkSession)
+    active_cost, passive_cost = F.col("active_cost"), F.col("passive_cost")
+    costs = members.groupBy("group").agg(
+        F.sum(F.when(active, cost).otherwise(0)).alias("active_cost"),
+        F.sum(F.when(active, 0).otherwise(cost)).alias("passive_cost"),
+    )
+    costs = keep(costs.where(active_cost + passive_cost > min(part_cost, _SMALLEST_PART)))
+    work = costs.agg(F.sum(active_cost * (active_cost / 2 + passive_cost))).first()[0] or 0
+    part_cost = min(part_cost, max(math.isqrt(int(work) // (_TILES_PER_TASK * tasks)), _SMALLEST_PART))
+    passive_part_cost = F.least(F.greatest(active_cost, F.lit(1)) * _PASSIVE_PER_ACTIVE, F.lit(2 * part_cost))
+    cuts = costs.select(
+        "group",
         F.ceil(active_cost / part_cost).alias("active_parts"),
         F.ceil(passive_cost / passive_part_cost).alias("passive_parts"),
     )
-    large = Lookup(keep(cuts.where(F.greatest("active_parts", "passive_parts") > 1)), ["group"])
+    large = Lookup(cuts.where(F.greatest("active_parts", "passive_parts") > 1), ["group"])
 
     # Active parts are numbered first. Each meets every later part, and itself along with the first passive one.
     actives, passives = (F.coalesce(name, F.lit(1)) for name in ("active_parts", "passive_parts"))
@@ -46,7 +60,7 @@ def compare_within_groups(members: DataFrame, compare: Compare, schema: str, par
     dealt = (
         large.onto(members, "left")
         .withColumn("part", F.when(active, F.pmod("draw", actives)).otherwise(actives + F.pmod("draw", passives)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), actives + F.when(active, passives).otherwise(0) - 1)))
+        .withColumn("other", F.explode(steps(F.lit(0), actives + F.when(active, passives).otherwise(0) - 1, 1)))
         .where(part != other)
         .withColumns({"first_part": F.least(part, other), "second_part": F.greatest(part, other)})
         .withColumns({"leads": part < other, "meets_itself": F.col("second_part") == actives})
@@ -63,7 +77,7 @@ def compare_within_groups(members: DataFrame, compare: Compare, schema: str, par
                 yield found
 
     return (
-        dealt.repartition(task_count(members.sparkSession), *_TILE)
+        dealt.repartition(tasks, *_TILE)
         .sortWithinPartitions(*_TILE, F.desc("leads"))
         .mapInArrow(compare_tiles, schema)
     )
