@@ -39,6 +39,7 @@ _MATCH = pa.schema({name: pa.int64() for name in ("segment", "place", "doc_id",
 _POSITION_BITS = 32
 _CANDIDATES_AT_ONCE = 2**19
 _SEGMENT_DOCUMENTS = 2**14
+_ROWS_PER_BATCH = 2**14
 
 
 def terms(text: Column | str) -> Column:
@@ -107,8 +108,9 @@ def find_phrases(index: DataFrame, phrases: DataFrame, keep: Keep, slop: int = 0
 
 
 def _inverted(docs: pa.RecordBatch, segment: int) -> Iterator[pa.RecordBatch]:
-    words = split_words(docs["text"], ALPHANUMERIC)
-    coded = pc.dictionary_encode(pa.array(words.hashes.view(np.int64)))
+    words = [split_words(docs["text"][piece], ALPHANUMERIC) for piece in pieces(docs["text"])]
+    lengths = np.concatenate([piece.counts for piece in words])
+    coded = pc.dictionary_encode(pa.array(np.concatenate([piece.hashes for piece in words]).view(np.int64)))
     codes = coded.indices.to_numpy().astype(np.int64)
     positions = np.sort(codes << _POSITION_BITS | np.arange(len(codes))).astype("<u4")
     counts = np.bincount(codes)
@@ -118,12 +120,13 @@ def _inverted(docs: pa.RecordBatch, segment: int) -> Iterator[pa.RecordBatch]:
     buffers = [None, pa.py_buffer(offsets * gaps.itemsize), pa.py_buffer(gaps)]
     packed = pa.Array.from_buffers(pa.large_binary(), len(counts), buffers).cast(pa.binary())
     for columns in (
-        {"count": words.counts, "place": np.arange(len(docs)), "doc_id": docs["doc_id"]},
+        {"count": lengths, "place": np.arange(len(docs)), "doc_id": docs["doc_id"]},
         {"count": counts, "term": coded.dictionary, "gaps": packed},
     ):
         rows = len(columns["count"])
         columns["segment"] = np.full(rows, segment)
-        yield pa.record_batch([columns.get(field.name, pa.nulls(rows, field.type)) for field in _INDEX], schema=_INDEX)
+        whole = pa.table([columns.get(field.name, pa.nulls(rows, field.type)) for field in _INDEX], schema=_INDEX)
+        yield from whole.to_batches(_ROWS_PER_BATCH)
 
 
 class _Lists(NamedTuple):
