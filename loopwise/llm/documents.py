@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loopwise.plans.skew import Lookup
-from loopwise.plans.workspace import small_table
 from loopwise.schemas import Schema
 
 CORPUS_TABLES: Mapping[str, Schema] = {
@@ -53,12 +52,10 @@ def training_sample(docs: DataFrame, labels: DataFrame, size: int, max_strata: i
         raise ValueError(f"the labels have more than {min(max_strata, size)} classes")
     quota = size // max(len(strata), 1)
     # A generous first cut by hash leaves the ranking below a few times the quota to sort.
-    odds = [(stratum, (2 * quota + 50) / total) for stratum, total in strata]
-    odds = small_table(docs.sparkSession, odds, {"stratum": "string", "odds": "double"})
+    odds = [F.when(F.col("stratum") == stratum, (2 * quota + 50) / total) for stratum, total in strata]
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
     chosen = (
-        labels.join(F.broadcast(odds), "stratum")
-        .where(draw < F.col("odds"))
+        labels.where(draw < F.coalesce(*odds, F.lit(0.0)))
         .distinct()
         .withColumn("rank", F.row_number().over(Window.partitionBy("stratum").orderBy(draw, "doc_id", "label")))
         .where(F.col("rank") <= quota)
