@@ -225,16 +225,17 @@ def _fit_machine(texts: pa.Array, signs: np.ndarray, cost: float) -> np.ndarray:
         bags = counted(np.tile(rows_of(lengths), len(features)), features.ravel())
         values = (bags.items != _NO_GRAM) * bags.counts * (signs[piece] / np.sqrt(lengths))[bags.rows]
         cuts = np.flatnonzero(np.diff(bags.rows)) + 1
-        touched, values = bags.items.astype(np.int32), values.astype(np.float32)
+        # In 16 bits `_NO_GRAM` wraps around to feature 0. Its value is 0, and `np.add.at` allows for the repeat.
+        touched, values = bags.items.astype(np.uint16), values.astype(np.float16)
         vectors += zip(np.split(touched, cuts), np.split(values, cuts), strict=True)
 
     weights, multipliers = np.zeros(_NO_GRAM + 1), np.zeros(len(vectors))
     shuffler = np.random.default_rng(0)
     for _ in range(_PASSES):
         for example in shuffler.permutation(len(vectors)):
-            touched, values = vectors[example]
+            touched, values = vectors[example][0], vectors[example][1].astype(float)
             shortfall, multiplier = 1 - weights.take(touched) @ values, multipliers[example]
             if shortfall > 0 or multiplier > 0:
                 multipliers[example] = min(max(multiplier + shortfall / (values @ values), 0), cost)
-                weights[touched] += (multipliers[example] - multiplier) * values
+                np.add.at(weights, touched, (multipliers[example] - multiplier) * values)
     return weights

@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from loopwise.llm.arrays import enumerated, offsets_of, rows_of, stretches
-from loopwise.llm.texts import ALPHANUMERIC, pieces, split_words, text_function
+from loopwise.llm.texts import ALPHANUMERIC, pieces, split_words, text_function, use_small_batches
 from loopwise.plans.skew import Lookup
 from loopwise.plans.workspace import Keep
 from loopwise.session import GROUP_ROWS, Limit
 
-# The text whose postings are built, and later searched, in one piece.
+# The most text whose postings are built, and later searched, in one piece. A segment never spans Arrow batches.
 SEGMENT_BYTES = Limit("spark.loopwise.segmentBytes", 2**23)
 
 # A row with a `term` holds the `gaps` between its `count` positions. A row without one is the document
@@ -57,6 +57,7 @@ def build_index(docs: DataFrame) -> DataFrame:
 
     Every row is a document of its own, also if its `doc_id` is null or repeated. Null has no words.
     """
+    use_small_batches(docs.sparkSession)
     size = SEGMENT_BYTES.of(docs.sparkSession)
 
     def invert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
