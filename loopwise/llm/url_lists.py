@@ -5,11 +5,12 @@ host and its subdomains, and that path and all below it. In patterns and URLs al
 port, query and fragment are ignored, as are percent escapes, empty segments and the case of the host.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loopwise.functions.clock import WEEK, floor_to, micros
 from loopwise.plans.skew import Lookup
 from loopwise.plans.slices import Running, time_slices, with_running
 from loopwise.plans.workspace import scratch, written
@@ -17,6 +18,9 @@ from loopwise.plans.workspace import scratch, written
 _ENTRY = ["list_name", "pattern"]
 _VERDICT = ("blocked", *_ENTRY, "valid_from", "valid_to")
 _HOST_AND_PATH = r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
+# Lists go back for years, so the days of an entry are summed up by longer periods before they meet.
+_PERIOD = 8 * WEEK
+_TEXT_BYTES_PER_ROW = 32
 
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
@@ -34,10 +38,9 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
         .groupBy(*_ENTRY, time)
         .agg(F.bool_or(listed).alias("listed"))
     )
-    slices = time_slices(states, _ENTRY, "changed_at")
     next_removal = {"valid_to": Running(F.min, F.when(~listed, time), backward=True)}
     return (
-        with_running(slices.cut(states, time), _ENTRY, slices.parts, F.unix_micros(time), next_removal)
+        _along_time(states, "changed_at", next_removal)
         .where(listed)
         .groupBy(*_ENTRY, "valid_to")
         .agg(F.min(time).alias("valid_from"))
@@ -56,27 +59,40 @@ def judge_captures(captures: DataFrame, intervals: DataFrame, allow_lists: Colle
     visit = F.unhex(F.md5(F.concat(F.unix_micros("fetched_at").cast("string"), F.lit(" "), "url"))).alias("visit")
     with scratch(captures.sparkSession) as keep:
         intervals = keep(intervals)
-        entries = Lookup(keep(intervals.select(*_ENTRY).distinct()), ["pattern"])
+        entries = _lookup(keep(intervals.select(*_ENTRY).distinct()), ["pattern"])
         candidates = captures.select(
             visit, "fetched_at", _labels("url").alias("labels"), _segments("url").alias("segments")
         ).select("visit", "fetched_at", F.explode(_covering_patterns(entries.table)).alias("pattern"))
-        listed_once = keep(entries.onto(candidates.where(F.col("fetched_at").isNotNull())))
-        in_force = keep(_in_force(keep(listed_once.drop("visit").distinct()), intervals))
+        ever_listed = keep(entries.onto(candidates.where(F.col("fetched_at").isNotNull())))
+        in_force = keep(_in_force(keep(ever_listed.drop("visit").distinct()), intervals))
 
         precedence = F.struct(-F.length("pattern"), ~F.col("blocked"), *_VERDICT)
         verdicts = written(
-            Lookup(in_force, [*_ENTRY, "fetched_at"])
-            .onto(listed_once)
+            _lookup(in_force, [*_ENTRY, "fetched_at"])
+            .onto(ever_listed)
             .withColumn("blocked", ~F.col("list_name").isin(list(allow_lists)))
             .groupBy("visit")
             .agg(F.min(precedence).alias("verdict"))
             .select("visit", *[f"verdict.{name}" for name in _VERDICT])
         )
     packed = captures.drop(*_VERDICT).select(visit, F.struct("*").alias("capture"))
-    judged = Lookup(verdicts, ["visit"]).onto(packed, "left").fillna({"blocked": False})
+    judged = _lookup(verdicts, ["visit"]).onto(packed, "left").fillna({"blocked": False})
     return judged.select("capture.*", *_VERDICT)
 
 
+def _lookup(entries: DataFrame, keys: Sequence[str]) -> Lookup:
+    """Patterns may be of any length, so their bytes count as further rows in deciding whether to broadcast."""
+    rows = 1 + F.ceil(F.octet_length(F.concat(*_ENTRY)) / _TEXT_BYTES_PER_ROW)
+    return Lookup(entries, keys, at_most=entries.agg(F.sum(rows)).first()[0] or 0)
+
+
+def _along_time(rows: DataFrame, time: str, totals: Mapping[str, Running]) -> DataFrame:
+    """Running totals per entry, in slices, since one entry may cover a third of all captures."""
+    slices = time_slices(rows, _ENTRY, time)
+    parts = [floor_to(F.col("slice"), micros(_PERIOD)), *slices.parts]
+    return with_running(slices.cut(rows, time), _ENTRY, parts, F.unix_micros(time), totals)
+
+
 def _labels(url: str) -> Column:
     return F.array_remove(F.split(F.lower(F.regexp_extract(url, _HOST_AND_PATH, 1)), r"\."), "")
 
@@ -105,13 +121,11 @@ def _covering_patterns(entries: DataFrame) -> Column:
 
 def _in_force(asked: DataFrame, intervals: DataFrame) -> DataFrame:
     """The as-of join: sort the instants in among an entry's intervals, and carry the latest one along to each."""
-    time = F.col("time")
     timeline = asked.unionByName(intervals, allowMissingColumns=True)
     timeline = timeline.withColumn("time", F.coalesce("fetched_at", "valid_from"))
-    slices = time_slices(timeline, _ENTRY, "time")
     latest = {"latest": Running(F.max, F.when(F.col("fetched_at").isNull(), F.struct("valid_from", "valid_to")))}
     return (
-        with_running(slices.cut(timeline, time), _ENTRY, slices.parts, F.unix_micros(time), latest)
+        _along_time(timeline, "time", latest)
         .select(*_ENTRY, "fetched_at", "latest.*")
         .where(F.col("fetched_at") >= F.col("valid_from"))
         .where(F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
