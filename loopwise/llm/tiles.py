@@ -54,8 +54,9 @@ def compare_within_groups(members: DataFrame, compare: Compare, schema: str, par
     )
     large = Lookup(cuts.where(F.greatest("active_parts", "passive_parts") > 1), ["group"])
 
-    # Active parts are numbered first. Each meets every later part, and itself along with the first passive one.
-    actives, passives = (F.coalesce(name, F.lit(1)) for name in ("active_parts", "passive_parts"))
+    # Active parts are numbered first. Each meets every later part, and itself along with the first passive
+    # one, so that one must exist even if it is empty.
+    actives, passives = F.coalesce("active_parts", F.lit(1)), F.greatest("passive_parts", F.lit(1))
     part, other = F.col("part"), F.col("other")
     dealt = (
         large.onto(members, "left")
