@@ -3,6 +3,7 @@
 Equal vectors are reduced to one. Each remaining vector is sent to its own cell in every table, and
 to the cells that it probes, and a cell compares its residents with all that arrive by a matrix
 product. A task returns only counts and enough links to connect, so pairs never become rows.
+The members of a dense cloud's core are linked by counting them, and compared only with outsiders.
 """
 
 from collections.abc import Iterator
@@ -15,11 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loopwise.llm.components import components, least_reachable
+from loopwise.llm.cores import find_clouds, links_inside_cores, resting_cores, with_core
 from loopwise.llm.lattice import LatticeHash, lattice_hash_for
 from loopwise.llm.tiles import compare_within_groups
 from loopwise.plans.graph import renamed
 from loopwise.plans.skew import Lookup
-from loopwise.plans.workspace import scratch, written
+from loopwise.plans.workspace import Keep, scratch, written
 from loopwise.session import Limit
 
 # The residents of one cell that are compared in one piece.
@@ -48,12 +50,7 @@ def vector_components(
         equal = rows.where(_usable()).groupBy("embedding")
         unique = keep(equal.agg(F.min("node").alias("node"), F.count("*").alias("copies")))
         search = _Search(lattice_hash_for(unique.count(), threshold, recall, cell_size, probes), threshold)
-        hashed = keep(unique.withColumn("cells", F.arrow_udf(search.cell_lists, "array<bigint>")("embedding")))
-        members = hashed.select(*unique.columns, F.posexplode("cells").alias("place", "group")).withColumns(
-            {"active": F.col("place") % (1 + probes) == 0, "cost": F.lit(1), "draw": F.xxhash64("embedding")}
-        )
-        part = PART_VECTORS.of(vectors.sparkSession)
-        found = keep(compare_within_groups(members, search.links, "a bigint, b bigint, links bigint", part, keep))
+        found = _links(unique, search, cell_size, keep)
 
         degrees = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
         outcomes = unique.select(_fingerprint().alias("fingerprint"), "node", "copies").join(degrees, "node", "left")
@@ -112,7 +109,7 @@ class _Search:
         scaled = _scaled(tile["embedding"])
         norms = np.linalg.norm(scaled, axis=1)
         cosines = scaled[: len(due)] @ scaled.T / np.outer(norms[: len(due)], norms)
-        pairs = np.array(np.nonzero(due & (cosines >= self.threshold)))
+        pairs = _uncounted(tile, np.array(np.nonzero(due & (cosines >= self.threshold))))
         if not pairs.size:
             return None
         linked = np.bincount(pairs.ravel(), minlength=len(tile)) > 0
@@ -132,6 +129,38 @@ class _Search:
         return pa.record_batch({"a": nodes, "b": roots, "links": links})
 
 
+def _links(unique: DataFrame, search: _Search, cell_size: int, keep: Keep) -> DataFrame:
+    """Rows that connect a vector `a` to a node `b`, and whose `links` add up to the rows that `a` is linked with."""
+    hashed = keep(unique.withColumn("cells", F.arrow_udf(search.cell_lists, "array<bigint>")("embedding")))
+    clouds = find_clouds(_in_cells(hashed, search.lattice).where("resident"), search.threshold, cell_size, keep)
+    if clouds is None:
+        return _compared(_in_cells(hashed, search.lattice).withColumn("core", F.lit(None).cast("bigint")), search, keep)
+    cored = keep(with_core(hashed, clouds, search.threshold, keep))
+    members = resting_cores(_in_cells(cored, search.lattice), cell_size, keep)
+    return _compared(members, search, keep).union(links_inside_cores(cored, keep))
+
+
+def _in_cells(hashed: DataFrame, lattice: LatticeHash) -> DataFrame:
+    resident = F.col("place") % (1 + lattice.probes) == 0
+    return (
+        hashed.select("*", F.posexplode("cells").alias("place", "group"))
+        .withColumns({"resident": resident, "active": resident, "cost": F.lit(1), "draw": F.xxhash64("embedding")})
+        .drop("cells", "place")
+    )
+
+
+def _compared(members: DataFrame, search: _Search, keep: Keep) -> DataFrame:
+    part = PART_VECTORS.of(members.sparkSession)
+    return keep(compare_within_groups(members, search.links, "a bigint, b bigint, links bigint", part, keep))
+
+
+def _uncounted(tile: pa.RecordBatch, pairs: np.ndarray) -> np.ndarray:
+    """The pairs that meet in a tile's cell, as one of them is resident there, and that no core has linked already."""
+    resident = tile["resident"].to_numpy(zero_copy_only=False)
+    same_core = pc.equal(tile["core"].take(pairs[0]), tile["core"].take(pairs[1])).fill_null(False)
+    return pairs[:, resident[pairs].any(axis=0) & ~same_core.to_numpy(zero_copy_only=False)]
+
+
 def _scaled(embeddings: pa.Array) -> np.ndarray:
     """Vectors of one length, each times a power of two, which is exact and keeps their squares from overflowing."""
     values = embeddings.flatten().to_numpy().astype(float).reshape(len(embeddings), -1)

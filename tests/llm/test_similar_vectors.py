@@ -4,11 +4,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from loopwise.llm import similar_vectors
 from loopwise.llm.documents import read_table
 from loopwise.llm.lattice import ROOTS, lattice_hash_for, nearest_points
 from loopwise.llm.queries import near_duplicate_vectors
 from loopwise.llm.similar_vectors import PART_VECTORS, vector_components
+from loopwise.llm.tiles import compare_within_groups
 from loopwise.plans.workspace import small_table
 from loopwise.session import using_settings
 from tests.llm.corpus import least_connected, with_clashing_columns
@@ -75,6 +78,35 @@ def test_a_cloud_cut_into_many_tiles_counts_every_link_once(spark, as_if_huge):
     assert sorted(map(tuple, found.collect())) == from_all_pairs(vectors)
 
 
+def test_clouds_with_cores_and_ragged_edges_count_every_link_once(spark):
+    random = np.random.default_rng(5)
+    # Two clouds that touch. Each has a dense middle and thins out to well beyond the threshold.
+    spreads = np.concatenate([np.full(300, 0.01), np.linspace(0.01, 0.08, 100)])[:, None]
+    clouds = [centre + spreads * random.standard_normal((400, 64)) for centre in pairs_at(random, 1, 0.88)]
+    vectors = np.concatenate([*clouds, clouds[0][[0] * 20], 3 * clouds[1][:5], *pairs_at(random, 50, 0.5)])
+    random.shuffle(vectors)
+    found = vector_components(small_table(spark, enumerate(vectors.tolist()), VECTORS), recall=1 - 1e-9, cell_size=64)
+    assert sorted(map(tuple, found.collect())) == from_all_pairs(vectors)
+
+
+def test_the_members_of_a_dense_cloud_are_not_compared_with_each_other(spark, monkeypatch):
+    comparisons = []
+
+    def counting(members, *arguments):
+        sizes = members.groupBy("group").agg((F.count_if("active") * F.count("*")).alias("pairs"))
+        comparisons.append(sizes.agg(F.sum("pairs")).first()[0])
+        return compare_within_groups(members, *arguments)
+
+    monkeypatch.setattr(similar_vectors, "compare_within_groups", counting)
+    random = np.random.default_rng(6)
+    cloud = random.standard_normal(64) + 0.1 * random.standard_normal((6_000, 64))
+    vectors = np.concatenate([cloud, random.standard_normal((200, 64))])
+    found = vector_components(small_table(spark, enumerate(vectors.tolist()), VECTORS))
+    expected = [(n, 5_999, 0, n == 0) if n < 6_000 else (n, 0, n, True) for n in range(len(vectors))]
+    assert sorted(map(tuple, found.collect())) == expected
+    assert sum(comparisons) < len(cloud) ** 2 / 10
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     rows = [*enumerate(unusable), (None, [1.0, 1.0]), (20, [1.0]), (21, [1.0, 1.0, 0.0]), (22, [-1.0, -1.0])]
