@@ -11,13 +11,14 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loopwise.functions.clock import HOUR, MINUTE, seconds_between, shifted, time_bucket
+from loopwise.functions.clock import seconds_between, shifted
 from loopwise.functions.numbers import blend, elapsed_share
-from loopwise.operators.ranges import asked_about
+from loopwise.operators.ranges import asked_about, ids_for_scan, select_range
 from loopwise.operators.series import INSTANT, SERIES, series_extent
 from loopwise.plans.skew import Lookup
 from loopwise.plans.slices import Running, time_slices, with_running
 from loopwise.plans.workspace import saved
+from loopwise.session import GROUP_ROWS
 
 Side = Literal["before", "after"]
 
@@ -69,14 +70,20 @@ def interpolate_from_start(readings: DataFrame, offset: timedelta = START_OFFSET
 def _with_nearest(readings: DataFrame, probes: DataFrame, values: Sequence[str], sides: Sequence[Side]) -> DataFrame:
     """Sort the targets in among the instants, carry the nearest along to each from each side, then fetch its values."""
     targets = Lookup(saved(probes.select(*_TARGET).dropna().distinct()), _TARGET)
-    readings = asked_about(readings, targets.table)
+    if targets.is_small:
+        readings = select_range(readings, ids_for_scan(targets.table))
+    else:
+        readings = asked_about(readings, targets.table)
     timeline = _possible_matches(readings, targets).unionByName(targets.table, allowMissingColumns=True)
-    timeline = saved(timeline.withColumn("time", F.coalesce("reading_time", "target_time")))
-    slices = time_slices(timeline, time="time")
+    timeline, parts = timeline.withColumn("time", F.coalesce("reading_time", "target_time")), []
+    # Reduced to the ends of its stretches, a series has three rows for each target and two more.
+    if not targets.is_small or 3 * targets.rows + 2 > GROUP_ROWS.of(readings.sparkSession):
+        timeline = saved(timeline)
+        slices = time_slices(timeline, time="time")
+        timeline, parts = slices.cut(timeline, "time"), slices.parts
     time = F.col("reading_time")
     nearest = {"before": Running(F.max, time), "after": Running(F.min, time, backward=True)}
-    carried = {side: nearest[side] for side in sides}
-    instants = with_running(slices.cut(timeline, "time"), SERIES, slices.parts, F.unix_micros("time"), carried)
+    instants = with_running(timeline, SERIES, parts, F.unix_micros("time"), {side: nearest[side] for side in sides})
     instants = instants.where(F.col("target_time").isNotNull()).select(*_TARGET, *sides)
     answers = _with_values(readings, instants, targets.rows, values, sides)
     return Lookup(answers, _TARGET, at_most=targets.rows).onto(probes, "left")
@@ -85,22 +92,26 @@ def _with_nearest(readings: DataFrame, probes: DataFrame, values: Sequence[str],
 def _possible_matches(readings: DataFrame, targets: Lookup) -> DataFrame:
     """The distinct instants that can be nearest to a target.
 
-    Of an hour or minute without a target, those are only the first and the last, and each task
-    reduces it to them before the shuffle. Targets too many to broadcast leave few such cells.
+    Of the stretch from one target to the next, those are only the first and the last. If the targets
+    can be broadcast, each task reduces its stretches to them, so the shuffle does not grow with the readings.
     """
     instants = readings.select(*INSTANT)
     if not targets.is_small:
         return instants.distinct()
-    cells = instants.withColumn("cell", F.col("reading_time"))
-    for width in (MINUTE, HOUR):
-        asked = targets.table.select(*SERIES, time_bucket(width, "target_time").alias("wider")).distinct()
-        cells = (
-            Lookup(asked.withColumn("asked", F.lit(True)), [*SERIES, "wider"], at_most=targets.rows)
-            .onto(cells.withColumn("wider", time_bucket(width)), "left")
-            .select(*INSTANT, F.when(F.col("asked"), F.col("cell")).otherwise(F.col("wider")).alias("cell"))
-        )
-    ends = cells.groupBy(*SERIES, "cell").agg(F.array(F.min("reading_time"), F.max("reading_time")).alias("ends"))
-    return ends.select(*SERIES, F.explode(F.array_distinct("ends")).alias("reading_time"))
+    lists = targets.table.groupBy(*SERIES).agg(F.sort_array(F.collect_list("target_time")).alias("targets"))
+    stretches = _with_stretch(Lookup(lists, at_most=targets.rows).onto(instants), targets.rows)
+    ends = F.array_distinct(F.array(F.min("reading_time"), F.max("reading_time"))).alias("ends")
+    return stretches.groupBy(*SERIES, "stretch").agg(ends).select(*SERIES, F.explode("ends").alias("reading_time"))
+
+
+def _with_stretch(instants: DataFrame, most_targets: int) -> DataFrame:
+    """Number each instant's `stretch` by the sorted `targets` before it, with a binary search of one step per bit."""
+    instants = instants.withColumn("stretch", F.lit(0))
+    for bit in reversed(range(most_targets.bit_length())):
+        further = F.col("stretch") + 2**bit
+        passed = F.get("targets", further - 1) < F.col("reading_time")
+        instants = instants.withColumn("stretch", F.when(passed, further).otherwise(F.col("stretch")))
+    return instants
 
 
 def _with_values(

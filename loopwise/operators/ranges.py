@@ -36,13 +36,21 @@ def select_range(
     return readings.select(*columns) if columns else readings
 
 
+def ids_for_scan(questions: DataFrame) -> list[str] | None:
+    """The detectors that some questions name, or None if they are too many for the scan to filter by."""
+    named = _named_in(questions).take(_IDS_IN_SCAN + 1)
+    return [row.detector_id for row in named] if len(named) <= _IDS_IN_SCAN else None
+
+
 def asked_about(readings: DataFrame, questions: DataFrame) -> DataFrame:
     """The readings of the detectors that some questions name. If those are few, the scan skips all others."""
-    ids = questions.select(*SERIES).dropna().distinct()
-    named = ids.take(_IDS_IN_SCAN + 1)
-    if len(named) <= _IDS_IN_SCAN:
-        return select_range(readings, [row.detector_id for row in named])
-    return Lookup(ids).onto(readings, "left_semi").select(*readings.columns)
+    if (ids := ids_for_scan(questions)) is not None:
+        return select_range(readings, ids)
+    return Lookup(_named_in(questions)).onto(readings, "left_semi").select(*readings.columns)
+
+
+def _named_in(questions: DataFrame) -> DataFrame:
+    return questions.select(*SERIES).dropna().distinct()
 
 
 def trailing(readings: DataFrame, duration: timedelta = RECENT) -> DataFrame:
