@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loopwise.llm.html_styles import apply_style_sheets, declarations
 from loopwise.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse_html
 from loopwise.llm.texts import text_function
 
@@ -25,7 +26,6 @@ _PREFORMATTED = frozenset({"pre", "textarea", "xmp"})
 _INDENTED = frozenset({"blockquote", "dd"})
 
 _WHITE_SPACE = re.compile(r"[\t\n\f\r][\t\n\f\r ]*| [\t\n\f\r ]+")
-_DECLARATION = re.compile(r"(?:^|;)\s*+([\w-]++)\s*+:\s*+([\w-]++)")
 _NUMBER = re.compile(r"\s*+(-?[0-9]{1,9})")
 _GUTTER = 2
 # A wider table frames a page rather than listing data, and padding it would only add spaces.
@@ -46,10 +46,12 @@ def visible_text(html: str) -> str:
 
     Blocks get their own lines, and paragraphs, headings, lists and tables a blank line around them.
     List items are marked and indented, and table cells are padded into columns. Scripts, comments,
-    the head and whatever the `hidden` or `style` attribute hides are left out. Style sheets are not applied.
+    the head and whatever attributes or the page's own style sheets hide are left out. Linked style
+    sheets are not fetched, and `details` are read as if open.
     """
-    sheet = _Sheet()
-    _draw_children(parse_html(html.replace("\0", "").removeprefix("\N{BYTE ORDER MARK}")), sheet, _Style())
+    root, sheet = parse_html(html.replace("\0", "").removeprefix("\N{BYTE ORDER MARK}")), _Sheet()
+    apply_style_sheets(root)
+    _draw_children(root, sheet, _Style())
     return "\n".join(sheet.finished())
 
 
@@ -102,7 +104,7 @@ class _Sheet:
 
 def _declared(element: Element) -> dict[str, str]:
     style = element.attributes.get("style")
-    return dict(_DECLARATION.findall(style.lower())) if style else {}
+    return declarations(style) if style else {}
 
 
 def _is_displayed(element: Element) -> bool:

@@ -57,7 +57,7 @@ class Element(NamedTuple):
     """A node of the tree. Its children are elements and texts."""
 
     name: str
-    attributes: Mapping[str, str]
+    attributes: dict[str, str]
     children: list
 
 
@@ -109,7 +109,7 @@ def _close(path: list[Element], names: Collection[str], shields: Collection[str]
         del path[depth:]
 
 
-def _start_tag(path: list[Element], name: str, attributes: Mapping[str, str], is_empty: bool = False) -> None:
+def _start_tag(path: list[Element], name: str, attributes: dict[str, str], is_empty: bool = False) -> None:
     if name in _TABLE_PARTS and not _depth_of(path, {"table"}):
         return
     if name in _IMPLIED_ENDS:

@@ -46,6 +46,20 @@ EXAMPLES = {
     "layout table": (f"<table><td>a<br>b<td>{'w' * 300}</table>", f"a\nb\n{'w' * 300}"),
     "nothing": ("\N{BYTE ORDER MARK}<html> \0<br></html>", ""),
 }
+STYLED_PAGE = "<b class='x y'>a </b><i class=x id=k>b </i><u class=x style='display:inline'>c </u><s>d <q>e</q></s>"
+STYLE_SHEETS = {
+    "class": (".x { display: none }", "c d e"),
+    "tag, id and list": ("S,#k{display:none}", "a c"),
+    "tag with class": ("b.x{display:none} .X{display:none}", "b c d e"),
+    "the more specific wins": ("#k{display:inline} .x{display:none} b{display:block}", "b c d e"),
+    "the later wins": (".x{display:none} .y{display:inline}", "a c d e"),
+    "the important wins": (".x{display:none !important} #k{display:inline}", "d e"),
+    "visibility is inherited": ("s{visibility:hidden} q{visibility:visible}", "a b c e"),
+    "conditions never hide": ("@media print{.x{display:none}} p .x, s:hover{display:none} q{display:none}", "a b c d"),
+    "conditions may show": (".x{display:none} @media (min-width:1px){main > .x.y:not(.z){display:flex}}", "a c d e"),
+    "comments and strings": ("@import 'a{'; /* b{display:none} */ s{content:'}';display:none}", "a b c"),
+    "the page itself stays": ("html,body{display:none}", "a b c d e"),
+}
 TAGS = "a b br caption dd div h1 li ol option p pre select table tbody td tr ul".split()
 
 
@@ -69,6 +83,20 @@ def test_worked_examples(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize(("sheet", "text"), STYLE_SHEETS.values(), ids=STYLE_SHEETS)
+def test_style_sheets_hide_only_what_they_surely_hide(sheet, text):
+    assert visible_text(f"{STYLED_PAGE}<style>{sheet}</style>") == text
+    assert visible_text(f"<style media=print>{sheet}</style>{STYLED_PAGE}") == "a b c d e"
+    assert visible_text(f"<template><style>{sheet}</style></template>{STYLED_PAGE}") == "a b c d e"
+
+
+@pytest.mark.parametrize("piece", ["{", "}", "/*", "'", "a,", "[", "(", ":", "; ", ".x{display:none}"])
+def test_hostile_style_sheets_take_linear_time(piece):
+    started = time.process_time()
+    assert visible_text(f"kept<style>{piece * 30_000}{{display:block}}</style>{'<b class=x></b>' * 10_000}") == "kept"
+    assert time.process_time() - started < 5
+
+
 @settings(deadline=None, database=None, derandomize=True, max_examples=400)
 @given(st.lists(st.sampled_from([f"<{slash}{tag}>" for tag in TAGS for slash in ("", "", "/")]), max_size=60))
 def test_no_tag_soup_loses_or_repeats_a_word(tags):
