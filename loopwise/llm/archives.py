@@ -33,12 +33,15 @@ from loopwise.llm.zip_members import STORED, Member, inflated, list_members, mem
 from loopwise.session import task_count
 
 _ENTRY = pa.schema(
-    {name: pa.string() for name in ("package", "member", "url", "timestamp")}
+    {name: pa.string() for name in ("package", "member", "url", "timestamp", "mime", "status")}
     | {"start": pa.int64(), "size": pa.int64()}
 )
+_NAMED_VALUES = pa.map_(pa.string(), pa.string())
 _RECORD = pa.schema(
-    {"package": pa.string(), "start": pa.int64(), "fields": pa.map_(pa.string(), pa.string()), "payload": pa.binary()}
+    {"package": pa.string(), "start": pa.int64()}
+    | {"fields": _NAMED_VALUES, "status": pa.int32(), "headers": _NAMED_VALUES, "payload": pa.binary()}
 )
+_INDEXED = ("url", "mime", "status", "digest")
 _INDEX_NAME = re.compile(r"indexes/.*\.cdxj?(\.gz)?")
 _GZIP_MAGIC, _GZIP_WINDOW_BITS = b"\x1f\x8b", 16 + zlib.MAX_WBITS
 # Wanted records that start within one such stretch of a package are fetched with a single read.
@@ -61,7 +64,7 @@ def write_packages(records: DataFrame, folder: str, package_records: int = 100_0
             yield pa.record_batch({"package": [location]})
 
     listing = f"{folder}/packages"
-    records.select("url", "date", "digest", "record").mapInArrow(write, "package string").write.parquet(listing)
+    records.select(*_INDEXED, "date", "record").mapInArrow(write, "package string").write.parquet(listing)
     return records.sparkSession.read.schema("package string").parquet(listing)
 
 
@@ -74,6 +77,7 @@ def find_packages(spark: SparkSession, folder: str) -> DataFrame:
 def read_index(packages: DataFrame) -> DataFrame:
     """Every indexed record of each `package`: its archive `member`, `url`, `timestamp`, `start` and `size`.
 
+    Its `mime` type and HTTP `status` allow picking the pages before any is fetched; null if not indexed.
     A package that is named twice is read once, and null names are ignored. One that is damaged, has
     no index or has compressed its archives fails the job, with its location in the error.
     """
@@ -84,14 +88,16 @@ def read_index(packages: DataFrame) -> DataFrame:
             yield pa.record_batch(list(zip(*some, strict=True)), schema=_ENTRY)
 
     named = packages.select("package").dropna().repartition(task_count(packages.sparkSession), "package")
-    return named.distinct().mapInArrow(entries, from_arrow_schema(_ENTRY))
+    indexed = named.distinct().mapInArrow(entries, from_arrow_schema(_ENTRY))
+    return indexed.withColumn("status", F.col("status").try_cast("int"))
 
 
 def read_records(entries: DataFrame) -> DataFrame:
     """Fetch the records that rows of `read_index` point to.
 
     Each has its `package` and `start`, all its `fields` under lower-case names, the main ones also as
-    `record_type`, `record_id`, `refers_to` and `url`, and its `payload` without the HTTP header.
+    `record_type`, `record_id`, `refers_to`, `digest` and `url`. An HTTP message is taken apart into its
+    `status`, `headers` and `payload`, as `split_record` describes.
     """
 
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,6 +119,7 @@ def read_records(entries: DataFrame) -> DataFrame:
                 "record_type": fields["warc-type"],
                 "record_id": fields["warc-record-id"],
                 "refers_to": fields["warc-refers-to"],
+                "digest": fields["warc-payload-digest"],
                 "url": fields["warc-target-uri"],
             }
         )
@@ -153,7 +160,8 @@ def _entries(location: str) -> Iterator[tuple]:
                 raise ValueError(f"{archive.name} is compressed, so its records cannot be reached")
             if offset < 0 or not 0 < size <= archive.size - offset:
                 raise ValueError(f"the index points outside {archive.name}")
-            yield location, archive.name, entry.get("url"), timestamp.decode(), archive.start + offset, size
+            capture = entry.get("url"), timestamp.decode(), entry.get("mime"), str(entry.get("status", ""))
+            yield location, archive.name, *capture, archive.start + offset, size
 
 
 def _lines(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
@@ -172,8 +180,9 @@ def _records(file: pa.NativeFile, entries: tuple[dict, ...]) -> Iterator[pa.Reco
         record = span[entry["start"] - first : entry["start"] - first + entry["size"]]
         if record.startswith(_GZIP_MAGIC):
             record = zlib.decompress(record, _GZIP_WINDOW_BITS)
-        records.append((entry["package"], entry["start"], *split_record(record)))
-        unpacked += len(record)
+        parts = split_record(record)
+        records.append((entry["package"], entry["start"], *parts))
+        unpacked += max(len(record), len(parts.payload))
         if unpacked >= _SPAN_BYTES or entry is entries[-1]:
             yield pa.record_batch(list(zip(*records, strict=True)), schema=_RECORD)
             records, unpacked = [], 0
@@ -187,7 +196,7 @@ def _write_package(location: str, rows: Iterable[dict]) -> None:
         for row in rows:
             record = gzip.compress(row["record"], compresslevel=2, mtime=0)
             place = {"filename": "data.warc.gz", "offset": offset, "length": len(record)}
-            details = json.dumps({"url": row["url"], "digest": row["digest"], **place})
+            details = json.dumps({name: row[name] for name in _INDEXED} | place)
             index.append(f"{_sort_key(row['url'])} {re.sub('[^0-9]', '', row['date'])} {details}\n".encode())
             pages.append({"url": row["url"], "ts": row["date"]})
             offset += len(record)

@@ -86,6 +86,7 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
             "record_id",
             "record_type",
             "refers_to",
+            "digest",
             F.col("fields")["page-id"].cast("bigint").alias("page_id"),
             F.length("payload").cast("bigint").alias("payload_bytes"),
             payload_digest("payload").alias("payload_digest"),

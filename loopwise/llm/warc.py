@@ -1,6 +1,9 @@
 """WARC 1.1 records: making them from pages, taking them apart, and resolving revisits."""
 
+import re
+import zlib
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +13,25 @@ from loopwise.plans.skew import Lookup
 from loopwise.plans.workspace import written
 
 RESPONSE, REVISIT = "response", "revisit"
+# A body that would inflate to more than this is handed on still compressed, so that a hostile one cannot fill a task.
+MAX_INFLATED_BYTES = 2**26
 
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The digits of Spark's base 32, and those of RFC 4648.
 _CONV_DIGITS, _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _BLANK_LINE = b"\r\n\r\n"
+_STATUS_LINE = re.compile(r"HTTP/\S+ +([0-9]{3})")
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,8})[ \t]*(?:;[^\r\n]*)?\r\n")
+_GZIP_OR_ZLIB = 32 + zlib.MAX_WBITS
+
+
+class Record(NamedTuple):
+    """A record taken apart. Names are in lower case, and only an HTTP message has a `status` or `headers`."""
+
+    fields: dict[str, str]
+    status: int | None
+    headers: dict[str, str]
+    payload: bytes
 
 
 def payload_digest(payload: Column | str) -> Column:
@@ -28,7 +45,7 @@ def payload_digest(payload: Column | str) -> Column:
 
 
 def page_records(pages: DataFrame, captured_at: datetime | None = None, min_revisit_bytes: int = 0) -> DataFrame:
-    """The bytes of a `record` for every row of `page_id`, `url` and `html`, with its `url`, `date` and `digest`.
+    """The bytes of a `record` for every row of `page_id`, `url` and `html`, with what an index says of it.
 
     The payload is the html in UTF-8, and empty for null. Of equal payloads of at least
     `min_revisit_bytes`, only rows with the least id store it, as a response; the others are revisits
@@ -67,34 +84,76 @@ def page_records(pages: DataFrame, captured_at: datetime | None = None, min_revi
         F.make_valid_utf8("url").alias("url"),
         F.lit(date).alias("date"),
         "digest",
+        F.when(revisits, "warc/revisit").otherwise("text/html").alias("mime"),
+        F.lit(200).alias("status"),
         F.concat(head, F.lit(_BLANK_LINE), "block", F.lit(_BLANK_LINE)).alias("record"),
     )
 
 
-def split_record(record: bytes) -> tuple[dict[str, str], bytes]:
-    """A record's fields, under lower-case names, and its payload. Raises ValueError if it is not whole."""
-    head, blank_line, rest = record.partition(_BLANK_LINE)
-    version, *lines = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
-    fields = {name.strip().lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
+def split_record(record: bytes) -> Record:
+    """Take a record apart. Raises ValueError if it is not whole.
+
+    An HTTP body that was stored in chunks, or under gzip or deflate, is decoded and loses the header
+    that said so. One that does not decode, or has another encoding, stays as stored and keeps it.
+    """
+    version, fields, rest = _split_head(record)
     size = int(fields.get("content-length", -1))
-    if not (blank_line and version.startswith("WARC/") and 0 <= size <= len(rest)):
+    if not (_BLANK_LINE in record and version.startswith("WARC/") and 0 <= size <= len(rest)):
         raise ValueError("not a whole WARC record")
-    block = rest[:size]
-    is_http = fields.get("content-type", "").lower().startswith("application/http")
-    return fields, block.partition(_BLANK_LINE)[2] if is_http else block
+    if not fields.get("content-type", "").lower().startswith("application/http"):
+        return Record(fields, None, {}, rest[:size])
+    opening, headers, body = _split_head(rest[:size])
+    decoders = {"chunked": _unchunked, "gzip": _inflated, "x-gzip": _inflated, "deflate": _inflated}
+    for header in ("transfer-encoding", "content-encoding"):
+        decode = decoders.get(headers.get(header, "").lower())
+        if decode and (decoded := decode(body)) is not None:
+            body = decoded
+            del headers[header]
+    status = _STATUS_LINE.match(opening)
+    return Record(fields, int(status[1]) if status else None, headers, body)
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Add to records a struct `original` with the `columns` of the record that holds their payload.
 
-    That is the record itself, or for a revisit the one that it `refers_to`; null if that is not
-    among `records`. They are read several times, so store them first, with narrow `columns`.
+    That is the record itself, or for a revisit the one that it `refers_to`. A revisit that names none
+    gets the least values among the records with its `digest`. It is null if no such record is among
+    `records`. They are read several times, so store them first, with narrow `columns`.
     """
-    own, is_revisit = F.struct(*columns), F.col("record_type").eqNullSafe(REVISIT)
-    revisits, others = records.where(is_revisit), records.where(~is_revisit)
-    originals = others.groupBy(F.col("record_id").alias("refers_to")).agg(F.min(own).alias("original"))
-    originals = written(originals.join(revisits.select("refers_to").distinct(), "refers_to", "left_semi"))
-    return others.withColumn("original", own).unionByName(Lookup(originals, ["refers_to"]).onto(revisits, "left"))
+    is_revisit = F.col("record_type").eqNullSafe(REVISIT)
+    others = records.where(~is_revisit).withColumn("original", F.struct(*columns))
+    revisits = records.where(is_revisit).drop("original").withColumn("_sought", F.coalesce("refers_to", "digest"))
+    sought = Lookup(written(revisits.select("_sought").distinct()), ["_sought"])
+    offered = others.select(F.explode(F.array("record_id", "digest")).alias("_sought"), "original")
+    originals = written(sought.onto(offered, "left_semi").groupBy("_sought").agg(F.min("original").alias("original")))
+    return others.unionByName(Lookup(originals, ["_sought"], sought.rows).onto(revisits, "left").drop("_sought"))
+
+
+def _split_head(message: bytes) -> tuple[str, dict[str, str], bytes]:
+    """The first line of a record or an HTTP message, the named values below it, and all that follows them."""
+    head, _, rest = message.partition(_BLANK_LINE)
+    opening, *lines = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
+    named = (line.partition(":") for line in lines)
+    return opening, {name.strip().lower(): value.strip(" \t") for name, _, value in named}, rest
+
+
+def _unchunked(body: bytes) -> bytes | None:
+    chunks, at = [], 0
+    while line := _CHUNK_SIZE.match(body, at):
+        if not (size := int(line[1], 16)):
+            return b"".join(chunks)
+        chunks.append(body[line.end() : line.end() + size])
+        at = line.end() + size + len(b"\r\n")
+    return None
+
+
+def _inflated(body: bytes) -> bytes | None:
+    inflater = zlib.decompressobj(_GZIP_OR_ZLIB)
+    try:
+        content = inflater.decompress(body, MAX_INFLATED_BYTES)
+    except zlib.error:
+        return None
+    return content if inflater.eof and not inflater.unused_data else None
 
 
 def _record_id(page_id: Column) -> Column:

@@ -6,6 +6,7 @@ import hashlib
 import io
 import json
 import zipfile
+import zlib
 from collections import Counter
 from pathlib import Path
 from random import Random
@@ -17,7 +18,7 @@ from pyspark.errors import PythonException
 from loopwise.llm.archives import find_packages, read_index, read_records, write_packages
 from loopwise.llm.documents import CORPUS_TABLES, read_table
 from loopwise.llm.queries import archive_round_trip
-from loopwise.llm.warc import page_records, resolve_revisits, split_record
+from loopwise.llm.warc import MAX_INFLATED_BYTES, page_records, resolve_revisits, split_record
 from loopwise.llm.zip_members import list_members, member_chunks
 from loopwise.plans.workspace import small_table, written
 from tests.llm.corpus import odd_texts, with_clashing_columns
@@ -33,6 +34,16 @@ def zipped(members: dict[str, bytes], comment: bytes = b"") -> bytes:
     return buffer.getvalue()
 
 
+def response(headers: dict[str, str], body: bytes) -> bytes:
+    lines = "".join(f"{name}: {value}\r\n" for name, value in headers.items())
+    block = f"HTTP/1.1 404 Not Found\r\n{lines}\r\n".encode() + body
+    return b"WARC/1.1\r\nContent-Type: application/http\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(block), block)
+
+
+def chunked(body: bytes) -> bytes:
+    return b"".join(b"%X;note\r\n%b\r\n" % (len(chunk), chunk) for chunk in (body[:11], body[11:], b""))
+
+
 def expected_rows(pages: list[tuple]) -> Counter:
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in pages]
     rows = Counter()
@@ -65,6 +76,38 @@ def test_a_record_that_is_cut_off_is_refused():
         split_record(b"WARC/1.0\r\nContent-Length: 9\r\n\r\nshort")
 
 
+@pytest.mark.parametrize(
+    ("headers", "encode"),
+    [
+        ({"Transfer-Encoding": "Chunked"}, chunked),
+        ({"Content-Encoding": "deflate"}, zlib.compress),
+        ({"Content-Encoding": "gzip", "Transfer-Encoding": "chunked"}, lambda body: chunked(gzip.compress(body))),
+    ],
+)
+def test_bodies_are_decoded_or_else_stay_as_stored_with_their_headers(headers, encode):
+    page = b"<p>one\r\n0\r\n\r\ntwo</p>"
+    assert split_record(response(headers, encode(page)))[1:] == (404, {}, page)
+    lower_case = {name.lower(): value for name, value in headers.items()}
+    for stored in (page, encode(page)[:-12], b""):
+        assert split_record(response(headers, stored))[1:] == (404, lower_case, stored)
+
+
+def test_a_body_that_inflates_beyond_the_bound_stays_compressed():
+    stored = gzip.compress(bytes(MAX_INFLATED_BYTES + 1), compresslevel=1)
+    record = split_record(response({"content-encoding": "gzip"}, stored))
+    assert (record.headers, record.payload) == ({"content-encoding": "gzip"}, stored)
+
+
+def test_a_revisit_that_names_no_record_is_resolved_by_its_digest(spark, as_if_huge):
+    rows = [("a", "response", None, "sha1:A"), ("b", "response", None, "sha1:A"), ("c", None, None, None)]
+    rows += [("named", "revisit", "b", "sha1:A"), ("lost", "revisit", None, "sha1:B"), ("bare", "revisit", None, None)]
+    rows += [("unnamed", "revisit", None, "sha1:A")] * 300
+    records = small_table(spark, rows, dict.fromkeys(("record_id", "record_type", "refers_to", "digest"), "string"))
+    resolved = resolve_revisits(records, "record_id").select("record_id", "original.record_id").collect()
+    assert len(resolved) == len(rows)
+    assert dict(resolved) == {"a": "a", "b": "b", "c": "c", "named": "b", "unnamed": "a", "lost": None, "bare": None}
+
+
 def test_the_query_reports_what_was_written(spark, larger_dir):
     pages = read_table(spark, larger_dir, "pages").collect()
     assert Counter(map(tuple, archive_round_trip(spark, larger_dir).collect())) == expected_rows(pages)
@@ -88,6 +131,9 @@ def test_payloads_come_back_and_other_tools_can_open_the_packages(spark, tmp_pat
     assert sorted((row.url, row.original.payload.decode()) for row in read) == sorted(page[1:] for page in pages)
     assert Counter(row.record_type for row in read) == {"response": 5 + 7, "revisit": 18}
 
+    assert {(row.status, row.headers["content-type"]) for row in read} == {(200, "text/html; charset=utf-8")}
+    assert read_index(packages).where("mime = 'text/html' AND status = 200").count() == 5 + 7
+
     assert packages.count() == 4
     with zipfile.ZipFile(packages.first().package) as package:
         assert gzip.decompress(package.read("archive/data.warc.gz")).startswith(b"WARC/1.1\r\n")
