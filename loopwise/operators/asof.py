@@ -8,17 +8,17 @@ from collections.abc import Sequence
 from datetime import timedelta
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loopwise.functions.clock import seconds_between, shifted
 from loopwise.functions.numbers import blend, elapsed_share
-from loopwise.operators.ranges import asked_about, ids_for_scan, select_range
+from loopwise.operators.ranges import asked_about
 from loopwise.operators.series import INSTANT, SERIES, series_extent
 from loopwise.plans.skew import Lookup
 from loopwise.plans.slices import Running, time_slices, with_running
 from loopwise.plans.workspace import saved
-from loopwise.session import GROUP_ROWS
+from loopwise.session import short_scan_settings, tasks_for, using_settings
 
 Side = Literal["before", "after"]
 
@@ -68,50 +68,57 @@ def interpolate_from_start(readings: DataFrame, offset: timedelta = START_OFFSET
 
 
 def _with_nearest(readings: DataFrame, probes: DataFrame, values: Sequence[str], sides: Sequence[Side]) -> DataFrame:
-    """Sort the targets in among the instants, carry the nearest along to each from each side, then fetch its values."""
+    """Sort the targets in among the readings, and carry the nearest reading along to each from each side.
+
+    The readings are shuffled once, with their values. All later steps see only the possible matches.
+    """
+    spark = readings.sparkSession
     targets = Lookup(saved(probes.select(*_TARGET).dropna().distinct()), _TARGET)
-    if targets.is_small:
-        readings = select_range(readings, ids_for_scan(targets.table))
-    else:
-        readings = asked_about(readings, targets.table)
-    timeline = _possible_matches(readings, targets).unionByName(targets.table, allowMissingColumns=True)
-    timeline, parts = timeline.withColumn("time", F.coalesce("reading_time", "target_time")), []
-    # Reduced to the ends of its stretches, a series has three rows for each target and two more.
-    if not targets.is_small or 3 * targets.rows + 2 > GROUP_ROWS.of(readings.sparkSession):
-        timeline = saved(timeline)
-        slices = time_slices(timeline, time="time")
-        timeline, parts = slices.cut(timeline, "time"), slices.parts
-    time = F.col("reading_time")
-    nearest = {"before": Running(F.max, time), "after": Running(F.min, time, backward=True)}
-    instants = with_running(timeline, SERIES, parts, F.unix_micros("time"), {side: nearest[side] for side in sides})
-    instants = instants.where(F.col("target_time").isNotNull()).select(*_TARGET, *sides)
-    answers = _with_values(readings, instants, targets.rows, values, sides)
+    timeline = _timeline(readings, targets, values)
+    slices, rows = time_slices(timeline, time="time"), timeline.count()
+    if slices.piled:
+        timeline = timeline.groupBy(*SERIES, "time", "is_target").agg(F.max("reading").alias("reading"))
+    with using_settings(spark, short_scan_settings(spark, rows)):
+        timeline = slices.cut(timeline, "time").repartition(tasks_for(spark, rows), "slice", *SERIES)
+        timeline = saved(_possible_matches(timeline, sides))
+    by_time = F.when(~F.col("is_target"), F.struct("time", "reading"))
+    nearest = {"before": Running(F.max, by_time), "after": Running(F.min, by_time, backward=True)}
+    answers = (
+        with_running(timeline, SERIES, slices.parts, F.unix_micros("time"), {side: nearest[side] for side in sides})
+        .where("is_target")
+        .select(*SERIES, F.col("time").alias("target_time"), *[_flattened(side, values) for side in sides])
+    )
     return Lookup(answers, _TARGET, at_most=targets.rows).onto(probes, "left")
 
 
-def _possible_matches(readings: DataFrame, targets: Lookup) -> DataFrame:
-    """The distinct instants that can be nearest to a target.
+def _timeline(readings: DataFrame, targets: Lookup, values: Sequence[str]) -> DataFrame:
+    """Readings and targets as one table of `time`, `is_target` and, as a struct, the values of the `reading`."""
+    # Leaving out the detectors that nobody asks about pays only if it takes no shuffle of its own.
+    if targets.is_small or Lookup(targets.table.select(*SERIES).distinct()).is_small:
+        readings = asked_about(readings, targets.table)
+    measured = readings.where(F.col("reading_time").isNotNull()).select(
+        *SERIES, F.col("reading_time").alias("time"), F.struct(*values).alias("reading")
+    )
+    asked = targets.table.withColumnRenamed("target_time", "time").withColumn("is_target", F.lit(True))
+    return measured.withColumn("is_target", F.lit(False)).unionByName(asked, allowMissingColumns=True)
+
 
-    Of the stretch from one target to the next, those are only the first and the last. If the targets
-    can be broadcast, each task reduces its stretches to them, so the shuffle does not grow with the readings.
+def _possible_matches(timeline: DataFrame, sides: Sequence[Side]) -> DataFrame:
+    """The targets and, coming from each side, the last reading before a target or the end of a slice.
+
+    Each of those is the greatest of its instant, since they are sorted by their values.
     """
-    instants = readings.select(*INSTANT)
-    if not targets.is_small:
-        return instants.distinct()
-    lists = targets.table.groupBy(*SERIES).agg(F.sort_array(F.collect_list("target_time")).alias("targets"))
-    stretches = _with_stretch(Lookup(lists, at_most=targets.rows).onto(instants), targets.rows)
-    ends = F.array_distinct(F.array(F.min("reading_time"), F.max("reading_time"))).alias("ends")
-    return stretches.groupBy(*SERIES, "stretch").agg(ends).select(*SERIES, F.explode("ends").alias("reading_time"))
-
-
-def _with_stretch(instants: DataFrame, most_targets: int) -> DataFrame:
-    """Number each instant's `stretch` by the sorted `targets` before it, with a binary search of one step per bit."""
-    instants = instants.withColumn("stretch", F.lit(0))
-    for bit in reversed(range(most_targets.bit_length())):
-        further = F.col("stretch") + 2**bit
-        passed = F.get("targets", further - 1) < F.col("reading_time")
-        instants = instants.withColumn("stretch", F.when(passed, further).otherwise(F.col("stretch")))
-    return instants
+    towards_target = {"before": F.asc("time"), "after": F.desc("time")}
+    timeline = timeline.withColumn("needed", F.col("is_target"))
+    for side in sides:
+        order = Window.partitionBy("slice", *SERIES).orderBy(towards_target[side], "is_target", "reading")
+        timeline = timeline.withColumn("needed", F.col("needed") | F.lead("is_target", default=True).over(order))
+    return timeline.where("needed").select(*SERIES, "slice", "time", "is_target", "reading")
+
+
+def _flattened(side: Side, values: Sequence[str]) -> Column:
+    match = F.col(side)
+    return F.struct(*[match["reading"][name].alias(name) for name in values], match["time"].alias("time")).alias(side)
 
 
 def _with_values(

@@ -1,5 +1,6 @@
 """Spark sessions and the settings that the library reads from them."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,6 +23,8 @@ class Limit(NamedTuple):
 
 # The rows of one key that are sorted or joined in one piece.
 GROUP_ROWS = Limit("spark.loopwise.groupRows", 250_000)
+# The rows of all keys that one task sorts or aggregates.
+TASK_ROWS = Limit("spark.loopwise.taskRows", 1_000_000)
 # The rows that a table may have to be broadcast.
 BROADCAST_ROWS = Limit("spark.loopwise.broadcastRows", 200_000)
 # The XML text that is parsed in one piece.
@@ -55,6 +58,21 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The number of tasks in which to sort or aggregate that many rows.
+
+    Spark sizes tasks by compressed bytes, which understate narrow rows many times over, and makes no
+    more of them than the session has shuffle partitions.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS.of(spark)))
+
+
+def short_scan_settings(spark: SparkSession, rows: int) -> dict[str, str | int]:
+    """Settings under which that many rows are read in splits short enough to be shuffled without spilling."""
+    # A row that waits to be shuffled is held once, and not by several operators.
+    return {"spark.sql.files.minPartitionNum": tasks_for(spark, rows // 4)}
+
+
 def small_file_settings(spark: SparkSession) -> dict[str, str | int]:
     """Settings under which many small files are listed by few tasks, and read by as many as their bytes call for."""
     return {
