@@ -29,3 +29,9 @@ def test_looking_back_keeps_only_possible_matches(spark, as_if_huge):
     found, kept = answers_and_most_kept(spark, lambda *tables: asof.asof(*tables, ["speed"], "before"), "speed")
     assert found == {(step + 1,): 1 for step in STEPS}
     assert kept < len(READINGS) / 4
+
+
+def test_looking_ahead_keeps_only_possible_matches(spark, as_if_huge):
+    found, kept = answers_and_most_kept(spark, lambda *tables: asof.asof(*tables, ["speed"], "after"), "speed")
+    assert found == {(step + 2,): 1 for step in STEPS}
+    assert kept < len(READINGS) / 4
