@@ -14,6 +14,7 @@ from loopwise.plans.skew import Lookup
 from loopwise.plans.slices import Running, merge_stretches, time_slices, with_adjacent, with_running
 from loopwise.plans.workspace import saved
 from loopwise.schemas import METRICS, NO_VEHICLE, READING
+from loopwise.session import tasks_for
 
 # Of readings for one instant, the greatest in this order of metrics is kept.
 _PREFERENCE = ("speed", "flow", "occupancy", "veh_length", "n_veh_contrib", "n_veh_entered")
@@ -104,6 +105,7 @@ def stuck_spells(readings: DataFrame, min_points: int = 10) -> DataFrame:
     next_time = F.lead("reading_time").over(Window.partitionBy("slice", *SERIES).orderBy("reading_time", "speed"))
     greatest_per_instant = (
         slices.cut(unpiled_values(readings, slices, "speed"))
+        .repartition(tasks_for(readings.sparkSession, readings.count()), "slice", *SERIES)
         .withColumn("is_outdone", next_time.eqNullSafe(F.col("reading_time")))
         .where(~F.col("is_outdone"))
     )
