@@ -23,11 +23,20 @@ _NORMAL_SPREAD = 0.6745
 
 
 def deduplicate(readings: DataFrame) -> DataFrame:
-    """One reading per detector and instant, with the number of its `copies` and of their distinct `versions`."""
+    """One reading per detector and instant, with the number of its `copies` and of their distinct `versions`.
+
+    The readings are shuffled once, into ranges of days and detectors, so the result can be stored as it is spread.
+    """
+    if time_slices(readings).piled:
+        counted = readings.groupBy(*READING).agg(F.count("*").alias("copies"))
+    else:
+        counted = readings.select(*READING, F.lit(1).alias("copies"))
     return (
-        readings.groupBy(*READING)
-        .agg(F.count("*").alias("copies"))
-        .groupBy("reading_time", *SERIES)
+        counted.withColumn("day", utc_day())
+        .repartitionByRange(tasks_for(readings.sparkSession, readings.count()), "day", *INSTANT)
+        .groupBy("day", *READING)
+        .agg(F.sum("copies").alias("copies"))
+        .groupBy("day", *INSTANT)
         .agg(
             F.max(F.struct(*_PREFERENCE)).alias("kept"),
             F.sum("copies").alias("copies"),

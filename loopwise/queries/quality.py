@@ -13,14 +13,16 @@ from loopwise.operators.quality import (
 )
 from loopwise.queries.common import FEED_SQL, READINGS_SQL, empty_store
 from loopwise.schemas import METRICS, READING
+from loopwise.session import short_scan_settings, using_settings
 from loopwise.sources.inputs import read_history, read_input
 from loopwise.sources.tables import CLEAN_READINGS
 
 
 def deduplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one reading per detector and instant, with how many copies it had and in how many versions."""
-    store = empty_store(spark)
-    store.append(CLEAN_READINGS, deduplicate(read_history(spark, data_dir)))
+    store, history = empty_store(spark), read_history(spark, data_dir)
+    with using_settings(spark, short_scan_settings(spark, history.count())):
+        store.append(CLEAN_READINGS, deduplicate(history), is_spread=True)
     return store.read(CLEAN_READINGS).drop("day")
 
 

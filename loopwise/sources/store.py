@@ -191,16 +191,18 @@ class Store:
             raise ConcurrentChange(f"{self.location} was changed by another writer") from error
         self._last_seen = manifest
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to one table, as a change of its own."""
+    def append(self, table: Table, rows: DataFrame, is_spread: bool = False) -> None:
+        """Add rows to one table, as a change of its own. See `Change.append` for `is_spread`."""
         with self.change() as change:
-            change.append(table, rows)
+            change.append(table, rows, is_spread)
 
-    def write_chunks(self, table: Table, rows: DataFrame, draft: Manifest, compact: bool = False) -> list[Chunk]:
+    def write_chunks(
+        self, table: Table, rows: DataFrame, draft: Manifest, compact: bool = False, is_spread: bool = False
+    ) -> list[Chunk]:
         """Write rows to a new folder, for a coming version. Readers do not see them until that lists the chunks."""
         folder = self._root.new_subfolder(f"{table.name}/write=")
         self._own_writes[folder.name] = folder
-        laid_out = _laid_out(table, rows, draft.chunk_width(table), compact)
+        laid_out = _laid_out(table, rows, draft.chunk_width(table), compact, is_spread)
         writer = laid_out.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
         with using_settings(rows.sparkSession, PARQUET_SETTINGS):
             partitions = ["day"] if table.time else None
@@ -251,9 +253,12 @@ class Change:
         self.draft = draft
         self.written: list[Chunk] = []
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table. Returns them as written, to build further tables on."""
-        return self._add(table, self.store.write_chunks(table, rows, self.draft))
+    def append(self, table: Table, rows: DataFrame, is_spread: bool = False) -> DataFrame:
+        """Add rows to a table. Returns them as written, to build further tables on.
+
+        `is_spread` says that their partitions are of even size and hold few days each, which spares a shuffle.
+        """
+        return self._add(table, self.store.write_chunks(table, rows, self.draft, is_spread=is_spread))
 
     def append_all(self, additions: Sequence[tuple[Table, DataFrame]]) -> None:
         """Add rows to several tables, writing them side by side."""
@@ -325,19 +330,19 @@ def _chunk_start(table: Table, width: timedelta) -> Column:
     return utc_day(time_bucket(width, table.time))
 
 
-def _laid_out(table: Table, rows: DataFrame, width: timedelta, compact: bool) -> DataFrame:
+def _laid_out(table: Table, rows: DataFrame, width: timedelta, compact: bool, is_spread: bool) -> DataFrame:
     """Rows typed, checked, spread and ordered for writing. A large day is shared among many tasks."""
     rows = rows.selectExpr(*[f"{name}::{sql_type} AS {name}" for name, sql_type in table.columns.items()])
     if table.check:
         message = F.concat(F.lit(f"table {table.name} requires {table.check}; refused "), F.to_json(F.struct("*")))
         rows = rows.where(F.when(F.expr(table.check), True).otherwise(F.raise_error(message)))
     if not table.time:
-        return rows.hint("rebalance").sortWithinPartitions(table.key)
+        return (rows if is_spread else rows.hint("rebalance")).sortWithinPartitions(table.key)
     rows = rows.withColumn("day", _chunk_start(table, width))
     order = ["day", table.key, F.desc(table.time)]
     if not compact:
         # Rebalancing splits a large day into tasks of Spark's advisory size, and combines small ones.
-        return rows.hint("rebalance", "day").sortWithinPartitions(*order)
+        return (rows if is_spread else rows.hint("rebalance", "day")).sortWithinPartitions(*order)
     # Ranges give files that do not overlap, at the price of a second pass to find their bounds.
     # The row number lets even the copies of one reading be split.
     ranges = rows.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(*order, "_row")

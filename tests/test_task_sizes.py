@@ -36,3 +36,15 @@ def shuffles(result, capsys) -> list[int]:
 
 def test_stuck_spells_are_found_in_tasks_of_bounded_size(spark, data_dir, tasks, capsys):
     assert shuffles(quality.stuck_detector_spells(spark, data_dir), capsys)[0] == tasks
+
+
+def test_cleaned_readings_are_stored_after_one_shuffle(spark, data_dir, tasks, capsys, monkeypatch):
+    lay_out, writes = store._laid_out, []
+
+    def recording(*arguments):
+        writes.append(lay_out(*arguments))
+        return writes[-1]
+
+    monkeypatch.setattr(store, "_laid_out", recording)
+    assert quality.deduplicate_readings(spark, data_dir).count() == tasks * ROWS_PER_TASK
+    assert [shuffles(rows, capsys) for rows in writes] == [[tasks]]
