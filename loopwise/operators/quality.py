@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loopwise.functions.clock import seconds_between, utc_day
 from loopwise.functions.traffic import has_speed
 from loopwise.operators.series import INSTANT, SERIES, extent, unpiled_values
-from loopwise.plans.quantiles import medians, percentile_rank, values_at_ranks
+from loopwise.plans.quantiles import percentile_rank, values_at_ranks, with_medians
 from loopwise.plans.skew import Lookup
 from loopwise.plans.slices import Running, merge_stretches, time_slices, with_adjacent, with_running
 from loopwise.plans.workspace import saved
@@ -143,14 +143,10 @@ def outliers(readings: DataFrame, max_score: float = 3.5) -> DataFrame:
     The `score` is the modified z-score: the distance in median absolute deviations, scaled to
     read like standard deviations. A day on which most speeds are equal has no outliers.
     """
-    day = [*SERIES, "day"]
     speeds = readings.where(has_speed()).select(*INSTANT, "speed", utc_day().alias("day"))
-    centred = Lookup(saved(medians(speeds, day, F.col("speed"), "median_speed")), day).onto(speeds)
     deviation = F.col("speed") - F.col("median_speed")
-    spreads = medians(centred, [*day, "median_speed"], F.abs(deviation), "spread")
     return (
-        Lookup(saved(spreads), day)
-        .onto(speeds)
+        with_medians(speeds, [*SERIES, "day"], {"median_speed": F.col("speed"), "spread": F.abs(deviation)})
         .select(*INSTANT, "speed", "median_speed", F.try_divide(_NORMAL_SPREAD * deviation, "spread").alias("score"))
         .where(F.abs("score") > max_score)
     )

@@ -1,7 +1,8 @@
-"""Exact order statistics without gathering a group's values in one task.
+"""Exact order statistics without gathering a large group's values in one task.
 
-Values are counted into narrow bins. The bin counts show which bin holds each wanted rank, and only
-the distinct values of those bins are shuffled and sorted.
+Ordinary groups are shuffled once and sorted, in as many tasks as their rows call for. The values of a
+heavy group are counted into narrow bins instead. The bin counts show which bin holds each wanted
+rank, and only the distinct values of those bins are shuffled and sorted.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,23 +15,41 @@ from pyspark.sql import functions as F
 from loopwise.functions.clock import whole_steps
 from loopwise.plans.skew import Lookup
 from loopwise.plans.workspace import saved
+from loopwise.session import GROUP_ROWS, tasks_for
+
+Ranks = Mapping[str, Callable[[Column], Column]]
 
 # Bins grow with the size of the value, by about 3 percent, so that no range has to be known.
 _BINS_PER_DOUBLING = 24
+_MIDDLE = {"_lower": lambda total: F.shiftright(total + 1, 1), "_upper": lambda total: F.shiftright(total, 1) + 1}
 
 
 def _bin(value: Column) -> Column:
     return (F.signum(value) * F.log2(F.abs(value) + 1) * _BINS_PER_DOUBLING).cast("int")
 
 
-def values_at_ranks(
-    rows: DataFrame, keys: Sequence[str], value: Column, ranks: Mapping[str, Callable[[Column], Column]]
-) -> DataFrame:
+def _by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary groups, spread by key, and those of the heavy groups if there are any."""
+    spark, count = rows.sparkSession, F.col("count")
+    sizes, is_heavy = saved(rows.groupBy(*keys).count()), count > GROUP_ROWS.of(spark)
+    heavy_groups, ordinary_rows = sizes.agg(F.count_if(is_heavy), F.sum(F.when(~is_heavy, count))).first()
+    tasks = tasks_for(spark, ordinary_rows or 0)
+    if not heavy_groups:
+        return rows.repartition(tasks, *keys), None
+    heavy = Lookup(sizes.where(is_heavy).select(*keys), keys, heavy_groups)
+    return heavy.onto(rows, "left_anti").repartition(tasks, *keys), heavy.onto(rows, "left_semi")
+
+
+def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: Column, ranks: Ranks) -> DataFrame:
     """One row per group, with its value at each of `ranks`.
 
     A rank is a function from the group's number of values to a place in their ascending order,
     counted from 1. Values must be finite. Rows with a null key or value are left out.
     """
+    return _ranks_by_bins(rows, keys, value, ranks)
+
+
+def _ranks_by_bins(rows: DataFrame, keys: Sequence[str], value: Column, ranks: Ranks) -> DataFrame:
     in_bin = [*keys, "_bin"]
     binned = rows.select(*keys, value.alias("_value"), _bin(value).alias("_bin")).dropna()
     group = Window.partitionBy(*keys)
@@ -61,6 +80,22 @@ def percentile_rank(percent: int) -> Callable[[Column], Column]:
 
 def medians(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """One row per group with its exact median. An even count takes the mean of the middle two."""
-    middle = {"_lower": lambda total: F.shiftright(total + 1, 1), "_upper": lambda total: F.shiftright(total, 1) + 1}
-    found = values_at_ranks(rows, keys, value, middle)
-    return found.select(*keys, ((F.col("_lower") + F.col("_upper")) / 2).alias(name))
+    return _mean_of_middle(values_at_ranks(rows, keys, value, _MIDDLE), keys, name)
+
+
+def _mean_of_middle(middle: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    return middle.select(*keys, ((F.col("_lower") + F.col("_upper")) / 2).alias(name))
+
+
+def with_medians(rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+    """Add to each row its group's exact median of each of `values`, which may refer to the medians before it.
+
+    Rows with a null key are left out.
+    """
+    ordinary, heavy = _by_group_size(rows.dropna(subset=list(keys)), keys)
+    for name, value in values.items():
+        ordinary = ordinary.withColumn(name, F.median(value).over(Window.partitionBy(*keys)))
+        if heavy is not None:
+            found = _mean_of_middle(_ranks_by_bins(heavy, keys, value, _MIDDLE), keys, name)
+            heavy = Lookup(saved(found), keys).onto(heavy, "left")
+    return ordinary if heavy is None else ordinary.unionByName(heavy)

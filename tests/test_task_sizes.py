@@ -48,3 +48,7 @@ def test_cleaned_readings_are_stored_after_one_shuffle(spark, data_dir, tasks, c
     monkeypatch.setattr(store, "_laid_out", recording)
     assert quality.deduplicate_readings(spark, data_dir).count() == tasks * ROWS_PER_TASK
     assert [shuffles(rows, capsys) for rows in writes] == [[tasks]]
+
+
+def test_outliers_are_found_after_one_shuffle_into_tasks_of_bounded_size(spark, data_dir, tasks, capsys):
+    assert shuffles(quality.speed_outliers(spark, data_dir), capsys) == [tasks]
