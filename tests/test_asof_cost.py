@@ -35,3 +35,9 @@ def test_looking_ahead_keeps_only_possible_matches(spark, as_if_huge):
     found, kept = answers_and_most_kept(spark, lambda *tables: asof.asof(*tables, ["speed"], "after"), "speed")
     assert found == {(step + 2,): 1 for step in STEPS}
     assert kept < len(READINGS) / 4
+
+
+def test_interpolation_keeps_only_possible_matches(spark, as_if_huge):
+    found, kept = answers_and_most_kept(spark, asof.interpolate, "before_speed", "speed_estimate", "after_speed")
+    assert found == {(step + 1, step + 1.5, step + 2): 1 for step in STEPS}
+    assert kept < len(READINGS) / 3
