@@ -46,7 +46,21 @@ def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: Column, ranks:
     A rank is a function from the group's number of values to a place in their ascending order,
     counted from 1. Values must be finite. Rows with a null key or value are left out.
     """
-    return _ranks_by_bins(rows, keys, value, ranks)
+    value_column = F.col("_value")
+    ordinary, heavy = _by_group_size(rows.select(*keys, value.alias("_value")).dropna(), keys)
+    found = _ranks_by_sorting(ordinary, keys, value_column, ranks)
+    return found if heavy is None else found.unionByName(_ranks_by_bins(heavy, keys, value_column, ranks))
+
+
+def _ranks_by_sorting(rows: DataFrame, keys: Sequence[str], value: Column, ranks: Ranks) -> DataFrame:
+    order = Window.partitionBy(*keys).orderBy(value)
+    group = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place, total = F.col("_place"), F.col("_total")
+    return (
+        rows.withColumns({"_place": F.row_number().over(order), "_total": F.count("*").over(group)})
+        .groupBy(*keys)
+        .agg(*[F.min(F.when(place >= rank(total), value)).alias(name) for name, rank in ranks.items()])
+    )
 
 
 def _ranks_by_bins(rows: DataFrame, keys: Sequence[str], value: Column, ranks: Ranks) -> DataFrame:

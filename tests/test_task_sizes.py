@@ -52,3 +52,7 @@ def test_cleaned_readings_are_stored_after_one_shuffle(spark, data_dir, tasks, c
 
 def test_outliers_are_found_after_one_shuffle_into_tasks_of_bounded_size(spark, data_dir, tasks, capsys):
     assert shuffles(quality.speed_outliers(spark, data_dir), capsys) == [tasks]
+
+
+def test_daily_medians_are_found_in_tasks_of_bounded_size(spark, data_dir, tasks, capsys):
+    assert shuffles(models.speed_level_shift(spark, data_dir), capsys)[0] == tasks
