@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from loopwise.llm.arrays import enumerated, offsets_of, rows_of, stretches
-from loopwise.llm.texts import ALPHANUMERIC, pieces, split_words, text_function, use_small_batches
+from loopwise.llm.texts import ALPHANUMERIC, pieces, split_words, text_function
 from loopwise.plans.skew import Lookup
 from loopwise.plans.workspace import Keep
-from loopwise.session import GROUP_ROWS, Limit
+from loopwise.session import GROUP_ROWS, Limit, use_small_batches
 
 # The most text whose postings are built, and later searched, in one piece. A segment never spans Arrow batches.
 SEGMENT_BYTES = Limit("spark.loopwise.segmentBytes", 2**23)

@@ -11,10 +11,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from loopwise.llm.arrays import GOLDEN_GAMMA, combined, enumerated, mixed, offsets_of, rows_of, stretches
+from loopwise.session import use_small_batches
 
 # Fills the unused part of an eight-byte block with 0xFF, which UTF-8 never contains.
 _FILLERS = np.array([2**64 - 256**used for used in range(9)], np.uint64)
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def byte_kinds(*patterns: bytes) -> bytes:
@@ -29,16 +29,6 @@ ALPHANUMERIC = byte_kinds(rb"[0-9A-Za-z\x80-\xff]")
 NON_BLANK = byte_kinds(rb"\S")
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """From now on hand rows to Python 4 MB at a time, unless the session has chosen a size itself.
-
-    Texts fill Spark's default of 64 MB, and both the JVM and the Python worker keep several such
-    buffers outside the heap. The setting has to outlast the call, since results are computed later.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
-
-
 def pieces(texts: pa.Array, size: int = 2**17, rows: int = 512) -> Iterator[slice]:
     """Slices of whole texts, each with about `size` bytes and `rows` texts at most, to bound working memory."""
     return stretches(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + size // rows, size)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from loopwise.session import PIECE_BYTES
+from loopwise.session import PIECE_BYTES, use_small_batches
 
 RECORD_TAG = "interval"
 # The attributes of a record, and the columns that hold their text.
@@ -68,6 +68,7 @@ def scan_files(files: DataFrame) -> DataFrame:
     Binary texts are read in the encoding that they show or declare. If the files have a `file_size`,
     a source that can filter on it reads each file only once.
     """
+    use_small_batches(files.sparkSession)
     limit, encoded = PIECE_BYTES.of(files.sparkSession), dict(files.dtypes)["xml_text"] == "binary"
     is_small = (F.col("file_size") if "file_size" in files.columns else F.length("xml_text")) <= limit
     texts = files.withColumn("xml_text", F.coalesce(F.col("xml_text").cast("binary"), F.lit(b"")))

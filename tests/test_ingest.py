@@ -14,6 +14,7 @@ from loopwise.jobs.ingest import LoadReport, load_files, load_folder, reconcile_
 from loopwise.queries import loading, runs, streams
 from loopwise.schemas import INPUT_TABLES
 from loopwise.session import BATCH_BYTES, PIECE_BYTES, using_settings
+from loopwise.sources import xml_scan
 from loopwise.sources.store import Store
 from loopwise.sources.tables import QUARANTINE, READINGS
 from loopwise.sources.xml_folder import stream_folder
@@ -201,3 +202,18 @@ def test_small_files_are_parsed_by_the_task_that_reads_them(spark):
     text = F.lit(document('begin="1" id="a"')).alias("xml_text")
     records = read_intervals(spark.range(5, numPartitions=5).select(F.col("id").alias("file_id"), text))
     assert sorted(tuples(records.select("file_id", F.spark_partition_id()))) == [(n, n) for n in range(5)]
+
+
+def test_the_parser_is_handed_a_few_megabytes_of_files_at_a_time(spark, monkeypatch):
+    scan = xml_scan._scan_batches
+
+    def scan_if_small(batches, encoded):
+        for batch in batches:
+            if batch.nbytes > 5 * 2**20:
+                raise ValueError(f"a batch of {batch.nbytes} bytes")
+            yield from scan([batch], encoded)
+
+    monkeypatch.setattr(xml_scan, "_scan_batches", scan_if_small)
+    text = F.concat(F.lit('<d><interval id="'), "id", F.lit('"/>'), F.repeat(F.lit(" "), 100_000), F.lit("</d>"))
+    files = spark.newSession().range(200, numPartitions=1).select(F.col("id").alias("file_id"), text.alias("xml_text"))
+    assert bag(read_intervals(files), "file_id", "id_text") == {(n, str(n)): 1 for n in range(200)}
