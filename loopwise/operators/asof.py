@@ -6,9 +6,11 @@ Where several readings share the nearest instant, the one with the greatest valu
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loopwise.functions.clock import seconds_between, shifted
@@ -16,7 +18,7 @@ from loopwise.functions.numbers import blend, elapsed_share
 from loopwise.operators.ranges import asked_about
 from loopwise.operators.series import INSTANT, SERIES, series_extent
 from loopwise.plans.skew import Lookup
-from loopwise.plans.slices import Running, time_slices, with_running
+from loopwise.plans.slices import Running, TimeSlices, time_slices, with_running
 from loopwise.plans.workspace import saved
 from loopwise.session import short_scan_settings, tasks_for, using_settings
 
@@ -25,6 +27,7 @@ Side = Literal["before", "after"]
 START_OFFSET = timedelta(seconds=150)
 _SIDES: tuple[Side, ...] = ("before", "after")
 _TARGET = (*SERIES, "target_time")
+_SLICE = ("slice", *SERIES)
 
 
 def asof(readings: DataFrame, probes: DataFrame, values: Sequence[str], side: Side = "before") -> DataFrame:
@@ -68,52 +71,95 @@ def interpolate_from_start(readings: DataFrame, offset: timedelta = START_OFFSET
 
 
 def _with_nearest(readings: DataFrame, probes: DataFrame, values: Sequence[str], sides: Sequence[Side]) -> DataFrame:
-    """Sort the targets in among the readings, and carry the nearest reading along to each from each side.
+    """Sort the probes in among the readings, and carry the nearest reading along to each from each side.
 
-    The readings are shuffled once, with their values. All later steps see only the possible matches.
+    Both are shuffled once. Only the probes that their own slice cannot answer are shuffled again.
     """
-    spark = readings.sparkSession
-    targets = Lookup(saved(probes.select(*_TARGET).dropna().distinct()), _TARGET)
-    timeline = _timeline(readings, targets, values)
+    spark, probes = readings.sparkSession, saved(probes)
+    has_target = F.col("detector_id").isNotNull() & F.col("target_time").isNotNull()
+    timeline = _timeline(readings, probes.where(has_target), values)
     slices, rows = time_slices(timeline, time="time"), timeline.count()
     if slices.piled:
-        timeline = timeline.groupBy(*SERIES, "time", "is_target").agg(F.max("reading").alias("reading"))
+        timeline = _merged_by_instant(timeline)
     with using_settings(spark, short_scan_settings(spark, rows)):
-        timeline = slices.cut(timeline, "time").repartition(tasks_for(spark, rows), "slice", *SERIES)
-        timeline = saved(_possible_matches(timeline, sides))
-    by_time = F.when(~F.col("is_target"), F.struct("time", "reading"))
-    nearest = {"before": Running(F.max, by_time), "after": Running(F.min, by_time, backward=True)}
-    answers = (
-        with_running(timeline, SERIES, slices.parts, F.unix_micros("time"), {side: nearest[side] for side in sides})
-        .where("is_target")
-        .select(*SERIES, F.col("time").alias("target_time"), *[_flattened(side, values) for side in sides])
-    )
-    return Lookup(answers, _TARGET, at_most=targets.rows).onto(probes, "left")
+        timeline = slices.cut(timeline, "time").repartition(tasks_for(spark, rows), *_SLICE)
+        timeline = saved(_nearest_within_slices(_possible_matches(timeline, sides), sides))
+    answers = _nearest_across_slices(timeline, slices, sides)
+    matches = [_flattened(side, values) for side in sides]
+    answered = answers.where(F.col("probe").isNotNull()).select("probe.*", *matches)
+    if slices.piled:
+        shared = answers.where(F.col("probe").isNull()).select(*SERIES, F.col("time").alias("target_time"), *matches)
+        answered = answered.unionByName(Lookup(saved(shared), _TARGET).onto(probes))
+    return answered.unionByName(probes.where(~has_target), allowMissingColumns=True)
 
 
-def _timeline(readings: DataFrame, targets: Lookup, values: Sequence[str]) -> DataFrame:
-    """Readings and targets as one table of `time`, `is_target` and, as a struct, the values of the `reading`."""
+def _timeline(readings: DataFrame, probes: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Readings and targets as one table of `time`, `is_target` and, as a struct, the `reading` or the `probe`."""
+    named = Lookup(saved(probes.select(*SERIES).distinct()))
     # Leaving out the detectors that nobody asks about pays only if it takes no shuffle of its own.
-    if targets.is_small or Lookup(targets.table.select(*SERIES).distinct()).is_small:
-        readings = asked_about(readings, targets.table)
+    if named.is_small:
+        readings = asked_about(readings, named.table)
     measured = readings.where(F.col("reading_time").isNotNull()).select(
         *SERIES, F.col("reading_time").alias("time"), F.struct(*values).alias("reading")
     )
-    asked = targets.table.withColumnRenamed("target_time", "time").withColumn("is_target", F.lit(True))
+    asked = probes.select(
+        *SERIES, F.col("target_time").alias("time"), F.lit(True).alias("is_target"), F.struct("*").alias("probe")
+    )
     return measured.withColumn("is_target", F.lit(False)).unionByName(asked, allowMissingColumns=True)
 
 
+def _merged_by_instant(timeline: DataFrame) -> DataFrame:
+    """Of each instant, the greatest reading and one target. That has no `probe`, as it stands for them all."""
+    merged = timeline.groupBy(*SERIES, "time", "is_target").agg(F.max("reading").alias("reading"))
+    return merged.withColumn("probe", F.lit(None).cast(timeline.schema["probe"].dataType))
+
+
+def _towards_target(side: Side) -> WindowSpec:
+    time = F.asc("time") if side == "before" else F.desc("time")
+    return Window.partitionBy(*_SLICE).orderBy(time, "is_target", "reading")
+
+
 def _possible_matches(timeline: DataFrame, sides: Sequence[Side]) -> DataFrame:
     """The targets and, coming from each side, the last reading before a target or the end of a slice.
 
     Each of those is the greatest of its instant, since they are sorted by their values.
     """
-    towards_target = {"before": F.asc("time"), "after": F.desc("time")}
     timeline = timeline.withColumn("needed", F.col("is_target"))
     for side in sides:
-        order = Window.partitionBy("slice", *SERIES).orderBy(towards_target[side], "is_target", "reading")
+        order = _towards_target(side)
         timeline = timeline.withColumn("needed", F.col("needed") | F.lead("is_target", default=True).over(order))
-    return timeline.where("needed").select(*SERIES, "slice", "time", "is_target", "reading")
+    return timeline.where("needed").select(*_SLICE, "time", "is_target", "reading", "probe")
+
+
+def _nearest_within_slices(timeline: DataFrame, sides: Sequence[Side]) -> DataFrame:
+    """The targets and the ends of each slice, with the nearest reading that the slice has on each side."""
+    match = F.when(~F.col("is_target"), F.struct("time", "reading"))
+    timeline = timeline.withColumn("needed", F.col("is_target"))
+    # The rows arrive sorted for the last side.
+    for side in reversed(sides):
+        order = _towards_target(side)
+        nearest = F.last(match, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+        at_end = F.lead("time").over(order).isNull()
+        timeline = timeline.withColumns({side: nearest, "needed": F.col("needed") | at_end})
+    return timeline.where("needed").drop("needed", "reading")
+
+
+def _nearest_across_slices(timeline: DataFrame, slices: TimeSlices, sides: Sequence[Side]) -> DataFrame:
+    """The targets, with the nearest reading of the other slices on each side where their own has none."""
+    nearest = {"before": F.max, "after": F.min}
+    ends = timeline.groupBy(*_SLICE).agg(*[nearest[side](side).alias(side) for side in sides])
+    further = {
+        f"further_{side}": Running(nearest[side], F.col(side), backward=side == "after", inclusive=False)
+        for side in sides
+    }
+    beyond = with_running(ends, SERIES, slices.summary_parts, F.col("slice"), further).drop(*sides)
+    targets, lacking = timeline.where("is_target"), reduce(or_, [F.col(side).isNull() for side in sides])
+    completed = (
+        targets.where(lacking)
+        .join(beyond, list(_SLICE), "left")
+        .withColumns({side: F.coalesce(side, f"further_{side}") for side in sides})
+    )
+    return targets.where(~lacking).unionByName(completed.drop(*further))
 
 
 def _flattened(side: Side, values: Sequence[str]) -> Column:

@@ -54,7 +54,7 @@ class TimeSlices:
     @property
     def parts(self) -> list[Column]:
         """The `parts` of rows that were cut: the slice, after as many coarser cells as keep its summaries in groups."""
-        pieces = [cells.rows * _WIDTHS[level] // _WIDTHS[level + 1] for level, cells in enumerate(self.overfull)]
+        pieces = self._pieces
         coarser = [
             floor_to(F.col("slice"), _WIDTHS[level])
             for level in range(len(pieces))
@@ -62,6 +62,15 @@ class TimeSlices:
         ]
         return [*coarser, F.col("slice")]
 
+    @property
+    def summary_parts(self) -> list[Column]:
+        """The `parts` of a table with one row per slice. It needs none while the pieces of all days fit a group."""
+        return self.parts[:-1] if sum(self._pieces) > self.group_rows else []
+
+    @property
+    def _pieces(self) -> list[int]:
+        return [cells.rows * _WIDTHS[level] // _WIDTHS[level + 1] for level, cells in enumerate(self.overfull)]
+
     def cut(self, rows: DataFrame, time: Column | str = "reading_time") -> DataFrame:
         """Add to each row the start of its `slice` and the `slice_width`, both in microseconds."""
         position, width = F.unix_micros(time), F.col("slice_width")

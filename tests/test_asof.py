@@ -5,10 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from loopwise.operators.asof import interpolate
+from loopwise.operators.asof import asof, interpolate
 from loopwise.plans.workspace import small_table
 from loopwise.session import GROUP_ROWS, using_settings
 from tests.awkward import AS_IF_HUGE
+from tests.rows import DAY, at, bag, reading, table
 
 PLANS = {"whole series": {}, "sliced series": {GROUP_ROWS.key: 100}, "no broadcast": AS_IF_HUGE}
 
@@ -34,3 +35,22 @@ def test_each_target_gets_the_nearest_reading_on_both_sides(spark, plan, targets
         after = min((second for second in speeds if second >= target), default=None)
         expected.append((target, before, speeds.get(before), after, speeds.get(after)))
     assert sorted(map(tuple, found)) == expected
+
+
+@pytest.mark.parametrize("copies", [2, 150])
+def test_every_probe_comes_back_with_its_own_columns(spark, as_if_huge, copies):
+    readings = table(spark, [reading("a", 10, speed=1.0), reading("a", 9 * DAY, speed=2.0)])
+    expected = {
+        ("near", "a", at(5), 1.0): copies,
+        ("exact", "a", at(10), 1.0): 1,
+        ("far", "a", at(11), 2.0): copies,
+        ("between", "a", at(4 * DAY), 2.0): 1,
+        ("late", "a", at(10 * DAY), None): 1,
+        ("unknown", "b", at(5), None): 1,
+        ("no time", "a", None, None): 2,
+        (None, None, at(5), None): 2,
+    }
+    asked = [row[:3] for row, times in expected.items() for _ in range(times)]
+    probes = table(spark, asked, {"slice": "string", "detector_id": "string", "target_time": "timestamp"})
+    found = asof(readings, probes, ["speed"], "after")
+    assert bag(found, *probes.columns, "speed") == expected

@@ -1,13 +1,16 @@
 """What as-of lookups shuffle and keep when their targets are too many to broadcast."""
 
+import re
 from unittest.mock import patch
 
 from loopwise.operators import asof
 from loopwise.plans.workspace import saved
-from tests.rows import at, bag, reading, table
+from tests.rows import HOUR, at, bag, reading, table
+from tests.test_plan_shapes import executed_plan
 
 READINGS = [reading("a", 1_000 * step, speed=float(step + extra)) for step in range(300) for extra in (1, 0)]
 STEPS = (7, 86, 250)
+PROBE = {"probe_id": "bigint", "detector_id": "string", "target_time": "timestamp"}
 
 
 def answers_and_most_kept(spark, look_up, *columns):
@@ -41,3 +44,12 @@ def test_interpolation_keeps_only_possible_matches(spark, as_if_huge):
     found, kept = answers_and_most_kept(spark, asof.interpolate, "before_speed", "speed_estimate", "after_speed")
     assert found == {(step + 1, step + 1.5, step + 2): 1 for step in STEPS}
     assert kept < len(READINGS) / 3
+
+
+def test_looking_ahead_carries_one_row_per_slice_and_joins_no_answers_back(spark, as_if_huge, capsys):
+    probes = table(spark, [(step, "a", at(1_000 * step + 500)) for step in range(299)], PROBE)
+    with patch.object(asof, "with_running", wraps=asof.with_running) as carry:
+        found = asof.asof(table(spark, READINGS), probes, ["speed"], "after")
+    assert bag(found, "probe_id", "speed") == {(step, step + 2): 1 for step in range(299)}
+    assert carry.call_args.args[0].count() == 299_000 // HOUR + 1
+    assert not re.search(r"Join .*target_time", executed_plan(found, capsys))
