@@ -18,7 +18,7 @@ from loopwise.functions.numbers import blend, elapsed_share
 from loopwise.operators.ranges import asked_about
 from loopwise.operators.series import INSTANT, SERIES, series_extent
 from loopwise.plans.skew import Lookup
-from loopwise.plans.slices import Running, TimeSlices, time_slices, with_running
+from loopwise.plans.slices import Running, TimeSlices, unpiled_slices, with_running
 from loopwise.plans.workspace import saved
 from loopwise.session import short_scan_settings, tasks_for, using_settings
 
@@ -78,9 +78,8 @@ def _with_nearest(readings: DataFrame, probes: DataFrame, values: Sequence[str],
     spark, probes = readings.sparkSession, saved(probes)
     has_target = F.col("detector_id").isNotNull() & F.col("target_time").isNotNull()
     timeline = _timeline(readings, probes.where(has_target), values)
-    slices, rows = time_slices(timeline, time="time"), timeline.count()
-    if slices.piled:
-        timeline = _merged_by_instant(timeline)
+    rows = timeline.count()
+    timeline, slices = unpiled_slices(timeline, _merged_by_instant, SERIES, "time")
     with using_settings(spark, short_scan_settings(spark, rows)):
         timeline = slices.cut(timeline, "time").repartition(tasks_for(spark, rows), *_SLICE)
         timeline = saved(_nearest_within_slices(_possible_matches(timeline, sides), sides))

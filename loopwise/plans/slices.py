@@ -92,7 +92,7 @@ def time_slices(
     one count over the key and time columns, and one more if some hour is overfull.
     """
     limit = group_rows or GROUP_ROWS.of(rows.sparkSession)
-    instants = rows.select(*keys, F.unix_micros(time).alias("_position"))
+    instants = _instants(rows, keys, time)
     overfull = _overfull_cells(instants, keys, limit, _SCANS[:-1])
     piled = _WIDTHS[len(overfull)] < micros(SECOND)
     if piled:
@@ -100,6 +100,29 @@ def time_slices(
     return TimeSlices(keys, overfull, limit, piled)
 
 
+def unpiled_slices(
+    rows: DataFrame, merge: Callable[[DataFrame], DataFrame], keys: Sequence[str], time: str
+) -> tuple[DataFrame, TimeSlices]:
+    """The rows and their slices, after `merge` has aggregated each instant of the overfull seconds.
+
+    All other rows stay as they are, so that one stuck clock does not cost a shuffle of the whole table.
+    The slices fit a group, and are `piled` if any rows were merged.
+    """
+    limit = GROUP_ROWS.of(rows.sparkSession)
+    overfull = _overfull_cells(_instants(rows, keys, time), keys, limit, _SCANS[:-1])
+    piled = _WIDTHS[len(overfull)] < micros(SECOND)
+    if piled:
+        by_second = rows.withColumn("_cell", _cell(keys, F.unix_micros(time), micros(SECOND)))
+        piles, others = (overfull[-1].onto(by_second, how).drop("_cell") for how in ("left_semi", "left_anti"))
+        rows = others.unionByName(saved(merge(piles)))
+        overfull = _overfull_cells(_instants(rows, keys, time), keys, limit, _SCANS)
+    return rows, TimeSlices(keys, overfull, limit, piled)
+
+
+def _instants(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    return rows.select(*keys, F.unix_micros(time).alias("_position"))
+
+
 def _cell(keys: Sequence[str], position: Column, width: Column | int) -> Column:
     return F.xxhash64(*keys, floor_to(position, width))
 

@@ -54,3 +54,15 @@ def test_every_probe_comes_back_with_its_own_columns(spark, as_if_huge, copies):
     probes = table(spark, asked, {"slice": "string", "detector_id": "string", "target_time": "timestamp"})
     found = asof(readings, probes, ["speed"], "after")
     assert bag(found, *probes.columns, "speed") == expected
+
+
+def test_targets_in_and_beside_a_burst_within_one_second_get_their_neighbours(spark):
+    millis = [-5_000, *range(0, 1_000, 4), 9_000]
+    readings = table(spark, [reading("a", ms / 1_000, speed=float(ms - less)) for ms in millis for less in (1, 0)])
+    asked = [-1, *range(0, 1_000, 7), 7, 1_000]
+    probes = [(ms, "a", at(ms / 1_000)) for ms in asked]
+    probes = table(spark, probes, {"ms": "bigint", "detector_id": "string", "target_time": "timestamp"})
+    with using_settings(spark, PLANS["sliced series"]):
+        found = bag(interpolate(readings, probes), "ms", "before_speed", "after_speed")
+    expected = [(t, max(ms for ms in millis if ms <= t), min(ms for ms in millis if ms >= t)) for t in asked]
+    assert sorted(found.elements()) == sorted(expected)

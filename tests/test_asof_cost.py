@@ -5,6 +5,7 @@ from unittest.mock import patch
 
 from loopwise.operators import asof
 from loopwise.plans.workspace import saved
+from loopwise.session import GROUP_ROWS, using_settings
 from tests.rows import HOUR, at, bag, reading, table
 from tests.test_plan_shapes import executed_plan
 
@@ -53,3 +54,13 @@ def test_looking_ahead_carries_one_row_per_slice_and_joins_no_answers_back(spark
     assert bag(found, "probe_id", "speed") == {(step, step + 2): 1 for step in range(299)}
     assert carry.call_args.args[0].count() == 299_000 // HOUR + 1
     assert not re.search(r"Join .*target_time", executed_plan(found, capsys))
+
+
+def test_a_stuck_clock_does_not_make_interpolation_shuffle_the_other_readings_twice(spark, capsys):
+    stuck = [reading("a", 7_600, speed=float(n)) for n in range(150)]
+    probes = table(spark, [(n, "a", at(second)) for n, second in enumerate((7_300, 7_600, 7_600, 86_500))], PROBE)
+    with using_settings(spark, {GROUP_ROWS.key: 100}), patch.object(asof, "saved", wraps=saved) as save:
+        found = asof.interpolate(table(spark, READINGS + stuck), probes)
+    assert bag(found, "probe_id", "speed_estimate") == {(0, 78.5): 1, (1, 149): 1, (2, 149): 1, (3, 87.5): 1}
+    [sliced] = [call.args[0] for call in save.call_args_list if "slice" in call.args[0].columns]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", executed_plan(sliced, capsys)) == ["slice"]
