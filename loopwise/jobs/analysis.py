@@ -14,11 +14,12 @@ from loopwise.jobs.readings import create_store, latest_stored_time, read_readin
 from loopwise.jobs.upkeep import compact
 from loopwise.operators.asof import interpolate_from_start
 from loopwise.operators.gaps import find_gaps, longest_gaps, suggest_fill
-from loopwise.operators.ranges import RECENT, asked_about, range_stats
+from loopwise.operators.ranges import RECENT, asked_about, ids_for_scan, range_stats, select_range
 from loopwise.operators.rollups import downsample, latest_buckets, reduction
-from loopwise.operators.series import SERIES, completeness
+from loopwise.operators.series import SERIES, completeness, day_ends
+from loopwise.plans.slices import time_slices
 from loopwise.plans.workspace import saved
-from loopwise.session import side_by_side, using_settings
+from loopwise.session import GROUP_ROWS, side_by_side, using_settings
 from loopwise.sources.store import PARQUET_SETTINGS, Store
 
 log = logging.getLogger(__name__)
@@ -117,7 +118,7 @@ def _analyse(
         latest = latest_stored_time(store)
         reports.write("recent_flow", range_stats(narrow(read_readings(store, start=latest and latest - RECENT))))
 
-    analyses = (_report_gaps, _report_estimates, _report_completeness, *more)
+    analyses = (_report_series, *more)
     # The settings are held for all the writes, or the first to end would take them from the others.
     with using_settings(store.spark, PARQUET_SETTINGS):
         side_by_side(store.spark, [report_recent_flow, *[partial(each, reports, readings) for each in analyses]])
@@ -125,16 +126,26 @@ def _analyse(
     return reports
 
 
-def _report_completeness(reports: Reports, readings: DataFrame) -> None:
-    reports.write("completeness", completeness(readings))
+def _report_series(reports: Reports, readings: DataFrame) -> None:
+    """These analyses all start from the size or the extent of each series, which one scan finds for them."""
+    ends = saved(day_ends(readings))
+    analyses = [partial(each, reports, readings, ends) for each in (_report_gaps, _report_estimates)]
+    side_by_side(readings.sparkSession, [*analyses, partial(_report_completeness, reports, ends)])
 
 
-def _report_estimates(reports: Reports, readings: DataFrame) -> None:
-    reports.write("speed_estimates", interpolate_from_start(readings))
+def _report_completeness(reports: Reports, ends: DataFrame) -> None:
+    reports.write("completeness", completeness(ends, weight="records"))
 
 
-def _report_gaps(reports: Reports, readings: DataFrame) -> None:
-    gaps = reports.write("gaps", suggest_fill(find_gaps(readings)))
+def _report_estimates(reports: Reports, readings: DataFrame, ends: DataFrame) -> None:
+    reports.write("speed_estimates", interpolate_from_start(readings, ends=ends))
+
+
+def _report_gaps(reports: Reports, readings: DataFrame, ends: DataFrame) -> None:
+    # Only series with an overfull day are cut any finer, so only they need to be measured again.
+    dense = ids_for_scan(ends.where(F.col("records") > GROUP_ROWS.of(readings.sparkSession)))
+    slices = time_slices(select_range(readings, dense))
+    gaps = reports.write("gaps", suggest_fill(find_gaps(readings, slices=slices)))
     reports.write("longest_gaps", longest_gaps(gaps))
 
 

@@ -11,7 +11,7 @@ from contextlib import AbstractContextManager
 from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loopwise.functions.clock import FIVE_MINUTES, WEEK, date_of, days_from, utc_day
@@ -19,7 +19,7 @@ from loopwise.functions.measures import ROLLUP, avg_flow, merge, per_reading
 from loopwise.jobs.summaries import drop_readings, refresh_grains, refresh_rollup
 from loopwise.operators.rollups import coarsen, summarise
 from loopwise.session import STEP_BYTES, task_count, using_settings
-from loopwise.sources.store import Store
+from loopwise.sources.store import Chunk, Store
 from loopwise.sources.tables import ARCHIVE, READINGS, TRACED_READINGS
 
 log = logging.getLogger(__name__)
@@ -45,6 +45,13 @@ class CompactedDay(NamedTuple):
     bytes_after: int
 
 
+class _DaySize(NamedTuple):
+    day: date
+    rows: int
+    files: int
+    bytes: int
+
+
 def run_upkeep(store: Store, now: datetime, age: timedelta = COMPACTION_AGE, keep: timedelta = RETENTION) -> None:
     """The recurring upkeep: refresh the rollups of all grains, drop expired chunks and compact the old ones left.
 
@@ -76,12 +83,13 @@ def compact(store: Store, days: Collection[date] | None = None, days_per_step: i
     step takes fewer than `days_per_step` days if they have more than the session's `STEP_BYTES`.
     """
     due = [day for day in uncompacted_days(store) if days is None or day in days]
-    sizes = _file_sizes(store.read(READINGS, due)) if due else []
+    sizes = _file_sizes(store, store.manifest().chunks_of(READINGS, due))
     done = []
     for before in _steps(sizes, days_per_step, STEP_BYTES.of(store.spark)):
         with store.change() as change, _tasks_for(store, before):
-            chunks = change.draft.chunks_of(READINGS, [size.day for size in before])
-            after = _file_sizes(change.compact(TRACED_READINGS, chunks))
+            step = [size.day for size in before]
+            change.compact(TRACED_READINGS, change.draft.chunks_of(READINGS, step))
+            after = _file_sizes(store, change.written)
             if [(day.day, day.rows) for day in before] != [(day.day, day.rows) for day in after]:
                 raise RowCountMismatch(f"compacting from {before[0].day} would change the number of rows")
         done += [
@@ -102,7 +110,7 @@ def rechunk(store: Store, days: int) -> None:
 
     All rows move in one step, so the store never has chunks of two widths; after a stop, run it again.
     """
-    before = _file_sizes(store.read(READINGS)) if store.days(READINGS) else []
+    before = _file_sizes(store, store.manifest().chunks_of(READINGS))
     with store.change() as change, _tasks_for(store, before):
         change.rechunk(TRACED_READINGS, days)
         if store.read_chunks(READINGS, change.draft.chunks_of(READINGS)).count() != sum(size.rows for size in before):
@@ -156,8 +164,8 @@ def daily_totals(store: Store) -> DataFrame:
     )
 
 
-def _steps(sizes: Sequence[Row], most_days: int, most_bytes: int) -> Iterator[list[Row]]:
-    step: list[Row] = []
+def _steps(sizes: Sequence[_DaySize], most_days: int, most_bytes: int) -> Iterator[list[_DaySize]]:
+    step: list[_DaySize] = []
     for size in sizes:
         if step and (len(step) == most_days or sum(day.bytes for day in step) + size.bytes > most_bytes):
             yield step
@@ -167,19 +175,13 @@ def _steps(sizes: Sequence[Row], most_days: int, most_bytes: int) -> Iterator[li
         yield step
 
 
-def _tasks_for(store: Store, sizes: Sequence[Row]) -> AbstractContextManager:
+def _tasks_for(store: Store, sizes: Sequence[_DaySize]) -> AbstractContextManager:
     """Shuffle into enough partitions for these bytes. Spark still combines those that turn out small."""
     tasks = max(task_count(store.spark), math.ceil(sum(size.bytes for size in sizes) / _BYTES_PER_TASK))
     return using_settings(store.spark, {"spark.sql.shuffle.partitions": tasks})
 
 
-def _file_sizes(readings: DataFrame) -> list[Row]:
-    """One row per `day`, in order, with its `rows`, `files` and `bytes`."""
-    files = readings.select("day", "_metadata.file_name", "_metadata.file_size")
-    return sorted(
-        files.groupBy(*files.columns)
-        .count()
-        .groupBy("day")
-        .agg(F.sum("count").alias("rows"), F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
-        .collect()
-    )
+def _file_sizes(store: Store, chunks: Sequence[Chunk]) -> list[_DaySize]:
+    """What some chunks of readings hold per day, in order. No reading is scanned."""
+    rows, files = store.row_counts(READINGS, chunks), store.file_sizes(chunks)
+    return [_DaySize(day, rows[day], len(files[day]), sum(files[day])) for day in sorted(rows)]

@@ -57,12 +57,15 @@ def probes_from_start(readings: DataFrame, offset: timedelta = START_OFFSET) ->
     return series_extent(readings).withColumn("target_time", shifted("first_time", offset))
 
 
-def interpolate_from_start(readings: DataFrame, offset: timedelta = START_OFFSET, value: str = "speed") -> DataFrame:
+def interpolate_from_start(
+    readings: DataFrame, offset: timedelta = START_OFFSET, value: str = "speed", ends: DataFrame | None = None
+) -> DataFrame:
     """The same as `interpolate` at `probes_from_start`.
 
     With a single probe per detector the neighbours are plain aggregates, so no series is put in order.
+    Passing the readings' `day_ends` as `ends` spares a scan.
     """
-    probes = saved(probes_from_start(readings, offset))
+    probes = saved(probes_from_start(readings if ends is None else ends, offset))
     targets = Lookup(probes.select(*_TARGET))
     time, target = F.col("reading_time"), F.col("target_time")
     nearest = [F.max(F.when(time <= target, time)).alias("before"), F.min(F.when(time >= target, time)).alias("after")]

@@ -13,7 +13,7 @@ from loopwise.functions.traffic import GAP_THRESHOLD
 from loopwise.operators.register import reporting_periods
 from loopwise.operators.series import INSTANT, SERIES
 from loopwise.plans.skew import Lookup, repeated
-from loopwise.plans.slices import time_slices, with_adjacent
+from loopwise.plans.slices import TimeSlices, time_slices, with_adjacent
 
 LONGEST_GAPS = 5
 
@@ -38,13 +38,16 @@ def with_previous(readings: DataFrame, value: str = "speed") -> DataFrame:
     )
 
 
-def find_gaps(readings: DataFrame, threshold: timedelta = GAP_THRESHOLD, value: str = "speed") -> DataFrame:
+def find_gaps(
+    readings: DataFrame, threshold: timedelta = GAP_THRESHOLD, value: str = "speed", slices: TimeSlices | None = None
+) -> DataFrame:
     """One row per two consecutive readings that are strictly more than `threshold` apart.
 
     The readings are shuffled once, into slices. A window finds the gaps inside each slice, and the
-    first and last readings of the slices give those between them.
+    first and last readings of the slices give those between them. Unless the `slices` are given, a
+    further scan measures them.
     """
-    slices = time_slices(readings)
+    slices = slices or time_slices(readings)
     points = readings.select("reading_time", *SERIES, value)
     if slices.piled:
         # Inside a struct, a null counts as the least value instead of being skipped.

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loopwise.functions.clock import from_micros, seconds_between
+from loopwise.functions.clock import from_micros, seconds_between, utc_day
 from loopwise.functions.measures import measure, per_reading
 from loopwise.plans.slices import TimeSlices
 
@@ -45,11 +45,24 @@ def series_extent(readings: DataFrame) -> DataFrame:
     return readings.groupBy(*SERIES).agg(*extent())
 
 
-def completeness(readings: DataFrame) -> DataFrame:
-    """Each detector's rows, extent and rows per second of that extent; the last is null for a single instant."""
+def day_ends(readings: DataFrame) -> DataFrame:
+    """The first and the last `reading_time` of each detector and UTC day. The first has the day's rows as `records`.
+
+    These few rows can stand in for the readings wherever only counts and extents matter.
+    """
+    days = readings.groupBy(*SERIES, utc_day()).agg(*measure(["records"]), *extent())
+    return days.selectExpr(*SERIES, "stack(2, first_time, records, last_time, 0L) AS (reading_time, records)")
+
+
+def completeness(readings: DataFrame, weight: str | None = None) -> DataFrame:
+    """Each detector's rows, extent and rows per second of that extent; the last is null for a single instant.
+
+    `weight` names a column that says how many readings each row stands for.
+    """
+    total = F.sum(weight) if weight else F.count("*")
     return (
         readings.groupBy(*SERIES)
-        .agg(F.count("*").alias("total_points"), *extent())
+        .agg(total.alias("total_points"), *extent())
         .withColumn("span_seconds", seconds_between("first_time", "last_time"))
         .withColumn("points_per_second", F.try_divide("total_points", "span_seconds"))
     )

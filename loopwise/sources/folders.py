@@ -42,6 +42,11 @@ class Folder:
         """The bytes of all files in a subfolder."""
         return self._files.getContentSummary(self._at(name)).getLength()
 
+    def file_sizes(self, name: str, suffix: str) -> list[int]:
+        """The bytes of each file in a subfolder whose name ends in `suffix`."""
+        entries = self._files.listStatus(self._at(name))
+        return [entry.getLen() for entry in entries if entry.getPath().getName().endswith(suffix)]
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._at(name))

@@ -12,6 +12,7 @@ import dataclasses
 import json
 import time
 from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field
@@ -28,6 +29,8 @@ from loopwise.sources.folders import Folder, OwnFolder
 
 # Parquet keeps no usable minimum and maximum for Spark's default timestamp encoding.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# Only Spark's newer Parquet reader can answer a count from the footers of the files.
+_FOOTER_SETTINGS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 _ROWS_PER_FILE = 20_000_000
 _MANIFESTS = "_manifests"
 
@@ -167,9 +170,30 @@ class Store:
         columns = {**table.columns, "day": "date"} if table.time else table.columns
         if not chunks:
             return self.spark.sql(f"SELECT {', '.join(f'NULL::{t} AS {name}' for name, t in columns.items())} LIMIT 0")
+        return self._scan(table, chunks, columns).select(*columns)
+
+    def row_counts(self, table: Table, chunks: Sequence[Chunk]) -> dict[date, int]:
+        """The rows that chunks of a table with a `time` hold per `day`. Only the footers of their files are read."""
+        counts = Counter()
+        if chunks:
+            with using_settings(self.spark, _FOOTER_SETTINGS):
+                rows = self._scan(table, chunks, {**table.columns, "day": "date"})
+                # Spark uses the footers only if the groups are exactly the folders.
+                for _, day, count in rows.groupBy("write", "day").count().collect():
+                    counts[day] += count
+        return counts
+
+    def file_sizes(self, chunks: Sequence[Chunk]) -> dict[date, list[int]]:
+        """The bytes of each data file of some chunks, per `day`."""
+        sizes = defaultdict(list)
+        for chunk in chunks:
+            sizes[chunk.day] += self._root.file_sizes(chunk.folder, ".parquet")
+        return sizes
+
+    def _scan(self, table: Table, chunks: Sequence[Chunk], columns: Schema) -> DataFrame:
         reader = self.spark.read.schema(ddl({**columns, "write": "string"}))
         folders = [f"{self.location}/{chunk.folder}" for chunk in chunks]
-        return reader.option("basePath", f"{self.location}/{table.name}").parquet(*folders).select(*columns)
+        return reader.option("basePath", f"{self.location}/{table.name}").parquet(*folders)
 
     @contextmanager
     def change(self) -> Iterator["Change"]:
