@@ -14,7 +14,7 @@ from loopwise.jobs.readings import create_store, latest_stored_time, read_readin
 from loopwise.jobs.upkeep import compact
 from loopwise.operators.asof import interpolate_from_start
 from loopwise.operators.gaps import find_gaps, longest_gaps, suggest_fill
-from loopwise.operators.ranges import RECENT, asked_about, ids_for_scan, range_stats, select_range
+from loopwise.operators.ranges import RECENT, asked_about, ids_for_scan, named_detectors, range_stats, select_range
 from loopwise.operators.rollups import downsample, latest_buckets, reduction
 from loopwise.operators.series import SERIES, completeness, day_ends
 from loopwise.plans.slices import time_slices
@@ -58,7 +58,7 @@ def run_analysis(store: Store, output: str) -> Reports:
 
 def analyse_detectors(store: Store, ids: DataFrame, output: str) -> Reports:
     """Write the peak, estimate, gap and completeness reports for each `detector_id` given. The store is only read."""
-    return _analyse(store, output, partial(asked_about, questions=saved(ids.select(*SERIES).distinct())))
+    return _analyse(store, output, partial(asked_about, questions=named_detectors(ids)))
 
 
 def detector_answers(reports: Reports, ids: DataFrame) -> DataFrame:
@@ -129,16 +129,17 @@ def _analyse(
 def _report_series(reports: Reports, readings: DataFrame) -> None:
     """These analyses all start from the size or the extent of each series, which one scan finds for them."""
     ends = saved(day_ends(readings))
-    analyses = [partial(each, reports, readings, ends) for each in (_report_gaps, _report_estimates)]
-    side_by_side(readings.sparkSession, [*analyses, partial(_report_completeness, reports, ends)])
+    analyses = [partial(_report_gaps, reports, readings, ends), partial(_report_completeness, reports, ends)]
+    side_by_side(readings.sparkSession, analyses)
+    _report_estimates(reports, readings, ends, reports["gaps"])
 
 
 def _report_completeness(reports: Reports, ends: DataFrame) -> None:
     reports.write("completeness", completeness(ends, weight="records"))
 
 
-def _report_estimates(reports: Reports, readings: DataFrame, ends: DataFrame) -> None:
-    reports.write("speed_estimates", interpolate_from_start(readings, ends=ends))
+def _report_estimates(reports: Reports, readings: DataFrame, ends: DataFrame, gaps: DataFrame) -> None:
+    reports.write("speed_estimates", interpolate_from_start(readings, ends=ends, gaps=gaps))
 
 
 def _report_gaps(reports: Reports, readings: DataFrame, ends: DataFrame) -> None:

@@ -13,8 +13,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loopwise.functions.clock import seconds_between, shifted
+from loopwise.functions.clock import micros_between, seconds_between, shifted
 from loopwise.functions.numbers import blend, elapsed_share
+from loopwise.functions.traffic import GAP_THRESHOLD
 from loopwise.operators.ranges import asked_about
 from loopwise.operators.series import INSTANT, SERIES, series_extent
 from loopwise.plans.skew import Lookup
@@ -58,19 +59,22 @@ def probes_from_start(readings: DataFrame, offset: timedelta = START_OFFSET) ->
 
 
 def interpolate_from_start(
-    readings: DataFrame, offset: timedelta = START_OFFSET, value: str = "speed", ends: DataFrame | None = None
+    readings: DataFrame,
+    offset: timedelta = START_OFFSET,
+    value: str = "speed",
+    ends: DataFrame | None = None,
+    gaps: DataFrame | None = None,
 ) -> DataFrame:
     """The same as `interpolate` at `probes_from_start`.
 
     With a single probe per detector the neighbours are plain aggregates, so no series is put in order.
-    Passing the readings' `day_ends` as `ends` spares a scan.
+    That takes three scans. Passing the readings' `day_ends` as `ends` spares one, and passing all their
+    `gaps` of more than `GAP_THRESHOLD` another.
     """
     probes = saved(probes_from_start(readings if ends is None else ends, offset))
     targets = Lookup(probes.select(*_TARGET))
-    time, target = F.col("reading_time"), F.col("target_time")
-    nearest = [F.max(F.when(time <= target, time)).alias("before"), F.min(F.when(time >= target, time)).alias("after")]
-    instants = targets.onto(readings.select(*INSTANT)).groupBy(*SERIES).agg(*nearest).join(probes, list(SERIES))
-    return _with_values(readings, instants, targets.rows, [value], _SIDES).select(*probes.columns, *_estimate(value))
+    bounds = _exact_bounds(readings, probes, targets) if gaps is None else _bounds_from_gaps(gaps, probes, targets)
+    return _with_values(readings, bounds, targets.rows, [value], _SIDES).select(*probes.columns, *_estimate(value))
 
 
 def _with_nearest(readings: DataFrame, probes: DataFrame, values: Sequence[str], sides: Sequence[Side]) -> DataFrame:
@@ -169,23 +173,45 @@ def _flattened(side: Side, values: Sequence[str]) -> Column:
     return F.struct(*[match["reading"][name].alias(name) for name in values], match["time"].alias("time")).alias(side)
 
 
+def _exact_bounds(readings: DataFrame, probes: DataFrame, targets: Lookup) -> DataFrame:
+    """Add to each detector's probe the instants of its neighbours, `before` and `after`."""
+    time, target = F.col("reading_time"), F.col("target_time")
+    nearest = [F.max(F.when(time <= target, time)).alias("before"), F.min(F.when(time >= target, time)).alias("after")]
+    return targets.onto(readings.select(*INSTANT)).groupBy(*SERIES).agg(*nearest).join(probes, list(SERIES))
+
+
+def _bounds_from_gaps(gaps: DataFrame, probes: DataFrame, targets: Lookup) -> DataFrame:
+    """Add to each detector's probe two instants, `before` and `after`, that enclose its neighbours.
+
+    A neighbour is at most `GAP_THRESHOLD` away, unless the target lies in a gap or outside the series.
+    """
+    target = F.col("target_time")
+    around = (
+        targets.onto(gaps.select(*SERIES, "prev_time", "curr_time"))
+        .where((F.col("prev_time") < target) & (target < F.col("curr_time")))
+        .drop("target_time")
+    )
+    before = F.coalesce("prev_time", F.least("last_time", shifted(target, -GAP_THRESHOLD))).alias("before")
+    after = F.coalesce("curr_time", F.greatest("first_time", shifted(target, GAP_THRESHOLD))).alias("after")
+    return probes.dropna(subset=SERIES).join(around, list(SERIES), "left").select(*probes.columns, before, after)
+
+
 def _with_values(
-    readings: DataFrame, instants: DataFrame, count: int, values: Sequence[str], sides: Sequence[Side]
+    readings: DataFrame, bounds: DataFrame, count: int, values: Sequence[str], sides: Sequence[Side]
 ) -> DataFrame:
-    """Replace the instant on each side of `count` rows by a struct of that reading's `values` and `time`."""
-    instants = saved(instants)
-    matched = instants.select(*SERIES, F.explode(F.array(*sides)).alias("reading_time")).distinct()
-    greatest = (
-        Lookup(matched, INSTANT, at_most=len(sides) * count)
-        .onto(readings.select(*INSTANT, *values), "left_semi")
-        .groupBy(*INSTANT)
-        .agg(F.max(F.struct(*values, F.col("reading_time").alias("time"))).alias("match"))
+    """Replace the bound on each side of `count` targets by a struct of the nearest reading's `values` and `time`."""
+    bounds = saved(bounds)
+    time, target = F.col("reading_time"), F.col("target_time")
+    on_side = {"before": time <= target, "after": time >= target}
+    match = F.struct(-F.abs(micros_between(time, target)), *values, time.alias("time"))
+    nearest = (
+        Lookup(bounds.select(*_TARGET, *sides), at_most=count)
+        .onto(readings.select(*INSTANT, *values))
+        .where(time.between(F.least(target, *sides), F.greatest(target, *sides)))
+        .groupBy(*SERIES)
+        .agg(*[F.max(F.when(on_side[side], match)).alias(side) for side in sides])
     )
-    matches = Lookup(saved(greatest), INSTANT, at_most=len(sides) * count)
-    for side in sides:
-        instants = matches.onto(instants.withColumnRenamed(side, "reading_time"), "left")
-        instants = instants.drop("reading_time").withColumnRenamed("match", side)
-    return instants
+    return bounds.drop(*sides).join(nearest, list(SERIES), "left")
 
 
 def _estimate(value: str) -> list[Column]:

@@ -42,11 +42,20 @@ def ids_for_scan(questions: DataFrame) -> list[str] | None:
     return [row.detector_id for row in named] if len(named) <= _IDS_IN_SCAN else None
 
 
-def asked_about(readings: DataFrame, questions: DataFrame) -> DataFrame:
-    """The readings of the detectors that some questions name. If those are few, the scan skips all others."""
-    if (ids := ids_for_scan(questions)) is not None:
-        return select_range(readings, ids)
-    return Lookup(_named_in(questions)).onto(readings, "left_semi").select(*readings.columns)
+def named_detectors(questions: DataFrame) -> Lookup:
+    """The ids that some questions name, listed and counted once for any number of scans."""
+    return Lookup(saved(_named_in(questions)))
+
+
+def asked_about(readings: DataFrame, questions: DataFrame | Lookup) -> DataFrame:
+    """The readings of the detectors that some questions name. If those are few, the scan skips all others.
+
+    Their `named_detectors` can stand in for the questions.
+    """
+    named = questions if isinstance(questions, Lookup) else Lookup(_named_in(questions))
+    if named.rows <= _IDS_IN_SCAN:
+        return select_range(readings, ids_for_scan(named.table))
+    return named.onto(readings, "left_semi").select(*readings.columns)
 
 
 def _named_in(questions: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """How often the jobs on a store read its readings, and that what they share instead gives the same results."""
 
+from datetime import timedelta
 from unittest.mock import patch
 
 import pytest
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from loopwise.jobs import analysis, upkeep
 from loopwise.jobs.readings import append_readings, create_store
-from loopwise.operators.asof import interpolate, probes_from_start
+from loopwise.operators.asof import interpolate, interpolate_from_start, probes_from_start
 from loopwise.operators.gaps import find_gaps, suggest_fill
+from loopwise.operators.ranges import asked_about, named_detectors
 from loopwise.operators.series import completeness, day_ends
 from loopwise.plans.slices import time_slices
 from loopwise.session import using_settings
@@ -16,6 +18,7 @@ from loopwise.sources.inputs import read_history
 from loopwise.sources.store import Store
 from loopwise.sources.tables import READINGS
 from tests.rows import DAY, HOUR, bag, reading, table
+from tests.test_plan_shapes import executed_plan
 from tests.test_store import day, files_by_day
 
 HISTORY = [reading(name, hour * HOUR, speed=float(hour), flow=1.0) for name in "ab" for hour in range(0, 240, 6)]
@@ -85,3 +88,36 @@ def test_reports_and_slices_are_those_of_the_operators_on_their_own(spark, store
     plain = read_history(spark.newSession(), awkward_dir)
     assert bag(reports["gaps"]) == bag(suggest_fill(find_gaps(plain)))
     assert bag(reports["speed_estimates"]) == bag(interpolate(plain, probes_from_start(plain)))
+
+
+def test_questions_about_named_detectors_take_three_passes_over_their_series(spark, store, scanned, tmp_path):
+    history = table(spark, HISTORY)
+    create_store(store, history)
+    analysis.analyse_detectors(store, history, str(tmp_path / "reports"))
+    assert scanned.value // len(HISTORY) == 3
+
+
+def test_listed_ids_are_not_deduplicated_again_for_each_scan(spark, capsys):
+    readings = [reading(f"d{n}", 0) for n in range(200)]
+    named = named_detectors(table(spark, [*readings[:150], reading(None, 0), reading("unknown", 0)] * 2))
+    found = asked_about(table(spark, [*readings, reading(None, 0)]), named)
+    assert bag(found) == bag(table(spark, readings[:150]))
+    assert "Aggregate" not in executed_plan(found, capsys)
+
+
+@pytest.mark.parametrize("seconds", [150, -60])
+def test_estimates_are_the_same_with_and_without_the_gaps(spark, seconds):
+    series = {
+        "in a gap": [0, 139, 3 * DAY],
+        "in the shortest gap": [0, 149.999999, 160],
+        "in the longest step": [0, 140.000001, 150.000001],
+        "between two gaps": [0, 150, 300],
+        "just ended": [0, 141, 145],
+        "long ended": [0, 20],
+        "dense": range(0, 200, 4),
+    }
+    rows = [reading(name, t, speed=float(t + n)) for name, times in series.items() for t in times for n in (1, 0)]
+    readings, offset = table(spark, rows + ODD_ROWS), timedelta(seconds=seconds)
+    expected = bag(interpolate(readings, probes_from_start(readings.dropna(subset="detector_id"), offset)))
+    assert bag(interpolate_from_start(readings, offset)) == expected
+    assert bag(interpolate_from_start(readings, offset, ends=day_ends(readings), gaps=find_gaps(readings))) == expected
