Reuse the five-minute rollup in store_upkeep_run

Symptom: store_upkeep_run read 83.2M rows for 14.8M readings.
Evidence: The hourly rollup and the count of raw rows scanned 28.8M readings that the five-minute rollup had just summed, and the final count and join shuffled 180 MB.
Fix: Where the five-minute rollup is current and holds no expired readings, it stands in for the readings, and its own rows skip the join. All other days still read the raw chunks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1880 -> 1453 s, shuffle 8.86 -> 6.90 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.93 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 772 -> 570 MB; at 6 GB of input CPU 9179 -> 6715 s, shuffle 52.67 -> 43.50 GB, spill 3.64 -> 2.29 GB, read 21.85 -> 18.51 GB, longest task 66 -> 38 s, peak JVM execution memory of a task 1556 -> 885 MB; with hot keys, at 1 GB of input CPU 1840 -> 1415 s, shuffle 8.33 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.11 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 671 -> 604 MB.

@@ -18,7 +18,7 @@ from loopwise.functions.clock import DAY, FIVE_MINUTES, HOUR, WEEK, days_from, f
 from loopwise.functions.measures import ROLLUP
 from loopwise.operators.rollups import BUCKET_KEY, coarsen, summarise
 from loopwise.operators.sketches import hourly_sketches, merge_sketches
-from loopwise.sources.store import Change, Store, Table
+from loopwise.sources.store import Change, Manifest, Store, Table
 from loopwise.sources.tables import FIVE_MINUTE_ROLLUP, HOURLY_SKETCHES, READINGS, summary_table
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,8 @@ GRAIN_WIDTHS = {"five_minutes": FIVE_MINUTES, "hour": HOUR, "day": DAY, "week":
 class Summary:
     """A `table` whose rows of each `period` `derive` from those of a `source`.
 
-    If the source's days can be dropped, `merge` joins the summaries of earlier and later rows.
+    If the source's days can be dropped, `merge` joins the summaries of earlier and later rows. It also
+    adds up those of a `finer` summary of the same source, on the days where that can stand in for it.
     """
 
     table: Table
@@ -39,6 +40,7 @@ class Summary:
     derive: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame] | None = None
     period: timedelta = DAY
+    finer: "Summary | None" = None
 
     @property
     def of_dropped(self) -> Table:
@@ -53,24 +55,41 @@ class Summary:
     def stage(self, change: Change) -> list[date]:
         """Add the refresh to a change."""
         store, draft = change.store, change.draft
-        period = max(self.period, draft.chunk_width(self.source))
-        built = max((chunk.revision for chunk in draft.chunks_of(self.table)), default=0)
-        stale = {first_day(chunk.day, period) for chunk in draft.chunks_of(self.source) if chunk.revision > built}
-        if days := days_from(stale, period):
-            rows = self.derive(store.read_chunks(self.source, draft.chunks_of(self.source, days)))
+        stale = self._stale(draft)
+        if days := days_from(stale, self._width(draft)):
+            summed = days & self.finer.mirrored_days(draft) if self.finer else set()
+            parts = [self.derive(store.read_chunks(self.source, draft.chunks_of(self.source, days - summed)))]
+            if summed:
+                parts.append(store.read_chunks(self.finer.table, draft.chunks_of(self.finer.table, summed)).drop("day"))
             if dropped := draft.chunks_of(self.of_dropped, days):
-                rows = self.merge(rows.unionByName(store.read_chunks(self.of_dropped, dropped).drop("day")))
+                parts.append(store.read_chunks(self.of_dropped, dropped).drop("day"))
+            rows = self.merge(reduce(DataFrame.unionByName, parts)) if len(parts) > 1 else parts[0]
             change.replace(self.table, rows, days)
             log.info("refreshed %d periods of %s", len(stale), self.table.name)
         return sorted(stale)
 
+    def mirrored_days(self, manifest: Manifest) -> set[date]:
+        """The days on which the table sums up just what the source holds: no row is newer, and none was dropped."""
+        width = self._width(manifest)
+        held = {first_day(chunk.day, width) for chunk in manifest.chunks_of(self.source)}
+        dropped = {first_day(chunk.day, width) for chunk in manifest.chunks_of(self.of_dropped)}
+        return days_from(held - dropped - self._stale(manifest), width)
 
-def _rollup(table: Table, width: timedelta) -> Summary:
-    return Summary(table, READINGS, partial(summarise, width=width), partial(coarsen, width=width))
+    def _width(self, manifest: Manifest) -> timedelta:
+        return max(self.period, manifest.chunk_width(self.source))
+
+    def _stale(self, manifest: Manifest) -> set[date]:
+        built = max((chunk.revision for chunk in manifest.chunks_of(self.table)), default=0)
+        width = self._width(manifest)
+        return {first_day(chunk.day, width) for chunk in manifest.chunks_of(self.source) if chunk.revision > built}
+
+
+def _rollup(table: Table, width: timedelta, finer: Summary | None = None) -> Summary:
+    return Summary(table, READINGS, partial(summarise, width=width), partial(coarsen, width=width), finer=finer)
 
 
 _FIVE_MINUTES = _rollup(FIVE_MINUTE_ROLLUP, FIVE_MINUTES)
-_HOURS = _rollup(GRAINS["hour"], HOUR)
+_HOURS = _rollup(GRAINS["hour"], HOUR, finer=_FIVE_MINUTES)
 _DAYS = Summary(GRAINS["day"], GRAINS["hour"], partial(coarsen, width=DAY))
 _WEEKS = Summary(GRAINS["week"], GRAINS["day"], partial(coarsen, width=WEEK), period=WEEK)
 _SKETCHES = Summary(HOURLY_SKETCHES, READINGS, hourly_sketches, merge_sketches)
@@ -122,15 +141,31 @@ def read_grains(store: Store, grains: Collection[str] = tuple(GRAINS)) -> DataFr
 
 
 def grains_with_raw_rows(store: Store) -> DataFrame:
-    """The stored summaries of every grain, each with the number of its readings that are still stored, `raw_rows`."""
-    buckets = [
-        F.struct(F.lit(grain).alias("grain"), time_bucket(width, "bucket").alias("bucket"))
-        for grain, width in GRAIN_WIDTHS.items()
-    ]
+    """The stored summaries of every grain, each with the number of its readings that are still stored, `raw_rows`.
+
+    Readings are counted only on the days for which the five-minute rollup does not already have that number.
+    """
+    manifest = store.manifest()
+    mirrored = _FIVE_MINUTES.mirrored_days(manifest)
+    uncounted = days_from(store.days(READINGS), manifest.chunk_width(READINGS)) - mirrored
     raw = (
-        summarise(store.read(READINGS), measures=["records"])
-        .select(F.inline(F.array(*buckets)), "detector_id", "records")
+        _in_grains(summarise(store.read(READINGS, uncounted), measures=["records"]), GRAIN_WIDTHS)
+        .unionByName(_in_grains(store.read(FIVE_MINUTE_ROLLUP, mirrored), GRAINS))
         .groupBy("grain", *BUCKET_KEY)
         .agg(F.sum("records").alias("raw_rows"))
     )
-    return read_grains(store, GRAIN_WIDTHS).join(raw, ["grain", *BUCKET_KEY], "left").fillna(0, "raw_rows")
+    grains, day = read_grains(store, GRAIN_WIDTHS), F.col("day")
+    # These summaries have all of their readings or none, so they need no join.
+    known = (F.col("grain") == "five_minutes") & ~day.isin(uncounted)
+    all_or_none = F.when(day.isin(mirrored), F.col("records")).otherwise(0)
+    joined = grains.where(~known).join(raw, ["grain", *BUCKET_KEY], "left").fillna(0, "raw_rows")
+    return joined.unionByName(grains.where(known).withColumn("raw_rows", all_or_none))
+
+
+def _in_grains(summaries: DataFrame, grains: Collection[str]) -> DataFrame:
+    """The `records` of each five-minute summary, once per `grain` with the `bucket` that holds them there."""
+    buckets = [
+        F.struct(F.lit(grain).alias("grain"), time_bucket(GRAIN_WIDTHS[grain], "bucket").alias("bucket"))
+        for grain in grains
+    ]
+    return summaries.select(F.inline(F.array(*buckets)), "detector_id", "records")

@@ -6,18 +6,20 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from loopwise.jobs import analysis, upkeep
+from loopwise.functions.clock import WEEK
+from loopwise.jobs import analysis, summaries, upkeep
 from loopwise.jobs.readings import append_readings, create_store
 from loopwise.operators.asof import interpolate, interpolate_from_start, probes_from_start
 from loopwise.operators.gaps import find_gaps, suggest_fill
 from loopwise.operators.ranges import asked_about, named_detectors
+from loopwise.operators.rollups import BUCKET_KEY, downsample, rollup_report
 from loopwise.operators.series import completeness, day_ends
 from loopwise.plans.slices import time_slices
 from loopwise.session import using_settings
 from loopwise.sources.inputs import read_history
 from loopwise.sources.store import Store
 from loopwise.sources.tables import READINGS
-from tests.rows import DAY, HOUR, bag, reading, table
+from tests.rows import DAY, HOUR, at, bag, reading, table, tuples
 from tests.test_plan_shapes import executed_plan
 from tests.test_store import day, files_by_day
 
@@ -121,3 +123,42 @@ def test_estimates_are_the_same_with_and_without_the_gaps(spark, seconds):
     expected = bag(interpolate(readings, probes_from_start(readings.dropna(subset="detector_id"), offset)))
     assert bag(interpolate_from_start(readings, offset)) == expected
     assert bag(interpolate_from_start(readings, offset, ends=day_ends(readings), gaps=find_gaps(readings))) == expected
+
+
+def test_all_grains_and_their_raw_rows_take_one_pass_over_the_readings(spark, store, scanned):
+    create_store(store, table(spark, HISTORY))
+    upkeep.run_upkeep(store, at(10 * DAY), keep=WEEK)
+    totals = summaries.grains_with_raw_rows(store).groupBy("grain").sum("records", "raw_rows")
+    assert bag(totals) == {(grain, 80, 56): 1 for grain in summaries.GRAIN_WIDTHS}
+    assert scanned.value == len(HISTORY)
+
+
+@pytest.mark.parametrize("chunk_days", [1, 3])
+def test_raw_rows_are_right_also_on_days_with_late_or_unrefreshed_readings(spark, store, chunk_days):
+    late = [reading("a", 0), reading("a", 0), reading("", 2 * HOUR, flow=3.0), reading("b", 8 * DAY)]
+    create_store(store, table(spark, HISTORY), chunk_days)
+    upkeep.run_upkeep(store, at(10 * DAY), keep=WEEK)
+    append_readings(store, table(spark, late))
+    summaries.refresh_rollup(store)
+    summaries.refresh_grains(store)
+    append_readings(store, table(spark, [reading("a", 4 * DAY), reading("new", 4 * DAY)]))
+
+    found = summaries.grains_with_raw_rows(store)
+    for grain, width in summaries.GRAIN_WIDTHS.items():
+        raw = {row[:2]: row[2] for row in tuples(downsample(store.read(READINGS), width))}
+        summed = tuples(downsample(table(spark, HISTORY + late), width), *BUCKET_KEY, "records", "max_flow")
+        rows = bag(found.where(F.col("grain") == grain), *BUCKET_KEY, "records", "max_flow", "raw_rows")
+        assert rows == {(*row, raw.get(row[:2], 0)): 1 for row in summed}
+
+
+def test_hours_stay_whole_if_the_five_minute_rollup_began_later_or_is_behind(spark, store):
+    late, unseen = [reading("a", 1, flow=5.0), reading("a", 5 * DAY)], [reading("b", 5 * DAY, flow=2.0)] * 2
+    create_store(store, table(spark, HISTORY))
+    summaries.refresh_grains(store)
+    upkeep.drop_older_than(store, at(10 * DAY), WEEK)
+    append_readings(store, table(spark, late))
+    summaries.refresh_rollup(store)
+    append_readings(store, table(spark, unseen))
+    summaries.refresh_grains(store)
+    expected = downsample(table(spark, HISTORY + late + unseen), timedelta(hours=1))
+    assert bag(rollup_report(store.read(summaries.GRAINS["hour"]))) == bag(expected)
